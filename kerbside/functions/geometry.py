@@ -13,5 +13,4 @@ def has_position() -> Column:
 
 def distance_to(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     """Euclidean distance in degrees from the row's `lat` and `lon` to another point."""
-    north, east = F.col("lat") - as_column(lat), F.col("lon") - as_column(lon)
-    return F.sqrt(north * north + east * east)
+    return F.sqrt((F.col("lat") - as_column(lat)) ** 2 + (F.col("lon") - as_column(lon)) ** 2)

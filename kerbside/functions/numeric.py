@@ -22,6 +22,15 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def evaluated_once(value: ColumnOrName) -> Column:
+    """The value, for `select` or `withColumn`, in a form that later filters cannot be pushed through.
+
+    Catalyst copies an ordinary expression into every filter on it, including the null checks it
+    infers from joins. For a costly expression that doubles the work of a scan.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True unless the value is null, NaN or infinite; never null itself."""
     value = as_column(value)

@@ -1,6 +1,11 @@
 """A saved demand model that grows batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.errors import ModelError
 from kerbside.operators.demand_model import COUNTS_SCHEMA, DemandModel
@@ -22,11 +27,11 @@ def read_model(version: Version, zones: ZoneMap | None = None) -> DemandModel:
 def write_model(draft: Draft, model: DemandModel) -> None:
     if not draft.partitions("zones"):
         draft.replace("zones", model.zones.to_table(model.profiles.sparkSession).coalesce(1))
-    draft.replace("counts", model.counts())
+    draft.replace("counts", model.counts().coalesce(1))
 
 
 class DemandStore:
-    """The demand model under `path`, with the names of the batches it has taken in."""
+    """The demand model under `path`, with the spans of arrival time that it has taken in."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._tables = VersionedTables(spark, path, MODEL_TABLES)
@@ -44,16 +49,37 @@ class DemandStore:
         """The model as it stands now; later merges do not change the returned one."""
         return read_model(self._tables.latest())
 
-    def merge(self, batch_name: str, pickups: DataFrame) -> bool:
-        """Add a batch of usable pickups to the counts, unless a batch of that name is already in.
+    def load_first(self) -> DemandModel:
+        """The model as it was created."""
+        return read_model(self._tables.version(1))
+
+    def merge(self, arrivals: DataFrame, start: datetime, end: datetime) -> bool:
+        """Add the usable pickups with `start <= received_at < end`, without reading older trips.
 
-        The new counts and the name are published together, so after a stop the same batches can
-        simply be offered again. Returns whether the batch was new.
+        Any part of that span which is already in the model is skipped. The new counts and the
+        span are published together, so after a stop the same batches can be offered again, even
+        cut differently or in another order. Returns whether any part was new.
         """
-        if batch_name in self._tables.latest().notes.get("batches", ()):
+        gaps = _uncovered(start.isoformat(), end.isoformat(), self._tables.latest().notes.get("spans", []))
+        if not gaps:
             return False
+        in_a_gap = reduce(or_, (_received_from(first) & ~_received_from(last) for first, last in gaps))
         with self._tables.update() as draft:
             model = read_model(draft)
-            write_model(draft, model.plus(DemandModel.fit(pickups, model.zones)))
-            draft.notes.setdefault("batches", []).append(batch_name)
+            write_model(draft, model.plus(DemandModel.fit(arrivals.where(in_a_gap), model.zones)))
+            draft.notes.setdefault("spans", []).extend(gaps)
         return True
+
+
+def _received_from(moment: str) -> Column:
+    return F.col("received_at") >= F.lit(moment).cast("timestamp_ntz")
+
+
+def _uncovered(start: str, end: str, spans: list[list[str]]) -> list[list[str]]:
+    """The parts of a span of ISO times that none of the disjoint `spans` covers."""
+    gaps = []
+    for first, last in [*sorted(spans), [end, end]]:
+        if start < min(first, end):
+            gaps.append([start, min(first, end)])
+        start = max(start, last)
+    return gaps

@@ -20,43 +20,53 @@ class Loss(NamedTuple):
     hessian: np.ndarray
 
 
+class Minimum(NamedTuple):
+    """The best `weights`, their `objective`, and their `loss` without the penalty."""
+
+    weights: np.ndarray
+    objective: np.ndarray
+    loss: Loss
+
+
 def minimise(
-    evaluate: Callable[[np.ndarray], Loss], start: np.ndarray, stiffness: np.ndarray
-) -> tuple[np.ndarray, Loss]:
-    """Minimise each model's loss plus `(w - start)' stiffness (w - start) / 2`.
+    evaluate: Callable[[np.ndarray], Loss], rest: np.ndarray, stiffness: np.ndarray, guess: np.ndarray | None = None
+) -> Minimum:
+    """Minimise each model's loss plus `(w - rest)' stiffness (w - rest) / 2`, from `guess` or `rest`.
 
     `evaluate` is called once per pass, for all models together. A step that does not lower the
-    objective enough is tried again at half its length. Returns the weights and their objective.
+    objective enough is tried again at half its length.
     """
 
-    def objective(weights: np.ndarray) -> Loss:
-        loss, offset = evaluate(weights), weights - start
-        pull = (stiffness @ offset[..., None])[..., 0]
-        return Loss(loss.value + (offset * pull).sum(axis=1) / 2, loss.gradient + pull, loss.hessian + stiffness)
+    def pull(weights: np.ndarray) -> np.ndarray:
+        return (stiffness @ (weights - rest)[..., None])[..., 0]
+
+    def objective(weights: np.ndarray, loss: Loss) -> np.ndarray:
+        return loss.value + ((weights - rest) * pull(weights)).sum(axis=1) / 2
 
-    weights, best, stride = start.copy(), objective(start), np.ones(len(start))
+    weights = np.array(rest if guess is None else guess)
+    loss, stride = evaluate(weights), np.ones(len(rest))
     for _ in range(MAX_PASSES):
-        step = _newton_step(best)
-        gain = stride * (best.gradient * step).sum(axis=1)
-        active = (gain > _RELATIVE_GAIN * best.value) & (best.value > _NEGLIGIBLE_LOSS)
+        reached, slope = objective(weights, loss), loss.gradient + pull(weights)
+        step = stride[:, None] * _solve(loss.hessian + stiffness, slope)
+        gain = (slope * step).sum(axis=1)
+        active = (gain > _RELATIVE_GAIN * reached) & (reached > _NEGLIGIBLE_LOSS)
         if not active.any():
-            return weights, best
-        moved = weights - (stride * active)[:, None] * step
-        trial = objective(moved)
-        better = active & (trial.value <= best.value - _SUFFICIENT_DECREASE * gain)
-        for kept, found in zip((weights, *best), (moved, *trial)):
+            return Minimum(weights, reached, loss)
+        moved = weights - active[:, None] * step
+        trial = evaluate(moved)
+        better = active & (objective(moved, trial) <= reached - _SUFFICIENT_DECREASE * gain)
+        for kept, found in zip((weights, *loss), (moved, *trial)):
             kept[better] = found[better]
         stride = np.where(better, 1.0, stride / 2)
     raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 
 
-def _newton_step(loss: Loss) -> np.ndarray:
+def _solve(hessian: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Solve with the Hessian scaled to a unit diagonal, leaving collinear directions alone."""
-    scale = np.sqrt(np.diagonal(loss.hessian, axis1=1, axis2=2))
+    scale = np.sqrt(np.diagonal(hessian, axis1=1, axis2=2))
     scale = np.where(scale > 0, scale, 1.0)
-    balanced = loss.hessian / scale[:, :, None] / scale[:, None, :]
-    inverse = np.linalg.pinv(balanced, rcond=_FLAT_DIRECTION, hermitian=True)
-    return (inverse @ (loss.gradient / scale)[..., None])[..., 0] / scale
+    inverse = np.linalg.pinv(hessian / scale[:, :, None] / scale[:, None, :], rcond=_FLAT_DIRECTION, hermitian=True)
+    return (inverse @ (slope / scale)[..., None])[..., 0] / scale
 
 
 def grouped_loss(features: np.ndarray, n_rows: np.ndarray, n_positive: np.ndarray, weights: np.ndarray) -> Loss:

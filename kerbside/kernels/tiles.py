@@ -46,14 +46,14 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_by_zone(
-    batches: Iterator[pa.RecordBatch], maps: Sequence[np.ndarray], previous: np.ndarray | None
+    batches: Iterator[pa.RecordBatch], is_packed: bool, maps: Sequence[np.ndarray], previous: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """One row for the whole task: the `SUMS` of every zone of every map, flattened.
 
     `n_changed` counts the trips that the `previous` centres put into another zone.
     """
     sums = [np.zeros((len(centres), len(SUMS))) for centres in maps]
-    for tiles in _unpack(batches):
+    for tiles in _unpack(batches if is_packed else pack(batches)):
         low, high = tiles[:, :2].min(axis=2), tiles[:, :2].max(axis=2)
         weight = tiles[:, 2].ravel()
         moments = [weight, weight * tiles[:, 0].ravel(), weight * tiles[:, 1].ravel()]

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SLOTS, named_day_number
-from kerbside.functions.geometry import has_position
 from kerbside.kernels.bayes import replay
 from kerbside.operators.demand_model import ALPHA, QUESTION, UNKNOWN, DemandModel
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.scratch import checkpointed
 
 REACH_DEGREES = 0.05
-EVENTS_PER_STRETCH = 500_000
+EVENTS_PER_STRETCH = 200_000
 _MIN_EVENTS_PER_STRETCH = 10_000
 
 
@@ -34,8 +33,8 @@ def best_within_reach(
     questions: DataFrame, model: DemandModel, reach: float = REACH_DEGREES, alpha: float = ALPHA
 ) -> DataFrame:
     """For each complete request, the best zone among those whose centre is within `reach` of the cab."""
-    complete = questions.dropna(subset=QUESTION).where(has_position())
-    nearby = with_answers(complete.withColumn("in_reach", model.zones.within(reach)), model.answers(alpha))
+    complete = questions.dropna(subset=QUESTION)
+    nearby = with_answers(model.zones.with_zones_in_reach(complete, reach), model.answers(alpha))
 
     def standing(zone: Column) -> Column:
         score = F.get("all_scores", zone["position"]).alias("score")
@@ -43,7 +42,8 @@ def best_within_reach(
 
     best = nearby.withColumn("best", F.array_max(F.transform("in_reach", standing)))
     n_in_reach = F.size("in_reach").cast("bigint").alias("n_in_reach")
-    return best.select("request_id", n_in_reach, "best.zone.zone_id", "best.score", "best.zone.distance")
+    zone_id = model.zones.id_at("best.zone.position").alias("zone_id")
+    return best.select("request_id", n_in_reach, zone_id, "best.score", "best.zone.distance")
 
 
 def answers_as_of(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.functions.geometry import has_position
-from kerbside.functions.numeric import finite_or_null, is_finite
+from kerbside.functions.numeric import evaluated_once, finite_or_null, is_finite
 
 # The column names of trip files, and the short names used throughout the library.
 SHORT_NAMES = {
@@ -29,8 +29,7 @@ def timed_trips(trips: DataFrame) -> DataFrame:
     """The trips that have a pickup time. A time given as text must be a valid month-first time."""
     trips = with_short_names(trips)
     if dict(trips.dtypes)["pickup_ts"] == "string":
-        # Catalyst would copy a plain expression into the filter below, and parse every text twice.
-        trips = trips.withColumn("pickup_ts", F.explode(F.array(clock.parse_month_first("pickup_ts"))))
+        trips = trips.withColumn("pickup_ts", evaluated_once(clock.parse_month_first("pickup_ts")))
     return trips.where(F.col("pickup_ts").isNotNull())
 
 

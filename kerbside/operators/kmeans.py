@@ -5,6 +5,7 @@ Here the pickups are shuffled once, into distinct weighted points. Every iterati
 one narrow pass over the cached points, from which only per-zone sums come back.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ from kerbside.sources.scratch import cached, checkpointed
 
 ZONES = 80
 ITERATIONS = 30
-# Up to this many numbers, tasks report their sums directly. Beyond it they are merged in a shuffle.
-MAX_DIRECT_SUMS = 2_000_000
+# The most numbers that all tasks of a pass together may report without merging them first.
+MAX_DIRECT_SUMS = 500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,29 +75,36 @@ class Fit(Assignment):
 
 
 class PointSet:
-    """Weighted points as packed by `pack_points`."""
+    """Points to assign to zones: rows of `lat`, `lon` and `n_trips`, or the tiles packed from them."""
 
-    def __init__(self, packed: DataFrame):
-        self._packed = packed
-        self._n_tasks = packed.rdd.getNumPartitions()
+    def __init__(self, rows: DataFrame):
+        self._is_packed = rows.columns == ["tile"]
+        self._rows = rows if self._is_packed else rows.select("lat", "lon", "n_trips")
+        self._n_tasks = math.inf
 
     def assign(self, maps: Sequence[ZoneMap], previous: ZoneMap | None = None) -> list[Assignment]:
         """Assign the points under every map in one pass, counting changes against `previous`."""
         task = partial(
             tiles.sum_by_zone,
+            is_packed=self._is_packed,
             maps=[zones.centres for zones in maps],
             previous=None if previous is None else previous.centres,
         )
-        partials = self._packed.mapInArrow(task, "sums array<double>")
         ends = np.cumsum([len(zones) for zones in maps])
-        sums = np.zeros(ends[-1] * len(tiles.SUMS))
-        if self._n_tasks * sums.size <= MAX_DIRECT_SUMS:
-            for row in partials.collect():
+        sums = self._add_up(self._rows.mapInArrow(task, "sums array<double>"), ends[-1] * len(tiles.SUMS))
+        return [Assignment(*pair) for pair in zip(maps, np.split(sums.reshape(ends[-1], -1), ends[:-1]))]
+
+    def _add_up(self, per_task: DataFrame, size: int) -> np.ndarray:
+        """Merge the tasks' sums in a shuffle, unless an earlier pass has shown that they are few."""
+        sums = np.zeros(size)
+        if self._n_tasks * size <= MAX_DIRECT_SUMS:
+            for row in per_task.collect():
                 sums += row.sums
         else:
-            for position, value in partials.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
-                sums[position] = value
-        return [Assignment(*pair) for pair in zip(maps, np.split(sums.reshape(ends[-1], -1), ends[:-1]))]
+            merged = per_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"), F.count("*"))
+            for position, value, n_tasks in merged.collect():
+                sums[position], self._n_tasks = value, n_tasks
+        return sums
 
 
 def distinct_points(pickups: DataFrame, *by: str) -> DataFrame:
@@ -104,14 +112,10 @@ def distinct_points(pickups: DataFrame, *by: str) -> DataFrame:
     return pickups.groupBy(*by, "lat", "lon").agg(F.count("*").alias("n_trips"))
 
 
-def pack_points(points: DataFrame) -> DataFrame:
-    return points.select("lat", "lon", "n_trips").mapInArrow(tiles.pack, "tile binary")
-
-
 @contextmanager
 def point_set(pickups: DataFrame) -> Iterator[PointSet]:
-    """Prepare pickups for many passes. A lost executor's tiles come back from the checkpoint."""
-    with cached(checkpointed(pack_points(distinct_points(pickups)))) as packed:
+    """Pack pickups for many passes. A lost executor's tiles come back from the checkpoint."""
+    with cached(checkpointed(distinct_points(pickups).mapInArrow(tiles.pack, "tile binary"))) as packed:
         yield PointSet(packed)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import InputError
 from kerbside.functions.logistic import log_loss, one_vs_rest_label, sigmoid
-from kerbside.functions.numeric import constant
-from kerbside.kernels.newton import Loss, grouped_loss, minimise
+from kerbside.functions.numeric import constant, total
+from kerbside.kernels.newton import Loss, Minimum, grouped_loss, minimise
 from kerbside.operators.surcharge_model import CLASS_VALUES, MODEL_SCHEMA, ClassModel, SurchargeModel
 from kerbside.sources.scratch import cached
 from kerbside.sources.tables import local_table
@@ -30,25 +30,29 @@ FEATURES = ("lon", "lat", "time_in_hours")
 DESCENT_START = ClassModel(class_index=0, class_value=0.3, intercept=3.0, w_lon=0.02, w_lat=0.02, w_hours=0.02)
 DESCENT_RATE = 0.0001
 DESCENT_STEPS = 10
+ROWS_FOR_GUESS = 200_000
+_GUESS_PENALTY = 1e-8
 
 
 class TrainingSet:
     """Labelled examples, as a function from weights to summed loss, gradient and Hessian.
 
     Weights are rows in the order of `FEATURES`, followed by the intercept if there is one.
+    `copies` may name a column that tells how many trips each example stands for.
     """
 
-    def __init__(self, examples: DataFrame, with_intercept: bool = False):
+    def __init__(self, examples: DataFrame, with_intercept: bool = False, copies: str | None = None):
         self.examples = examples
-        self.n_rows = examples.count()
+        self.with_intercept = with_intercept
+        self.n_rows = examples.count() if copies is None else examples.agg(total(copies)).first()[0]
         terms = [*FEATURES, "1"] if with_intercept else list(FEATURES)
         self.n_weights = len(terms)
         self._margin = F.expr(" + ".join(f"weights[{place}] * {term}" for place, term in enumerate(terms)))
         is_positive = F.col("surcharge") == F.col("class_value")
-        self._per_row = {"p": sigmoid("margin"), "y": is_positive.cast("double"), "loss": log_loss("margin", is_positive)}
+        self._per_row = {"p": sigmoid("margin"), "y": is_positive.cast("int"), "loss": log_loss("margin", is_positive)}
         gradient = [f"(p - y) * {term}" for term in terms]
         hessian = [f"p * (1 - p) * {one} * {other}" for one, other in combinations_with_replacement(terms, 2)]
-        self._sums = F.array(*(F.expr(f"sum({term})") for term in ("loss", *gradient, *hessian)))
+        self._sums = F.array(*(F.expr(f"sum({copies or 1} * {term})") for term in ("loss", *gradient, *hessian)))
 
     def loss(self, class_values: Sequence[float], weights: np.ndarray) -> Loss:
         """Evaluate one model per class value and row of weights, in a single pass."""
@@ -80,8 +84,7 @@ def training_set(examples: DataFrame, with_intercept: bool = False) -> Iterator[
 
 def fit_by_newton(training: TrainingSet, class_values: Sequence[float] = CLASS_VALUES) -> SurchargeModel:
     """The model with the lowest loss in every class, without penalty."""
-    weights, _ = _solve(training, class_values, np.zeros(len(class_values)))
-    return _as_model(class_values, weights)
+    return _as_model(class_values, _solve(training, class_values, np.zeros(len(class_values))).weights)
 
 
 def fit_and_test(
@@ -99,7 +102,8 @@ def fit_and_test(
     indexes, strengths = zip(*product(range(len(class_values)), sorted(penalties, reverse=True)))
     targets = [class_values[index] for index in indexes]
     with training_set(train, with_intercept) as training:
-        weights, objective = _solve(training, targets, np.array(strengths))
+        best = _solve(training, targets, np.array(strengths))
+    weights, objective = best.weights, best.objective / training.n_rows
 
     held_out = TrainingSet(test, with_intercept)
     test_loss = held_out.loss(targets, weights).value
@@ -120,7 +124,10 @@ def fit_by_lbfgs(
     max_iterations: int = 100,
     tolerance: float = 1e-6,
 ) -> SurchargeModel:
-    """The unpenalised model without intercept, fitted one class after another by MLlib's L-BFGS."""
+    """The unpenalised model without intercept, fitted one class after another by MLlib's L-BFGS.
+
+    Unlike `fit_by_newton`, MLlib gives weight 0 to a feature that is the same in every row.
+    """
     solver = LogisticRegression(family="binomial", fitIntercept=False, maxIter=max_iterations, tol=tolerance)
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     fits = [
@@ -162,9 +169,8 @@ def fit_zone_models(
     def fit_zone(minutes: pa.Table) -> pa.Table:
         n_rows, n_positive = minutes["n_rows"].to_numpy(), np.array(minutes["n_positive"].to_pylist()).T
         features = np.column_stack([np.ones(len(n_rows)), minutes["time_in_hours"].to_numpy()])
-        weights, best = minimise(
-            lambda trial: grouped_loss(features, n_rows, n_positive, trial), np.zeros((n_classes, 2)), penalty * np.eye(2)
-        )
+        loss = partial(grouped_loss, features, n_rows, n_positive)
+        best = minimise(loss, np.zeros((n_classes, 2)), penalty * np.eye(2))
         return pa.table(
             {
                 "zone_id": pa.repeat(minutes["zone_id"][0], n_classes),
@@ -172,9 +178,9 @@ def fit_zone_models(
                 "class_value": np.array(class_values, dtype=float),
                 "n_rows": np.full(n_classes, n_rows.sum()),
                 "n_positive": n_positive.sum(axis=1),
-                "intercept": weights[:, 0],
-                "w_hours": weights[:, 1],
-                "objective": best.value,
+                "intercept": best.weights[:, 0],
+                "w_hours": best.weights[:, 1],
+                "objective": best.objective,
             }
         )
 
@@ -185,12 +191,18 @@ def fit_zone_models(
     )
 
 
-def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best weights for each pair of class value and penalty, and their objective per row."""
-    start = np.zeros((len(targets), training.n_weights))
+def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarray) -> Minimum:
+    """The best weights over all rows, for each pair of class value and penalty.
+
+    On a large set a sample supplies the first guess, which saves most of the full passes.
+    """
+    guess = None
+    if training.n_rows > 10 * ROWS_FOR_GUESS:
+        with cached(training.examples.sample(ROWS_FOR_GUESS / training.n_rows, seed=0)) as sample:
+            # The added penalty keeps the guess moderate where the sample misses a rare class.
+            guess = _solve(TrainingSet(sample, training.with_intercept), targets, penalties + _GUESS_PENALTY).weights
     stiffness = training.n_rows * penalties[:, None, None] * np.eye(training.n_weights)
-    weights, best = minimise(partial(training.loss, targets), start, stiffness)
-    return weights, best.value / training.n_rows
+    return minimise(partial(training.loss, targets), np.zeros((len(targets), training.n_weights)), stiffness, guess)
 
 
 def _as_model(class_values: Sequence[float], weights: np.ndarray) -> SurchargeModel:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import parse_month_first, parse_year_first
 from kerbside.functions.csv_text import csv_fields, parse_decimal
 from kerbside.functions.geometry import has_position
-from kerbside.functions.numeric import finite_or_null
+from kerbside.functions.numeric import evaluated_once, finite_or_null
 from kerbside.operators.features import PICKUP_COLUMNS, SHORT_NAMES
 from kerbside.operators.lookup_join import join_lookup
 
@@ -88,9 +88,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     column = ["file_name", "n_fields", "place"]
     seen = (
         lines.where(F.col("line_no") > HEADER_LINE)
-        .select("file_name", csv_fields("line_text").alias("fields"))
+        .select("file_name", evaluated_once(csv_fields("line_text")).alias("fields"))
         .select("file_name", F.array_size("fields").alias("n_fields"), "fields")
-        .select("file_name", "n_fields", F.posexplode_outer("fields").alias("place", "value"))
+        .select("file_name", "n_fields", F.posexplode("fields").alias("place", "value"))
         .groupBy(*column)
         .agg(
             F.bit_or(kind).alias("kinds"),
@@ -116,4 +116,5 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == HEADER_LINE).select("file_name", csv_fields("line_text").alias("names"))
+    names = evaluated_once(csv_fields("line_text")).alias("names")
+    return lines.where(F.col("line_no") == HEADER_LINE).select("file_name", names)

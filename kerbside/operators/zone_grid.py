@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.numeric import constant
+from kerbside.functions.numeric import constant, evaluated_once
 
 CELLS_PER_AXIS = 56
 _EXTENT = 1e4
@@ -34,7 +34,7 @@ def candidate_centres(centres: np.ndarray, matters: Callable[[np.ndarray, np.nda
     north, east = ((F.col(name) - middle[axis]) / scale[axis] for axis, name in enumerate(("lat", "lon")))
     on_grid = (F.abs(north) <= _EXTENT) & (F.abs(east) <= _EXTENT)
     cell = F.when(on_grid, _step(north) * CELLS_PER_AXIS + _step(east)).otherwise(len(mask))
-    return F.get(constant(table, "array<array<int>>"), cell)
+    return evaluated_once(F.get(constant(table, "array<array<int>>"), cell))
 
 
 def _corners(edges: np.ndarray) -> np.ndarray:

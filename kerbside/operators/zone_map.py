@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import ModelError
 from kerbside.functions.geometry import distance_to, has_position
-from kerbside.functions.numeric import constant
+from kerbside.functions.numeric import ColumnOrName, constant, evaluated_once
 from kerbside.kernels.boxes import contenders, within_reach
 from kerbside.operators.zone_grid import candidate_centres
 from kerbside.sources.schemas import TABLES
@@ -19,6 +19,7 @@ from kerbside.sources.tables import collect_bounded
 
 # Every per-zone table that is broadcast or collected is bounded by this.
 MAX_ZONES = 2000
+_USUAL_CANDIDATES = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,30 +84,44 @@ class ZoneMap:
 
         Trips without a finite position are dropped, or kept with nulls if `keep_unplaced` is set.
         """
-        candidates, nearest = F.col("_candidates"), F.col("_nearest")
-        closest = F.array_min(F.transform(candidates, self._measure))["position"]
-        # Declaring the label non-null keeps later joins from computing it again in a null filter.
-        label = {"zone_id": F.coalesce(self._at(nearest, "zone_id"), F.lit(0)), "distance": self._distance(nearest)}
+        candidates, distances = F.col("_candidates"), F.col("_distances")
+        # Spark interprets lambdas but compiles plain expressions, so the usual few are written out.
+        written_out = F.array(*(self._distance(F.get(candidates, place)) for place in range(_USUAL_CANDIDATES)))
+        contested = F.when(F.size(candidates) > _USUAL_CANDIDATES, F.transform(candidates, self._distance))
+        nearest = F.get(candidates, F.coalesce(F.array_position(distances, F.array_min(distances)) - 1, F.lit(0)))
         if keep_unplaced:
-            label = {name: F.when(has_position(), value) for name, value in label.items()}
+            nearest = F.when(has_position(), nearest)
         else:
             trips = trips.where(has_position())
         return (
             trips.withColumn("_candidates", self._nearest_candidates)
-            .withColumn("_nearest", F.when(F.size(candidates) == 1, candidates[0]).otherwise(closest))
-            .withColumns(label)
-            .drop("_candidates", "_nearest")
+            .withColumn("_distances", contested.when(F.size(candidates) > 1, written_out))
+            .withColumn("_nearest", evaluated_once(nearest))
+            .withColumns({"zone_id": self.id_at("_nearest"), "distance": self._distance("_nearest")})
+            .drop("_candidates", "_distances", "_nearest")
         )
 
-    def closest(self, count: int) -> Column:
-        """The row's `count` nearest zones, nearest first, as structs of distance, position and id."""
-        candidates = candidate_centres(self.centres, partial(contenders, centres=self.centres, depth=count))
-        return F.slice(F.sort_array(F.transform(candidates, self._measure)), 1, count)
-
-    def within(self, radius: float) -> Column:
-        """The zones whose centre is at most `radius` from the row, as the same structs."""
+    def label_with_runner_up(self, trips: DataFrame) -> DataFrame:
+        """Like `label`, and add the second nearest zone as `runner_up_id` and `runner_up_distance`."""
+        candidates = candidate_centres(self.centres, partial(contenders, centres=self.centres, depth=2))
+        first, second = F.get("_zones", 0), F.get("_zones", 1)
+        labels = {
+            "zone_id": self.id_at(first["position"]),
+            "distance": first["distance"],
+            "runner_up_id": self.id_at(second["position"]),
+            "runner_up_distance": second["distance"],
+        }
+        measured = self._measure(trips, candidates, "_zones")
+        return measured.withColumn("_zones", F.sort_array("_zones")).withColumns(labels).drop("_zones")
+
+    def with_zones_in_reach(self, rows: DataFrame, radius: float) -> DataFrame:
+        """Add `in_reach`: the `distance` and `position` in this map of each centre at most `radius` away."""
         candidates = candidate_centres(self.centres, partial(within_reach, centres=self.centres, radius=radius))
-        return F.filter(F.transform(candidates, self._measure), lambda zone: zone["distance"] <= radius)
+        near_enough = F.filter("in_reach", lambda zone: zone["distance"] <= radius)
+        return self._measure(rows, candidates, "in_reach").withColumn("in_reach", near_enough)
+
+    def id_at(self, position: ColumnOrName) -> Column:
+        return F.get(self._literals["zone_id"], position)
 
     @cached_property
     def _nearest_candidates(self) -> Column:
@@ -117,12 +132,10 @@ class ZoneMap:
         lat, lon = (constant(axis.tolist(), "array<double>") for axis in self.centres.T)
         return {"zone_id": constant(self.ids.tolist(), "array<bigint>"), "lat": lat, "lon": lon}
 
-    def _at(self, position: Column, field: str) -> Column:
-        return F.get(self._literals[field], position)
-
-    def _distance(self, position: Column) -> Column:
-        return distance_to(self._at(position, "lat"), self._at(position, "lon"))
+    def _distance(self, position: ColumnOrName) -> Column:
+        return distance_to(F.get(self._literals["lat"], position), F.get(self._literals["lon"], position))
 
-    def _measure(self, position: Column) -> Column:
-        distance, zone_id = self._distance(position), self._at(position, "zone_id")
-        return F.struct(distance.alias("distance"), position.alias("position"), zone_id.alias("zone_id"))
+    def _measure(self, rows: DataFrame, candidates: Column, name: str) -> DataFrame:
+        """The rows that have a position, with their candidates' distances and positions in column `name`."""
+        pairs = F.arrays_zip(F.transform(name, self._distance).alias("distance"), F.col(name).alias("position"))
+        return rows.where(has_position()).withColumn(name, candidates).withColumn(name, pairs)

@@ -30,11 +30,11 @@ def search_zones(pickups: DataFrame, k: int = ZONES, iterations: int = ITERATION
     padded = [ZoneMap.numbered(np.resize(zones.centres, (k, 2))) for zones in starts.values()]
     with point_set(pickups) as points:
         fits = refine(points, padded, iterations)
-        best = _fill_empty_zones(min(fits, key=lambda fit: fit.cost), pickups, points)
+        best = fill_empty_zones(min(fits, key=lambda fit: fit.cost), pickups, points)
     return Search(best, {name: fit.cost for name, fit in zip(starts, fits)})
 
 
-def _fill_empty_zones(found: Assignment, pickups: DataFrame, points: PointSet) -> Assignment:
+def fill_empty_zones(found: Assignment, pickups: DataFrame, points: PointSet) -> Assignment:
     """Move empty centres onto the worst-served points, which can only lower the cost."""
     while (empty := np.flatnonzero(found.n_trips == 0)).size:
         off_centre = found.zones.label(pickups.select("lat", "lon").distinct()).where(F.col("distance") > 0)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import weekday_name
 from kerbside.functions.geometry import distance_to
 from kerbside.functions.numeric import ratio
 from kerbside.operators.selection import nth_smallest_by
@@ -13,12 +14,15 @@ from kerbside.sources.tables import local_table
 OUTLIER_FACTOR = 3.0
 
 
-def trips_in_zone(zoned: DataFrame, zone_id: int, time_slot: int | None = None, day_no: int | None = None) -> DataFrame:
-    """The trips of one zone, optionally only those of a slot, of a day of the week, or both."""
-    for name, wanted in {"time_slot": time_slot, "day_no": day_no, "zone_id": zone_id}.items():
-        if wanted is not None:
-            zoned = zoned.where(F.col(name) == wanted)
-    return zoned
+def trips_in_zones(
+    zoned: DataFrame, zone_ids: list[int], time_slot: int | None = None, weekday: str | None = None
+) -> DataFrame:
+    """The trips of some zones, optionally only those in a slot, on a weekday, or both."""
+    if time_slot is not None:
+        zoned = zoned.where(F.col("time_slot") == time_slot)
+    if weekday is not None:
+        zoned = zoned.where(weekday_name("day_no") == weekday)
+    return zoned.where(F.col("zone_id").isin(zone_ids))
 
 
 def zone_extents(zoned: DataFrame) -> DataFrame:
@@ -63,11 +67,10 @@ def separation(pickups: DataFrame, zones: ZoneMap) -> DataFrame:
     A pickup at distance a from its zone and b from the runner-up has separation (b - a) / b.
     The zone's rival is the most frequent runner-up.
     """
-    own, runner_up = F.get("closest", 0), F.get("closest", 1)
-    near, far = own["distance"], runner_up["distance"]
+    near, far = F.col("distance"), F.col("runner_up_distance")
     pairs = (
-        pickups.select(zones.closest(2).alias("closest"))
-        .groupBy(own["zone_id"].alias("zone_id"), runner_up["zone_id"].alias("rival"))
+        zones.label_with_runner_up(pickups)
+        .groupBy("zone_id", F.col("runner_up_id").alias("rival"))
         .agg(
             F.count("*").alias("n"),
             F.sum(near).alias("distance"),

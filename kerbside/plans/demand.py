@@ -1,17 +1,30 @@
 """Training, asking and testing the demand model over the stored zones."""
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import week_start, weekday_name
+from kerbside.functions.clock import weekday_name
+from kerbside.functions.numeric import total
 from kerbside.jobs.demand_store import DemandStore
 from kerbside.operators import demand_answers, demand_metrics, demand_reports
-from kerbside.operators.demand_model import demand_cells
+from kerbside.operators.demand_model import QUESTION, demand_cells
 from kerbside.plans.inputs import live_pickups, logged_questions, recorded_demand, recorded_pickups, stored_zones
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import read_table, write_table
 
 
+def demand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three totals that scale every score: usable trips, and the slots and weekdays among them."""
+    return recorded_pickups(spark, data_dir).groupBy(*QUESTION).count().agg(
+        total("count").alias("n_trips"),
+        F.count_distinct("time_slot").alias("n_slots"),
+        F.count_distinct("day_no").alias("n_weekdays"),
+    )
+
+
 def demand_model_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the trips per zone, slot and weekday together with their zone map, and return the counts."""
     store = DemandStore(spark, output or fresh_path(spark, "demand-model"))
@@ -19,17 +32,19 @@ def demand_model_counts(spark: SparkSession, data_dir: str, output: str | None =
     return store.load().counts()
 
 
-def demand_model_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The saved model after taking in the feed, one week of arrivals at a time."""
+def demand_model_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
+    """The saved model after taking in the feed in batches. Run again on `output` to add newer arrivals."""
     store = DemandStore(spark, output or fresh_path(spark, "demand-model"))
     if not store.exists():
         store.create(recorded_demand(spark, data_dir))
-    before = store.load().counts().withColumnRenamed("n_trips", "n_before")
 
-    week = week_start("received_at")
-    for (monday,) in sorted(read_table(spark, data_dir, "trip_feed").select(week).distinct().collect()):
-        store.merge(f"week of {monday}", live_pickups(spark, data_dir).where(week == monday))
+    first, last = read_table(spark, data_dir, "trip_feed").agg(F.min("received_at"), F.max("received_at")).first()
+    if first is not None:
+        period, arrivals = last + timedelta.resolution - first, live_pickups(spark, data_dir)
+        for start, end in pairwise(first + period * cut / batches for cut in range(batches + 1)):
+            store.merge(arrivals, start, end)
 
+    before = store.load_first().counts().withColumnRenamed("n_trips", "n_before")
     after = store.load().counts().where(F.col("feature") != "all")
     both = after.join(before, ["zone_id", "feature", "value"], "left").fillna(0, ["n_before"])
     return both.selectExpr("zone_id", "feature", "value", "n_before", "n_trips - n_before AS n_added", "n_trips")

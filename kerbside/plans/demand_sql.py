@@ -1,6 +1,6 @@
 """What the queries in `demand` return, in DuckDB SQL."""
 
-from kerbside.plans.common_sql import ALPHAS, GRID, HISTORY, LIVE, WEEKDAYS, distance, scores, statement
+from kerbside.plans.common_sql import ALPHAS, GRID, HISTORY, LIVE, RECORDED, WEEKDAYS, distance, scores, statement
 
 REQUESTS = """
 requests AS (SELECT DISTINCT *, cab_latitude AS lat, cab_longitude AS lon FROM demand_requests),
@@ -13,6 +13,12 @@ def _by_feature(trips: str) -> str:
     UNION ALL SELECT zone_id, 'weekday', weekday FROM {trips})"""
 
 
+VOCABULARY_SIZES = statement(
+    RECORDED,
+    """SELECT count(*) AS n_trips, count(DISTINCT time_slot) AS n_slots, count(DISTINCT weekday) AS n_weekdays
+    FROM recorded""",
+)
+
 MODEL_COUNTS = statement(
     HISTORY,
     f"""SELECT *, count(*) AS n_trips FROM {_by_feature("history")} GROUP BY ALL

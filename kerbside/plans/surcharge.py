@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.jobs.surcharge import train_then_score
+from kerbside.jobs.surcharge import score_and_write, train_then_score
 from kerbside.operators import surcharge_metrics as metrics
 from kerbside.operators.features import surcharge_inputs, with_slot_and_day
-from kerbside.operators.surcharge_fit import descend, fit_and_test, fit_zone_models
+from kerbside.operators.surcharge_fit import descend, fit_and_test, fit_by_lbfgs, fit_zone_models, training_set
 from kerbside.operators.surcharge_model import CLASS_VALUES, FIXED_MODEL, MODEL_SCHEMA, constant_model
 from kerbside.plans.inputs import held_out_examples, stored_surcharge_model, stored_zones, training_examples
+from kerbside.sources.prediction_text import read_prediction_text
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import local_table, read_table
 
 PENALTIES = (0.0, 0.0001, 0.001, 0.01)
+OTHER_CLASS = -1.0
 
 _CLASS = ("class_index", "class_value")
 _WEIGHTS = ("w_lon", "w_lat", "w_hours")
@@ -25,6 +27,14 @@ def surcharge_train_then_score(spark: SparkSession, data_dir: str, output: str |
     return train_then_score(train, test, f"{output}/model", f"{output}/predictions")
 
 
+def surcharge_lbfgs_fit(spark: SparkSession, data_dir: str, class_value: float = CLASS_VALUES[0]) -> DataFrame:
+    """One yes-or-no model fitted by MLlib's L-BFGS, with its training loss and error rate."""
+    examples = training_examples(spark, data_dir)
+    with training_set(examples) as training:
+        model = fit_by_lbfgs(training, [class_value])
+    return metrics.class_report(model, examples).select("class_value", *_WEIGHTS, "n_rows", "log_loss", "error_rate")
+
+
 def surcharge_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and cost of the model for surcharge 0.3 along ten steps of gradient descent."""
     rows = [(step, *model, cost) for step, (model, cost) in enumerate(descend(training_examples(spark, data_dir)))]
@@ -79,11 +89,35 @@ def surcharge_binary_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return verdicts.select("trip_id", *_CLASS, "probability", "is_predicted", "is_actual")
 
 
+def surcharge_binary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored class model's verdict on each training trip, as a pair of actual and predicted amount.
+
+    -1 stands for "not this class", so a rightly rejected trip is the pair (-1, -1).
+    """
+    verdicts = stored_surcharge_model(spark, data_dir).by_class(training_examples(spark, data_dir))
+    actual = F.when(F.col("is_predicted") | F.col("is_actual"), F.col("surcharge")).otherwise(OTHER_CLASS)
+    predicted = F.when(F.col("is_predicted"), F.col("class_value")).otherwise(OTHER_CLASS)
+    return verdicts.select("trip_id", "class_index", actual.alias("actual"), predicted.alias("predicted"))
+
+
+def surcharge_text_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stored model's test predictions as text lines, and return the pairs as read back."""
+    output = output or fresh_path(spark, "surcharge-pairs")
+    score_and_write(read_table(spark, data_dir, "surcharge_test"), stored_surcharge_model(spark, data_dir), output)
+    return read_prediction_text(spark, output)
+
+
 def surcharge_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted surcharge on the test file, with precision and recall on the diagonal."""
     return metrics.confusion(stored_surcharge_model(spark, data_dir).predict(held_out_examples(spark, data_dir)))
 
 
+def surcharge_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test trips that were billed exactly what the stored model predicts."""
+    predictions = stored_surcharge_model(spark, data_dir).predict(held_out_examples(spark, data_dir))
+    return predictions.where("is_correct").select("trip_id", "surcharge", "probability")
+
+
 def surcharge_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test trips whose billed surcharge differs from the stored model's prediction."""
     model = stored_surcharge_model(spark, data_dir)

@@ -67,14 +67,26 @@ BINARY_PREDICTIONS = statement(
     "SELECT trip_id, class_index, class_value, p AS probability, z >= 0 AS is_predicted, y AS is_actual FROM tested",
 )
 
+BINARY_PAIRS = statement(
+    _TRAIN,
+    """SELECT trip_id, class_index, if(z < 0 AND NOT y, -1, surcharge) AS actual,
+       if(z < 0, -1, class_value) AS predicted
+    FROM trained""",
+)
+
+PREDICTED_PAIRS = statement(_TEST, "SELECT surcharge AS actual, class_value AS predicted FROM tested WHERE wins")
+
 CONFUSION_TABLE = statement(
     _TEST,
-    "pairs AS (SELECT surcharge AS actual, class_value AS predicted, count(*) AS n_trips FROM tested WHERE wins GROUP BY ALL)",
+    """pairs AS (
+    SELECT surcharge AS actual, class_value AS predicted, count(*) AS n_trips FROM tested WHERE wins GROUP BY ALL)""",
     """SELECT *, n_trips / sum(n_trips) OVER (PARTITION BY actual) AS share_of_actual,
        n_trips / sum(n_trips) OVER (PARTITION BY predicted) AS share_of_predicted
     FROM pairs""",
 )
 
+MATCHING_TRIPS = statement(_TEST, "SELECT trip_id, surcharge, p AS probability FROM tested WHERE wins AND y")
+
 MISCLASSIFIED_TRIPS = statement(
     _TEST,
     """SELECT trip_id, surcharge AS actual, class_value AS predicted, p AS probability,

@@ -7,6 +7,7 @@ from kerbside.functions.logistic import one_vs_rest_label
 from kerbside.jobs.upload_tables import QUARANTINE_COLUMNS, UploadTables
 from kerbside.operators.features import surcharge_inputs, timed_trips, with_calendar
 from kerbside.operators.quality import quality_report
+from kerbside.operators.selection import first_rows
 from kerbside.operators.split import split_holdout, unseen_rows
 from kerbside.operators.surcharge_model import CLASS_VALUES
 from kerbside.operators.uploads import check_lines, infer_column_types
@@ -57,6 +58,11 @@ def surcharge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("trip_id", "pickup_ts", "weekday", "time_in_hours", "lon", "lat", "surcharge", *labels)
 
 
+def first_trips(spark: SparkSession, data_dir: str, count: int = 1_120_000) -> DataFrame:
+    """The trips that were loaded first, as a training set of fixed size."""
+    return first_rows(read_table(spark, data_dir, "trip_records"), "trip_id", count)
+
+
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a training set and a holdout free of its copies, and tell which trip went where."""
     output = output or fresh_path(spark, "holdout")

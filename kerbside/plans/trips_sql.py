@@ -88,6 +88,8 @@ SURCHARGE_FEATURES = statement(
     FROM timed""",
 )
 
+FIRST_TRIPS = "SELECT * FROM trip_records ORDER BY trip_id LIMIT 1120000"
+
 HOLDOUT_MEMBERS = statement(
     HOLDOUT,
     """SELECT trip_id, if(is_train, 'train', 'test') AS split

@@ -10,7 +10,7 @@ from kerbside.jobs.zoned_table import ZonedTripTable
 from kerbside.jobs.zoned_view import count_zone_trips, zoned_view
 from kerbside.operators import zone_stats
 from kerbside.operators.features import timed_trips, usable_pickups
-from kerbside.operators.kmeans import fit_zones, point_set, refine
+from kerbside.operators.kmeans import ZONES, fit_zones, point_set, refine
 from kerbside.operators.seeding import first_seeds, random_seeds
 from kerbside.operators.split import split_holdout
 from kerbside.operators.zone_map import ZoneMap
@@ -33,6 +33,20 @@ def zone_assign(spark: SparkSession, data_dir: str, output: str | None = None) -
     return write_table(labels, output or fresh_path(spark, "zone-labels"))
 
 
+def trips_with_stored_labels(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Whole trips joined by id to the labels that `zone_assign` stored at `labels_path`, or stores now."""
+    labels = spark.read.parquet(labels_path) if labels_path else zone_assign(spark, data_dir)
+    return read_table(spark, data_dir, "trip_records").join(labels.select("trip_id", "zone_id").dropna(), "trip_id")
+
+
+def fullest_zone_trips(spark: SparkSession, data_dir: str, time_slot: int = 10, weekday: str = "Friday") -> DataFrame:
+    """The trips behind one figure: those of the fullest stored zone in a slot on a weekday."""
+    zoned = zoned_pickups(spark, data_dir)
+    fullest = zoned.groupBy("zone_id").count().orderBy(F.desc("count"), "zone_id").take(1)
+    trips = zone_stats.trips_in_zones(zoned, [row.zone_id for row in fullest], time_slot, weekday)
+    return trips.select("trip_id", "pickup_ts", "lon", "lat", "zone_id")
+
+
 def zoned_trips_sql(spark: SparkSession, data_dir: str, time_slot: int = 10, weekday: str = "Friday") -> DataFrame:
     """Each stored zone's trips in a slot and on a weekday, asked in SQL of a cached, named table."""
     zones = stored_zones(spark, data_dir)
@@ -55,6 +69,11 @@ def occupied_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_stats.zone_extents(zoned_pickups(spark, data_dir))
 
 
+def zone_first_seeds(spark: SparkSession, data_dir: str, k: int = ZONES) -> DataFrame:
+    """The centres that the standard fit starts from: the first usable pickups, equal points included."""
+    return first_seeds(recorded_pickups(spark, data_dir), k).to_table(spark)
+
+
 def zone_seed_sample(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
     """A repeatable random draw of pickups, as starting centres for a fit."""
     return random_seeds(recorded_pickups(spark, data_dir), k, seed)
@@ -67,6 +86,12 @@ def zone_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     return fit.to_table(spark).drop("cost")
 
 
+def fitted_zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable trip with its zone under a fresh standard fit."""
+    pickups = recorded_pickups(spark, data_dir)
+    return fit_zones(pickups).zones.label(pickups).select("trip_id", "zone_id", "distance")
+
+
 def zone_fit_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How the standard fit settles from one iteration to the next. Run again on `output` to resume it."""
     history = fit_resumably(recorded_pickups(spark, data_dir), output or fresh_path(spark, "zone-fit"))
@@ -116,10 +141,16 @@ def zone_centroid_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.selectExpr("zone_id", "n_trips", "mean_lat AS lat", "mean_lon AS lon", "shift")
 
 
+def holdout_zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out trip with its zone among those fitted on the training trips alone."""
+    zones, test = _fit_on_training_trips(spark, data_dir)
+    return zones.label(test).select("trip_id", "zone_id", "distance")
+
+
 def zone_holdout_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres fitted on the training trips, beside the mean of the held-out trips nearest to them."""
-    train, test = map(usable_pickups, split_holdout(read_table(spark, data_dir, "trip_records")))
-    means = zone_stats.zone_means(test, fit_zones(train).zones).where(F.col("n_trips") > 0)
+    zones, test = _fit_on_training_trips(spark, data_dir)
+    means = zone_stats.zone_means(test, zones).where(F.col("n_trips") > 0)
     columns = means.select("zone_id", "lat", "lon", "n_trips", "mean_lat", "mean_lon")
     return columns.toDF("zone_id", "centre_lat", "centre_lon", "n_test", "test_lat", "test_lon")
 
@@ -133,3 +164,8 @@ def zone_outlier_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups more than three median distances from their centre: bad fixes, or places the map misses."""
     outliers = zone_stats.outlying_pickups(zoned_pickups(spark, data_dir))
     return outliers.select("trip_id", "zone_id", "distance", "median_distance")
+
+
+def _fit_on_training_trips(spark: SparkSession, data_dir: str) -> tuple[ZoneMap, DataFrame]:
+    train, test = map(usable_pickups, split_holdout(read_table(spark, data_dir, "trip_records")))
+    return fit_zones(train).zones, test

@@ -25,6 +25,15 @@ ZONE_LABELS = statement(
     FROM trip_records r LEFT JOIN history USING (trip_id) WHERE r.lpep_pickup_datetime IS NOT NULL""",
 )
 
+LABELLED_TRIPS = statement(HISTORY, "SELECT trip_records.*, zone_id FROM trip_records JOIN history USING (trip_id)")
+
+FULLEST_ZONE_TRIPS = statement(
+    HISTORY,
+    """SELECT trip_id, pickup_ts, lon, lat, zone_id FROM history
+    WHERE time_slot = 10 AND weekday = 'Friday'
+      AND zone_id = (SELECT zone_id FROM history GROUP BY zone_id ORDER BY count(*) DESC, zone_id LIMIT 1)""",
+)
+
 FRIDAY_EVENING_COUNTS = statement(
     HISTORY,
     """SELECT zone_id, count(trip_id) AS n_trips, count(*) FILTER (time_slot = 10) AS n_in_slot,
@@ -52,6 +61,8 @@ ZONE_EXTENTS = statement(
     FROM history GROUP BY zone_id""",
 )
 
+FIRST_SEEDS = statement(RECORDED, f"FROM {first_points('recorded')}")
+
 FITTED_ZONES = statement(
     RECORDED,
     standard_fit("recorded"),
@@ -60,6 +71,13 @@ FITTED_ZONES = statement(
     FROM fit_30 c LEFT JOIN labelled USING (zone_id) GROUP BY ALL""",
 )
 
+FITTED_LABELS = statement(
+    RECORDED,
+    standard_fit("recorded"),
+    zoned("labelled", "points", "fit_30"),
+    "SELECT trip_id, zone_id, distance FROM labelled",
+)
+
 FIT_HISTORY = statement(
     RECORDED,
     standard_fit("recorded"),
@@ -116,15 +134,21 @@ MOVED_CENTRES = statement(
     FROM means m JOIN zone_centroids c USING (zone_id)""",
 )
 
-HOLDOUT_MEANS = statement(
+ZONED_HOLDOUT = (
     HOLDOUT,
     pickups("train", "train_rows"),
     pickups("test", "test_rows"),
     standard_fit("train"),
-    zoned("labelled", "test", "fit_30"),
+    zoned("held_out", "test", "fit_30"),
+)
+
+HOLDOUT_LABELS = statement(*ZONED_HOLDOUT, "SELECT trip_id, zone_id, distance FROM held_out")
+
+HOLDOUT_MEANS = statement(
+    *ZONED_HOLDOUT,
     """SELECT zone_id, c.lat AS centre_lat, c.lon AS centre_lon, count(*) AS n_test, avg(l.lat) AS test_lat,
        avg(l.lon) AS test_lon
-    FROM fit_30 c JOIN labelled l USING (zone_id) GROUP BY ALL""",
+    FROM fit_30 c JOIN held_out l USING (zone_id) GROUP BY ALL""",
 )
 
 ZONE_SEPARATION = statement(

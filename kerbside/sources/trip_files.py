@@ -3,8 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from kerbside.errors import InputError
 from kerbside.functions.clock import parse_exported_time
@@ -46,15 +45,12 @@ def read_trip_csv(spark: SparkSession, path: str, schema: str | None, multi_line
     not fit its type becomes null; a file with another header fails the read. Set `multi_line` if
     quoted fields hold line breaks, at the price that Spark cannot split a large file.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    names = [name.lower() for name in reader.csv(path).columns]
-    times = [name for name in names if declared.get(name) == TimestampNTZType()]
-    types = {**declared, **dict.fromkeys(times, StringType())}
-    in_file_order = StructType([StructField(name, types.get(name, StringType())) for name in names])
     # An unquoted empty field is null in any case. Naming another null marker keeps "" an empty text.
-    trips = reader.csv(path, schema=in_file_order, nullValue="\0")
-    return trips.withColumns({name: parse_exported_time(F.col(name)) for name in times})
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False, nullValue="\0")
+    types = {field.name.lower(): field.dataType for field in reader.csv(path, inferSchema=schema is None).schema}
+    if schema is not None:
+        types |= {field.name: field.dataType for field in StructType.fromDDL(schema) if field.name in types}
+    # Times are read as text, because Spark's own parsing accepts a bare date and may apply a time zone.
+    times = [name for name, kind in types.items() if isinstance(kind, TimestampType | TimestampNTZType)]
+    fields = [StructField(name, StringType() if name in times else kind) for name, kind in types.items()]
+    return reader.csv(path, StructType(fields)).withColumns({name: parse_exported_time(name) for name in times})

@@ -30,7 +30,11 @@ class VersionedTables:
 
     def latest(self) -> "Version":
         """The last published version; all its tables are empty if there is none."""
-        return Version(self, self._record(self._latest_number()))
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> "Version":
+        """An earlier version, counting from 1."""
+        return Version(self, self._record(number))
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:

@@ -42,7 +42,7 @@ class HotspotRanker(TableKeepingJob):
 def _publish(draft: Draft, model: DemandModel) -> None:
     write_model(draft, model)
     top = read_model(draft, model.zones).scores().where(F.col("zone_rank") <= TOP_ZONES)
-    draft.replace("ranking", top.withColumn("weekday", weekday_name("day_no")))
+    draft.replace("ranking", top.withColumn("weekday", weekday_name("day_no")).coalesce(1))
 
 
 class RequestAnswerer(StreamJob):

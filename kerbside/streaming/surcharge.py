@@ -1,16 +1,19 @@
 """Scoring live trips with the surcharge model, and training it further on them."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geometry import has_position
+from kerbside.functions.logistic import log_loss
 from kerbside.functions.numeric import percent
 from kerbside.kernels.newton import minimise
 from kerbside.operators.features import labelled_examples, surcharge_inputs
 from kerbside.operators.surcharge_fit import FEATURES, TrainingSet
 from kerbside.operators.surcharge_model import MODEL_SCHEMA, ClassModel, SurchargeModel
-from kerbside.sources.scratch import cached
+from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
 from kerbside.streaming.base import TableKeepingJob, add_counts, first_deliveries
@@ -50,15 +53,21 @@ class SurchargeScorer(TableKeepingJob):
 
 
 class SurchargeLearner(TableKeepingJob):
-    """Trains a surcharge model further on each batch of labelled trips, never reading a trip again.
+    """Trains a surcharge model further on each batch of labelled trips, reading every trip just once.
 
-    All earlier trips are remembered as the curvature of their loss around the current weights
-    (a Laplace approximation). Each batch is fitted against that memory, so there is no learning
-    rate to tune and the weights stay close to those of one fit on all trips. `retention` below 1
-    lets the memory fade with every batch, for habits that change.
+    Trips are remembered only as counts and mean features per amount, hour and square of the map.
+    That table grows with the area served, not with the trips. After each batch the weights are
+    fitted to it, so there is no learning rate to tune, and the cut into batches does not matter.
+    `retention` below 1 lets the counts fade with every batch, for habits that change.
     """
 
-    SCHEMAS = {"updates": f"update_no int, {MODEL_SCHEMA}, n_trips bigint, loss_before double, loss_after double"}
+    SQUARE_DEGREES = 1 / 16
+    # A weak pull towards the first model keeps the weights finite while trips are few or one-sided.
+    PULL = 0.01
+    SCHEMAS = {
+        "cells": "surcharge double, lon double, lat double, time_in_hours double, n_trips double",
+        "updates": f"update_no int, {MODEL_SCHEMA}, n_trips bigint, batch_loss double, overall_loss double",
+    }
 
     def __init__(self, spark: SparkSession, path: str, first_model: SurchargeModel, retention: float = 1.0):
         super().__init__(spark, path)
@@ -69,22 +78,32 @@ class SurchargeLearner(TableKeepingJob):
         return first_deliveries(labelled_examples(stream).select("trip_id", "surcharge", *FEATURES))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        model = self._model(draft)
-        with cached(batch.drop("trip_id")) as examples:
-            training = TrainingSet(examples, with_intercept=any(each.intercept for each in model.classes))
-            if not training.n_rows:
-                return
-            start = np.array([each.weights[: training.n_weights] for each in model.classes])
-            # A unit pull towards the current weights keeps them finite on a tiny or one-sided batch.
-            anchor = np.eye(training.n_weights)
-            memory = self.retention * np.array(draft.notes.get("curvature", 0.0))
-            weights, best = minimise(lambda trial: training.loss(model.class_values, trial), start, anchor + memory)
-            before, after = (training.loss(model.class_values, at).value / training.n_rows for at in (start, weights))
-
-        classes = [ClassModel(each.class_index, each.class_value, *row) for each, row in zip(model.classes, weights)]
-        update_no = draft.notes.get("update_no", 0) + 1
-        draft.notes.update(update_no=update_no, classes=classes, curvature=(best.hessian - anchor).tolist())
-        rows = [(update_no, *each, training.n_rows, *losses) for each, *losses in zip(classes, before, after)]
+        classes = self._model(draft).classes
+        losses = {
+            f"loss_{place}": log_loss(each.margin(), F.col("surcharge") == each.class_value)
+            for place, each in enumerate(classes)
+        }
+        added = checkpointed(self._merge_cells(batch.withColumns({"n_trips": F.lit(1), **losses}), *losses))
+        n_trips, *batch_loss = added.groupBy().sum("n_trips", *losses).first()
+        if not n_trips:
+            return
+        faded = draft.read("cells").withColumn("n_trips", F.col("n_trips") * self.retention).where("n_trips > 0")
+        draft.replace("cells", self._merge_cells(faded.unionByName(added.drop(*losses))))
+
+        with_intercept = any(each.intercept for each in self.first_model.classes)
+        cells = TrainingSet(draft.read("cells"), with_intercept, copies="n_trips")
+        first, current = (
+            np.array([each.weights[: cells.n_weights] for each in model]) for model in (self.first_model.classes, classes)
+        )
+        loss = partial(cells.loss, self.first_model.class_values)
+        best = minimise(loss, first, self.PULL * np.eye(cells.n_weights), guess=current)
+
+        classes = [ClassModel(old.class_index, old.class_value, *new) for old, new in zip(classes, best.weights)]
+        draft.notes.update(update_no=draft.notes.get("update_no", 0) + 1, classes=classes)
+        rows = [
+            (draft.notes["update_no"], *each, n_trips, before / n_trips, after / cells.n_rows)
+            for each, before, after in zip(classes, batch_loss, best.loss.value)
+        ]
         draft.append("updates", local_table(self.spark, rows, self.SCHEMAS["updates"]).coalesce(1))
 
     def model(self) -> SurchargeModel:
@@ -92,8 +111,19 @@ class SurchargeLearner(TableKeepingJob):
         return self._model(self.tables.latest())
 
     def updates(self) -> DataFrame:
-        """The weights after each batch. `loss_before` is measured on trips the model had not yet seen."""
+        """The weights after each batch, with two mean losses.
+
+        `batch_loss` is that of the previous weights on the batch, which they had not seen.
+        `overall_loss` is that of the new weights on all remembered trips.
+        """
         return self.tables.latest().read("updates")
 
     def _model(self, version: Version) -> SurchargeModel:
         return SurchargeModel([ClassModel(*each) for each in version.notes.get("classes", self.first_model.classes)])
+
+    def _merge_cells(self, rows: DataFrame, *sums: str) -> DataFrame:
+        north, east = (F.rint(F.col(name) / self.SQUARE_DEGREES) for name in ("lat", "lon"))
+        means = [(F.sum(F.col(name) * F.col("n_trips")) / F.sum("n_trips")).alias(name) for name in FEATURES]
+        cells = rows.groupBy("surcharge", north, east, F.floor("time_in_hours"))
+        merged = cells.agg(*means, *(F.sum(name).alias(name) for name in ("n_trips", *sums)))
+        return merged.select("surcharge", *FEATURES, "n_trips", *sums)

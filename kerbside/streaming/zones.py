@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbside.functions.clock import slot_end, slot_start
 from kerbside.functions.geometry import has_position
 from kerbside.operators.features import usable_pickups, with_calendar, with_short_names
-from kerbside.operators.kmeans import Assignment, PointSet, distinct_points, pack_points
+from kerbside.operators.kmeans import Assignment, PointSet, distinct_points
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
@@ -132,4 +132,4 @@ class ZoneTracker(TableKeepingJob):
 
 
 def _assign(version: Version, day: str, zones: ZoneMap) -> Assignment:
-    return PointSet(pack_points(version.read("points", [day]))).assign([zones])[0]
+    return PointSet(version.read("points", [day])).assign([zones])[0]

@@ -48,7 +48,8 @@ def assert_same_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[
 def _order(row: tuple) -> tuple:
     """Sort by the exact values first, so that rounding in the others cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+    numbers = [value + 0.0 if isinstance(value, float) else 0.0 for value in row]
+    return exact, [f"{number:.6e}" for number in numbers], [value is None for value in row], repr(numbers)
 
 
 def _same(one: object, other: object) -> bool:

@@ -1,0 +1,46 @@
+"""The Spark session and the data folders that tests run on."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from kerbside import build_session
+from tests.support import made_up
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving, which must not show in any result."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("sparse"), made_up.sparse_tables())
+
+
+@pytest.fixture(params=["sample", "odd", "sparse"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
