@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def constant(value: list, data_type: str) -> Column:
+def constant(value: Sequence, data_type: str) -> Column:
     """A nested literal that reaches the JVM in one call.
 
     Catalyst folds it into an object that generated code points to, so an iterative job can

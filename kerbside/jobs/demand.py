@@ -1,7 +1,7 @@
 """From raw trips to the busiest zones, and to the accuracy of that answer."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from kerbside.operators.demand_model import ALPHA, ALPHAS, TOP_ZONES, DemandMode
 from kerbside.operators.features import PICKUP_COLUMNS, usable_pickups
 from kerbside.operators.kmeans import ITERATIONS, ZONES, fit_zones
 from kerbside.operators.split import split_holdout
+from kerbside.sources.row_ids import with_file_order_ids
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import local_table, write_table
@@ -26,14 +27,13 @@ def find_hotspots(
     spark: SparkSession, input_path: str, time_slot: int, weekday: str, multi_line: bool = False, **settings
 ) -> DataFrame:
     """Run `rank_hotspots`, with its `settings`, on the trip files at `input_path`."""
-    trips = read_trips(spark, input_path, TABLES["trip_records"], PICKUP_COLUMNS, multi_line)
-    return rank_hotspots(_parsed_once(trips.select("trip_id", *PICKUP_COLUMNS), input_path), time_slot, weekday, **settings)
+    trips = load_trips(spark, input_path, multi_line, only=("trip_id", *PICKUP_COLUMNS))
+    return rank_hotspots(trips, time_slot, weekday, **settings)
 
 
 def evaluate_demand(spark: SparkSession, input_path: str, multi_line: bool = False, **settings) -> DataFrame:
     """Run `holdout_accuracy`, with its `settings`, on the trip files at `input_path`."""
-    trips = read_trips(spark, input_path, TABLES["trip_records"], PICKUP_COLUMNS, multi_line)
-    return holdout_accuracy(_parsed_once(trips, input_path), **settings)
+    return holdout_accuracy(load_trips(spark, input_path, multi_line), **settings)
 
 
 def rank_hotspots(
@@ -77,6 +77,16 @@ def holdout_accuracy(
     return accuracy_by_alpha(DemandModel.fit(train, zones), demand_cells(test, zones), alphas)
 
 
-def _parsed_once(trips: DataFrame, input_path: str) -> DataFrame:
-    """These jobs scan their trips several times, so CSV text is first turned into a typed table."""
-    return trips if is_parquet(input_path) else write_table(trips, fresh_path(trips.sparkSession, "typed-trips"))
+def load_trips(
+    spark: SparkSession, input_path: str, multi_line: bool = False, only: Collection[str] | None = None
+) -> DataFrame:
+    """Trip files, or `only` some of their columns, ready to be scanned several times.
+
+    CSV text is parsed once into a typed table. Files without a `trip_id` get ids in file order.
+    """
+    trips = read_trips(spark, input_path, TABLES["trip_records"], PICKUP_COLUMNS, multi_line)
+    if only is not None:
+        trips = trips.select(*(name for name in trips.columns if name in only))
+    if "trip_id" not in trips.columns:
+        return with_file_order_ids(trips, fresh_path(spark, "typed-trips"), "trip_id")
+    return trips if is_parquet(input_path) else write_table(trips, fresh_path(spark, "typed-trips"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.errors import ModelError
-from kerbside.operators.kmeans import ITERATIONS, ZONES, point_set
+from kerbside.operators.kmeans import ITERATIONS, ZONES, PointSet, point_set
 from kerbside.operators.seeding import first_seeds
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.files import Folder
@@ -24,32 +24,48 @@ class Iteration(NamedTuple):
     max_shift: float
     centres: list[list[float]]
 
+    @property
+    def is_fixed_point(self) -> bool:
+        """Whether every later iteration would be the same as this one."""
+        return self.n_changed == 0 and self.max_shift == 0
+
 
 def fit_resumably(pickups: DataFrame, path: str, k: int = ZONES, iterations: int = ITERATIONS) -> Iterator[Iteration]:
     """Yield every iteration of the standard fit, reading those already saved under `path`.
 
     Raises `ModelError` if the saved ones were made with other settings or from other trips.
     """
-    folder, zones, previous = Folder(pickups.sparkSession, path), first_seeds(pickups, k), None
+    folder, zones = Folder(pickups.sparkSession, path), first_seeds(pickups, k)
     n_trips, checksum = pickups.agg(F.count("*"), F.bit_xor(F.xxhash64("trip_id", "lat", "lon"))).first()
     parameters = {"k": k, "iterations": iterations, "n_trips": n_trips, "trips_checksum": checksum}
 
+    previous = done = points = None
     with ExitStack() as resources:
-        points = None
         for number in range(1, iterations + 1):
             name = f"iteration-{number:04d}.json"
             if folder.exists(name):
-                saved = folder.read_json(name)
-                if saved["parameters"] != parameters:
-                    raise ModelError(f"{path} holds a fit made with {saved['parameters']}, not {parameters}")
-                done = Iteration(**saved["iteration"])
+                done = _read_iteration(folder, name, parameters)
             else:
-                points = points or resources.enter_context(point_set(pickups))
-                (found,) = points.assign([zones], previous)
-                moved = found.moved()
-                n_changed = n_trips if previous is None else found.n_changed
-                max_shift = float(zones.shifts(moved).max())
-                done = Iteration(number, found.cost, found.n_occupied, n_changed, max_shift, moved.centres.tolist())
+                if done and done.is_fixed_point:
+                    done = done._replace(number=number)
+                else:
+                    points = points or resources.enter_context(point_set(pickups))
+                    done = _iterate(points, number, zones, previous)
                 folder.create_json(name, {"parameters": parameters, "iteration": done._asdict()})
             yield done
             previous, zones = zones, ZoneMap.numbered(done.centres)
+
+
+def _iterate(points: PointSet, number: int, zones: ZoneMap, previous: ZoneMap | None) -> Iteration:
+    (found,) = points.assign([zones], previous)
+    moved = found.moved()
+    n_changed = int(found.n_trips.sum()) if previous is None else found.n_changed
+    max_shift = zones.longest_shift(moved)
+    return Iteration(number, found.cost, found.n_occupied, n_changed, max_shift, moved.centres.tolist())
+
+
+def _read_iteration(folder: Folder, name: str, parameters: dict) -> Iteration:
+    saved = folder.read_json(name)
+    if saved["parameters"] != parameters:
+        raise ModelError(f"{folder.path} holds a fit made with {saved['parameters']}, not {parameters}")
+    return Iteration(**saved["iteration"])

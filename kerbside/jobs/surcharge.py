@@ -62,7 +62,8 @@ def train_and_save(trips: DataFrame, model_path: str, solver: str = "newton") ->
 
 def score_and_write(trips: DataFrame, model: SurchargeModel, output_folder: str) -> Scored:
     """Predict every timed trip's surcharge, write the pairs as text into a new folder, and measure them."""
-    predictions = model.predict(surcharge_inputs(trips)).select("trip_id", "actual", "predicted", "is_correct")
+    key = ["trip_id"] if "trip_id" in trips.columns else []
+    predictions = model.predict(surcharge_inputs(trips)).select(*key, "actual", "predicted", "is_correct")
     accuracy_pct = write_prediction_text(predictions, output_folder)
     log.info("Accuracy in percent over the pairs in %s: %s", output_folder, accuracy_pct)
     return Scored(predictions, accuracy_pct)

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SLOTS
@@ -14,6 +15,7 @@ from kerbside.sources.tables import local_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+_BUCKETS = 4096
 _MISS_PROBABILITY = 1e-6
 
 
@@ -30,38 +32,22 @@ def radius_percentiles(
 
 def distinct_point_counts(zoned: DataFrame) -> DataFrame:
     """Per zone and slot, the exact `n_trips` and a HyperLogLog estimate of its distinct points."""
-    # Spark sorts its input once a task holds over 128 groups of sketches, so slots are columns, not groups.
-    in_slot = {slot: F.when(F.col("time_slot") == slot, F.col("point")) for slot in SLOTS}
-    per_slot = [
-        F.struct(
-            F.lit(slot).alias("time_slot"),
-            F.count(point).alias("n_trips"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(point, _SKETCH_BITS)).alias("n_points"),
-        )
-        for slot, point in in_slot.items()
-    ]
-    return (
-        _with_plain_zeros(zoned)
-        .withColumn("point", F.xxhash64("lat", "lon"))
-        .groupBy("zone_id")
-        .agg(F.array(*per_slot).alias("slots"))
-        .select("zone_id", F.inline("slots"))
-        .where(F.col("n_trips") > 0)
-        .withColumn("n_points", F.least("n_points", "n_trips"))
-    )
+    n_trips, n_points = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("point", _SKETCH_BITS))
+    groups = zoned.withColumn("point", _point_hash()).groupBy("zone_id", "time_slot")
+    return groups.agg(n_trips.alias("n_trips"), F.least(n_points, n_trips).alias("n_points"))
 
 
 def frequent_points(pickups: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The exact points that hold at least `min_share` of all pickups, with their `n_trips`.
+    """The points that hold at least `min_share` of all pickups, with their exact `n_trips`.
 
-    A frequent-items sketch names at most `2 / min_share` candidates and misses no such point.
-    A second pass counts just those, which removes the false ones.
+    The first pass only counts hash buckets. A frequent point lies in a frequent bucket, so the
+    second pass can leave all other buckets out of its shuffle (Park, Chen and Yu 1995).
     """
-    points = _with_plain_zeros(pickups).select("lat", "lon")
-    (found,) = points.select(F.struct("lat", "lon").alias("point")).freqItems(["point"], min_share / 2).first()
-    candidates = local_table(pickups.sparkSession, found, "lat double, lon double")
-    counted = distinct_points(points.join(F.broadcast(candidates), ["lat", "lon"], "left_semi"))
-    return counted.where(F.col("n_trips") >= min_share * points.count())
+    bucket = F.pmod(_point_hash(), _BUCKETS)
+    sizes = dict(pickups.groupBy(bucket).count().collect())
+    least = math.ceil(Fraction(str(min_share)) * sum(sizes.values()))
+    candidates = pickups.where(bucket.isin([number for number, size in sizes.items() if size >= least]))
+    return distinct_points(candidates).where(F.col("n_trips") >= least)
 
 
 def sampled_zone_shares(pickups: DataFrame, zones: ZoneMap, max_error: float = 0.01, seed: int = 0) -> DataFrame:
@@ -82,6 +68,6 @@ def sampled_zone_shares(pickups: DataFrame, zones: ZoneMap, max_error: float = 0
     return grid.fillna(0, ["n_drawn"]).withColumn("share", share).drop("n_drawn")
 
 
-def _with_plain_zeros(pickups: DataFrame) -> DataFrame:
-    """Sketches compare bits, so -0.0 is turned into 0.0."""
-    return pickups.withColumns({name: F.col(name) + 0.0 for name in ("lat", "lon")})
+def _point_hash() -> Column:
+    """Adding zero turns -0.0 into 0.0, so that equal numbers hash alike."""
+    return F.xxhash64(F.col("lat") + 0.0, F.col("lon") + 0.0)

@@ -5,7 +5,6 @@ Here the pickups are shuffled once, into distinct weighted points. Every iterati
 one narrow pass over the cached points, from which only per-zone sums come back.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -80,7 +79,7 @@ class PointSet:
     def __init__(self, rows: DataFrame):
         self._is_packed = rows.columns == ["tile"]
         self._rows = rows if self._is_packed else rows.select("lat", "lon", "n_trips")
-        self._n_tasks = math.inf
+        self._n_tasks = rows.rdd.getNumPartitions()
 
     def assign(self, maps: Sequence[ZoneMap], previous: ZoneMap | None = None) -> list[Assignment]:
         """Assign the points under every map in one pass, counting changes against `previous`."""
@@ -95,21 +94,20 @@ class PointSet:
         return [Assignment(*pair) for pair in zip(maps, np.split(sums.reshape(ends[-1], -1), ends[:-1]))]
 
     def _add_up(self, per_task: DataFrame, size: int) -> np.ndarray:
-        """Merge the tasks' sums in a shuffle, unless an earlier pass has shown that they are few."""
+        """Merge the tasks' sums in a shuffle, unless they are few enough to be fetched as they are."""
         sums = np.zeros(size)
         if self._n_tasks * size <= MAX_DIRECT_SUMS:
             for row in per_task.collect():
                 sums += row.sums
         else:
-            merged = per_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col"), F.count("*"))
-            for position, value, n_tasks in merged.collect():
-                sums[position], self._n_tasks = value, n_tasks
+            for position, value in per_task.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
+                sums[position] = value
         return sums
 
 
-def distinct_points(pickups: DataFrame, *by: str) -> DataFrame:
+def distinct_points(pickups: DataFrame) -> DataFrame:
     """Each position once, with its `n_trips`. A crowded taxi rank shrinks to a row before the shuffle."""
-    return pickups.groupBy(*by, "lat", "lon").agg(F.count("*").alias("n_trips"))
+    return pickups.groupBy("lat", "lon").agg(F.count("*").alias("n_trips"))
 
 
 @contextmanager
@@ -133,8 +131,8 @@ def refine(
         if not moving:
             break
         for index, found in zip(moving, points.assign([fits[index].moved() for index in moving])):
-            longest = fits[index].zones.shifts(found.zones).max()
-            fits[index] = Fit(found.zones, found.sums, iteration, bool(longest <= tolerance))
+            converged = fits[index].zones.longest_shift(found.zones) <= tolerance
+            fits[index] = Fit(found.zones, found.sums, iteration, converged)
     return fits
 
 

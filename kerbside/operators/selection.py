@@ -3,48 +3,44 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.tables import collect_bounded, local_table
+from kerbside.functions.numeric import constant
+from kerbside.sources.tables import collect_bounded
 
-BINS = 8192
-MAX_GROUPS = 100_000
+MAX_GROUPS = 2048
+# A pass cuts each range into at most this many parts, and all ranges together into at most that many.
+PARTS_PER_RANGE = 1024
+PARTS_PER_PASS = 32_768
 
 
 class _Range(NamedTuple):
-    """The wanted value of a group is the `place`-th smallest of those from `low` to `high`."""
+    """The wanted value is the `place`-th smallest of those from `low` to `high`."""
 
-    group: int
     low: float
     high: float
     place: int
 
 
-def nth_smallest_by(
-    rows: DataFrame, group: str, value: str, place: Callable[[int], int], bins: int = BINS
-) -> dict[int, float]:
+def nth_smallest_by(rows: DataFrame, group: str, value: str, place: Callable[[int], int]) -> dict[int, float]:
     """Map each integer `group` of n rows to its `place(n)`-th smallest `value`, counting from 1.
 
-    Each pass cuts every group's remaining range into `bins` parts, counts them map-side, and
-    keeps the part that holds the wanted place. Only those counts are shuffled, so a group with
-    most of the rows costs no more than many small ones. Null values do not count, and a group
-    whose place is below 1 is left out.
+    Each pass cuts every group's remaining range into equal parts, counts them map-side, and keeps
+    the part that holds the wanted place. Only those counts are shuffled, so a group with most of
+    the rows costs no more than many small ones. Nulls and NaN do not count, and a group whose
+    place is below 1 is left out.
     """
-    rows = rows.select(F.col(group).alias("group"), F.col(value).alias("value")).where("value IS NOT NULL")
+    rows = rows.select(F.col(group).alias("group"), F.col(value).alias("value")).dropna()
     extents = rows.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
-    ranges = [
-        _Range(key, low, high, min(place(n), n))
+    ranges = {
+        key: _Range(low, high, min(place(n), n))
         for key, low, high, n in collect_bounded(extents, MAX_GROUPS, "groups to select from")
         if place(n) >= 1
-    ]
-    found = {}
-    while True:
-        found |= {each.group: each.low for each in ranges if each.low == each.high}
-        ranges = [each for each in ranges if each.low != each.high]
-        if not ranges:
-            return found
-        ranges = _narrow(rows, ranges, bins)
+    }
+    while still_open := {key: each for key, each in ranges.items() if each.low < each.high}:
+        ranges |= _narrow(rows, still_open)
+    return {key: each.low for key, each in ranges.items()}
 
 
 def nth_smallest(rows: DataFrame, value: str, place: Callable[[int], int]) -> float | None:
@@ -57,21 +53,28 @@ def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.where(F.col(key) <= F.lit(nth_smallest(rows, key, lambda _: count)))
 
 
-def _narrow(rows: DataFrame, ranges: list[_Range], bins: int) -> list[_Range]:
-    kind = dict(rows.dtypes)["value"]
-    bounds = local_table(rows.sparkSession, ranges, f"group bigint, low {kind}, high {kind}, place bigint")
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
+def _narrow(rows: DataFrame, ranges: dict[int, _Range]) -> dict[int, _Range]:
+    lows, highs, _ = zip(*ranges.values())
+    index = F.array_position(constant(list(ranges), "array<bigint>"), F.col("group")) - 1
+    kind = f"array<{dict(rows.dtypes)['value']}>"
+    value, low, high = F.col("value"), F.get(constant(lows, kind), "index"), F.get(constant(highs, kind), "index")
     # Large integers are subtracted as integers where possible, because doubles cannot tell them apart.
     offset, width = (F.coalesce(F.try_subtract(end, low), end.cast("double") - low) for end in (value, high))
-    part = F.when(value == high, bins + 1).otherwise(F.floor(offset / width * bins))
-    before = F.sum("n").over(Window.partitionBy("group").orderBy("part")) - F.col("n")
-    chosen = (
-        rows.where(value.between(min(each.low for each in ranges), max(each.high for each in ranges)))
-        .join(F.broadcast(bounds), "group")
+    n_parts = min(PARTS_PER_RANGE, PARTS_PER_PASS // len(ranges))
+    part = F.when(value == high, n_parts + 1).otherwise(F.floor(offset / width * n_parts))
+    parts = (
+        rows.where(value.between(min(lows), max(highs)))
+        .withColumn("index", index)
         .where(value.between(low, high))
-        .groupBy("group", "place", part.alias("part"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
-        .withColumn("place", F.col("place") - before)
-        .where(F.col("place").between(1, F.col("n")))
+        .groupBy("group", part.alias("part"))
+        .agg(F.min(value), F.max(value), F.count("*"))
     )
-    return [_Range(*row) for row in chosen.select(*_Range._fields).collect()]
+
+    narrowed, ahead = {}, {key: each.place for key, each in ranges.items()}
+    for key, _, first, last, n in sorted(parts.collect()):
+        if 0 < ahead[key] <= n:
+            narrowed[key] = _Range(first, last, ahead[key])
+        ahead[key] -= n
+    if narrowed.keys() != ranges.keys():
+        raise RuntimeError("the rows changed between two passes")
+    return narrowed

@@ -146,6 +146,7 @@ def area_under_roc(model: SurchargeModel, examples: DataFrame) -> DataFrame:
     Each positive beats the negatives below it, so a running count replaces the pairs. That count
     runs in parallel within ranges of distinct margins, and then over the ranges' totals.
     """
+    n_ranges = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     positive, negative = F.col("n_positive"), F.col("n_negative")
     totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
     in_range = F.sum(negative).over(Window.partitionBy("class_index", "range").orderBy("margin"))
@@ -154,8 +155,9 @@ def area_under_roc(model: SurchargeModel, examples: DataFrame) -> DataFrame:
         model.by_class(examples)
         .groupBy("class_index", "margin")
         .agg(F.count_if("is_actual").alias("n_positive"), F.count_if(~F.col("is_actual")).alias("n_negative"))
-        .repartitionByRange("class_index", "margin")
+        .repartitionByRange(n_ranges, "class_index", "margin")
         .withColumn("range", F.spark_partition_id())
+        .repartitionById(n_ranges, "range")
         .withColumn("wins", positive * (in_range - negative / 2))
         .groupBy("class_index", "range")
         .agg(F.min("margin").alias("lowest"), *totals)

@@ -4,6 +4,8 @@ Line 1 of a file is its header. Lines are never grouped by file, so a huge file
 many tasks as its lines are stored in.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
     Names match in any case, and the first match counts.
     """
-    names = F.transform("names", lambda name: F.lower(name))
+    names = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     places = F.struct(*(F.array_position(names, name).cast("int").alias(short) for name, short in SHORT_NAMES.items()))
     layouts = _headers(lines).select("file_name", F.size("names").alias("n_fields"), places.alias("places"))
     return layouts.where(F.least(*(f"places.{SHORT_NAMES[name]}" for name in PICKUP_COLUMNS)) > 0)
@@ -50,7 +52,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(~has_position(), "position")
     )
     outcome = F.when(F.col("line_no") == HEADER_LINE, "header").when(F.col("reason").isNull(), "accepted")
-    split = lines.where(F.col("line_no") >= HEADER_LINE).withColumn("fields", csv_fields("line_text"))
+    split = lines.withColumn("fields", csv_fields("line_text"))
     return (
         join_lookup(split, file_layouts(lines), "file_name", "left", spread_by="line_no")
         .withColumns({"pickup_ts": F.coalesce(parse_year_first(time_text), parse_month_first(time_text)), **values})
@@ -87,7 +89,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     column = ["file_name", "n_fields", "place"]
     seen = (
-        lines.where(F.col("line_no") > HEADER_LINE)
+        lines.where(F.col("line_no") != HEADER_LINE)
         .select("file_name", evaluated_once(csv_fields("line_text")).alias("fields"))
         .select("file_name", F.array_size("fields").alias("n_fields"), "fields")
         .select("file_name", "n_fields", F.posexplode("fields").alias("place", "value"))

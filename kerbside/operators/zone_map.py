@@ -75,9 +75,9 @@ class ZoneMap:
         ids = self.to_table(per_zone.sparkSession).select("zone_id")
         return ids.join(F.broadcast(per_zone), "zone_id", "left").fillna(0, list(counts))
 
-    def shifts(self, moved: "ZoneMap") -> np.ndarray:
-        """How far each centre lies from its counterpart in `moved`."""
-        return np.hypot(*(moved.centres - self.centres).T)
+    def longest_shift(self, moved: "ZoneMap") -> float:
+        """The greatest distance between a centre and its counterpart in `moved`."""
+        return float(np.hypot(*(moved.centres - self.centres).T).max())
 
     def label(self, trips: DataFrame, keep_unplaced: bool = False) -> DataFrame:
         """Add each trip's `zone_id` and its `distance` to that zone's centre, without a shuffle.

@@ -20,11 +20,16 @@ _CLASS = ("class_index", "class_value")
 _WEIGHTS = ("w_lon", "w_lat", "w_hours")
 
 
-def surcharge_train_then_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save the model, score the test file with the loaded copy, and report per class."""
-    output = output or fresh_path(spark, "surcharge")
+def surcharge_train_then_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Train and save the model, score the test file with the loaded copy, and report per class.
+
+    The text lines go to `output`. A model that is already at `model_path` is not trained again.
+    """
+    model_path = model_path or fresh_path(spark, "surcharge-model")
     train, test = (read_table(spark, data_dir, name) for name in ("surcharge_train", "surcharge_test"))
-    return train_then_score(train, test, f"{output}/model", f"{output}/predictions")
+    return train_then_score(train, test, model_path, output or fresh_path(spark, "surcharge-pairs"))
 
 
 def surcharge_lbfgs_fit(spark: SparkSession, data_dir: str, class_value: float = CLASS_VALUES[0]) -> DataFrame:

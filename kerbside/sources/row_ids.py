@@ -18,20 +18,19 @@ def with_row_ids(rows: DataFrame, path: str, name: str = "row_id") -> DataFrame:
     return write_table(rows.select(F.monotonically_increasing_id().alias(name), "*"), path)
 
 
-def with_file_order_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Number freshly read rows by file name, then by place in the file. The ids have gaps.
+def with_file_order_ids(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Like `with_row_ids` for freshly read rows, with ids that rise by file name and place in the file.
 
-    Spark hands file blocks to tasks by size, not by name. So the blocks, of which it already
-    keeps a list, are put in order first, and each row is counted within its block.
+    Spark hands file blocks to tasks by size, not by name. So the blocks, of which it keeps a list
+    in any case, are put in order afterwards, and each row keeps its count within its task.
     """
     block = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    located = rows.withColumns(block)
-    in_order = sorted(located.select(*block).distinct().collect())
+    counted = with_row_ids(rows.withColumns(block), path, name)
+    in_order = sorted(counted.select(*block).distinct().collect())
     first_ids = local_table(
         rows.sparkSession,
         ((*place, rank * _ROWS_PER_TASK) for rank, place in enumerate(in_order)),
         "_file string, _offset bigint, _first_id bigint",
     )
-    counted = located.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    numbered = counted.join(first_ids, list(block)).withColumn(name, F.col("_first_id") + F.col("_row"))
-    return numbered.drop(*first_ids.columns, "_row")
+    ordered_id = F.col("_first_id") + F.col(name) % _ROWS_PER_TASK
+    return counted.join(first_ids, list(block)).withColumn(name, ordered_id).drop(*first_ids.columns)

@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from kerbside.errors import InputError
 from kerbside.functions.clock import parse_exported_time
-from kerbside.sources.row_ids import with_file_order_ids
 
 CSV_DIALECT = {
     "header": True,
@@ -28,14 +27,13 @@ def read_trips(
 ) -> DataFrame:
     """The trips at `path`: Parquet if it ends in `.parquet`, else CSV as in `read_trip_csv`.
 
-    Files without a `trip_id` column get ids that rise in file order. Raises `InputError` if a
-    required column is missing.
+    Column names are turned to lower case. Raises `InputError` if a required column is missing.
     """
     trips = spark.read.parquet(path) if is_parquet(path) else read_trip_csv(spark, path, schema, multi_line)
-    present = {name.lower() for name in trips.columns}
-    if missing := [name for name in required if name not in present]:
+    names = [name.lower() for name in trips.columns]
+    if missing := [name for name in required if name not in names]:
         raise InputError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return trips if "trip_id" in present else with_file_order_ids(trips, "trip_id")
+    return trips.toDF(*names)
 
 
 def read_trip_csv(spark: SparkSession, path: str, schema: str | None, multi_line: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbside.functions.clock import slot_end, slot_start
 from kerbside.functions.geometry import has_position
 from kerbside.operators.features import usable_pickups, with_calendar, with_short_names
-from kerbside.operators.kmeans import Assignment, PointSet, distinct_points
+from kerbside.operators.kmeans import Assignment, PointSet
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
@@ -87,7 +87,7 @@ class ZoneTracker(TableKeepingJob):
     """
 
     SCHEMAS = {
-        "points": "received_date date, lat double, lon double, n_trips bigint",
+        "points": "received_date date, lat double, lon double",
         "maps": "received_date date, zone_id bigint, n_trips bigint, lat double, lon double, sums array<double>",
     }
 
@@ -100,7 +100,7 @@ class ZoneTracker(TableKeepingJob):
         return first_deliveries(usable_pickups(stream).select("trip_id", received_date, "lat", "lon"))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append("points", distinct_points(batch, "received_date"), F.col("received_date"))
+        arrived = draft.append("points", batch, F.col("received_date"))
         if not arrived.partitions("points"):
             return
         first_day, mapped = arrived.partitions("points")[0], draft.partitions("maps")
@@ -132,4 +132,4 @@ class ZoneTracker(TableKeepingJob):
 
 
 def _assign(version: Version, day: str, zones: ZoneMap) -> Assignment:
-    return PointSet(version.read("points", [day])).assign([zones])[0]
+    return PointSet(version.read("points", [day]).withColumn("n_trips", F.lit(1))).assign([zones])[0]

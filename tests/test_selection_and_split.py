@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from kerbside.operators import selection
 from kerbside.operators.lookup_join import join_lookup
 from kerbside.operators.selection import first_rows, nth_smallest_by
 from kerbside.operators.split import split_holdout, unseen_rows
@@ -30,12 +31,13 @@ GROUPS = {
 
 @pytest.mark.parametrize("kind", GROUPS)
 @pytest.mark.parametrize("share", [0, 0.5, 0.51, 1])
-def test_nth_smallest_equals_sorting(spark, kind, share):
+def test_nth_smallest_equals_sorting(spark, monkeypatch, kind, share):
     def place(n):
         return max(1, math.ceil(share * n))
 
+    monkeypatch.setattr(selection, "PARTS_PER_RANGE", 16)
     rows = [(group, value) for group, values in enumerate(GROUPS[kind]) for value in (*values, None)]
-    found = nth_smallest_by(local_table(spark, rows, f"g int, v {kind}"), "g", "v", place, bins=16)
+    found = nth_smallest_by(local_table(spark, rows, f"g int, v {kind}"), "g", "v", place)
     assert found == {group: sorted(values)[place(len(values)) - 1] for group, values in enumerate(GROUPS[kind])}
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside import InputError
+from kerbside.jobs.demand import load_trips
 from kerbside.operators.features import PICKUP_COLUMNS
 from kerbside.plans import trips
 from kerbside.sources.prediction_text import read_prediction_text, write_prediction_text
@@ -23,10 +24,14 @@ HEADER = "Pickup_latitude,LPEP_PICKUP_DATETIME,Pickup_longitude"
 PAIRS = "actual double, predicted double"
 
 
-def read(spark, folder, schema=TABLES["trip_records"], **files):
+def write(folder, **files):
     for name, lines in files.items():
         (folder / f"{name}.csv").write_text("\n".join(lines) + "\n")
-    return read_trips(spark, str(folder), schema, PICKUP_COLUMNS)
+    return str(folder)
+
+
+def read(spark, folder, schema=TABLES["trip_records"], **files):
+    return read_trips(spark, write(folder, **files), schema, PICKUP_COLUMNS)
 
 
 def test_columns_are_matched_by_name_and_typed_by_the_schema(spark, tmp_path):
@@ -60,7 +65,9 @@ def test_files_without_ids_are_numbered_in_file_order(spark, tmp_path):
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 4000)
     small_blocks.conf.set("spark.sql.files.openCostInBytes", 1)
-    numbered = read(small_blocks, tmp_path, a=lines(0, 5), b=lines(5, 900), c=lines(900, 950))
+    numbered = load_trips(small_blocks, write(tmp_path, a=lines(0, 5), b=lines(5, 900), c=lines(900, 950)))
+    # Spark cuts files differently when executors come and go.
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 2500)
     assert [row.pickup_latitude for row in numbered.orderBy("trip_id").collect()] == list(range(950))
     assert set(numbered.where("pickup_latitude > 400").collect()) <= set(numbered.collect())
 

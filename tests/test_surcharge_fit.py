@@ -90,7 +90,7 @@ def test_each_zone_is_fitted_on_its_own_trips(spark, data_dir):
 
 def test_scoring_follows_from_the_saved_weights(spark, data_dir, tmp_path):
     (train, billed), (test, actual) = (labelled_rows(data_dir, f"surcharge_{name}") for name in ("train", "test"))
-    rows = sorted(surcharge.surcharge_train_then_score(spark, data_dir, str(tmp_path)).collect())
+    rows = sorted(surcharge.surcharge_train_then_score(spark, data_dir, str(tmp_path / "predictions")).collect())
     predicted = np.take(CLASS_VALUES, np.argmax([test @ weights_of(row) for row in rows], axis=0))
     for row in rows:
         assert_near_optimal(row.train_log_loss, train, billed == row.class_value, weights_of(row))
