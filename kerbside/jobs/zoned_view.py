@@ -28,8 +28,8 @@ def zoned_view(pickups: DataFrame, zones: ZoneMap, name: str = "zoned_trips") ->
     The view has `trip_id`, `pickup_ts`, `lon`, `lat`, `zone_id`, `time_slot` and `weekday`.
     """
     catalog = pickups.sparkSession.catalog
-    weekday = weekday_name("day_no").alias("weekday")
-    zones.label(pickups).select("trip_id", "pickup_ts", "lon", "lat", "zone_id", "time_slot", weekday).createTempView(name)
+    zoned = zones.label(pickups).withColumn("weekday", weekday_name("day_no"))
+    zoned.select("trip_id", "pickup_ts", "lon", "lat", "zone_id", "time_slot", "weekday").createTempView(name)
     try:
         catalog.cacheTable(name)
         yield name

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SLOTS, named_day_number
@@ -12,8 +12,7 @@ from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.scratch import checkpointed
 
 REACH_DEGREES = 0.05
-EVENTS_PER_STRETCH = 200_000
-_MIN_EVENTS_PER_STRETCH = 10_000
+EVENTS_PER_STRETCH = 100_000
 
 
 def as_questions(requests: DataFrame) -> DataFrame:
@@ -56,37 +55,39 @@ def answers_as_of(
 ) -> DataFrame:
     """Answer each request from `history` plus the `arrivals` received by its `requested_at`.
 
-    Trips and requests are laid on one timeline, which is cut into stretches of equal size, if
+    Trips and requests are laid on one timeline, which is cut into stretches of bounded size, if
     need be in the middle of a busy second. A running sum over the stretches' counts gives each
     the model it starts from. The stretches are then replayed in parallel, so the work is linear
     and no request is ever paired with a trip.
     """
-    spark = questions.sparkSession
     trips = zones.label(arrivals).selectExpr(
         "received_at AS moment", "false AS is_request", "trip_id AS id", *QUESTION, "zone_id"
     )
     requests = questions.selectExpr("requested_at AS moment", "true AS is_request", "request_id AS id", *QUESTION)
-    events = checkpointed(trips.unionByName(requests, allowMissingColumns=True))
-
-    n_events = events.count()
-    to_use_all_cores = min(spark.sparkContext.defaultParallelism, n_events // _MIN_EVENTS_PER_STRETCH)
-    n_stretches = max(math.ceil(n_events / events_per_stretch), to_use_all_cores, 1)
-    # The range bounds come from a sample, so the stretches are fixed before they are used twice.
-    in_order = events.repartitionByRange(n_stretches, "moment", "is_request", "id")
-    timeline = checkpointed(in_order.withColumn("stretch", F.spark_partition_id()))
-
-    from_the_start = zones.label(history).selectExpr("0 AS stretch", "zone_id", *QUESTION)
-    from_the_next = timeline.where(~F.col("is_request")).selectExpr("stretch + 1 AS stretch", "zone_id", *QUESTION)
-    stretches = spark.range(n_stretches).selectExpr("int(id) AS stretch")
-    added = DemandModel.from_cells(from_the_start.union(from_the_next).withColumn("n_trips", F.lit(1)), zones, stretches)
-    so_far = Window.partitionBy("zone_id").orderBy("stretch")
-    opening = added.recounted(lambda count: F.sum(count).over(so_far)).profiles.where(F.col("stretch") < n_stretches)
-
+    timeline = _cut_into_stretches(trips.unionByName(requests, allowMissingColumns=True), events_per_stretch)
+    opening = _opening_models(timeline, zones.label(history), zones)
     return (
         timeline.groupBy("stretch")
         .cogroup(opening.groupBy("stretch"))
         .applyInArrow(
-            lambda stretch, profiles: replay(stretch, profiles, alpha),
+            lambda events, profiles: replay(events, profiles, alpha),
             "request_id bigint, n_known bigint, zone_id bigint, score double",
         )
     )
+
+
+def _cut_into_stretches(events: DataFrame, size: int) -> DataFrame:
+    """Add a `stretch` number that rises along the timeline and is shared by at most `size` events."""
+    order = ["moment", "is_request", "id"]
+    in_order = events.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The range bounds come from a sample, so the numbers are fixed before they are used twice.
+    return checkpointed(in_order.withColumn("stretch", F.expr(f"monotonically_increasing_id() DIV {size:d}")))
+
+
+def _opening_models(timeline: DataFrame, zoned_history: DataFrame, zones: ZoneMap) -> DataFrame:
+    """For each stretch, the zone profiles of the history and of all earlier stretches."""
+    columns = ["stretch", "zone_id", *QUESTION, F.lit(1).alias("n_trips")]
+    arrived = timeline.where(~F.col("is_request")).select(*columns)
+    trips = zoned_history.withColumn("stretch", F.lit(-1)).select(*columns).union(arrived)
+    by_stretch = DemandModel.from_cells(trips, zones, timeline.select("stretch").distinct())
+    return by_stretch.of_earlier_periods().profiles.where(F.col("stretch") >= 0)

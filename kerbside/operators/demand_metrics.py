@@ -7,7 +7,7 @@ periods are tested, the trips are read once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import day_number, week_start, weekday_name
@@ -81,8 +81,8 @@ def cross_validate(pickups: DataFrame, zones: ZoneMap, alphas: Sequence[float] =
     A week's training counts are the overall counts minus its own, so nothing is counted twice.
     """
     cells, weekly = _models_by_period(pickups, zones, week_start("pickup_ts"))
-    others = weekly.recounted(lambda count: F.sum(count).over(Window.partitionBy("zone_id")) - count)
-    compared = others.predictions(alphas).where(F.col("n_total") > 0).join(cells, ["period", *QUESTION])
+    predictions = weekly.of_other_periods().predictions(alphas).where(F.col("n_total") > 0)
+    compared = predictions.join(cells, ["period", *QUESTION])
     found = {row.alpha: row[1:] for row in compared.groupBy("alpha").agg(*_hit_counts()).collect()}
     rows = [(float(alpha), *found.get(alpha, (0, 0, None))) for alpha in sorted(alphas)]
     best = max(rows, key=lambda row: row[2])
@@ -96,10 +96,8 @@ def cross_validate(pickups: DataFrame, zones: ZoneMap, alphas: Sequence[float] =
 def rolling_backtest(pickups: DataFrame, zones: ZoneMap, alpha: float = ALPHA) -> DataFrame:
     """Test each date on a model of all earlier dates, which is a running sum of the daily counts."""
     cells, daily = _models_by_period(pickups, zones, F.col("pickup_ts").cast("date"))
-    so_far = Window.partitionBy("zone_id").orderBy("period")
-    earlier = daily.recounted(lambda count: F.sum(count).over(so_far) - count)
-    predictions = earlier.predictions([alpha]).where((F.col("day_no") == day_number("period")) & (F.col("n_total") > 0))
-    compared = predictions.join(cells, ["period", *QUESTION])
+    predictions = daily.of_earlier_periods().predictions([alpha]).where(F.col("n_total") > 0)
+    compared = predictions.where(F.col("day_no") == day_number("period")).join(cells, ["period", *QUESTION])
     return compared.groupBy(F.col("period").alias("pickup_date")).agg(F.max("n_total").alias("n_train"), *_hit_counts())
 
 

@@ -6,10 +6,10 @@ distinct questions, counting one unknown slot and one unknown day, so all of the
 once and requests merely look their answer up.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY_NUMBERS, SLOTS, WEEKDAYS
@@ -34,7 +34,7 @@ _FEATURES = {"time_slot": ("by_slot", [str(slot) for slot in SLOTS]), "weekday":
 class DemandModel:
     """A zone map and a profile per zone: `n_trips`, and the arrays `by_slot` and `by_day`.
 
-    With `keys`, the profiles hold a separate model for each value of those columns.
+    With `keys`, the profiles hold a separate model for each period that those columns name.
     """
 
     zones: ZoneMap
@@ -79,9 +79,13 @@ class DemandModel:
         both = self.profiles.unionByName(other.profiles)
         return replace(self, profiles=both.groupBy(*self.keys, "zone_id").agg(*_each_count(F.sum)))
 
-    def recounted(self, count: Callable[[Column], Column]) -> "DemandModel":
-        """The model with `count` applied to every count, such as a running sum over periods."""
-        return replace(self, profiles=self.profiles.select(*self.keys, "zone_id", *_each_count(count)))
+    def of_other_periods(self) -> "DemandModel":
+        """For each period, the model of the trips of all other periods."""
+        return self._of_periods_around(Window.partitionBy("zone_id"))
+
+    def of_earlier_periods(self) -> "DemandModel":
+        """For each period, the model of the trips of all earlier periods."""
+        return self._of_periods_around(Window.partitionBy("zone_id").orderBy(*self.keys))
 
     def counts(self) -> DataFrame:
         """The model as rows: one per zone with feature 'all', and one per slot and weekday it has trips in."""
@@ -161,6 +165,10 @@ class DemandModel:
             )
         )
 
+    def _of_periods_around(self, periods: WindowSpec) -> "DemandModel":
+        counts = _each_count(lambda own: F.sum(own).over(periods) - own)
+        return replace(self, profiles=self.profiles.select(*self.keys, "zone_id", *counts))
+
     def _by_value(self) -> DataFrame:
         names = [{"feature": "all", "value": "all"}]
         names += [{"feature": name, "value": value} for name, (_, values) in _FEATURES.items() for value in values]
@@ -187,7 +195,7 @@ def _checked(alpha: float) -> float:
     return float(alpha)
 
 
-def _totals_where(conditions) -> Column:
+def _totals_where(conditions: Iterable[str]) -> Column:
     return F.array(*(F.expr(f"sum(if({condition}, n_trips, 0))") for condition in conditions))
 
 

@@ -32,6 +32,7 @@ DESCENT_RATE = 0.0001
 DESCENT_STEPS = 10
 ROWS_FOR_GUESS = 200_000
 _GUESS_PENALTY = 1e-8
+_MODELS_TYPE = "array<struct<model: int, class_value: double, weights: array<double>>>"
 
 
 class TrainingSet:
@@ -60,7 +61,7 @@ class TrainingSet:
             {"model": number, "class_value": value, "weights": row}
             for number, (value, row) in enumerate(zip(class_values, weights.tolist()))
         ]
-        each_model = F.inline(constant(models, "array<struct<model: int, class_value: double, weights: array<double>>>"))
+        each_model = F.inline(constant(models, _MODELS_TYPE))
         rows = self.examples.select("*", each_model).withColumn("margin", self._margin).withColumns(self._per_row)
         one, other = np.triu_indices(self.n_weights)
         sums = np.zeros((len(models), 1 + self.n_weights + len(one)))
@@ -105,8 +106,9 @@ def fit_and_test(
         best = _solve(training, targets, np.array(strengths))
     weights, objective = best.weights, best.objective / training.n_rows
 
-    held_out = TrainingSet(test, with_intercept)
-    test_loss = held_out.loss(targets, weights).value
+    with cached(test.select("surcharge", *FEATURES)) as narrow:
+        held_out = TrainingSet(narrow, with_intercept)
+        test_loss = held_out.loss(targets, weights).value
     first_lowest = test_loss.reshape(len(class_values), -1).argmin(axis=1, keepdims=True)
     is_best = (first_lowest == np.arange(len(penalties))).ravel()
     mean_test_loss = test_loss / held_out.n_rows if held_out.n_rows else [None] * len(targets)

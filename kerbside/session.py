@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. No result depends on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Leave `master` out to take it from spark-submit."""
     builder = SparkSession.builder.appName("kerbside").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has no value of its own for, during a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

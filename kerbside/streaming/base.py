@@ -1,13 +1,13 @@
 """What the streaming jobs share: starting, removing redeliveries, and applying each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.session import default_settings
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.versioned import Draft, VersionedTables
 
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         """Take a batch every `interval`, such as '1 minute'; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.path}/progress").trigger(**trigger)
-        with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+        with default_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -94,16 +94,3 @@ def add_counts(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str])
     stored = draft.read(table, [name for (name,) in counts.select(month.cast("string")).distinct().collect()])
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
     draft.replace(table, stored.unionByName(counts).groupBy(*keys).agg(*sums), month)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no value of its own for, during a block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -92,9 +92,8 @@ class SurchargeLearner(TableKeepingJob):
 
         with_intercept = any(each.intercept for each in self.first_model.classes)
         cells = TrainingSet(draft.read("cells"), with_intercept, copies="n_trips")
-        first, current = (
-            np.array([each.weights[: cells.n_weights] for each in model]) for model in (self.first_model.classes, classes)
-        )
+        first = np.array([each.weights[: cells.n_weights] for each in self.first_model.classes])
+        current = np.array([each.weights[: cells.n_weights] for each in classes])
         loss = partial(cells.loss, self.first_model.class_values)
         best = minimise(loss, first, self.PULL * np.eye(cells.n_weights), guess=current)
 

@@ -1 +1 @@
-"""Fixtures, made-up tables and brute-force versions that the tests share."""
+"""Made-up tables, brute-force versions and comparisons that the tests share."""

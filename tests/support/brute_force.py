@@ -52,8 +52,8 @@ def labelled_rows(data_dir: str, table: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def mean_loss(features: np.ndarray, is_positive: np.ndarray, weights: np.ndarray, penalty: float = 0.0) -> float:
-    margin = features @ weights
-    return float(np.logaddexp(0, np.where(is_positive, -margin, margin)).mean() + penalty / 2 * np.dot(weights, weights))
+    losses = np.logaddexp(0, np.where(is_positive, -1, 1) * (features @ weights))
+    return float(losses.mean() + penalty / 2 * np.dot(weights, weights))
 
 
 def lowest_loss(features: np.ndarray, is_positive: np.ndarray, penalty: float = 0.0) -> float:

@@ -43,7 +43,10 @@ ODD_TIME_TEXTS = [
     *["3/10/2024 2:30", "02/29/2024 00:00:59", "1/1/2001 0:00"],
 ]
 SURCHARGES = [0.3] * 12 + [0.0] * 5 + [-0.3] * 3 + [-0.0, -1.0, 0.30000001, None, math.nan, math.inf]
-NOTES = [None, None, "", " ", "late", "Late", "late ", 'a "b", c', "two\nlines", "back\\slash", "жумири 🚕", "x" * 9000]
+NOTES = [
+    *[None, None, "", " ", "late", "Late", "late "],
+    *['a "b", c', "two\nlines", "back\\slash", "такси 🚕", "x" * 9000],
+]
 
 _HEADER = "lpep_pickup_datetime,Pickup_longitude,Pickup_latitude,improvement_surcharge,Note"
 ODD_FILES = {

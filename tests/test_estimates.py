@@ -27,8 +27,9 @@ def test_radii_are_within_a_fifth_of_a_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_points_are_within_five_percent(spark, data_dir):
-    counts = exact(data_dir, "SELECT zone_id, time_slot, count(*), count(DISTINCT (lat, lon)) FROM history GROUP BY 1, 2")
-    for row, true in zip(sorted(estimates.approx_distinct_pickup_points(spark, data_dir).collect()), sorted(counts), strict=True):
+    counts = "SELECT zone_id, time_slot, count(*), count(DISTINCT (lat, lon)) FROM history GROUP BY ALL"
+    rows = estimates.approx_distinct_pickup_points(spark, data_dir).collect()
+    for row, true in zip(sorted(rows), sorted(exact(data_dir, counts)), strict=True):
         assert row[:3] == true[:3]
         assert abs(row.n_points - true[3]) <= 0.05 * true[3]
 
@@ -39,7 +40,9 @@ def test_distinct_points_beyond_the_exact_range_of_the_sketch(spark):
 
 
 def test_busiest_points_are_found_with_their_exact_counts(spark, data_dir):
-    busy = "SELECT lon, lat, zone_id, count(*) AS n FROM history GROUP BY ALL HAVING n >= 2e-3 * (SELECT count(*) FROM history)"
+    busy = """
+    SELECT lon, lat, zone_id, count(*) AS n FROM history
+    GROUP BY ALL HAVING 500 * n >= (SELECT count(*) FROM history)"""
     assert_same_rows(estimates.approx_busiest_pickup_points(spark, data_dir), exact(data_dir, busy))
 
 

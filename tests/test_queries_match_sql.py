@@ -15,6 +15,7 @@ from kerbside.plans import (
     zones_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import UNSCALABLE_OPERATORS, recorded_plans
 
 STATEMENTS = {
     trips.trip_csv_ingest: trips_sql.ACCEPTED_LINES,
@@ -88,4 +89,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]

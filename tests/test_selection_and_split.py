@@ -12,6 +12,7 @@ from kerbside.operators.split import split_holdout, unseen_rows
 from kerbside.plans import trips
 from kerbside.sources.tables import local_table, read_table
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 
 RNG = random.Random(5)
 GROUPS = {
@@ -81,5 +82,5 @@ def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, how, limit, stra
     rows = spark.range(900).selectExpr("if(id < 600, 0, id % 7) AS key", "id")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     joined = join_lookup(rows, lookup, "key", how, spread_by="id", max_broadcast_bytes=limit)
-    assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+    assert strategy in plan_of(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how).collect())

@@ -14,6 +14,7 @@ from kerbside.sources.tables import read_table
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import stopped
+from tests.support.plans import plan_of
 
 
 def test_files_are_loaded_once_and_whole_despite_stops_and_repeats(spark, odd_dir, tmp_path):
@@ -69,6 +70,6 @@ def test_the_named_table_is_cached_safe_from_injection_and_released(spark, odd_d
         assert {row.n_on_weekday for row in counts.collect()} == {0}
         further = spark.sql(f"SELECT count(DISTINCT weekday) FROM {view}")
         assert further.first() == (7,)
-        assert "InMemoryRelation" in further._jdf.queryExecution().optimizedPlan().toString()
+        assert "InMemoryRelation" in plan_of(further)
     assert not spark.catalog.tableExists(view)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

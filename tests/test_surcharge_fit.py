@@ -80,7 +80,8 @@ def test_each_zone_is_fitted_on_its_own_trips(spark, data_dir):
     (features, billed), zones = labelled_rows(data_dir, "surcharge_train"), stored_zones(spark, data_dir)
     zone_ids = zones.ids[brute_force.distances(features[:, [1, 0]], zones.centres).argmin(axis=1)]
     rows = sorted(surcharge.surcharge_zone_models(spark, data_dir).collect())
-    assert [row[:3] for row in rows] == [(zone, *each) for zone in np.unique(zone_ids) for each in enumerate(CLASS_VALUES)]
+    expected_keys = [(zone_id, *each) for zone_id in np.unique(zone_ids) for each in enumerate(CLASS_VALUES)]
+    assert [row[:3] for row in rows] == expected_keys
     for row in rows:
         hours, is_positive = features[zone_ids == row.zone_id, 2], billed[zone_ids == row.zone_id] == row.class_value
         assert (row.n_rows, row.n_positive) == (len(hours), is_positive.sum())

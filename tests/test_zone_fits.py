@@ -120,7 +120,8 @@ def test_the_quick_fit_is_nearly_as_tight_as_the_standard_fit(spark, data_dir, t
 def test_spread_seeds_resolve_pickups_within_a_few_metres(spark):
     points = (SCATTER - SCATTER[0]) * 1e-4 + SCATTER[0]
     found = spread_seeds(pickups_at(spark, points), k=10, attempts=2)[0]
-    assert brute_force.cost(points, found.centres) <= 1.1 * brute_force.cost(points, brute_force.standard_fit(points, 10))
+    standard = brute_force.standard_fit(points, 10)
+    assert brute_force.cost(points, found.centres) <= 1.1 * brute_force.cost(points, standard)
 
 
 def test_empty_zones_are_moved_onto_the_worst_served_points(spark):
