@@ -6,7 +6,10 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_PASSES = 200
-_RELATIVE_GAIN = 1e-9
+# Gains and rounding are relative to the objective.
+_SMALL_GAIN = 1e-9
+_NO_GAIN = 1e-40
+_ROUNDING = 1e-12
 _NEGLIGIBLE_LOSS = 1e-6
 _SUFFICIENT_DECREASE = 1e-4
 _FLAT_DIRECTION = 1e-13
@@ -19,6 +22,10 @@ class Loss(NamedTuple):
     gradient: np.ndarray
     hessian: np.ndarray
 
+    @property
+    def curvature(self) -> np.ndarray:
+        return np.linalg.diagonal(self.hessian)
+
 
 class Minimum(NamedTuple):
     """The best `weights`, their `objective`, and their `loss` without the penalty."""
@@ -31,39 +38,48 @@ class Minimum(NamedTuple):
 def minimise(
     evaluate: Callable[[np.ndarray], Loss], rest: np.ndarray, stiffness: np.ndarray, guess: np.ndarray | None = None
 ) -> Minimum:
-    """Minimise each model's loss plus `(w - rest)' stiffness (w - rest) / 2`, from `guess` or `rest`.
+    """Minimise each model's loss plus `(w - rest)' stiffness (w - rest) / 2`.
 
-    `evaluate` is called once per pass, for all models together. A step that does not lower the
-    objective enough is tried again at half its length.
-    """
+    `evaluate` is called once per pass, for all models together. A step that overshoots is cut back
+    to where the tangents at its two ends meet. If that happens on the way from a `guess`, the
+    search starts again from zero, where no row is far off.
 
-    def pull(weights: np.ndarray) -> np.ndarray:
-        return (stiffness @ (weights - rest)[..., None])[..., 0]
+    A small expected gain does not prove convergence: one wildly placed row can dominate the
+    curvature and hide the gain of all others. So the curvature must have settled as well.
+    """
 
-    def objective(weights: np.ndarray, loss: Loss) -> np.ndarray:
-        return loss.value + ((weights - rest) * pull(weights)).sum(axis=1) / 2
+    def objective(weights: np.ndarray, loss: Loss) -> Loss:
+        pull = (stiffness @ (weights - rest)[..., None])[..., 0]
+        return Loss(loss.value + np.vecdot(weights - rest, pull) / 2, loss.gradient + pull, loss.hessian + stiffness)
 
-    weights = np.array(rest if guess is None else guess)
-    loss, stride = evaluate(weights), np.ones(len(rest))
+    weights = np.zeros_like(rest) if guess is None else guess.copy()
+    loss, stride, settled = evaluate(weights), np.ones(len(rest)), np.full(len(rest), False)
     for _ in range(MAX_PASSES):
-        reached, slope = objective(weights, loss), loss.gradient + pull(weights)
-        step = stride[:, None] * _solve(loss.hessian + stiffness, slope)
-        gain = (slope * step).sum(axis=1)
-        active = (gain > _RELATIVE_GAIN * reached) & (reached > _NEGLIGIBLE_LOSS)
+        here = objective(weights, loss)
+        step = stride[:, None] * _solve(here.hessian, here.gradient)
+        gain = np.vecdot(here.gradient, step)
+        active = (gain > here.value * np.where(settled, _SMALL_GAIN, _NO_GAIN)) & (here.value > _NEGLIGIBLE_LOSS)
         if not active.any():
-            return Minimum(weights, reached, loss)
+            return Minimum(weights, here.value, loss)
+
         moved = weights - active[:, None] * step
         trial = evaluate(moved)
-        better = active & (objective(moved, trial) <= reached - _SUFFICIENT_DECREASE * gain)
+        there = objective(moved, trial)
+        taken = active & (there.value <= here.value * (1 + _ROUNDING) - _SUFFICIENT_DECREASE * gain)
+        overshot, rise = active & ~taken, -np.vecdot(there.gradient, step)
+        if guess is not None and overshot.any():
+            return minimise(evaluate, rest, stiffness)
+        stride[overshot] *= np.clip((here.value - there.value + rise)[overshot] / (gain + rise)[overshot], 0.01, 0.9)
+        stride[taken] = 1.0
+        settled[taken] = np.isclose(there.curvature, here.curvature, rtol=0.1).all(axis=1)[taken]
         for kept, found in zip((weights, *loss), (moved, *trial)):
-            kept[better] = found[better]
-        stride = np.where(better, 1.0, stride / 2)
+            kept[taken] = found[taken]
     raise ArithmeticError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 
 
 def _solve(hessian: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Solve with the Hessian scaled to a unit diagonal, leaving collinear directions alone."""
-    scale = np.sqrt(np.diagonal(hessian, axis1=1, axis2=2))
+    scale = np.sqrt(np.linalg.diagonal(hessian))
     scale = np.where(scale > 0, scale, 1.0)
     inverse = np.linalg.pinv(hessian / scale[:, :, None] / scale[:, None, :], rcond=_FLAT_DIRECTION, hermitian=True)
     return (inverse @ (slope / scale)[..., None])[..., 0] / scale

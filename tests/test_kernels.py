@@ -3,6 +3,7 @@
 import pickle
 import subprocess
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +83,30 @@ def test_newton_reaches_the_lowest_loss(seed, n_rows, shape):
         features[0, :2] = 9999, -9999
     noise = rng.logistic(0, 5, n_rows) * (shape != "separable")
     is_positive = (features[:, 2] + noise > 12.2) | (shape == "one-sided")
-
-    def loss(weights):
-        return grouped_loss(features, np.ones(n_rows), is_positive[None], weights)
-
+    loss = partial(grouped_loss, features, np.ones(n_rows), is_positive[None])
     best = minimise(loss, np.zeros((1, 3)), np.zeros((3, 3)))
     brute_force.assert_near_optimal(best.objective[0] / n_rows, features, is_positive, best.weights[0])
 
 
+@pytest.mark.parametrize("coordinate", [1e4, 1e9, -1e9, 1e12, -1e12])
+def test_one_corrupt_position_misleads_newton_neither_from_zero_nor_from_a_guess(coordinate):
+    rng = np.random.default_rng(0)
+    features = np.column_stack([rng.normal((-73.9, 40.75), 0.1, (5000, 2)), rng.random(5000) * 24])
+    is_positive = features @ (4.35, 7.88, 0.1) + rng.logistic(size=5000) > 0
+    is_positive[0] = True
+
+    def fit(guess=None):
+        loss = partial(grouped_loss, features, np.ones(5000), is_positive[None])
+        return minimise(loss, np.zeros((1, 3)), np.zeros((3, 3)), guess)
+
+    clean = fit()
+    # On the right side the corrupt row costs nothing. On the wrong side it forces w_lon = -w_lat.
+    allowed = features if coordinate > 0 else np.column_stack([features[:, 0] - features[:, 1], features[:, 2]])
+    lowest = 4999 * brute_force.lowest_loss(allowed[1:], is_positive[1:])
+    features[0, :2] = coordinate
+    assert [fit().objective[0], fit(clean.weights).objective[0]] == pytest.approx([lowest, lowest], rel=1e-3)
+
+
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys; task, batch = pickle.load(sys.stdin.buffer); print(len(list(task([batch]))))"
     batch = pa.record_batch({"lat": [1.0], "lon": [2.0], "n_trips": [3]})

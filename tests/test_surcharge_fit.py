@@ -6,7 +6,7 @@ import pytest
 from kerbside import InputError, SurchargeModel
 from kerbside.jobs import surcharge as jobs
 from kerbside.operators import surcharge_fit
-from kerbside.operators.surcharge_fit import TrainingSet, descend
+from kerbside.operators.surcharge_fit import TrainingSet, descend, fit_by_newton, training_set
 from kerbside.operators.surcharge_model import CLASS_VALUES, ClassModel
 from kerbside.plans import surcharge
 from kerbside.plans.inputs import stored_zones, training_examples
@@ -110,6 +110,14 @@ def test_a_restart_scores_without_training_again(spark, odd_dir, tmp_path, monke
     assert sorted(first.drop("train_log_loss").collect()) == sorted(second.drop("train_log_loss").collect())
 
 
+def test_a_corrupt_position_does_not_end_the_fit_early(spark, sample_dir):
+    features, billed = labelled_rows(sample_dir, "surcharge_train")
+    corrupt = local_table(spark, [(1e9, 1e9, 12.0, 0.0)], EXAMPLES)
+    with training_set(training_examples(spark, sample_dir).select(*corrupt.columns).union(corrupt)) as training:
+        (fitted,) = fit_by_newton(training, [0.0]).classes
+    assert mean_loss(features, billed == 0, fitted.weights[:3]) < 1.001 * brute_force.lowest_loss(features, billed == 0)
+
+
 def test_gradient_and_hessian_match_finite_differences(spark, odd_dir):
     training = TrainingSet(training_examples(spark, odd_dir), with_intercept=True)
     weights, nudges = np.array([0.001, 0.002, -0.03, 0.5]), 1e-7 * np.eye(4)
