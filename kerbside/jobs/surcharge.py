@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.features import SURCHARGE_COLUMNS, labelled_examples, surcharge_inputs
-from kerbside.operators.surcharge_fit import fit_by_lbfgs, fit_by_newton, training_set
+from kerbside.operators.surcharge_fit import fit_by_lbfgs, fit_by_newton
 from kerbside.operators.surcharge_metrics import class_outcomes, class_report
 from kerbside.operators.surcharge_model import FIXED_MODEL, WEIGHT_COLUMNS, SurchargeModel
+from kerbside.operators.training_set import training_set
 from kerbside.sources.files import Folder
 from kerbside.sources.prediction_text import write_prediction_text
 from kerbside.sources.schemas import SURCHARGE_EXPORT

@@ -1,7 +1,5 @@
 """Answering cabs' requests for the zones with the highest demand."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

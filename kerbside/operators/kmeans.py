@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from kerbside.kernels import tiles
 from kerbside.operators.seeding import first_seeds
 from kerbside.operators.zone_map import ZoneMap
-from kerbside.session import default_settings
+from kerbside.session import NARROW_ARROW_ROWS, default_settings
 from kerbside.sources.scratch import cached, checkpointed
 
 ZONES = 80
 ITERATIONS = 30
 # The most numbers that all tasks of a pass together may report without merging them first.
 MAX_DIRECT_SUMS = 500_000
-# Spark measures an Arrow batch after every row, which halves the speed of packing rows of fixed size.
-_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,7 +114,7 @@ def distinct_points(pickups: DataFrame) -> DataFrame:
 @contextmanager
 def point_set(pickups: DataFrame) -> Iterator[PointSet]:
     """Pack pickups for many passes. A lost executor's tiles come back from the checkpoint."""
-    with default_settings(pickups.sparkSession, _UNMEASURED_BATCHES):
+    with default_settings(pickups.sparkSession, NARROW_ARROW_ROWS):
         packed = checkpointed(distinct_points(pickups).mapInArrow(tiles.pack, "tile binary"))
     with cached(packed):
         yield PointSet(packed)

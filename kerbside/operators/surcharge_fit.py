@@ -1,86 +1,35 @@
 """Training surcharge models.
 
-With so few features the whole Hessian costs a handful of sums, and Newton's method needs under
-ten passes where L-BFGS needs dozens on these nearly collinear coordinates. One aggregate per
-pass serves all classes and penalties together.
+With so few features the whole Hessian costs a handful of sums, so the default solver is Newton's
+method. It usually needs under ten passes, and each pass serves all classes and penalties together.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.errors import InputError
-from kerbside.functions.logistic import log_loss, one_vs_rest_label, sigmoid
-from kerbside.functions.numeric import constant, total
-from kerbside.kernels.newton import Loss, Minimum, grouped_loss, minimise
+from kerbside.functions.logistic import one_vs_rest_label
+from kerbside.functions.numeric import ratio
+from kerbside.kernels.newton import Minimum, minimise
 from kerbside.operators.surcharge_model import CLASS_VALUES, MODEL_SCHEMA, ClassModel, SurchargeModel
-from kerbside.sources.scratch import cached
+from kerbside.operators.training_set import FEATURES, TrainingSet, training_set
 from kerbside.sources.tables import local_table
 
-FEATURES = ("lon", "lat", "time_in_hours")
 # The starting weights, step size and number of steps of plain gradient descent.
 DESCENT_START = ClassModel(class_index=0, class_value=0.3, intercept=3.0, w_lon=0.02, w_lat=0.02, w_hours=0.02)
 DESCENT_RATE = 0.0001
 DESCENT_STEPS = 10
+
 ROWS_FOR_GUESS = 200_000
+_GUESS_TASKS = 8
+# This keeps a first guess moderate where the sample misses a rare class.
 _GUESS_PENALTY = 1e-8
-_MODELS_TYPE = "array<struct<model: int, class_value: double, weights: array<double>>>"
-
-
-class TrainingSet:
-    """Labelled examples, as a function from weights to summed loss, gradient and Hessian.
-
-    Weights are rows in the order of `FEATURES`, followed by the intercept if there is one.
-    `copies` may name a column that tells how many trips each example stands for.
-    """
-
-    def __init__(self, examples: DataFrame, with_intercept: bool = False, copies: str | None = None):
-        self.examples = examples
-        self.with_intercept = with_intercept
-        self.n_rows = examples.count() if copies is None else examples.agg(total(copies)).first()[0]
-        terms = [*FEATURES, "1"] if with_intercept else list(FEATURES)
-        self.n_weights = len(terms)
-        self._margin = F.expr(" + ".join(f"weights[{place}] * {term}" for place, term in enumerate(terms)))
-        is_positive = F.col("surcharge") == F.col("class_value")
-        self._per_row = {"p": sigmoid("margin"), "y": is_positive.cast("int"), "loss": log_loss("margin", is_positive)}
-        gradient = [f"(p - y) * {term}" for term in terms]
-        hessian = [f"p * (1 - p) * {one} * {other}" for one, other in combinations_with_replacement(terms, 2)]
-        self._sums = F.array(*(F.expr(f"sum({copies or 1} * {term})") for term in ("loss", *gradient, *hessian)))
-
-    def loss(self, class_values: Sequence[float], weights: np.ndarray) -> Loss:
-        """Evaluate one model per class value and row of weights, in a single pass."""
-        models = [
-            {"model": number, "class_value": value, "weights": row}
-            for number, (value, row) in enumerate(zip(class_values, weights.tolist()))
-        ]
-        each_model = F.inline(constant(models, _MODELS_TYPE))
-        rows = self.examples.select("*", each_model).withColumn("margin", self._margin).withColumns(self._per_row)
-        one, other = np.triu_indices(self.n_weights)
-        sums = np.zeros((len(models), 1 + self.n_weights + len(one)))
-        for number, values in rows.groupBy("model").agg(self._sums).collect():
-            sums[number] = values
-        value, gradient, triangle = np.split(sums, [1, 1 + self.n_weights], axis=1)
-        hessian = np.empty((len(models), self.n_weights, self.n_weights))
-        hessian[:, one, other] = hessian[:, other, one] = triangle
-        return Loss(value[:, 0], gradient, hessian)
-
-
-@contextmanager
-def training_set(examples: DataFrame, with_intercept: bool = False) -> Iterator[TrainingSet]:
-    """Cache the four columns that training reads. Raises `InputError` if there is no example."""
-    with cached(examples.select("surcharge", *FEATURES)) as narrow:
-        training = TrainingSet(narrow, with_intercept)
-        if not training.n_rows:
-            raise InputError("no usable row remains: none has a valid time, a finite position and a surcharge")
-        yield training
 
 
 def fit_by_newton(training: TrainingSet, class_values: Sequence[float] = CLASS_VALUES) -> SurchargeModel:
@@ -100,24 +49,27 @@ def fit_and_test(
     The minimised `objective` is the mean training loss plus penalty / 2 times the squared weights.
     `is_best` marks each class's lowest `test_log_loss`, and the larger penalty wins a tie.
     """
-    indexes, strengths = zip(*product(range(len(class_values)), sorted(penalties, reverse=True)))
+    indexes, strengths = zip(*product(range(len(class_values)), penalties))
     targets = [class_values[index] for index in indexes]
     with training_set(train, with_intercept) as training:
         best = _solve(training, targets, np.array(strengths))
-    weights, objective = best.weights, best.objective / training.n_rows
-
-    with cached(test.select("surcharge", *FEATURES)) as narrow:
-        held_out = TrainingSet(narrow, with_intercept)
-        test_loss = held_out.loss(targets, weights).value
-    first_lowest = test_loss.reshape(len(class_values), -1).argmin(axis=1, keepdims=True)
-    is_best = (first_lowest == np.arange(len(penalties))).ravel()
-    mean_test_loss = test_loss / held_out.n_rows if held_out.n_rows else [None] * len(targets)
-    rows = [
-        (*ClassModel(index, class_values[index], *row), training.n_rows, held_out.n_rows, *figures)
-        for index, row, *figures in zip(indexes, weights, strengths, objective, mean_test_loss, is_best)
-    ]
-    figures = "n_train bigint, n_test bigint, penalty double, objective double, test_log_loss double, is_best boolean"
-    return local_table(train.sparkSession, rows, f"{MODEL_SCHEMA}, {figures}")
+    with training_set(test, with_intercept, may_be_empty=True) as held_out:
+        test_loss = held_out.loss(targets, best.weights).value
+
+    models = [ClassModel(index, class_values[index], *weights) for index, weights in zip(indexes, best.weights)]
+    figures = zip(strengths, best.objective / training.n_rows, test_loss)
+    fits = local_table(
+        train.sparkSession,
+        (model + its_figures for model, its_figures in zip(models, figures)),
+        f"{MODEL_SCHEMA}, penalty double, objective double, test_log_loss double",
+    )
+    by_test_loss = Window.partitionBy("class_index").orderBy("test_log_loss", F.desc("penalty"))
+    return (
+        fits.withColumn("n_train", F.lit(training.n_rows).cast("bigint"))
+        .withColumn("n_test", F.lit(held_out.n_rows).cast("bigint"))
+        .withColumn("test_log_loss", ratio("test_log_loss", "n_test"))
+        .withColumn("is_best", F.row_number().over(by_test_loss) == 1)
+    )
 
 
 def fit_by_lbfgs(
@@ -154,45 +106,6 @@ def descend(
     return history
 
 
-def fit_zone_models(
-    zoned_examples: DataFrame, class_values: Sequence[float] = CLASS_VALUES, penalty: float = 1.0
-) -> DataFrame:
-    """Per zone and class, an `intercept` and `w_hours` that minimise the summed loss plus a ridge penalty.
-
-    Time of day is the only feature and has at most 1,440 values, so trips are counted per value
-    first. Each zone is then fitted in a task of its own from those counts, however busy it is.
-    """
-    positives = F.array(*(F.count_if(F.col("surcharge") == value) for value in class_values))
-    by_minute = zoned_examples.groupBy("zone_id", "time_in_hours").agg(
-        F.count("*").alias("n_rows"), positives.alias("n_positive")
-    )
-    n_classes = len(class_values)
-
-    def fit_zone(minutes: pa.Table) -> pa.Table:
-        n_rows, n_positive = minutes["n_rows"].to_numpy(), np.array(minutes["n_positive"].to_pylist()).T
-        features = np.column_stack([np.ones(len(n_rows)), minutes["time_in_hours"].to_numpy()])
-        loss = partial(grouped_loss, features, n_rows, n_positive)
-        best = minimise(loss, np.zeros((n_classes, 2)), penalty * np.eye(2))
-        return pa.table(
-            {
-                "zone_id": pa.repeat(minutes["zone_id"][0], n_classes),
-                "class_index": np.arange(n_classes),
-                "class_value": np.array(class_values, dtype=float),
-                "n_rows": np.full(n_classes, n_rows.sum()),
-                "n_positive": n_positive.sum(axis=1),
-                "intercept": best.weights[:, 0],
-                "w_hours": best.weights[:, 1],
-                "objective": best.objective,
-            }
-        )
-
-    return by_minute.groupBy("zone_id").applyInArrow(
-        fit_zone,
-        "zone_id bigint, class_index bigint, class_value double, n_rows bigint, n_positive bigint,"
-        " intercept double, w_hours double, objective double",
-    )
-
-
 def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarray) -> Minimum:
     """The best weights over all rows, for each pair of class value and penalty.
 
@@ -200,9 +113,9 @@ def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarra
     """
     guess = None
     if training.n_rows > 10 * ROWS_FOR_GUESS:
-        with cached(training.examples.sample(ROWS_FOR_GUESS / training.n_rows, seed=0)) as sample:
-            # The added penalty keeps the guess moderate where the sample misses a rare class.
-            guess = _solve(TrainingSet(sample, training.with_intercept), targets, penalties + _GUESS_PENALTY).weights
+        drawn = training.examples.sample(ROWS_FOR_GUESS / training.n_rows, seed=0).repartition(_GUESS_TASKS)
+        with training_set(drawn, training.with_intercept, may_be_empty=True) as sample:
+            guess = _solve(sample, targets, penalties + _GUESS_PENALTY).weights
     stiffness = training.n_rows * penalties[:, None, None] * np.eye(training.n_weights)
     return minimise(partial(training.loss, targets), np.zeros((len(targets), training.n_weights)), stiffness, guess)
 

@@ -48,11 +48,12 @@ def class_report(model: SurchargeModel, examples: DataFrame) -> DataFrame:
 def confusion(predictions: DataFrame) -> DataFrame:
     """Trips per pair of actual and predicted surcharge; the shares are recall and precision where equal."""
     pairs = predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n_trips"))
-    return pairs.withColumns(
-        {
-            f"share_of_{side}": ratio("n_trips", F.sum("n_trips").over(Window.partitionBy(side)))
-            for side in ("actual", "predicted")
-        }
+    # There is a prediction per class, but no limit to the actual amounts that meet one of them.
+    per_class = pairs.groupBy("predicted").agg(F.sum("n_trips").alias("n_predicted"))
+    return pairs.join(F.broadcast(per_class), "predicted").select(
+        *pairs.columns,
+        ratio("n_trips", F.sum("n_trips").over(Window.partitionBy("actual"))).alias("share_of_actual"),
+        ratio("n_trips", "n_predicted").alias("share_of_predicted"),
     )
 
 

@@ -56,8 +56,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         join_lookup(split, file_layouts(lines), "file_name", "left", spread_by="line_no")
         .withColumns({"pickup_ts": F.coalesce(parse_year_first(time_text), parse_month_first(time_text)), **values})
-        .withColumns({"surcharge": finite_or_null("surcharge"), "reason": reason})
-        .withColumn("outcome", outcome.otherwise("rejected"))
+        .withColumn("reason", evaluated_once(reason))
+        .withColumns({"outcome": outcome.otherwise("rejected"), "surcharge": finite_or_null("surcharge")})
         .drop("fields", "n_fields", "places")
     )
 

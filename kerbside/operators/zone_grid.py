@@ -20,10 +20,12 @@ def candidate_centres(centres: np.ndarray, matters: Callable[[np.ndarray, np.nda
     small where the centres are and grow with distance, so the grid reaches around the globe. Rows
     beyond it get all centres. The table travels in the plan: there is no join and no shuffle.
     """
-    middle = np.median(centres, axis=0)
-    spread = 2 * np.median(np.abs(centres - middle), axis=0)
+    places = np.unique(centres, axis=0)
+    middle = np.median(places, axis=0)
+    spread = 2 * np.median(np.abs(places - middle), axis=0)
     scale = np.where(spread > 0, spread, 1.0)
 
+    # `_step` squeezes each axis into (-1, 1) and cuts that evenly. These are the cuts, stretched out again.
     steps = np.linspace(-1, 1, CELLS_PER_AXIS + 1)[1:-1]
     edges = middle + scale * np.r_[-_EXTENT, steps / (1 - np.abs(steps)), _EXTENT][:, None]
     # Cells overlap a little, so a row that rounding puts into the next cell is still inside it.

@@ -88,6 +88,7 @@ class ZoneMap:
         # Spark interprets lambdas but compiles plain expressions, so the usual few are written out.
         written_out = F.array(*(self._distance(F.get(candidates, place)) for place in range(_USUAL_CANDIDATES)))
         contested = F.when(F.size(candidates) > _USUAL_CANDIDATES, F.transform(candidates, self._distance))
+        # Most rows have a single candidate, which wins without being measured.
         nearest = F.get(candidates, F.coalesce(F.array_position(distances, F.array_min(distances)) - 1, F.lit(0)))
         if keep_unplaced:
             nearest = F.when(has_position(), nearest)
@@ -121,11 +122,15 @@ class ZoneMap:
         return self._measure(rows, candidates, "in_reach").withColumn("in_reach", near_enough)
 
     def id_at(self, position: ColumnOrName) -> Column:
+        """The id of the zone at a position in this map, counting from 0."""
         return F.get(self._literals["zone_id"], position)
 
     @cached_property
     def _nearest_candidates(self) -> Column:
-        return candidate_centres(self.centres, partial(contenders, centres=self.centres))
+        # A crowded rank can carry dozens of equal centres, of which only the first ever wins.
+        _, first_at_point = np.unique(self.centres, axis=0, return_index=True)
+        can_win = np.isin(np.arange(len(self)), first_at_point)
+        return candidate_centres(self.centres, lambda low, high: contenders(low, high, self.centres) & can_win)
 
     @cached_property
     def _literals(self) -> dict[str, Column]:

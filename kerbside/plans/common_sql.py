@@ -66,9 +66,9 @@ def zoned(name: str, points: str, centres: str = "zone_centroids") -> str:
 
 
 def moved(name: str, centres: str, joined: str) -> str:
-    """Centres at the mean of the points that joined them."""
+    """Centres at the mean of the points that joined them. Rounding must not move a centre off its only point."""
     return f"""{name} AS MATERIALIZED (
-    SELECT zone_id, coalesce(avg(j.lat), c.lat) AS lat, coalesce(avg(j.lon), c.lon) AS lon,
+    SELECT zone_id, if(max(distance) > 0, avg(j.lat), c.lat) AS lat, if(max(distance) > 0, avg(j.lon), c.lon) AS lon,
            count(j.trip_id) AS n_trips
     FROM {centres} c LEFT JOIN {joined} j USING (zone_id) GROUP BY zone_id, c.lat, c.lon)"""
 

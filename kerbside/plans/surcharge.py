@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from kerbside.jobs.surcharge import score_and_write, train_then_score
 from kerbside.operators import surcharge_metrics as metrics
 from kerbside.operators.features import surcharge_inputs, with_slot_and_day
-from kerbside.operators.surcharge_fit import descend, fit_and_test, fit_by_lbfgs, fit_zone_models, training_set
+from kerbside.operators.surcharge_by_zone import fit_zone_models
+from kerbside.operators.surcharge_fit import descend, fit_and_test, fit_by_lbfgs
 from kerbside.operators.surcharge_model import CLASS_VALUES, FIXED_MODEL, MODEL_SCHEMA, constant_model
+from kerbside.operators.training_set import training_set
 from kerbside.plans.inputs import held_out_examples, stored_surcharge_model, stored_zones, training_examples
 from kerbside.sources.prediction_text import read_prediction_text
 from kerbside.sources.scratch import fresh_path

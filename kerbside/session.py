@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark measures an Arrow batch after every row, which is slow, and needless for rows of a few numbers.
+NARROW_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

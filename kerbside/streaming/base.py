@@ -1,13 +1,15 @@
 """What the streaming jobs share: starting, removing redeliveries, and applying each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbside.session import default_settings
+from kerbside.session import NARROW_ARROW_ROWS, default_settings
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.versioned import Draft, VersionedTables
 
@@ -26,8 +28,16 @@ def first_deliveries(stream: DataFrame, key: str = "trip_id") -> DataFrame:
 
     There is no watermark on purpose: one trip from a wrong clock would push it years ahead, and
     every trip after that would be dropped as late. The state holds nothing but the ids.
+
+    On a stream `dropDuplicates` merges nothing before its shuffle, so a message that is retried
+    without end would flood one task. Copies are therefore first dropped within each Arrow batch.
     """
-    return stream.dropDuplicates([key])
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
 class StreamJob(ABC):
@@ -45,7 +55,7 @@ class StreamJob(ABC):
         """Take a batch every `interval`, such as '1 minute'; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.path}/progress").trigger(**trigger)
-        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        with default_settings(stream.sparkSession, _STATE_ON_DISK | NARROW_ARROW_ROWS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

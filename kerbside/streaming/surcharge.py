@@ -1,5 +1,6 @@
 """Scoring live trips with the surcharge model, and training it further on them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -11,8 +12,8 @@ from kerbside.functions.logistic import log_loss
 from kerbside.functions.numeric import percent
 from kerbside.kernels.newton import minimise
 from kerbside.operators.features import labelled_examples, surcharge_inputs
-from kerbside.operators.surcharge_fit import FEATURES, TrainingSet
 from kerbside.operators.surcharge_model import MODEL_SCHEMA, ClassModel, SurchargeModel
+from kerbside.operators.training_set import FEATURES, TrainingSet
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
@@ -90,18 +91,12 @@ class SurchargeLearner(TableKeepingJob):
         faded = draft.read("cells").withColumn("n_trips", F.col("n_trips") * self.retention).where("n_trips > 0")
         draft.replace("cells", self._merge_cells(faded.unionByName(added.drop(*losses))))
 
-        with_intercept = any(each.intercept for each in self.first_model.classes)
-        cells = TrainingSet(draft.read("cells"), with_intercept, copies="n_trips")
-        first = np.array([each.weights[: cells.n_weights] for each in self.first_model.classes])
-        current = np.array([each.weights[: cells.n_weights] for each in classes])
-        loss = partial(cells.loss, self.first_model.class_values)
-        best = minimise(loss, first, self.PULL * np.eye(cells.n_weights), guess=current)
-
-        classes = [ClassModel(old.class_index, old.class_value, *new) for old, new in zip(classes, best.weights)]
-        draft.notes.update(update_no=draft.notes.get("update_no", 0) + 1, classes=classes)
+        classes, overall_loss = self._refit(draft.read("cells"), classes)
+        update_no = draft.notes.get("update_no", 0) + 1
+        draft.notes.update(update_no=update_no, classes=classes)
         rows = [
-            (draft.notes["update_no"], *each, n_trips, before / n_trips, after / cells.n_rows)
-            for each, before, after in zip(classes, batch_loss, best.loss.value)
+            (update_no, *each, n_trips, before / n_trips, after)
+            for each, before, after in zip(classes, batch_loss, overall_loss)
         ]
         draft.append("updates", local_table(self.spark, rows, self.SCHEMAS["updates"]).coalesce(1))
 
@@ -120,6 +115,16 @@ class SurchargeLearner(TableKeepingJob):
     def _model(self, version: Version) -> SurchargeModel:
         return SurchargeModel([ClassModel(*each) for each in version.notes.get("classes", self.first_model.classes)])
 
+    def _refit(self, cells: DataFrame, classes: Sequence[ClassModel]) -> tuple[list[ClassModel], np.ndarray]:
+        """The class models fitted to the cells, starting from `classes`, and their mean losses."""
+        first = self.first_model.classes
+        training = TrainingSet(cells, with_intercept=any(each.intercept for each in first), copies="n_trips")
+        size = training.n_weights
+        rest, guess = (np.array([each.weights[:size] for each in models]) for models in (first, classes))
+        best = minimise(partial(training.loss, self.first_model.class_values), rest, self.PULL * np.eye(size), guess)
+        fitted = [ClassModel(old.class_index, old.class_value, *new) for old, new in zip(classes, best.weights)]
+        return fitted, best.loss.value / training.n_rows
+
     def _merge_cells(self, rows: DataFrame, *sums: str) -> DataFrame:
         north, east = (F.rint(F.col(name) / self.SQUARE_DEGREES) for name in ("lat", "lon"))
         means = [(F.sum(F.col(name) * F.col("n_trips")) / F.sum("n_trips")).alias(name) for name in FEATURES]

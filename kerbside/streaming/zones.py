@@ -103,24 +103,17 @@ class ZoneTracker(TableKeepingJob):
         arrived = draft.append("points", batch, F.col("received_date"))
         if not arrived.partitions("points"):
             return
-        first_day, mapped = arrived.partitions("points")[0], draft.partitions("maps")
-        day_before = [day for day in mapped if day < first_day][-1:]
-        zones = ZoneMap.from_table(draft.read("maps", day_before)) if day_before else self.first_zones
-
-        found = _assign(arrived, first_day, zones)
-        if first_day in mapped:
+        first_day = arrived.partitions("points")[0]
+        found = _assign(arrived, first_day, self._zones_before(draft, first_day))
+        if first_day in draft.partitions("maps"):
             so_far = [row.sums for row in sorted(draft.read("maps", [first_day]).collect())]
-            found = Assignment(zones, found.sums + np.array(so_far))
-        by_day = {first_day: found}
+            found = Assignment(found.zones, found.sums + np.array(so_far))
+
+        rows = _map_rows(first_day, found)
         for day in draft.partitions("points"):
             if day > first_day:
-                by_day[day] = found = _assign(draft, day, found.moved())
-
-        rows = [
-            (date.fromisoformat(day), zone_id, n_trips, *centre, sums)
-            for day, found in by_day.items()
-            for zone_id, n_trips, centre, sums in zip(zones.ids, found.n_trips, found.moved().centres, found.sums)
-        ]
+                found = _assign(draft, day, found.moved())
+                rows += _map_rows(day, found)
         draft.replace("maps", local_table(self.spark, rows, self.SCHEMAS["maps"]), F.col("received_date"))
 
     def daily_maps(self) -> DataFrame:
@@ -130,6 +123,15 @@ class ZoneTracker(TableKeepingJob):
     def zone_map(self, day: date) -> ZoneMap:
         return ZoneMap.from_table(self.tables.latest().read("maps", [day]))
 
+    def _zones_before(self, version: Version, day: str) -> ZoneMap:
+        earlier = [mapped for mapped in version.partitions("maps") if mapped < day]
+        return ZoneMap.from_table(version.read("maps", earlier[-1:])) if earlier else self.first_zones
+
+
+def _map_rows(day: str, found: Assignment) -> list[tuple]:
+    per_zone = zip(found.zones.ids, found.n_trips, *found.moved().centres.T, found.sums)
+    return [(date.fromisoformat(day), *figures) for figures in per_zone]
+
 
 def _assign(version: Version, day: str, zones: ZoneMap) -> Assignment:
     return PointSet(version.read("points", [day]).withColumn("n_trips", F.lit(1))).assign([zones])[0]

@@ -1,10 +1,11 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job, and losing its executors, at the worst moments."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from kerbside.sources.files import Folder
 
@@ -21,3 +22,11 @@ def stopped(when: str) -> Iterator[None]:
 
     with patch.object(Folder, "create_json", fail), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and shuffle output, as the loss of all executors would."""
+    environment = spark.sparkContext._jsc.sc().env()
+    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -88,9 +88,9 @@ def csv_lines(files: Mapping[str, Sequence[str | None]]) -> list[tuple]:
     return [(name, no, text) for name in files for no, text in enumerate(files[name], 1) if text is not None]
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A few hundred rows per table, a third of them at one rank, with every kind of odd value."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
 
     def position() -> tuple:
         if rng.random() < 0.1:

@@ -1,20 +1,22 @@
 """The demand model on hand-sized cases, its store, and its replay."""
 
+import math
 from datetime import datetime
 
 import pytest
 
 from kerbside import DemandModel, ModelError, ZoneMap
-from kerbside.jobs.demand import holdout_accuracy, rank_hotspots
+from kerbside.jobs.demand import find_hotspots, holdout_accuracy, rank_hotspots
 from kerbside.jobs.demand_store import DemandStore
 from kerbside.operators.demand_answers import answers_as_of, as_questions, with_answers
 from kerbside.operators.demand_metrics import accuracy_by_alpha
 from kerbside.plans import demand, demand_sql
+from kerbside.plans.common_sql import RECORDED, statement
 from kerbside.plans.inputs import live_pickups, logged_questions, recorded_demand, recorded_pickups, stored_zones
 from kerbside.sources.tables import local_table
-from tests.support import made_up
-from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.faults import stopped
+from tests.support import brute_force, made_up
+from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support.faults import lose_executors, stopped
 
 CELLS = "zone_id bigint, time_slot int, day_no int, n_trips bigint"
 FOUR_ZONES = ZoneMap.numbered([(0, 0), (0, 1), (0, 2), (0, 3)])
@@ -117,4 +119,26 @@ def test_replay_is_exact_when_stretches_split_a_busy_moment(spark, tmp_path, his
     tables = made_up.odd_tables()
     data_dir = made_up.write_tables(tmp_path, tables | {"trip_records": tables["trip_records"][history]})
     inputs = (read(spark, data_dir) for read in (logged_questions, recorded_pickups, live_pickups, stored_zones))
-    assert_matches_sql(answers_as_of(*inputs, events_per_stretch=7), demand_sql.ANSWERS_AS_OF, data_dir)
+    answers = answers_as_of(*inputs, events_per_stretch=7)
+    lose_executors(spark)
+    assert_matches_sql(answers, demand_sql.ANSWERS_AS_OF, data_dir)
+
+
+def test_hotspots_from_raw_trips_equal_brute_force(spark, data_dir):
+    trips = sql_rows(data_dir, statement(RECORDED, "SELECT time_slot, weekday FROM recorded ORDER BY trip_id"))
+    points = brute_force.recorded_points(data_dir)
+    centres = brute_force.standard_fit(points)
+    joined = brute_force.distances(points, centres).argmin(axis=1) + 1
+
+    def score(zone_id):
+        own = [trip for trip, zone in zip(trips, joined) if zone == zone_id]
+        likelihoods = (
+            (sum(trip[place] == asked for trip in own) + 5) / (len(own) + 5 * len({trip[place] for trip in trips}))
+            for place, asked in enumerate((4, "Monday"))
+        )
+        return len(own) / len(trips) * math.prod(likelihoods)
+
+    top_three = sorted(range(1, len(centres) + 1), key=score, reverse=True)[:3]
+    found = find_hotspots(spark, f"{data_dir}/trip_records.parquet", 4, "Monday")
+    expected = [(rank, zone_id, score(zone_id)) for rank, zone_id in enumerate(top_three, start=1)]
+    assert_same_rows(found.select("zone_rank", "zone_id", "score"), expected)

@@ -6,8 +6,9 @@ import pytest
 from kerbside import InputError, SurchargeModel
 from kerbside.jobs import surcharge as jobs
 from kerbside.operators import surcharge_fit
-from kerbside.operators.surcharge_fit import TrainingSet, descend, fit_by_newton, training_set
+from kerbside.operators.surcharge_fit import descend, fit_by_newton
 from kerbside.operators.surcharge_model import CLASS_VALUES, ClassModel
+from kerbside.operators.training_set import TrainingSet, training_set
 from kerbside.plans import surcharge
 from kerbside.plans.inputs import stored_zones, training_examples
 from kerbside.sources.tables import local_table, read_table

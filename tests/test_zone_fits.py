@@ -15,6 +15,7 @@ from kerbside.operators.zone_search import fill_empty_zones
 from kerbside.plans import estimates, zones
 from kerbside.plans.inputs import recorded_pickups
 from tests.support import brute_force
+from tests.support.faults import lose_executors
 from tests.support.made_up import pickups_at
 
 TWIN_START = [(0.0, 0.0), (0.0, 0.0), (0.0, 3.0), (0.0, 9.0)]
@@ -53,6 +54,13 @@ def test_fits_that_share_passes_stop_independently(spark):
     assert twelve.cost == pytest.approx(brute_force.cost(SCATTER, brute_force.standard_fit(SCATTER, 12, 4)))
 
 
+def test_a_fit_survives_losing_its_executors_before_every_pass(spark, monkeypatch):
+    assign = kmeans.PointSet.assign
+    monkeypatch.setattr(kmeans.PointSet, "assign", lambda *arguments: lose_executors(spark) or assign(*arguments))
+    fit = fit_zones(pickups_at(spark, SCATTER), k=12, iterations=6)
+    assert fit.zones.centres.tolist() == brute_force.standard_fit(SCATTER, 12, 6).tolist()
+
+
 def test_a_stopped_fit_goes_on_from_its_last_iteration(spark, tmp_path, monkeypatch):
     pickups, path = pickups_at(spark, SCATTER), str(tmp_path / "stopped")
     uninterrupted = list(fit_resumably(pickups, str(tmp_path / "whole"), k=9, iterations=7))
