@@ -4,17 +4,20 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.errors import InputError, ModelError
 from kerbside.functions.clock import SLOTS, WEEKDAYS
 from kerbside.jobs.demand import evaluate_demand, find_hotspots
 from kerbside.jobs.surcharge import SOLVERS, score_surcharges, train_surcharges
+from kerbside.jobs.upload_tables import UploadTables
 from kerbside.operators.demand_model import ALPHA, ALPHAS, TOP_ZONES
 from kerbside.operators.kmeans import ITERATIONS, ZONES
 from kerbside.plans import demand, estimates, live, surcharge, trips, zones
 from kerbside.session import build_session
 from kerbside.sources.schemas import SURCHARGE_EXPORT, TABLES
+from kerbside.sources.trip_files import read_numbered_lines
 
 _ROWS_SHOWN = 100
 
@@ -24,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     try:
         options.pop("run")(build_session(), **options)
-    except (InputError, ModelError, FileExistsError) as error:
+    except (InputError, ModelError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -58,6 +61,12 @@ def _score(spark: SparkSession, **options) -> None:
     print("Accuracy in percent:", score_surcharges(spark, **options).accuracy_pct)
 
 
+def _load(spark: SparkSession, upload_folder: str, tables_folder: str) -> None:
+    tables = UploadTables(spark, tables_folder)
+    tables.load(read_numbered_lines(spark, upload_folder))
+    _show(tables.ledger().orderBy("file_name"))
+
+
 def _query(spark: SparkSession, query: Callable[..., DataFrame], save_as: str | None, **options) -> None:
     result = query(spark, **options)
     if save_as:
@@ -74,36 +83,47 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description="Taxi pickup analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def file_command(name: str, run: Callable[..., None], summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable[..., None], summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
-        command.add_argument("input_path", help="CSV files with a header, or a path ending in .parquet")
-        command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
         return command
 
-    hotspots = file_command("hotspots", _hotspots, "fit zones and name the busiest for a slot and weekday")
+    _add_demand_arguments(
+        add_command("hotspots", _hotspots, "fit zones and name the busiest for a slot and weekday"),
+        add_command("evaluate", _evaluate, "measure the demand model on held-out trips"),
+    )
+    _add_surcharge_arguments(
+        add_command("train", _train, "train and save the surcharge model"),
+        add_command("score", _score, "predict surcharges and write the pairs as text"),
+    )
+    load = add_command("load", _load, "load uploaded CSV files of differing layouts, and quarantine bad lines")
+    load.add_argument("upload_folder")
+    load.add_argument("tables_folder", help="where trips, quarantine and ledger are kept; known files are skipped")
+    _add_queries(add_command("query", _query, "run a ready-made query"))
+    return parser
+
+
+def _add_input(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_path", help="CSV files with a header, or a path ending in .parquet")
+    command.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+
+
+def _add_demand_arguments(hotspots: argparse.ArgumentParser, evaluate: argparse.ArgumentParser) -> None:
+    for command in (hotspots, evaluate):
+        _add_input(command)
+        command.add_argument("--zones", dest="k", type=int, default=ZONES, help="number of zones")
+        command.add_argument("--iterations", type=int, default=ITERATIONS, help="k-means iterations")
     hotspots.add_argument("time_slot", type=int, choices=SLOTS, help="two-hour slot; 1 starts at midnight")
     hotspots.add_argument("weekday", choices=WEEKDAYS)
     hotspots.add_argument("--alpha", type=float, default=ALPHA, help="smoothing value")
-
-    evaluate = file_command("evaluate", _evaluate, "measure the demand model on held-out trips")
     evaluate.add_argument("--train-rows", type=int, help="train on this many rows instead of four fifths")
     evaluate.add_argument("--test-rows", type=int, help="test on this many rows instead of all the rest")
     evaluate.add_argument("--alphas", type=float, nargs="+", default=ALPHAS, help="smoothing values to compare")
 
-    for command in (hotspots, evaluate):
-        command.add_argument("--zones", dest="k", type=int, default=ZONES, help="number of zones")
-        command.add_argument("--iterations", type=int, default=ITERATIONS, help="k-means iterations")
-
-    train = file_command("train", _train, "train and save the surcharge model")
-    train.add_argument("model_path", help="new folder for the model")
-    train.add_argument("--solver", choices=SOLVERS, default="newton")
-
-    score = file_command("score", _score, "predict surcharges and write the pairs as text")
-    score.add_argument("output_folder", help="new folder for the text lines")
-    score.add_argument("--model", dest="model_path", help="a saved model; without it the fixed weights are used")
 
+def _add_surcharge_arguments(train: argparse.ArgumentParser, score: argparse.ArgumentParser) -> None:
     for command in (train, score):
+        _add_input(command)
         command.add_argument(
             "--year-first",
             dest="schema",
@@ -112,14 +132,30 @@ def _parser() -> argparse.ArgumentParser:
             default=SURCHARGE_EXPORT,
             help="also accept times like 2024-02-05 18:30:00",
         )
+    train.add_argument("model_path", help="new folder for the model")
+    train.add_argument("--solver", choices=SOLVERS, default="newton")
+    score.add_argument("output_folder", help="new folder for the text lines")
+    score.add_argument("--model", dest="model_path", help="a saved model; without it the fixed weights are used")
+
 
-    queries = commands.add_parser("query", help="run a ready-made query").add_subparsers(required=True, metavar="NAME")
+def _add_queries(parent: argparse.ArgumentParser) -> None:
+    queries = parent.add_subparsers(required=True, metavar="NAME")
     for name, query in named_queries().items():
         about = inspect.getdoc(query)
         command = queries.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.set_defaults(run=_query, query=query)
+        command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder of Parquet tables")
-        command.add_argument("--save-as", help="write the result here as Parquet instead of showing it")
-        if "output" in inspect.signature(query).parameters:
-            command.add_argument("--output", help="folder for what the query stores")
-    return parser
+        command.add_argument("--save-as", metavar="FOLDER", help="write the result as Parquet instead of showing it")
+        _add_settings(command, query)
+
+
+def _add_settings(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """Offer each optional parameter of a query as an option. Those without a default are folders."""
+    for name, parameter in inspect.signature(query).parameters.items():
+        flag, default = "--" + name.replace("_", "-"), parameter.default
+        if default is None:
+            command.add_argument(flag, metavar="FOLDER", help="default: a new folder under spark.checkpoint.dir")
+        elif isinstance(default, tuple):
+            command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=f"default: {default}")
+        elif default is not parameter.empty:
+            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")

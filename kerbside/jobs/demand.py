@@ -12,7 +12,7 @@ from kerbside.operators.demand_model import ALPHA, ALPHAS, TOP_ZONES, DemandMode
 from kerbside.operators.features import PICKUP_COLUMNS, usable_pickups
 from kerbside.operators.kmeans import ITERATIONS, ZONES, fit_zones
 from kerbside.operators.split import split_holdout
-from kerbside.sources.row_ids import with_file_order_ids
+from kerbside.sources.row_ids import numbered_in_file_order
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import local_table, write_table
@@ -88,5 +88,5 @@ def load_trips(
     if only is not None:
         trips = trips.select(*(name for name in trips.columns if name in only))
     if "trip_id" not in trips.columns:
-        return with_file_order_ids(trips, fresh_path(spark, "typed-trips"), "trip_id")
+        return numbered_in_file_order(trips, fresh_path(spark, "typed-trips"), "trip_id")
     return trips if is_parquet(input_path) else write_table(trips, fresh_path(spark, "typed-trips"))

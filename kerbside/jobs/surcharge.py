@@ -11,7 +11,7 @@ from kerbside.operators.surcharge_fit import fit_by_lbfgs, fit_by_newton
 from kerbside.operators.surcharge_metrics import class_outcomes, class_report
 from kerbside.operators.surcharge_model import FIXED_MODEL, WEIGHT_COLUMNS, SurchargeModel
 from kerbside.operators.training_set import training_set
-from kerbside.sources.files import Folder
+from kerbside.sources.files import Folder, require_new
 from kerbside.sources.prediction_text import write_prediction_text
 from kerbside.sources.schemas import SURCHARGE_EXPORT
 from kerbside.sources.scratch import checkpointed
@@ -54,6 +54,7 @@ def score_surcharges(
 
 def train_and_save(trips: DataFrame, model_path: str, solver: str = "newton") -> DataFrame:
     """Fit one model per surcharge, save the weights, and report each one's training loss and accuracy."""
+    require_new(trips.sparkSession, model_path)
     with training_set(labelled_examples(trips)) as training:
         model = SOLVERS[solver](training)
         model.save(trips.sparkSession, model_path)

@@ -34,13 +34,13 @@ class UploadTables:
     def load(self, lines: DataFrame) -> None:
         """Load whole files. A file that the ledger already lists adds nothing."""
         with self._tables.update() as draft:
+            ledger = draft.read("ledger")
             if draft.partitions("ledger"):
-                loaded = draft.read("ledger").select("file_name")
-                again = loaded.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+                again = ledger.select("file_name").join(lines.select("file_name").distinct(), "file_name", "left_semi")
                 lines = join_lookup(lines, again, "file_name", "left_anti", spread_by="line_no")
             kept_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
             written = draft.append("lines", check_lines(lines).withColumn("line_text", kept_text), F.col("outcome"))
-            draft.append("ledger", summarise_files(written.read("lines")))
+            draft.replace("ledger", ledger.unionByName(summarise_files(written.read("lines"))))
 
     def trips(self) -> DataFrame:
         return self._tables.latest().read("lines", ["accepted"]).select(*TRIP_COLUMNS)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.errors import ModelError
 from kerbside.functions.clock import DAY_NUMBERS, SLOTS, WEEKDAYS
 from kerbside.functions.numeric import constant, ratio, total
 from kerbside.kernels import bayes
@@ -53,9 +54,9 @@ class DemandModel:
         Given `periods`, a table of key values, the result holds a model for each of its rows.
         """
         keys = () if periods is None else tuple(periods.columns)
-        every_zone = (cells.sparkSession.range(0, 1, 1, 1) if periods is None else periods).select(
-            *keys, zones.each_id()
-        )
+        one_per_model = cells.sparkSession.range(1, numPartitions=1) if periods is None else periods
+        # These rows count nothing, but give empty zones a profile too.
+        every_zone = one_per_model.select(*keys, zones.each_id())
         counted = cells.select(*keys, "zone_id", *QUESTION, "n_trips").unionByName(every_zone, allowMissingColumns=True)
         profiles = counted.groupBy(*keys, "zone_id").agg(
             total("n_trips").alias("n_trips"),
@@ -76,6 +77,8 @@ class DemandModel:
 
     def plus(self, other: "DemandModel") -> "DemandModel":
         """The model of both models' trips. They must share their zone map."""
+        if other.zones != self.zones:
+            raise ModelError("counts taken under different zone maps cannot be added")
         both = self.profiles.unionByName(other.profiles)
         return replace(self, profiles=both.groupBy(*self.keys, "zone_id").agg(*_each_count(F.sum)))
 
@@ -113,23 +116,8 @@ class DemandModel:
         score and then id, `is_best` for all zones tied at the top, the `n_total` trips trained on,
         and `is_known` if both the slot and the day occur among them. Empty zones score 0.
         """
-        extra = [UNKNOWN] if with_unknown else []
-        questions = [{"time_slot": slot, "day_no": day} for slot in (*extra, *SLOTS) for day in (*extra, *DAY_NUMBERS)]
-        asked = (
-            self.profiles.withColumns({"slots_seen": _seen_bits("by_slot"), "days_seen": _seen_bits("by_day")})
-            .select("*", F.inline(constant(questions, "array<struct<time_slot: int, day_no: int>>")))
-            .withColumns({"n_in_slot": _count_of("by_slot", "time_slot"), "n_on_day": _count_of("by_day", "day_no")})
-        )
-        all_zones = Window.partitionBy(*self.keys, *QUESTION)
-        weighed = asked.withColumns(
-            {
-                "n_total": F.sum("n_trips").over(all_zones),
-                "n_slots": F.bit_count(F.bit_or("slots_seen").over(all_zones)),
-                "n_days": F.bit_count(F.bit_or("days_seen").over(all_zones)),
-                "is_known": (F.max("n_in_slot").over(all_zones) > 0) & (F.max("n_on_day").over(all_zones) > 0),
-            }
-        )
-        smoothed = weighed.withColumn("alpha", F.explode(constant(list(map(_checked, alphas)), "array<double>")))
+        each_alpha = F.explode(constant([_checked(alpha) for alpha in alphas], "array<double>"))
+        smoothed = self._evidence(with_unknown).withColumn("alpha", each_alpha)
         scored = smoothed.withColumn("score", demand_score("n_in_slot", "n_slots", F.col("alpha")))
         rivals = Window.partitionBy(*self.keys, *QUESTION, "alpha")
         return scored.select(
@@ -165,11 +153,31 @@ class DemandModel:
             )
         )
 
+    def _evidence(self, with_unknown: bool) -> DataFrame:
+        """For every zone and question, the counts that enter its score."""
+        extra = [UNKNOWN] if with_unknown else []
+        questions = [{"time_slot": slot, "day_no": day} for slot in (*extra, *SLOTS) for day in (*extra, *DAY_NUMBERS)]
+        asked = (
+            self.profiles.withColumns({"slots_seen": _seen_bits("by_slot"), "days_seen": _seen_bits("by_day")})
+            .select("*", F.inline(constant(questions, "array<struct<time_slot: int, day_no: int>>")))
+            .withColumns({"n_in_slot": _count_of("by_slot", "time_slot"), "n_on_day": _count_of("by_day", "day_no")})
+        )
+        all_zones = Window.partitionBy(*self.keys, *QUESTION)
+        return asked.withColumns(
+            {
+                "n_total": F.sum("n_trips").over(all_zones),
+                "n_slots": F.bit_count(F.bit_or("slots_seen").over(all_zones)),
+                "n_days": F.bit_count(F.bit_or("days_seen").over(all_zones)),
+                "is_known": (F.max("n_in_slot").over(all_zones) > 0) & (F.max("n_on_day").over(all_zones) > 0),
+            }
+        )
+
     def _of_periods_around(self, periods: WindowSpec) -> "DemandModel":
         counts = _each_count(lambda own: F.sum(own).over(periods) - own)
         return replace(self, profiles=self.profiles.select(*self.keys, "zone_id", *counts))
 
     def _by_value(self) -> DataFrame:
+        """The profiles with one row per count, named by `feature` and `value`."""
         names = [{"feature": "all", "value": "all"}]
         names += [{"feature": name, "value": value} for name, (_, values) in _FEATURES.items() for value in values]
         name = F.get(constant(names, "array<struct<feature: string, value: string>>"), "place")
@@ -200,6 +208,7 @@ def _totals_where(conditions: Iterable[str]) -> Column:
 
 
 def _each_count(change: Callable[[Column], Column]) -> list[Column]:
+    """The count columns of a profile, with `change` applied to every single count in them."""
     arrays = [
         F.array(*(change(F.col(column)[place]) for place in range(len(values)))).alias(column)
         for column, values in _FEATURES.values()

@@ -43,6 +43,10 @@ class ZoneMap:
     def __len__(self) -> int:
         return len(self.ids)
 
+    def __eq__(self, other: object) -> bool:
+        same_ids = isinstance(other, ZoneMap) and np.array_equal(self.ids, other.ids)
+        return same_ids and np.array_equal(self.centres, other.centres)
+
     @classmethod
     def numbered(cls, centres: Sequence[Sequence[float]]) -> "ZoneMap":
         """Zones 1, 2, ... at the given (lat, lon) points."""

@@ -12,13 +12,14 @@ from kerbside.jobs.demand_store import DemandStore
 from kerbside.operators import demand_answers, demand_metrics, demand_reports
 from kerbside.operators.demand_model import QUESTION, demand_cells
 from kerbside.plans.inputs import live_pickups, logged_questions, recorded_demand, recorded_pickups, stored_zones
-from kerbside.sources.scratch import fresh_path
+from kerbside.sources.scratch import fresh_path, new_output
 from kerbside.sources.tables import read_table, write_table
 
 
 def demand_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three totals that scale every score: usable trips, and the slots and weekdays among them."""
-    return recorded_pickups(spark, data_dir).groupBy(*QUESTION).count().agg(
+    cells = recorded_pickups(spark, data_dir).groupBy(*QUESTION).count()
+    return cells.agg(
         total("count").alias("n_trips"),
         F.count_distinct("time_slot").alias("n_slots"),
         F.count_distinct("day_no").alias("n_weekdays"),
@@ -59,7 +60,7 @@ def demand_score_grid(spark: SparkSession, data_dir: str, output: str | None = N
     """Store every zone's score for every slot and weekday, as a lookup table for demand maps."""
     weekday = weekday_name("day_no").alias("weekday")
     grid = recorded_demand(spark, data_dir).scores().select("time_slot", weekday, "zone_id", "score", "probability")
-    return write_table(grid, output or fresh_path(spark, "score-grid"))
+    return write_table(grid, new_output(spark, output, "score-grid"))
 
 
 def demand_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:

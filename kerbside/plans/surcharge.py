@@ -12,7 +12,7 @@ from kerbside.operators.surcharge_model import CLASS_VALUES, FIXED_MODEL, MODEL_
 from kerbside.operators.training_set import training_set
 from kerbside.plans.inputs import held_out_examples, stored_surcharge_model, stored_zones, training_examples
 from kerbside.sources.prediction_text import read_prediction_text
-from kerbside.sources.scratch import fresh_path
+from kerbside.sources.scratch import fresh_path, new_output
 from kerbside.sources.tables import local_table, read_table
 
 PENALTIES = (0.0, 0.0001, 0.001, 0.01)
@@ -31,7 +31,7 @@ def surcharge_train_then_score(
     """
     model_path = model_path or fresh_path(spark, "surcharge-model")
     train, test = (read_table(spark, data_dir, name) for name in ("surcharge_train", "surcharge_test"))
-    return train_then_score(train, test, model_path, output or fresh_path(spark, "surcharge-pairs"))
+    return train_then_score(train, test, model_path, new_output(spark, output, "surcharge-pairs"))
 
 
 def surcharge_lbfgs_fit(spark: SparkSession, data_dir: str, class_value: float = CLASS_VALUES[0]) -> DataFrame:
@@ -109,7 +109,7 @@ def surcharge_binary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surcharge_text_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored model's test predictions as text lines, and return the pairs as read back."""
-    output = output or fresh_path(spark, "surcharge-pairs")
+    output = new_output(spark, output, "surcharge-pairs")
     score_and_write(read_table(spark, data_dir, "surcharge_test"), stored_surcharge_model(spark, data_dir), output)
     return read_prediction_text(spark, output)
 

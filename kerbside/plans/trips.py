@@ -12,7 +12,7 @@ from kerbside.operators.split import split_holdout, unseen_rows
 from kerbside.operators.surcharge_model import CLASS_VALUES
 from kerbside.operators.uploads import check_lines, infer_column_types
 from kerbside.sources.row_ids import with_row_ids
-from kerbside.sources.scratch import fresh_path
+from kerbside.sources.scratch import fresh_path, new_output
 from kerbside.sources.tables import read_table, write_table
 
 
@@ -26,7 +26,7 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
 def trip_csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and list the uploaded lines that cannot be loaded, each with the first reason why."""
     rejected = check_lines(read_table(spark, data_dir, "trip_csv_lines")).where(F.col("outcome") == "rejected")
-    return write_table(rejected.select(*QUARANTINE_COLUMNS), output or fresh_path(spark, "quarantine"))
+    return write_table(rejected.select(*QUARANTINE_COLUMNS), new_output(spark, output, "quarantine"))
 
 
 def trip_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_row_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed with a lasting id on every row, redelivered copies included."""
-    return with_row_ids(read_table(spark, data_dir, "trip_feed"), output or fresh_path(spark, "numbered-feed"))
+    return with_row_ids(read_table(spark, data_dir, "trip_feed"), new_output(spark, output, "numbered-feed"))
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def first_trips(spark: SparkSession, data_dir: str, count: int = 1_120_000) -> D
 
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a training set and a holdout free of its copies, and tell which trip went where."""
-    output = output or fresh_path(spark, "holdout")
+    output = new_output(spark, output, "holdout")
     train, test = (
         write_table(trips.dropna(subset="lpep_pickup_datetime"), f"{output}/{name}").withColumn("split", F.lit(name))
         for name, trips in split_holdout(read_table(spark, data_dir, "trip_records"))._asdict().items()

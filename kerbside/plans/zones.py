@@ -16,7 +16,7 @@ from kerbside.operators.split import split_holdout
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.operators.zone_search import search_zones
 from kerbside.plans.inputs import recorded_pickups, stored_zones, zoned_pickups
-from kerbside.sources.scratch import checkpointed, fresh_path
+from kerbside.sources.scratch import checkpointed, fresh_path, new_output
 from kerbside.sources.tables import local_table, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def zone_assign(spark: SparkSession, data_dir: str, output: str | None = None) -
     trips = timed_trips(read_table(spark, data_dir, "trip_records"))
     zoned = stored_zones(spark, data_dir).label(trips, keep_unplaced=True)
     labels = zoned.select("trip_id", "pickup_ts", "zone_id", "distance")
-    return write_table(labels, output or fresh_path(spark, "zone-labels"))
+    return write_table(labels, new_output(spark, output, "zone-labels"))
 
 
 def trips_with_stored_labels(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
@@ -81,8 +81,9 @@ def zone_seed_sample(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
 
 def zone_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster all pickups into 80 zones in 30 iterations, and save the zone map."""
+    output = new_output(spark, output, "zone-map")
     fit = fit_zones(recorded_pickups(spark, data_dir))
-    fit.zones.save(spark, output or fresh_path(spark, "zone-map"))
+    fit.zones.save(spark, output)
     return fit.to_table(spark).drop("cost")
 
 
@@ -111,7 +112,7 @@ def zone_count_sweep(spark: SparkSession, data_dir: str, counts: tuple[int, ...]
 
 def zone_fit_best_seeding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tightest 80 zones from several starts. Saves the map and the cost that each start reached."""
-    output = output or fresh_path(spark, "zone-search")
+    output = new_output(spark, output, "zone-search")
     best, cost_by_start = search_zones(recorded_pickups(spark, data_dir))
     log.info("Total cost of each start: %s", cost_by_start)
     costs = local_table(spark, cost_by_start.items(), "start string, cost double")
@@ -122,9 +123,10 @@ def zone_fit_best_seeding(spark: SparkSession, data_dir: str, output: str | None
 
 def zone_refit_until_stable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the stored centres until they settle, keeping their ids, and save them as a new map."""
+    output = new_output(spark, output, "zone-map")
     with point_set(recorded_pickups(spark, data_dir)) as points:
         (fit,) = refine(points, [stored_zones(spark, data_dir)], tolerance=SETTLED_DEGREES)
-    fit.zones.save(spark, output or fresh_path(spark, "zone-map"))
+    fit.zones.save(spark, output)
     progress = {"n_rounds": F.lit(fit.iterations), "converged": F.lit(fit.converged)}
     return fit.to_table(spark).drop("cost").withColumns(progress)
 

@@ -41,3 +41,10 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
             raise FileExistsError(f"another run has already written {self.path}/{name}")
+
+
+def require_new(spark: SparkSession, path: str) -> str:
+    """Return `path` if nothing is there yet. Jobs ask before they start, so as not to fail at the very end."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"the output folder {path} already exists")
+    return path

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import percent
-from kerbside.sources.files import Folder
+from kerbside.sources.files import require_new
 
 
 def write_prediction_text(predictions: DataFrame, folder: str) -> float | None:
@@ -13,8 +13,7 @@ def write_prediction_text(predictions: DataFrame, folder: str) -> float | None:
     Returns the accuracy in percent over those lines, None if there are none. It is measured
     during the write, so the predictions are computed once.
     """
-    if Folder(predictions.sparkSession, folder).exists():
-        raise FileExistsError(f"the output folder {folder} already exists")
+    require_new(predictions.sparkSession, folder)
     actual, predicted, measured = F.col("actual"), F.col("predicted"), Observation()
     (
         predictions.where(actual.isNotNull() & predicted.isNotNull())

@@ -1,13 +1,12 @@
-"""Ids for rows that come without a key."""
+"""Ids and line numbers for rows that come without a key."""
+
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import local_table, write_table
 
-# `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 1 << 33
-
 
 def with_row_ids(rows: DataFrame, path: str, name: str = "row_id") -> DataFrame:
     """Give every row an id of its own, without a shuffle.
@@ -18,19 +17,19 @@ def with_row_ids(rows: DataFrame, path: str, name: str = "row_id") -> DataFrame:
     return write_table(rows.select(F.monotonically_increasing_id().alias(name), "*"), path)
 
 
-def with_file_order_ids(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Like `with_row_ids` for freshly read rows, with ids that rise by file name and place in the file.
+def numbered_in_file_order(rows: DataFrame, path: str, name: str, per_file: bool = False) -> DataFrame:
+    """Number freshly read rows 1, 2, ... by file name and place in the file, or anew `per_file`.
 
-    Spark hands file blocks to tasks by size, not by name. So the blocks, of which it keeps a list
-    in any case, are put in order afterwards, and each row keeps its count within its task.
+    Spark hands file blocks to tasks by size, not by name. Row ids are consecutive within a block,
+    though, so only the blocks need ordering, and Spark keeps a list of those in any case.
     """
     block = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    counted = with_row_ids(rows.withColumns(block), path, name)
-    in_order = sorted(counted.select(*block).distinct().collect())
-    first_ids = local_table(
-        rows.sparkSession,
-        ((*place, rank * _ROWS_PER_TASK) for rank, place in enumerate(in_order)),
-        "_file string, _offset bigint, _first_id bigint",
-    )
-    ordered_id = F.col("_first_id") + F.col(name) % _ROWS_PER_TASK
-    return counted.join(first_ids, list(block)).withColumn(name, ordered_id).drop(*first_ids.columns)
+    with_ids = with_row_ids(rows.withColumns(block), path, name)
+    shifts, rows_before = [], Counter()
+    for file, offset, first_id, size in sorted(with_ids.groupBy(*block).agg(F.min(name), F.count("*")).collect()):
+        series = file if per_file else None
+        shifts.append((file, offset, rows_before[series] + 1 - first_id))
+        rows_before[series] += size
+    per_block = local_table(rows.sparkSession, shifts, "_file string, _offset bigint, _shift bigint")
+    numbered = with_ids.join(per_block, list(block)).withColumn(name, F.col(name) + F.col("_shift"))
+    return numbered.drop(*per_block.columns)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.files import require_new
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -26,6 +28,11 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/kerbside/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_output(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that a caller has chosen, which must not exist yet, or else a fresh path."""
+    return require_new(spark, chosen) if chosen else fresh_path(spark, purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -3,10 +3,13 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from kerbside.errors import InputError
 from kerbside.functions.clock import parse_exported_time
+from kerbside.sources.row_ids import numbered_in_file_order
+from kerbside.sources.scratch import fresh_path
 
 CSV_DIALECT = {
     "header": True,
@@ -52,3 +55,12 @@ def read_trip_csv(spark: SparkSession, path: str, schema: str | None, multi_line
     times = [name for name, kind in types.items() if isinstance(kind, TimestampType | TimestampNTZType)]
     fields = [StructField(name, StringType() if name in times else kind) for name, kind in types.items()]
     return reader.csv(path, StructType(fields)).withColumns({name: parse_exported_time(name) for name in times})
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed files in a folder, as `file_name`, `line_no` and `line_text`. Large files are split."""
+    # Spark reports names with percent escapes, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    numbered = numbered_in_file_order(lines, fresh_path(spark, "numbered-lines"), "line_no", per_file=True)
+    return numbered.select("file_name", "line_no", "line_text")

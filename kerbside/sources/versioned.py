@@ -10,6 +10,7 @@ import bisect
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from kerbside.sources.files import Folder
 from kerbside.sources.tables import local_table
 
+# A longer list of folders is replaced by the number of the last version that spells it out,
+# so records stay small however long a stream keeps appending.
+MAX_LISTED_FOLDERS = 64
 _UNPARTITIONED = ""
 
 
@@ -34,14 +38,14 @@ class VersionedTables:
 
     def version(self, number: int) -> "Version":
         """An earlier version, counting from 1."""
-        return Version(self, self._record(number))
+        return Version(self, number, self._record(number))
 
     @contextmanager
     def update(self) -> Iterator["Draft"]:
         """Build the next version. It is published only if the block ends without an error."""
         number = self._latest_number()
         record = self._record(number)
-        yield Draft(self, record)
+        yield Draft(self, number + 1, record)
         self.folder.create_json(_record_name(number + 1), record)
 
     def _latest_number(self) -> int:
@@ -66,42 +70,62 @@ def _record_name(number: int) -> str:
 class Version:
     """The tables at one moment, with the writer's `notes` on its progress."""
 
-    def __init__(self, tables: VersionedTables, record: dict):
+    def __init__(self, tables: VersionedTables, number: int, record: dict):
         self._tables = tables
-        self._folders: dict[str, dict[str, list[str]]] = record["tables"]
+        self._entries: dict[str, dict[str, list[str | int]]] = record["tables"]
+        self.number = number
         self.notes: dict = record["notes"]
 
     def partitions(self, table: str) -> list[str]:
-        return sorted(self._folders.get(table, {}))
+        return sorted(self._entries.get(table, {}))
+
+    def folders(self, table: str, partitions: Iterable[object] | None = None) -> list[str]:
+        """The paths of the plain Parquet folders that hold a table, or some of its partitions."""
+        paths = []
+        for part in self.partitions(table) if partitions is None else map(str, partitions):
+            pending = list(self._entries.get(table, {}).get(part, ()))
+            while pending:
+                entry = pending.pop()
+                if isinstance(entry, int):
+                    pending += self._tables.version(entry)._entries[table][part]
+                else:
+                    paths.append(f"{self._tables.folder.path}/{entry}")
+        return paths
 
     def read(self, table: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later versions do not change the returned rows."""
-        stored = self._folders.get(table, {})
-        wanted = stored if partitions is None else map(str, partitions)
-        paths = [f"{self._tables.folder.path}/{name}" for part in wanted for name in stored.get(part, ())]
-        spark, schema = self._tables.spark, self._tables.schemas[table]
+        spark, schema, paths = self._tables.spark, self._tables.schemas[table], self.folders(table, partitions)
         return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
 class Draft(Version):
-    """A version being built. A `partition` is an expression giving a date, number or plain word."""
+    """A version being built, with at most one write per table.
+
+    A `partition` is an expression that gives a date, a number or a plain word.
+    """
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Version:
         """Add rows to a table, and return a view of just those rows."""
-        written = self._write(table, rows, partition)
-        for part, names in written.items():
-            self._folders.setdefault(table, {}).setdefault(part, []).extend(names)
-        return Version(self._tables, {"tables": {table: written}, "notes": {}})
+        written, stored = self._write(table, rows, partition), self._entries.setdefault(table, {})
+        for part, folders in written.items():
+            earlier = stored.get(part, [])
+            stored[part] = (earlier if len(earlier) < MAX_LISTED_FOLDERS else [self.number - 1]) + folders
+        return Version(self._tables, self.number, {"tables": {table: written}, "notes": {}})
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Replace a whole table, or only the partitions in which `rows` has a row."""
-        self._folders.setdefault(table, {}).update(self._write(table, rows, partition))
+        self._entries.setdefault(table, {}).update(self._write(table, rows, partition))
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        folder, name = self._tables.folder, f"{table}/{uuid.uuid4().hex}"
+        folder, name = self._tables.folder, f"{table}/{self._attempt}"
         rows = rows.to(StructType.fromDDL(self._tables.schemas[table]))
         if partition is None:
             rows.write.parquet(f"{folder.path}/{name}")
             return {_UNPARTITIONED: [name]}
         rows.withColumn("part", partition).write.partitionBy("part").parquet(f"{folder.path}/{name}")
         return {part.removeprefix("part="): [f"{name}/{part}"] for part in folder.names(f"{name}/part=*")}
+
+    @cached_property
+    def _attempt(self) -> str:
+        """A folder name that a stopped attempt at the same version has not used."""
+        return f"{self.number:010d}-{uuid.uuid4().hex[:12]}"

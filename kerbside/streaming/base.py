@@ -26,8 +26,8 @@ _STATE_ON_DISK = {
 def first_deliveries(stream: DataFrame, key: str = "trip_id") -> DataFrame:
     """Each id once, however late it comes again.
 
-    There is no watermark on purpose: one trip from a wrong clock would push it years ahead, and
-    every trip after that would be dropped as late. The state holds nothing but the ids.
+    There is no watermark on purpose. It would drop first deliveries that come late or out of order,
+    and one wrong clock could push it years ahead. The state holds nothing but the ids.
 
     On a stream `dropDuplicates` merges nothing before its shuffle, so a message that is retried
     without end would flood one task. Copies are therefore first dropped within each Arrow batch.

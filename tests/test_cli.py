@@ -40,10 +40,27 @@ def test_score_with_the_fixed_weights(trip_file, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["Accuracy in percent: 45.0"]
 
 
-@pytest.mark.parametrize("command, target, complaint", [("score", "", "already exists"), ("train", "m", "no usable")])
-def test_mistakes_end_with_a_plain_message(trip_file, tmp_path, capsys, command, target, complaint):
+@pytest.mark.usefixtures("trip_file")
+def test_loading_a_folder_twice_adds_its_files_once(tmp_path, tmp_path_factory, capsys):
+    tables = str(tmp_path_factory.mktemp("tables"))
+    for _ in range(2):
+        main(["load", str(tmp_path), tables])
+        assert capsys.readouterr().out.replace(" ", "").count("|trips.csv|20|0|") == 1
+
+
+@pytest.mark.usefixtures("trip_file")
+@pytest.mark.parametrize(
+    "command, source, target, complaint",
+    [
+        ("score", "trips.csv", "", "already exists"),
+        ("train", "trips.csv", "", "already exists"),
+        ("train", "trips.csv", "model", "no usable row"),
+        ("train", "absent.csv", "model", "does not exist"),
+    ],
+)
+def test_mistakes_end_with_a_plain_message(tmp_path, capsys, command, source, target, complaint):
     with pytest.raises(SystemExit, match="1"):
-        main([command, trip_file, str(tmp_path / target)])
+        main([command, str(tmp_path / source), str(tmp_path / target)])
     assert complaint in capsys.readouterr().err
 
 
@@ -52,6 +69,11 @@ def test_a_named_query_can_be_saved(spark, sparse_dir, tmp_path):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("map", "rows")] == [3, 3]
 
 
+def test_a_named_query_takes_its_settings_as_options(spark, odd_dir, tmp_path):
+    main(["query", "zone_seed_sample", odd_dir, "--k", "6", "--seed", "3", "--save-as", str(tmp_path / "seeds")])
+    assert spark.read.parquet(str(tmp_path / "seeds")).count() == 6
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

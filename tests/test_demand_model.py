@@ -62,6 +62,11 @@ def test_smoothing_must_be_positive(model):
         model.scores([0])
 
 
+def test_counts_of_different_zone_maps_are_not_added(model):
+    with pytest.raises(ModelError, match="different zone maps"):
+        model.plus(DemandModel(ZoneMap.numbered(FOUR_ZONES.centres + 1), model.profiles))
+
+
 def trips_at(spark, lons):
     rows = [(trip_id, datetime(2024, 3, 1, 18, trip_id), lon, 40.0) for trip_id, lon in enumerate(lons)]
     return local_table(spark, rows, "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double")
@@ -110,7 +115,7 @@ def test_a_store_is_created_exactly_once(spark, model, tmp_path):
     store.create(model)
     with pytest.raises(FileExistsError):
         store.create(model)
-    assert store.load().zones.centres.tolist() == FOUR_ZONES.centres.tolist()
+    assert store.load().zones == FOUR_ZONES
     assert_same_rows(store.load().scores(), model.scores().collect())
 
 

@@ -11,12 +11,14 @@ from kerbside import InputError
 from kerbside.jobs.demand import load_trips
 from kerbside.operators.features import PICKUP_COLUMNS
 from kerbside.plans import trips
+from kerbside.sources import versioned
 from kerbside.sources.prediction_text import read_prediction_text, write_prediction_text
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.scratch import shared_folder
 from kerbside.sources.tables import local_table, read_table
-from kerbside.sources.trip_files import read_trips
+from kerbside.sources.trip_files import read_numbered_lines, read_trips
 from kerbside.sources.versioned import VersionedTables
+from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped
 
@@ -58,20 +60,33 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert inferred.collect() == [(40.7, datetime(2024, 3, 10, 2, 30), -73.9, 1)]
 
 
-def test_files_without_ids_are_numbered_in_file_order(spark, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    """A session that cuts files into many blocks and mixes them within tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def test_files_without_ids_are_numbered_in_file_order(small_blocks, tmp_path):
     def lines(first, last):
         return [HEADER, *(f"{lat},2024-03-01 08:15:00,0" for lat in range(first, last))]
 
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    small_blocks.conf.set("spark.sql.files.openCostInBytes", 1)
     numbered = load_trips(small_blocks, write(tmp_path, a=lines(0, 5), b=lines(5, 900), c=lines(900, 950)))
     # Spark cuts files differently when executors come and go.
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 2500)
-    assert [row.pickup_latitude for row in numbered.orderBy("trip_id").collect()] == list(range(950))
+    assert sorted(numbered.select("trip_id", "pickup_latitude").collect()) == list(enumerate(range(950), start=1))
     assert set(numbered.where("pickup_latitude > 400").collect()) <= set(numbered.collect())
 
 
+def test_uploaded_lines_keep_their_file_number_and_text(small_blocks, tmp_path):
+    files = {name: lines * 9 for name, lines in made_up.ODD_FILES.items() if None not in lines} | {"a+b 5%.csv": [""]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
+    assert_same_rows(read_numbered_lines(small_blocks, str(tmp_path)), made_up.csv_lines(files))
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="pickup_longitude"):
         read(spark, tmp_path, trips=["Pickup_latitude,lpep_pickup_datetime"])
@@ -133,6 +148,15 @@ def test_only_the_written_partitions_are_replaced(spark, tables):
     assert ids(tables.version(1).read("numbers")) == [0, 1, 2, 3, 4, 5]
 
 
+def test_records_stay_short_however_often_a_table_is_appended_to(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LISTED_FOLDERS", 3)
+    for number in range(9):
+        with tables.update() as draft:
+            draft.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert ids(tables.latest().read("log")) == list(range(9))
+    assert max(record.read_text().count("log/") for record in (tmp_path / "_versions").glob("0*.json")) == 3
+
+
 def test_a_stopped_update_changes_no_table(spark, tables):
     with stopped("before"), tables.update() as draft:
         draft.replace("numbers", spark.range(3))

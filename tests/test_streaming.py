@@ -110,6 +110,17 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_unchanged(spark
     assert spark.conf.getAll == settings
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state_on_disk(spark, odd_dir, tmp_path):
+    noon = datetime(2024, 4, 1, 12)
+    made_up.write_file(tmp_path, "trip_feed", [(1, noon, noon, 0.0, 0.0, 0.3)] * 50_000)
+    job = ZoneDemandCounter(spark, str(tmp_path / "output"), stored_zones(spark, odd_dir))
+    finished = job.start(stream_table(spark, str(tmp_path), "trip_feed"))
+    finished.awaitTermination()
+    (state,) = finished.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10 and state.customMetrics["rocksdbPutCount"] == 1
+    assert job.counts().first().n_trips == 1
+
+
 def test_zones_move_once_per_day(spark, data_dir):
     assert_same_rows(live.stream_zone_tracking(spark, data_dir), brute_force.tracked_zones(data_dir))
 

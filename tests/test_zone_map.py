@@ -68,8 +68,7 @@ def test_a_saved_map_comes_back_exactly_and_is_never_replaced(spark, tmp_path):
     zones.save(spark, path)
     with pytest.raises(Exception, match="already exists"):
         ZoneMap.numbered([(0, 0)]).save(spark, path)
-    loaded = ZoneMap.load(spark, path)
-    assert (loaded.ids.tolist(), loaded.centres.tolist()) == (zones.ids.tolist(), zones.centres.tolist())
+    assert ZoneMap.load(spark, path) == zones != ZoneMap.numbered(zones.centres)
 
 
 @pytest.mark.parametrize(
