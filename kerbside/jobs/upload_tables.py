@@ -37,7 +37,7 @@ class UploadTables:
             ledger = draft.read("ledger")
             if draft.partitions("ledger"):
                 again = ledger.select("file_name").join(lines.select("file_name").distinct(), "file_name", "left_semi")
-                lines = join_lookup(lines, again, "file_name", "left_anti", spread_by="line_no")
+                lines = join_lookup(lines, again, "file_name", "left_anti", numbered_by="line_no")
             kept_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
             written = draft.append("lines", check_lines(lines).withColumn("line_text", kept_text), F.col("outcome"))
             draft.replace("ledger", ledger.unionByName(summarise_files(written.read("lines"))))

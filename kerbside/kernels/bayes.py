@@ -7,7 +7,7 @@ give the same numbers to the last bit.
 import numpy as np
 import pyarrow as pa
 
-_EVENTS_AT_ONCE = 8192
+EVENTS_AT_ONCE = 8192
 
 
 def likelihood(n_with_value, n_trips, vocabulary, alpha):
@@ -32,7 +32,7 @@ def replay(events: pa.Table, profiles: pa.Table, alpha: float) -> pa.Table:
     events = events.sort_by([("moment", "ascending"), ("is_request", "ascending")])
     schema = pa.schema({"request_id": "int64", "n_known": "int64", "zone_id": "int64", "score": "float64"})
     answers = []
-    for batch in events.to_batches(_EVENTS_AT_ONCE):
+    for batch in events.to_batches(EVENTS_AT_ONCE):
         asks = batch["is_request"].to_numpy(zero_copy_only=False)
         zone_id, slot, day = (batch[name].fill_null(0).to_numpy() for name in ("zone_id", "time_slot", "day_no"))
         zone = np.searchsorted(zone_ids, zone_id)

@@ -63,7 +63,6 @@ def busiest_zone_by_minute(pickups: DataFrame, zones: ZoneMap, alpha: float = MI
         cells.groupBy("zone_id")
         .agg(trips, days)
         .withColumn("minute_of_day", F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1))))
-        .repartition(pickups.sparkSession.sparkContext.defaultParallelism, "minute_of_day")
         .join(cells, ["zone_id", "minute_of_day"], "left")
         .fillna(0, ["n_at_minute"])
         .select("*", F.posexplode("by_day").alias("day_index", "n_on_day"))

@@ -6,28 +6,21 @@ from pyspark.sql import functions as F
 from kerbside.functions.numeric import total
 from kerbside.sources.scratch import checkpointed
 
-MAX_BROADCAST_BYTES = 128 << 20
-SALTS = 256
+MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_SALT = 100_000
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    spread_by: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, numbered_by: str) -> DataFrame:
     """An inner, left, semi or anti join that no frequent key can slow down.
 
-    The lookup is measured first. If it is small it is broadcast and the rows stay where they
-    are. Otherwise the rows of each key are scattered by the column `spread_by` over `SALTS`
-    tasks, each of which gets a copy of that key's lookup row.
+    The lookup is measured first. If it is small it is broadcast and the rows stay where they are.
+    Otherwise the rows of each key, which the column `numbered_by` must tell apart, are cut into
+    runs, and every run gets a copy of its key's lookup row. Only large keys are copied at all.
     """
     lookup = checkpointed(lookup)
     (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if size <= max_broadcast_bytes:
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return scattered.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.floor(F.col(numbered_by) / ROWS_PER_SALT))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

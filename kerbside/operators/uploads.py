@@ -54,7 +54,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     outcome = F.when(F.col("line_no") == HEADER_LINE, "header").when(F.col("reason").isNull(), "accepted")
     split = lines.withColumn("fields", csv_fields("line_text"))
     return (
-        join_lookup(split, file_layouts(lines), "file_name", "left", spread_by="line_no")
+        join_lookup(split, file_layouts(lines), "file_name", "left", numbered_by="line_no")
         .withColumns({"pickup_ts": F.coalesce(parse_year_first(time_text), parse_month_first(time_text)), **values})
         .withColumn("reason", evaluated_once(reason))
         .withColumns({"outcome": outcome.otherwise("rejected"), "surcharge": finite_or_null("surcharge")})

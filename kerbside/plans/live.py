@@ -17,7 +17,8 @@ from kerbside.streaming.zones import ZoneDemandCounter, ZoneLabeller, ZoneTracke
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load trip files as they are uploaded, and return the ledger of what each yielded."""
     job = UploadLoader(spark, output or fresh_path(spark, "live-uploads"))
-    job.catch_up(stream_table(spark, data_dir, "trip_csv_lines"))
+    # The lines of one upload may lie in several Parquet files, and must not be parted.
+    job.catch_up(stream_table(spark, data_dir, "trip_csv_lines", files_per_batch=None))
     return job.tables.ledger()
 
 

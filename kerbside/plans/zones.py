@@ -16,6 +16,7 @@ from kerbside.operators.split import split_holdout
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.operators.zone_search import search_zones
 from kerbside.plans.inputs import recorded_pickups, stored_zones, zoned_pickups
+from kerbside.sources.files import require_new
 from kerbside.sources.scratch import checkpointed, fresh_path, new_output
 from kerbside.sources.tables import local_table, read_table, write_table
 
@@ -112,12 +113,13 @@ def zone_count_sweep(spark: SparkSession, data_dir: str, counts: tuple[int, ...]
 
 def zone_fit_best_seeding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tightest 80 zones from several starts. Saves the map and the cost that each start reached."""
-    output = new_output(spark, output, "zone-search")
+    output = output or fresh_path(spark, "zone-search")
+    costs_path, zones_path = (require_new(spark, f"{output}/{name}") for name in ("starts", "zones"))
     best, cost_by_start = search_zones(recorded_pickups(spark, data_dir))
     log.info("Total cost of each start: %s", cost_by_start)
     costs = local_table(spark, cost_by_start.items(), "start string, cost double")
-    costs.coalesce(1).write.parquet(f"{output}/starts")
-    best.zones.save(spark, f"{output}/zones")
+    costs.coalesce(1).write.parquet(costs_path)
+    best.zones.save(spark, zones_path)
     return best.to_table(spark)
 
 

@@ -9,14 +9,21 @@ from pyspark.sql.types import StructType
 from kerbside.errors import ModelError
 from kerbside.sources.schemas import TABLES
 
+FILES_PER_BATCH = 5000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, stored in `data_dir` as a file or folder called `name.parquet`."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream that picks up files as they are added."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The same table as a stream that picks up files as they are added.
+
+    A long backlog is taken in several batches, so that a stop loses the work of only one.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

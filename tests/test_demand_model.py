@@ -8,6 +8,7 @@ import pytest
 from kerbside import DemandModel, ModelError, ZoneMap
 from kerbside.jobs.demand import find_hotspots, holdout_accuracy, rank_hotspots
 from kerbside.jobs.demand_store import DemandStore
+from kerbside.kernels import bayes
 from kerbside.operators.demand_answers import answers_as_of, as_questions, with_answers
 from kerbside.operators.demand_metrics import accuracy_by_alpha
 from kerbside.plans import demand, demand_sql
@@ -120,7 +121,8 @@ def test_a_store_is_created_exactly_once(spark, model, tmp_path):
 
 
 @pytest.mark.parametrize("history", [slice(None), slice(0)], ids=["with history", "without history"])
-def test_replay_is_exact_when_stretches_split_a_busy_moment(spark, tmp_path, history):
+def test_replay_is_exact_when_stretches_split_a_busy_moment(spark, tmp_path, monkeypatch, history):
+    monkeypatch.setattr(bayes, "EVENTS_AT_ONCE", 3)
     tables = made_up.odd_tables()
     data_dir = made_up.write_tables(tmp_path, tables | {"trip_records": tables["trip_records"][history]})
     inputs = (read(spark, data_dir) for read in (logged_questions, recorded_pickups, live_pickups, stored_zones))

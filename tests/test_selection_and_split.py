@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from kerbside.operators import selection
+from kerbside.operators import lookup_join, selection
 from kerbside.operators.lookup_join import join_lookup
 from kerbside.operators.selection import first_rows, nth_smallest_by
 from kerbside.operators.split import split_holdout, unseen_rows
@@ -78,9 +78,11 @@ def test_null_and_nan_equal_themselves_but_not_each_other(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, how, limit, strategy):
+def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, monkeypatch, how, limit, strategy):
+    monkeypatch.setattr(lookup_join, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(lookup_join, "ROWS_PER_SALT", 50)
     rows = spark.range(900).selectExpr("if(id < 600, 0, id % 7) AS key", "id")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    joined = join_lookup(rows, lookup, "key", how, spread_by="id", max_broadcast_bytes=limit)
+    joined = join_lookup(rows, lookup, "key", how, numbered_by="id")
     assert strategy in plan_of(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how).collect())

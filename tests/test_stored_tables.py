@@ -8,6 +8,7 @@ from kerbside import ZoneMap
 from kerbside.jobs.upload_tables import UploadTables
 from kerbside.jobs.zoned_table import ZonedTripTable
 from kerbside.jobs.zoned_view import count_zone_trips, zoned_view
+from kerbside.operators import lookup_join
 from kerbside.plans import live_sql, trips_sql, zones_sql
 from kerbside.plans.inputs import recorded_pickups, stored_zones
 from kerbside.sources.tables import read_table
@@ -17,7 +18,10 @@ from tests.support.faults import stopped
 from tests.support.plans import plan_of
 
 
-def test_files_are_loaded_once_and_whole_despite_stops_and_repeats(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("limit", [lookup_join.MAX_BROADCAST_BYTES, 0], ids=["broadcast headers", "salted headers"])
+def test_files_are_loaded_once_and_whole_despite_stops_and_repeats(spark, odd_dir, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(lookup_join, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(lookup_join, "ROWS_PER_SALT", 4)
     tables, lines = UploadTables(spark, str(tmp_path)), read_table(spark, odd_dir, "trip_csv_lines")
     tables.load(lines.where("file_name = 'reordered.csv'"))
     with stopped("before"):
