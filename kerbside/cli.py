@@ -23,6 +23,7 @@ _ROWS_SHOWN = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in the input ends with a plain message and exit code 1."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     try:
@@ -152,7 +153,8 @@ def _add_queries(parent: argparse.ArgumentParser) -> None:
 def _add_settings(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """Offer each optional parameter of a query as an option. Those without a default are folders."""
     for name, parameter in inspect.signature(query).parameters.items():
-        flag, default = "--" + name.replace("_", "-"), parameter.default
+        flag = "--" + name.replace("_", "-")
+        default = parameter.default
         if default is None:
             command.add_argument(flag, metavar="FOLDER", help="default: a new folder under spark.checkpoint.dir")
         elif isinstance(default, tuple):

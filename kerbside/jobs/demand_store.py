@@ -25,6 +25,7 @@ def read_model(version: Version, zones: ZoneMap | None = None) -> DemandModel:
 
 
 def write_model(draft: Draft, model: DemandModel) -> None:
+    """Put the model's counts into a draft of `MODEL_TABLES`, and the first time its zone map too."""
     if not draft.partitions("zones"):
         draft.replace("zones", model.zones.to_table(model.profiles.sparkSession).coalesce(1))
     draft.replace("counts", model.counts().coalesce(1))
@@ -40,6 +41,7 @@ class DemandStore:
         return bool(self._tables.latest().partitions("counts"))
 
     def create(self, model: DemandModel) -> None:
+        """Save the first model. Raises `FileExistsError` if there already is one."""
         if self.exists():
             raise FileExistsError(f"{self._tables.folder.path} already holds a demand model")
         with self._tables.update() as draft:

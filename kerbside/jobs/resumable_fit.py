@@ -35,7 +35,8 @@ def fit_resumably(pickups: DataFrame, path: str, k: int = ZONES, iterations: int
 
     Raises `ModelError` if the saved ones were made with other settings or from other trips.
     """
-    folder, zones = Folder(pickups.sparkSession, path), first_seeds(pickups, k)
+    folder = Folder(pickups.sparkSession, path)
+    zones = first_seeds(pickups, k)
     n_trips, checksum = pickups.agg(F.count("*"), F.bit_xor(F.xxhash64("trip_id", "lat", "lon"))).first()
     parameters = {"k": k, "iterations": iterations, "n_trips": n_trips, "trips_checksum": checksum}
 

@@ -23,6 +23,8 @@ SOLVERS = {"newton": fit_by_newton, "lbfgs": fit_by_lbfgs}
 
 
 class Scored(NamedTuple):
+    """The per-trip predictions, and the accuracy over the written pairs; None if there are none."""
+
     predictions: DataFrame
     accuracy_pct: float | None
 
@@ -77,14 +79,12 @@ def train_then_score(train: DataFrame, test: DataFrame, model_path: str, output_
     The model is trained only if it has not been saved yet, so a restart goes straight to scoring.
     """
     spark = train.sparkSession
-    if not Folder(spark, model_path).exists():
-        with training_set(labelled_examples(train)) as training:
+    with training_set(labelled_examples(train)) as training:
+        if not Folder(spark, model_path).exists():
             fit_by_newton(training).save(spark, model_path)
-    model = SurchargeModel.load(spark, model_path)
+        model = SurchargeModel.load(spark, model_path)
+        report = class_report(model, training.examples)
+        trained = checkpointed(report.select(*WEIGHT_COLUMNS, F.col("log_loss").alias("train_log_loss")))
     accuracy_pct = score_and_write(test, model, output_folder).accuracy_pct
-    trained = class_report(model, labelled_examples(train))
-    return (
-        trained.select(*WEIGHT_COLUMNS, F.col("log_loss").alias("train_log_loss"))
-        .join(class_outcomes(model, model.predict(labelled_examples(test))), "class_index")
-        .withColumn("accuracy_pct", F.lit(accuracy_pct).cast("double"))
-    )
+    outcomes = class_outcomes(model, model.predict(labelled_examples(test)))
+    return trained.join(outcomes, "class_index").withColumn("accuracy_pct", F.lit(accuracy_pct).cast("double"))

@@ -43,10 +43,13 @@ class UploadTables:
             draft.replace("ledger", ledger.unionByName(summarise_files(written.read("lines"))))
 
     def trips(self) -> DataFrame:
+        """The accepted lines as typed trips, each with the file and line it came from."""
         return self._tables.latest().read("lines", ["accepted"]).select(*TRIP_COLUMNS)
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines, with their text and the reason."""
         return self._tables.latest().read("lines", ["rejected"]).select(*QUARANTINE_COLUMNS)
 
     def ledger(self) -> DataFrame:
+        """One row per loaded file, with what it yielded."""
         return self._tables.latest().read("ledger")

@@ -41,6 +41,7 @@ class ZonedTripTable:
         return "blocks" in self._tables.latest().notes
 
     def create(self, trips: DataFrame, zones: ZoneMap, trips_per_block: int = TRIPS_PER_BLOCK) -> None:
+        """Label and store the usable trips, together with the zone map that corrections will be labelled by."""
         if self.exists():
             raise FileExistsError(f"{self._tables.folder.path} already holds zoned trips")
         n_trips, low, high = trips.agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).first()
@@ -75,11 +76,13 @@ class ZonedTripTable:
 
 
 def _block(first_id: int, width: float, count: int) -> Column:
+    """The block of a trip id. Ids outside the range known at creation go to the first or the last one."""
     number = F.floor((F.col("trip_id") - float(first_id)) / width)
     return F.greatest(F.lit(0), F.least(number, F.lit(count - 1)))
 
 
 def _as_rows(corrections: DataFrame, zones: ZoneMap) -> DataFrame:
+    """Corrections in the layout of the table. One that leaves no usable trip has no zone."""
     zoned = zones.label(with_short_names(corrections), keep_unplaced=True)
     remains = ~F.col("voided") & F.col("pickup_ts").isNotNull()
     return zoned.withColumn("zone_id", F.when(remains, F.col("zone_id"))).select(*_TRIP, "correction_id", "issued_at")

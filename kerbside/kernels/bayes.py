@@ -67,5 +67,6 @@ def _advance(
         asked = np.cumsum(matches & asks)
         between = np.bincount(asked[trips] * n_zones + zone[trips], minlength=(asked[-1] + 1) * n_zones)
         running = counts[value] + between.reshape(-1, n_zones).cumsum(axis=0)
-        seen[matches[asks]], counts[value] = running[:-1], running[-1]
+        seen[matches[asks]] = running[:-1]
+        counts[value] = running[-1]
     return seen, vocabulary.clip(min=1)[asks, None]

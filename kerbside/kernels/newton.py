@@ -53,7 +53,9 @@ def minimise(
         return Loss(loss.value + np.vecdot(weights - rest, pull) / 2, loss.gradient + pull, loss.hessian + stiffness)
 
     weights = np.zeros_like(rest) if guess is None else guess.copy()
-    loss, stride, settled = evaluate(weights), np.ones(len(rest)), np.full(len(rest), False)
+    loss = evaluate(weights)
+    stride = np.ones(len(rest))
+    settled = np.full(len(rest), False)
     for _ in range(MAX_PASSES):
         here = objective(weights, loss)
         step = stride[:, None] * _solve(here.hessian, here.gradient)
@@ -66,7 +68,8 @@ def minimise(
         trial = evaluate(moved)
         there = objective(moved, trial)
         taken = active & (there.value <= here.value * (1 + _ROUNDING) - _SUFFICIENT_DECREASE * gain)
-        overshot, rise = active & ~taken, -np.vecdot(there.gradient, step)
+        overshot = active & ~taken
+        rise = -np.vecdot(there.gradient, step)
         if guess is not None and overshot.any():
             return minimise(evaluate, rest, stiffness)
         stride[overshot] *= np.clip((here.value - there.value + rise)[overshot] / (gain + rise)[overshot], 0.01, 0.9)

@@ -40,33 +40,40 @@ def condense(points: np.ndarray, size: int) -> np.ndarray:
 
 
 def condense_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Condense a task's points chunk by chunk."""
     for points in point_chunks(batches):
         yield pa.record_batch(list(condense(points, size)), names=["lat", "lon", "n_trips"])
 
 
-def spread_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> tuple[np.ndarray, float]:
-    """Centres by greedy k-means++ (Arthur and Vassilvitskii 2007) and Lloyd steps, with their cost."""
+def draw_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Well-spread centres by greedy k-means++ (Arthur and Vassilvitskii 2007)."""
     position, weight = points[:2].T, points[2]
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return (centres[:, :1] - points[0]) ** 2 + (centres[:, 1:] - points[1]) ** 2
-
     def draw(odds: np.ndarray, count: int) -> np.ndarray:
         return position[(odds / rng.exponential(size=(count, len(odds)))).argmax(axis=1)]
 
     centres = draw(weight, 1)
-    gap = squares(centres)[0]
+    gap = _squares(points, centres)[0]
     while len(centres) < k:
         drawn = draw(weight * gap, _DRAWS_PER_CENTRE)
-        gaps = np.minimum(gap, squares(drawn))
+        gaps = np.minimum(gap, _squares(points, drawn))
         best = (gaps @ weight).argmin()
         centres, gap = np.vstack([centres, drawn[best]]), gaps[best]
+    return centres
+
 
+def settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The centres after Lloyd steps on a summary, and their cost on it."""
+    weight = points[2]
     for _ in range(_MAX_ITERATIONS):
-        zone = squares(centres).argmin(axis=0)
-        mass, *moments = (np.bincount(zone, weight * term, k) for term in (1.0, points[0], points[1]))
+        zone = _squares(points, centres).argmin(axis=0)
+        mass, *moments = (np.bincount(zone, weight * term, len(centres)) for term in (1.0, points[0], points[1]))
         moved = np.where(mass > 0, moments / mass.clip(min=1), centres.T).T
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return centres, float(squares(centres).min(axis=0) @ weight)
+    return centres, float(_squares(points, centres).min(axis=0) @ weight)
+
+
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (centres[:, :1] - points[0]) ** 2 + (centres[:, 1:] - points[1]) ** 2

@@ -102,10 +102,13 @@ def rolling_backtest(pickups: DataFrame, zones: ZoneMap, alpha: float = ALPHA) -
 
 
 def _models_by_period(pickups: DataFrame, zones: ZoneMap, period: Column) -> tuple[DataFrame, DemandModel]:
+    """The cells of each `period`, and a model of each period's own trips."""
     cells = checkpointed(demand_cells(pickups, zones, period.alias("period")))
     return cells, DemandModel.from_cells(cells, zones, cells.select("period").distinct())
 
 
 def _hit_counts() -> list[Column]:
-    n_test, n_hits = total("n_trips"), total("n_trips", F.col("zone_id") == F.col("predicted"))
+    """Aggregates over test cells that have been joined to their `predicted` zone."""
+    n_test = total("n_trips")
+    n_hits = total("n_trips", F.col("zone_id") == F.col("predicted"))
     return [n_test.alias("n_test"), n_hits.alias("n_hits"), percent(n_hits, n_test).alias("accuracy_pct")]

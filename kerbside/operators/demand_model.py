@@ -18,12 +18,13 @@ from kerbside.functions.numeric import constant, ratio, total
 from kerbside.kernels import bayes
 from kerbside.operators.zone_map import ZoneMap
 
+# The usual smoothing value, and those that evaluations compare.
 ALPHA = 5.0
-# The smoothing values that evaluations compare.
 ALPHAS = (0.001, 0.01, 0.2, 5.0, 10.0, 20.0, 30.0, 35.0)
 TOP_ZONES = 3
 # The slot or day number that stands for any value no trip can have.
 UNKNOWN = 0
+# The columns that make up a question to the model.
 QUESTION = ["time_slot", "day_no"]
 COUNTS_SCHEMA = "zone_id bigint, feature string, value string, n_trips bigint"
 
@@ -120,14 +121,13 @@ class DemandModel:
         smoothed = self._evidence(with_unknown).withColumn("alpha", each_alpha)
         scored = smoothed.withColumn("score", demand_score("n_in_slot", "n_slots", F.col("alpha")))
         rivals = Window.partitionBy(*self.keys, *QUESTION, "alpha")
-        return scored.select(
-            *self.keys,
-            *QUESTION,
-            *("alpha", "zone_id", "n_trips", "n_total", "is_known", "score"),
-            ratio("score", F.sum("score").over(rivals)).alias("probability"),
-            (F.col("score") == F.max("score").over(rivals)).alias("is_best"),
-            F.row_number().over(rivals.orderBy(F.desc("score"), "zone_id")).alias("zone_rank"),
-        )
+        standing = {
+            "probability": ratio("score", F.sum("score").over(rivals)),
+            "is_best": F.col("score") == F.max("score").over(rivals),
+            "zone_rank": F.row_number().over(rivals.orderBy(F.desc("score"), "zone_id")),
+        }
+        kept = scored.select(*self.keys, *QUESTION, "alpha", "zone_id", "n_trips", "n_total", "is_known", "score")
+        return kept.withColumns(standing)
 
     def predictions(self, alphas: Sequence[float] = (ALPHA,)) -> DataFrame:
         """The `predicted` zone for every slot, day and smoothing value, with `n_total`."""

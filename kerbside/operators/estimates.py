@@ -32,7 +32,8 @@ def radius_percentiles(
 
 def distinct_point_counts(zoned: DataFrame) -> DataFrame:
     """Per zone and slot, the exact `n_trips` and a HyperLogLog estimate of its distinct points."""
-    n_trips, n_points = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("point", _SKETCH_BITS))
+    n_trips = F.count("*")
+    n_points = F.hll_sketch_estimate(F.hll_sketch_agg("point", _SKETCH_BITS))
     groups = zoned.withColumn("point", _point_hash()).groupBy("zone_id", "time_slot")
     return groups.agg(n_trips.alias("n_trips"), F.least(n_points, n_trips).alias("n_points"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbside.errors import InputError, ModelError
-from kerbside.kernels.summary import condense, condense_batches, spread_centres
+from kerbside.kernels.summary import condense, condense_batches, draw_centres, settle
 from kerbside.kernels.tiles import CHUNK_POINTS
 from kerbside.operators.zone_map import MAX_ZONES, ZoneMap
 from kerbside.sources.scratch import checkpointed
@@ -38,17 +38,22 @@ def random_seeds(pickups: DataFrame, k: int, seed: int) -> DataFrame:
     return local_table(pickups.sparkSession, numbered, "zone_id bigint, trip_id bigint, lat double, lon double")
 
 
-def spread_seeds(pickups: DataFrame, k: int, attempts: int = 8, seed: int = 0) -> list[ZoneMap]:
+def spread_seeds(
+    pickups: DataFrame, k: int, attempts: int = 8, seed: int = 0, first_start: ZoneMap | None = None
+) -> list[ZoneMap]:
     """Maps of exactly `k` well-spread zones, the tightest first, from a summary of all pickups.
 
-    Each attempt is a task that clusters the bounded summary from its own random start.
+    Each attempt is a task that clusters the bounded summary from its own random start, or in
+    the first attempt from `first_start` if that is given.
     """
     size = k * _SUMMARY_POINTS_PER_ZONE
+    given = {} if first_start is None else {0: np.resize(first_start.centres, (k, 2))}
 
     def attempt(key: tuple, summary: pa.Table) -> pa.Table:
-        points = np.array([summary[name].to_numpy() for name in ("lat", "lon", "n_trips")])
-        rng = np.random.default_rng([seed, key[0].as_py()])
-        centres, cost = spread_centres(condense(points, size), k, rng)
+        points = condense(np.array([summary[name].to_numpy() for name in ("lat", "lon", "n_trips")]), size)
+        number = key[0].as_py()
+        start = given[number] if number in given else draw_centres(points, k, np.random.default_rng([seed, number]))
+        centres, cost = settle(points, start)
         return pa.table({"cost": [cost], "centres": [centres.tolist()]})
 
     copies = _summarise(pickups, size).withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
@@ -60,7 +65,7 @@ def spread_seeds(pickups: DataFrame, k: int, attempts: int = 8, seed: int = 0) -
 def _summarise(pickups: DataFrame, size: int) -> DataFrame:
     """A few times `size` weighted points in which every pickup counts, reduced level by level."""
 
-    def reduce(points: DataFrame) -> tuple[DataFrame, int]:
+    def condensed(points: DataFrame) -> tuple[DataFrame, int]:
         task = partial(condense_batches, size=size)
         points = checkpointed(points.mapInArrow(task, "lat double, lon double, n_trips double"))
         return points, points.count()
@@ -69,13 +74,13 @@ def _summarise(pickups: DataFrame, size: int) -> DataFrame:
         squares = pickups.groupBy(north.alias("north"), east.alias("east"))
         return squares.agg(F.avg("lat"), F.avg("lon"), F.count("*")).drop("north", "east")
 
-    summary, count = reduce(merged_by(F.rint(F.col("lat") / _SQUARE), F.rint(F.col("lon") / _SQUARE)))
+    summary, count = condensed(merged_by(F.rint(F.col("lat") / _SQUARE), F.rint(F.col("lon") / _SQUARE)))
     _require_trips(count)
     if count < size:
         # So few squares are in use that zones may be smaller than a square.
-        summary, count = reduce(merged_by(F.col("lat"), F.col("lon")))
+        summary, count = condensed(merged_by(F.col("lat"), F.col("lon")))
     while count > _SUMMARIES_PER_TASK * size:
-        summary, count = reduce(summary.repartition(math.ceil(count / CHUNK_POINTS), "lat", "lon"))
+        summary, count = condensed(summary.repartition(math.ceil(count / CHUNK_POINTS), "lat", "lon"))
     return summary
 
 

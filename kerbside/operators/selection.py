@@ -54,10 +54,13 @@ def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def _narrow(rows: DataFrame, ranges: dict[int, _Range]) -> dict[int, _Range]:
+    """One pass: the part of each range that holds its wanted value."""
     lows, highs, _ = zip(*ranges.values())
     index = F.array_position(constant(list(ranges), "array<bigint>"), F.col("group")) - 1
     kind = f"array<{dict(rows.dtypes)['value']}>"
-    value, low, high = F.col("value"), F.get(constant(lows, kind), "index"), F.get(constant(highs, kind), "index")
+    value = F.col("value")
+    low = F.get(constant(lows, kind), "index")
+    high = F.get(constant(highs, kind), "index")
     # Large integers are subtracted as integers where possible, because doubles cannot tell them apart.
     offset, width = (F.coalesce(F.try_subtract(end, low), end.cast("double") - low) for end in (value, high))
     n_parts = min(PARTS_PER_RANGE, PARTS_PER_PASS // len(ranges))
@@ -70,7 +73,8 @@ def _narrow(rows: DataFrame, ranges: dict[int, _Range]) -> dict[int, _Range]:
         .agg(F.min(value), F.max(value), F.count("*"))
     )
 
-    narrowed, ahead = {}, {key: each.place for key, each in ranges.items()}
+    narrowed = {}
+    ahead = {key: each.place for key, each in ranges.items()}
     for key, _, first, last, n in sorted(parts.collect()):
         if 0 < ahead[key] <= n:
             narrowed[key] = _Range(first, last, ahead[key])

@@ -27,7 +27,8 @@ def fit_zone_models(
     n_classes = len(class_values)
 
     def fit_zone(minutes: pa.Table) -> pa.Table:
-        n_rows, n_positive = minutes["n_rows"].to_numpy(), np.array(minutes["n_positive"].to_pylist()).T
+        n_rows = minutes["n_rows"].to_numpy()
+        n_positive = np.array(minutes["n_positive"].to_pylist()).T
         features = np.column_stack([np.ones(len(n_rows)), minutes["time_in_hours"].to_numpy()])
         loss = partial(grouped_loss, features, n_rows, n_positive)
         best = minimise(loss, np.zeros((n_classes, 2)), penalty * np.eye(2))

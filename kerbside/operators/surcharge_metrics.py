@@ -61,7 +61,8 @@ def class_outcomes(model: SurchargeModel, predictions: DataFrame) -> DataFrame:
     """Per class, the trips billed with it, those predicted as it, and those with both."""
     outcomes = []
     for each in model.classes:
-        billed, predicted = F.col("actual") == each.class_value, F.col("predicted") == each.class_value
+        billed = F.col("actual") == each.class_value
+        predicted = F.col("predicted") == each.class_value
         outcomes.append(
             F.struct(
                 F.lit(each.class_index).cast("bigint").alias("class_index"),
@@ -124,7 +125,8 @@ def threshold_sweep(
         *(F.when(F.col("probability") >= pct / 100, pct) for pct in sorted(thresholds_pct, reverse=True)), F.lit(-1)
     )
     levels = model.by_class(examples).groupBy("class_index", reached.alias("reached"), "is_actual").count()
-    flagged, actual = F.col("reached") >= F.col("threshold_pct"), F.col("is_actual")
+    flagged = F.col("reached") >= F.col("threshold_pct")
+    actual = F.col("is_actual")
     counts = (
         _for_every_class(model, levels)
         .withColumn("threshold_pct", F.explode(constant(list(thresholds_pct), "array<int>")))

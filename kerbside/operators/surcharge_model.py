@@ -36,6 +36,7 @@ class ClassModel(NamedTuple):
         return self.w_lon, self.w_lat, self.w_hours, self.intercept
 
     def margin(self) -> Column:
+        """The log-odds that a row carries this surcharge; null without a position."""
         lon, lat, hours = F.col("lon"), F.col("lat"), F.col("time_in_hours")
         return self.intercept + self.w_lon * lon + self.w_lat * lat + self.w_hours * hours
 

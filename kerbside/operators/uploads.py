@@ -80,6 +80,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     and position before they meet the headers, so the lines themselves are never joined.
     """
     value = F.col("value")
+    # One bit per kind of value, so that the kinds of a column combine by OR.
     integer, fraction, timestamp, text = 1, 2, 4, 8
     kind = (
         F.when(value == "", 0)

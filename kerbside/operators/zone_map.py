@@ -54,11 +54,13 @@ class ZoneMap:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ZoneMap":
+        """Read rows of `zone_id`, `lat` and `lon` in any order. Raises `ModelError` beyond `MAX_ZONES`."""
         rows = sorted(collect_bounded(table.select("zone_id", "lat", "lon"), MAX_ZONES, "zones in the map"))
         return cls(np.array([row[0] for row in rows]), np.array([row[1:] for row in rows], dtype=float))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ZoneMap":
+        """Read a map written by `save`."""
         return cls.from_table(spark.read.schema(TABLES["zone_centroids"]).parquet(path))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -14,6 +14,8 @@ _SPREAD_STARTS = 2
 
 
 class Search(NamedTuple):
+    """The tightest zones found, and the total cost that each named start reached."""
+
     best: Assignment
     cost_by_start: dict[str, float]
 
@@ -34,6 +36,15 @@ def search_zones(pickups: DataFrame, k: int = ZONES, iterations: int = ITERATION
     return Search(best, {name: fit.cost for name, fit in zip(starts, fits)})
 
 
+def quick_zones(pickups: DataFrame, k: int = ZONES, seed: int = 0) -> ZoneMap:
+    """Exactly `k` zones fitted on a summary of all pickups, without iterating over the pickups.
+
+    One attempt starts where the standard fit does, which keeps the result close to that fit even
+    where its start happens to be a very good one.
+    """
+    return spread_seeds(pickups, k, seed=seed, first_start=first_seeds(pickups, k))[0]
+
+
 def fill_empty_zones(found: Assignment, pickups: DataFrame, points: PointSet) -> Assignment:
     """Move empty centres onto the worst-served points, which can only lower the cost."""
     while (empty := np.flatnonzero(found.n_trips == 0)).size:

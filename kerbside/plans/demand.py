@@ -41,7 +41,8 @@ def demand_model_merge(spark: SparkSession, data_dir: str, output: str | None =
 
     first, last = read_table(spark, data_dir, "trip_feed").agg(F.min("received_at"), F.max("received_at")).first()
     if first is not None:
-        period, arrivals = last + timedelta.resolution - first, live_pickups(spark, data_dir)
+        period = last + timedelta.resolution - first
+        arrivals = live_pickups(spark, data_dir)
         for start, end in pairwise(first + period * cut / batches for cut in range(batches + 1)):
             store.merge(arrivals, start, end)
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import estimates
-from kerbside.operators.kmeans import ZONES
-from kerbside.operators.seeding import spread_seeds
+from kerbside.operators.zone_search import quick_zones
 from kerbside.operators.zone_stats import zone_means
 from kerbside.plans.inputs import recorded_pickups, stored_zones, zoned_pickups
 from kerbside.sources.scratch import new_output
@@ -14,7 +13,7 @@ def approx_zone_fit(spark: SparkSession, data_dir: str, output: str | None = Non
     """Save 80 zones fitted on a summary of all pickups; one more pass gives their exact sizes and costs."""
     output = new_output(spark, output, "zone-map")
     pickups = recorded_pickups(spark, data_dir)
-    zones = spread_seeds(pickups, ZONES)[0]
+    zones = quick_zones(pickups)
     zones.save(spark, output)
     return zone_means(pickups, zones).select("zone_id", "lat", "lon", "n_trips", "cost")
 

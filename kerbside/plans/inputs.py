@@ -24,6 +24,7 @@ def recorded_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zoned_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded pickups, labelled with the stored zones."""
     return stored_zones(spark, data_dir).label(recorded_pickups(spark, data_dir))
 
 

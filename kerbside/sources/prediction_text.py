@@ -14,13 +14,11 @@ def write_prediction_text(predictions: DataFrame, folder: str) -> float | None:
     during the write, so the predictions are computed once.
     """
     require_new(predictions.sparkSession, folder)
-    actual, predicted, measured = F.col("actual"), F.col("predicted"), Observation()
-    (
-        predictions.where(actual.isNotNull() & predicted.isNotNull())
-        .observe(measured, percent(F.count_if(actual == predicted), F.count("*")).alias("accuracy_pct"))
-        .select(F.array(actual, predicted).cast("string"))
-        .write.text(folder)
-    )
+    actual, predicted = F.col("actual"), F.col("predicted")
+    accuracy = percent(F.count_if(actual == predicted), F.count("*")).alias("accuracy_pct")
+    measured = Observation()
+    pairs = predictions.where(actual.isNotNull() & predicted.isNotNull()).observe(measured, accuracy)
+    pairs.select(F.array(actual, predicted).cast("string")).write.text(folder)
     return measured.get["accuracy_pct"]
 
 

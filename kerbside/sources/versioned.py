@@ -77,6 +77,7 @@ class Version:
         self.notes: dict = record["notes"]
 
     def partitions(self, table: str) -> list[str]:
+        """The names of a table's partitions, sorted as text; empty if it has never been written."""
         return sorted(self._entries.get(table, {}))
 
     def folders(self, table: str, partitions: Iterable[object] | None = None) -> list[str]:
@@ -94,7 +95,9 @@ class Version:
 
     def read(self, table: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table, or some of its partitions. Later versions do not change the returned rows."""
-        spark, schema, paths = self._tables.spark, self._tables.schemas[table], self.folders(table, partitions)
+        spark = self._tables.spark
+        schema = self._tables.schemas[table]
+        paths = self.folders(table, partitions)
         return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
@@ -106,7 +109,8 @@ class Draft(Version):
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Version:
         """Add rows to a table, and return a view of just those rows."""
-        written, stored = self._write(table, rows, partition), self._entries.setdefault(table, {})
+        written = self._write(table, rows, partition)
+        stored = self._entries.setdefault(table, {})
         for part, folders in written.items():
             earlier = stored.get(part, [])
             stored[part] = (earlier if len(earlier) < MAX_LISTED_FOLDERS else [self.number - 1]) + folders
@@ -117,7 +121,8 @@ class Draft(Version):
         self._entries.setdefault(table, {}).update(self._write(table, rows, partition))
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        folder, name = self._tables.folder, f"{table}/{self._attempt}"
+        folder = self._tables.folder
+        name = f"{table}/{self._attempt}"
         rows = rows.to(StructType.fromDDL(self._tables.schemas[table]))
         if partition is None:
             rows.write.parquet(f"{folder.path}/{name}")

@@ -36,6 +36,7 @@ class HotspotRanker(TableKeepingJob):
         _publish(draft, read_model(draft, self.zones).plus(DemandModel.fit(batch, self.zones)))
 
     def ranking(self) -> DataFrame:
+        """The last published ranking, which is always complete."""
         return self.tables.latest().read("ranking")
 
 
@@ -66,4 +67,5 @@ class RequestAnswerer(StreamJob):
         return answered.writeStream.format("parquet").option("path", f"{self.path}/answers")
 
     def answers(self) -> DataFrame:
+        """All answers so far. A request without a slot or a weekday has no zone."""
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.path}/answers")

@@ -47,9 +47,11 @@ class SurchargeScorer(TableKeepingJob):
         add_counts(draft, "daily", counts, ["pickup_date"])
 
     def predictions(self) -> DataFrame:
+        """Every trip scored so far; `actual` is null unless a finite surcharge was billed."""
         return self.tables.latest().read("predictions")
 
     def daily_accuracy(self) -> DataFrame:
+        """Per pickup date, the trips scored, labelled and rightly predicted."""
         return self.tables.latest().read("daily").withColumn("accuracy_pct", percent("n_correct", "n_labelled"))
 
 
@@ -126,6 +128,7 @@ class SurchargeLearner(TableKeepingJob):
         return fitted, best.loss.value / training.n_rows
 
     def _merge_cells(self, rows: DataFrame, *sums: str) -> DataFrame:
+        """Merge trips or cells per amount, hour and square, into their count and mean features."""
         north, east = (F.rint(F.col(name) / self.SQUARE_DEGREES) for name in ("lat", "lon"))
         means = [(F.sum(F.col(name) * F.col("n_trips")) / F.sum("n_trips")).alias(name) for name in FEATURES]
         cells = rows.groupBy("surcharge", north, east, F.floor("time_in_hours"))

@@ -35,17 +35,17 @@ class ZoneLabeller(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = with_calendar(self.zones.label(with_short_names(first_deliveries(stream)), keep_unplaced=True))
         outcome = F.when(F.col("pickup_ts").isNull(), "no_time").when(~has_position(), "no_position")
-        rows = trips.select(
-            *("trip_id", "received_at", "pickup_ts", "lon", "lat", "zone_id", "time_slot", "weekday"),
-            outcome.otherwise("labelled").alias("outcome"),
-        )
+        kept = trips.select("trip_id", "received_at", "pickup_ts", "lon", "lat", "zone_id", "time_slot", "weekday")
+        rows = kept.withColumn("outcome", outcome.otherwise("labelled"))
         return rows.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.path}/trips")
 
     def labelled(self) -> DataFrame:
+        """The usable trips so far, with their zone, slot and weekday."""
         trips = self._written().where(F.col("outcome") == "labelled")
         return trips.select("trip_id", "pickup_ts", "zone_id", "time_slot", "weekday")
 
     def quarantine(self) -> DataFrame:
+        """The other trips, with the `reason`: 'no_time' or 'no_position'."""
         trips = self._written().where(F.col("outcome") != "labelled")
         return trips.select("trip_id", "received_at", "pickup_ts", "lon", "lat", F.col("outcome").alias("reason"))
 
@@ -75,6 +75,7 @@ class ZoneDemandCounter(TableKeepingJob):
         add_counts(draft, "demand", counts, keys)
 
     def counts(self) -> DataFrame:
+        """The counts so far. `n_late` are the trips received after their window had ended."""
         return self.tables.latest().read("demand")
 
 
@@ -121,6 +122,7 @@ class ZoneTracker(TableKeepingJob):
         return self.tables.latest().read("maps").drop("sums")
 
     def zone_map(self, day: date) -> ZoneMap:
+        """The map after a day's move, ready to label trips with."""
         return ZoneMap.from_table(self.tables.latest().read("maps", [day]))
 
     def _zones_before(self, version: Version, day: str) -> ZoneMap:

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from kerbside.kernels import tiles
 from kerbside.kernels.boxes import contenders
 from kerbside.kernels.newton import grouped_loss, minimise
-from kerbside.kernels.summary import condense, spread_centres
+from kerbside.kernels.summary import condense, draw_centres, settle
 from tests.support import brute_force
 
 seeds = st.integers(0, 2**32)
@@ -69,7 +69,8 @@ def test_condensing_keeps_the_number_and_the_mean_of_the_trips(seed, n_points, s
 def test_a_lone_far_point_gets_its_own_centre():
     rng = np.random.default_rng(0)
     points = np.vstack([np.vstack([rng.normal((40.75, -73.9), 0.1, (5000, 2)), [(0, 0)]]).T, np.ones(5001)])
-    centres, _ = spread_centres(condense(points, 200), 5, rng)
+    summary = condense(points, 200)
+    centres, _ = settle(summary, draw_centres(summary, 5, rng))
     assert [0, 0] in centres.tolist()
 
 

@@ -11,7 +11,7 @@ from kerbside.jobs.resumable_fit import fit_resumably
 from kerbside.operators import kmeans
 from kerbside.operators.kmeans import fit_zones, point_set, refine
 from kerbside.operators.seeding import random_seeds, spread_seeds
-from kerbside.operators.zone_search import fill_empty_zones
+from kerbside.operators.zone_search import fill_empty_zones, quick_zones
 from kerbside.plans import estimates, zones
 from kerbside.plans.inputs import recorded_pickups
 from tests.support import brute_force
@@ -125,6 +125,13 @@ def test_the_quick_fit_is_nearly_as_tight_as_the_standard_fit(spark, data_dir, t
     assert checked_cost(result, ZoneMap.load(spark, path), points) <= 1.1 * standard
 
 
+def test_the_quick_fit_keeps_up_when_the_first_rows_are_an_ideal_start(spark):
+    spots = np.array(list(np.ndindex(8, 10))) * 0.05 + (40.6, -74.1)
+    points = np.tile(spots, (150, 1)) + np.random.default_rng(2).normal(0, 0.009, (12_000, 2))
+    found = quick_zones(pickups_at(spark, points))
+    assert brute_force.cost(points, found.centres) <= 1.01 * brute_force.cost(points, brute_force.standard_fit(points))
+
+
 def test_spread_seeds_resolve_pickups_within_a_few_metres(spark):
     points = (SCATTER - SCATTER[0]) * 1e-4 + SCATTER[0]
     found = spread_seeds(pickups_at(spark, points), k=10, attempts=2)[0]
