@@ -1,10 +1,8 @@
 """What the streaming jobs share: starting, removing redeliveries, and applying each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,55 +10,45 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kerbside.session import NARROW_ARROW_ROWS, default_settings
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.versioned import Draft, VersionedTables
+from kerbside.streaming.redeliveries import STATE_SETTINGS, first_deliveries
 
-# The ids already seen are kept on disk, and only each batch's new ids are uploaded.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class StreamJob(ABC):
+    """A streaming query whose progress and output live under `path`.
 
-def first_deliveries(stream: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Each id once, however late it comes again.
-
-    There is no watermark on purpose. It would drop first deliveries that come late or out of order,
-    and one wrong clock could push it years ahead. The state holds nothing but the ids.
-
-    On a stream `dropDuplicates` merges nothing before its shuffle, so a message that is retried
-    without end would flood one task. Copies are therefore first dropped within each Arrow batch.
+    Rows go through `prepare`, then lose their redeliveries by `KEY`, and then reach the `writer`.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
-
-
-class StreamJob(ABC):
-    """A streaming query whose progress and output live under `path`."""
+    KEY: str | None = "trip_id"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep only the rows and columns that the job needs, before they are shuffled."""
+        return stream
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+        """The rest of the job's transformation, and its sink."""
+
+    def start(self, stream: DataFrame, interval: str | None = None, remember_for: str | None = None) -> StreamingQuery:
+        """Take a batch every `interval`, such as '1 minute'; without one, stop once caught up.
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Take a batch every `interval`, such as '1 minute'; without one, stop once caught up."""
+        `remember_for` bounds the state, as in `first_deliveries`. Give it on every start or on none.
+        """
+        stream = self.prepare(stream)
+        if self.KEY:
+            stream = first_deliveries(stream, self.KEY, remember_for)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.path}/progress").trigger(**trigger)
-        with default_settings(stream.sparkSession, _STATE_ON_DISK | NARROW_ARROW_ROWS):
+        with default_settings(stream.sparkSession, STATE_SETTINGS | NARROW_ARROW_ROWS):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, remember_for: str | None = None) -> None:
         """Process everything that has arrived since the last run, and wait for it."""
-        self.start(stream).awaitTermination()
+        self.start(stream, remember_for=remember_for).awaitTermination()
 
 
 class TableKeepingJob(StreamJob):
@@ -76,16 +64,12 @@ class TableKeepingJob(StreamJob):
         super().__init__(spark, path)
         self.tables = VersionedTables(spark, f"{path}/tables", self.SCHEMAS)
 
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation whose batches `apply` receives."""
-
     @abstractmethod
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         """Work one batch into the next version of the tables."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self._apply_once)
+        return stream.writeStream.foreachBatch(self._apply_once)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.latest().notes.get("batch_id", -1):

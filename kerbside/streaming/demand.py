@@ -11,7 +11,7 @@ from kerbside.operators.demand_model import QUESTION, TOP_ZONES, DemandModel
 from kerbside.operators.features import usable_pickups
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.versioned import Draft
-from kerbside.streaming.base import StreamJob, TableKeepingJob, first_deliveries
+from kerbside.streaming.base import StreamJob, TableKeepingJob
 
 
 class HotspotRanker(TableKeepingJob):
@@ -30,7 +30,7 @@ class HotspotRanker(TableKeepingJob):
         self.zones = read_model(self.tables.latest()).zones
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(usable_pickups(stream).select("trip_id", "lat", "lon", *QUESTION))
+        return usable_pickups(stream).select("trip_id", "lat", "lon", *QUESTION)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         _publish(draft, read_model(draft, self.zones).plus(DemandModel.fit(batch, self.zones)))
@@ -49,16 +49,19 @@ def _publish(draft: Draft, model: DemandModel) -> None:
 class RequestAnswerer(StreamJob):
     """Appends one answer per request, looked up among the model's answers to all possible questions."""
 
+    KEY = "request_id"
     _SCHEMA = "request_id bigint, zone_id bigint, score double, is_known boolean"
 
     def __init__(self, spark: SparkSession, path: str, model: DemandModel):
         super().__init__(spark, path)
         self.model = model
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return as_questions(stream).select("request_id", *QUESTION)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        questions = first_deliveries(as_questions(stream).select("request_id", *QUESTION), "request_id")
         # Without the checkpoint, every batch would count the training trips again.
-        answered = with_answers(questions, checkpointed(self.model.answers())).select(
+        answered = with_answers(stream, checkpointed(self.model.answers())).select(
             "request_id",
             F.get("best_zones", 0).alias("zone_id"),
             F.col("best_score").alias("score"),

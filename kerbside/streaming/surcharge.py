@@ -17,7 +17,7 @@ from kerbside.operators.training_set import FEATURES, TrainingSet
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
-from kerbside.streaming.base import TableKeepingJob, add_counts, first_deliveries
+from kerbside.streaming.base import TableKeepingJob, add_counts
 
 
 class SurchargeScorer(TableKeepingJob):
@@ -35,7 +35,7 @@ class SurchargeScorer(TableKeepingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = self.model.predict(surcharge_inputs(stream).where(has_position()))
         pickup_date = F.col("pickup_ts").cast("date").alias("pickup_date")
-        return first_deliveries(scored.select("trip_id", pickup_date, "actual", "predicted"))
+        return scored.select("trip_id", pickup_date, "actual", "predicted")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         written = draft.append("predictions", batch).read("predictions")
@@ -78,7 +78,7 @@ class SurchargeLearner(TableKeepingJob):
         self.retention = retention
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(labelled_examples(stream).select("trip_id", "surcharge", *FEATURES))
+        return labelled_examples(stream).select("trip_id", "surcharge", *FEATURES)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         classes = self._model(draft).classes

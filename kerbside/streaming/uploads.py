@@ -16,6 +16,8 @@ class UploadLoader(StreamJob):
     stop, like a file that is uploaded again, adds nothing.
     """
 
+    KEY = None
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.tables = UploadTables(spark, f"{path}/tables")

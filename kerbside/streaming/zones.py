@@ -14,7 +14,7 @@ from kerbside.operators.kmeans import Assignment, PointSet
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
-from kerbside.streaming.base import StreamJob, TableKeepingJob, add_counts, first_deliveries
+from kerbside.streaming.base import StreamJob, TableKeepingJob, add_counts
 
 
 class ZoneLabeller(StreamJob):
@@ -33,7 +33,7 @@ class ZoneLabeller(StreamJob):
         self.zones = zones
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trips = with_calendar(self.zones.label(with_short_names(first_deliveries(stream)), keep_unplaced=True))
+        trips = with_calendar(self.zones.label(with_short_names(stream), keep_unplaced=True))
         outcome = F.when(F.col("pickup_ts").isNull(), "no_time").when(~has_position(), "no_position")
         kept = trips.select("trip_id", "received_at", "pickup_ts", "lon", "lat", "zone_id", "time_slot", "weekday")
         rows = kept.withColumn("outcome", outcome.otherwise("labelled"))
@@ -63,11 +63,9 @@ class ZoneDemandCounter(TableKeepingJob):
         self.zones = zones
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = F.col("received_at") >= slot_end("pickup_ts")
-        zoned = self.zones.label(usable_pickups(stream))
-        return first_deliveries(
-            zoned.select("trip_id", "zone_id", slot_start("pickup_ts").alias("window_start"), is_late.alias("is_late"))
-        )
+        window_start = slot_start("pickup_ts").alias("window_start")
+        is_late = (F.col("received_at") >= slot_end("pickup_ts")).alias("is_late")
+        return self.zones.label(usable_pickups(stream)).select("trip_id", "zone_id", window_start, is_late)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         keys = ["window_start", "zone_id"]
@@ -98,7 +96,7 @@ class ZoneTracker(TableKeepingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_date = F.col("received_at").cast("date").alias("received_date")
-        return first_deliveries(usable_pickups(stream).select("trip_id", received_date, "lat", "lon"))
+        return usable_pickups(stream).select("trip_id", received_date, "lat", "lon")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         arrived = draft.append("points", batch, F.col("received_date"))

@@ -121,6 +121,16 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state_on_disk(spark,
     assert job.counts().first().n_trips == 1
 
 
+@pytest.mark.parametrize("remember_for, appended", [("1 hour", [1, 2, 3, 4]), ("1 millisecond", [1, 1, 2, 3, 4])])
+def test_bounded_state_forgets_old_ids_but_drops_no_late_trip(spark, odd_dir, tmp_path, remember_for, appended):
+    job = ZoneLabeller(spark, str(tmp_path / "output"), stored_zones(spark, odd_dir))
+    for trip_id, year in [(1, 2087), (2, 2024), (3, 2001), (4, 1969), (1, 2087)]:
+        time = datetime(year, 1, 1)
+        made_up.write_file(tmp_path, "trip_feed", [(trip_id, time, time, 0.0, 0.0, 0.3)])
+        job.catch_up(stream_table(spark, str(tmp_path), "trip_feed"), remember_for)
+    assert sorted(row.trip_id for row in job.labelled().collect()) == appended
+
+
 def test_zones_move_once_per_day(spark, data_dir):
     assert_same_rows(live.stream_zone_tracking(spark, data_dir), brute_force.tracked_zones(data_dir))
 
