@@ -89,4 +89,8 @@ def load_trips(
         trips = trips.select(*(name for name in trips.columns if name in only))
     if "trip_id" not in trips.columns:
         return numbered_in_file_order(trips, fresh_path(spark, "typed-trips"), "trip_id")
-    return trips if is_parquet(input_path) else write_table(trips, fresh_path(spark, "typed-trips"))
+    if not is_parquet(input_path):
+        trips = write_table(trips, fresh_path(spark, "typed-trips"))
+    if not trips.where("trip_id IS NULL AND lpep_pickup_datetime IS NOT NULL").isEmpty():
+        raise InputError(f"{input_path} has trips without a whole number as trip_id, so their order is unknown")
+    return trips

@@ -87,6 +87,12 @@ def test_uploaded_lines_keep_their_file_number_and_text(small_blocks, tmp_path):
     assert_same_rows(read_numbered_lines(small_blocks, str(tmp_path)), made_up.csv_lines(files))
 
 
+def test_an_unreadable_id_is_refused_rather_than_lost_in_the_split(spark, tmp_path):
+    folder = write(tmp_path, trips=[f"{HEADER},trip_id", "1,3/1/2024 8:15,2,7", "1,3/1/2024 8:15,2,A8"])
+    with pytest.raises(InputError, match="trip_id"):
+        load_trips(spark, folder)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="pickup_longitude"):
         read(spark, tmp_path, trips=["Pickup_latitude,lpep_pickup_datetime"])
