@@ -9,7 +9,7 @@ from kerbside import DemandModel, ModelError, ZoneMap
 from kerbside.jobs.demand import find_hotspots, holdout_accuracy, rank_hotspots
 from kerbside.jobs.demand_store import DemandStore
 from kerbside.kernels import bayes
-from kerbside.operators.demand_answers import answers_as_of, as_questions, with_answers
+from kerbside.operators.demand_answers import answers_as_of, as_questions, best_within_reach, with_answers
 from kerbside.operators.demand_metrics import accuracy_by_alpha
 from kerbside.plans import demand, demand_sql
 from kerbside.plans.common_sql import RECORDED, statement
@@ -52,6 +52,12 @@ def test_only_the_first_of_tied_zones_is_a_hit(spark, model):
     assert_same_rows(accuracy_by_alpha(model, held_out, [1, 0.2]), [(1.0, 5, 3, 1, 100 / 3), (0.2, 5, 3, 2, 200 / 3)])
 
 
+@pytest.mark.parametrize("lon, n_in_reach, zone_id", [(1.9, 2, 2), (3.5, 1, 4), (9.0, 0, None)])
+def test_nearby_ties_go_to_the_lowest_zone_and_empty_zones_count(spark, model, lon, n_in_reach, zone_id):
+    request = made_up.frame(spark, "demand_requests", [(1, datetime(2024, 4, 1), 2, "Tuesday", lon, 0.0)])
+    assert best_within_reach(as_questions(request), model, reach=1.0).first()[:3] == (1, n_in_reach, zone_id)
+
+
 def test_priors_and_likelihoods_sum_to_one(model):
     likelihoods = model.likelihoods()
     for keys, share in [(("zone_id", "feature"), "likelihood"), (("feature", "value"), "prior")]:

@@ -10,6 +10,7 @@ from kerbside.operators.estimates import distinct_point_counts, frequent_points,
 from kerbside.plans import estimates
 from kerbside.plans.common_sql import HISTORY, statement
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.made_up import pickups_at
 
 
 def exact(data_dir, query):
@@ -39,6 +40,12 @@ def test_distinct_points_beyond_the_exact_range_of_the_sketch(spark):
     assert distinct_point_counts(zoned).collect() == [(1, 3, 600_000, pytest.approx(200_000, rel=0.05))]
 
 
+def test_zero_and_minus_zero_are_one_point(spark):
+    zeros = pickups_at(spark, [(0.0, 0.0), (-0.0, 0.0), (0.0, -0.0)])
+    assert distinct_point_counts(zeros.selectExpr("*", "1 AS zone_id", "1 AS time_slot")).first().n_points == 1
+    assert frequent_points(zeros, min_share=1).collect() == [(0.0, 0.0, 3)]
+
+
 def test_busiest_points_are_found_with_their_exact_counts(spark, data_dir):
     busy = """
     SELECT lon, lat, zone_id, count(*) AS n FROM history

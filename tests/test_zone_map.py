@@ -7,6 +7,7 @@ import pytest
 
 from kerbside import ModelError, ZoneMap
 from kerbside.operators.zone_map import MAX_ZONES
+from kerbside.operators.zone_stats import separation
 from tests.support import brute_force
 from tests.support.made_up import pickups_at
 
@@ -63,6 +64,11 @@ def test_trips_without_a_position_are_dropped_or_kept_with_nulls(spark):
     assert (column(kept, "zone_id"), column(kept, "distance")) == ([2, None, None, None], [1.0, None, None, None])
 
 
+def test_the_lowest_of_equally_frequent_runners_up_is_the_rival(spark):
+    zones = ZoneMap.numbered([(0, 0), (0, 4), (0, -4)])
+    assert separation(pickups_at(spark, [(0.0, -1.0), (0.0, 1.0)]), zones).collect() == [(1, 2, 1.0, 2 / 3, 2)]
+
+
 def test_a_saved_map_comes_back_exactly_and_is_never_replaced(spark, tmp_path):
     zones, path = ZoneMap(np.array([-5, 2**40]), MAPS["city"][:2]), str(tmp_path / "zones")
     zones.save(spark, path)
