@@ -12,6 +12,7 @@ from kerbside.kernels.tiles import point_chunks
 
 _DRAWS_PER_CENTRE = 8
 _MAX_ITERATIONS = 50
+_POINTS_AT_ONCE = 512
 
 
 def condense(points: np.ndarray, size: int) -> np.ndarray:
@@ -66,13 +67,19 @@ def settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """The centres after Lloyd steps on a summary, and their cost on it."""
     weight = points[2]
     for _ in range(_MAX_ITERATIONS):
-        zone = _squares(points, centres).argmin(axis=0)
+        zone = _nearest(points, centres)
         mass, *moments = (np.bincount(zone, weight * term, len(centres)) for term in (1.0, points[0], points[1]))
         moved = np.where(mass > 0, moments / mass.clip(min=1), centres.T).T
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return centres, float(_squares(points, centres).min(axis=0) @ weight)
+    offset = points[:2].T - centres[_nearest(points, centres)]
+    return centres, float(np.vecdot(offset, offset) @ weight)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    blocks = np.split(points, range(_POINTS_AT_ONCE, points.shape[1], _POINTS_AT_ONCE), axis=1)
+    return np.concatenate([_squares(block, centres).argmin(axis=0) for block in blocks])
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import SLOTS
@@ -34,7 +34,7 @@ def distinct_point_counts(zoned: DataFrame) -> DataFrame:
     """Per zone and slot, the exact `n_trips` and a HyperLogLog estimate of its distinct points."""
     n_trips = F.count("*")
     n_points = F.hll_sketch_estimate(F.hll_sketch_agg("point", _SKETCH_BITS))
-    groups = zoned.withColumn("point", _point_hash()).groupBy("zone_id", "time_slot")
+    groups = zoned.withColumn("point", F.xxhash64("lat", "lon")).groupBy("zone_id", "time_slot")
     return groups.agg(n_trips.alias("n_trips"), F.least(n_points, n_trips).alias("n_points"))
 
 
@@ -44,7 +44,7 @@ def frequent_points(pickups: DataFrame, min_share: float = 0.002) -> DataFrame:
     The first pass only counts hash buckets. A frequent point lies in a frequent bucket, so the
     second pass can leave all other buckets out of its shuffle (Park, Chen and Yu 1995).
     """
-    bucket = F.pmod(_point_hash(), _BUCKETS)
+    bucket = F.pmod(F.xxhash64("lat", "lon"), _BUCKETS)
     sizes = dict(pickups.groupBy(bucket).count().collect())
     least = math.ceil(Fraction(str(min_share)) * sum(sizes.values()))
     candidates = pickups.where(bucket.isin([number for number, size in sizes.items() if size >= least]))
@@ -67,8 +67,3 @@ def sampled_zone_shares(pickups: DataFrame, zones: ZoneMap, max_error: float = 0
     grid = sizes.select("*", zones.each_id()).join(F.broadcast(drawn), ["time_slot", "zone_id"], "left")
     share = ratio("n_drawn", F.sum("n_drawn").over(Window.partitionBy("time_slot")))
     return grid.fillna(0, ["n_drawn"]).withColumn("share", share).drop("n_drawn")
-
-
-def _point_hash() -> Column:
-    """Adding zero turns -0.0 into 0.0, so that equal numbers hash alike."""
-    return F.xxhash64(F.col("lat") + 0.0, F.col("lon") + 0.0)

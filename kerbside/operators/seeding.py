@@ -18,6 +18,7 @@ from kerbside.sources.tables import local_table
 # Pickups are first merged within squares of this side in degrees, about 50 metres.
 _SQUARE = 2.0**-11
 _SUMMARY_POINTS_PER_ZONE = 48
+_MAX_SUMMARY_POINTS = 20_000
 _SUMMARIES_PER_TASK = 8
 
 
@@ -46,7 +47,7 @@ def spread_seeds(
     Each attempt is a task that clusters the bounded summary from its own random start, or in
     the first attempt from `first_start` if that is given.
     """
-    size = k * _SUMMARY_POINTS_PER_ZONE
+    size = min(k * _SUMMARY_POINTS_PER_ZONE, _MAX_SUMMARY_POINTS)
     given = {} if first_start is None else {0: np.resize(first_start.centres, (k, 2))}
 
     def attempt(key: tuple, summary: pa.Table) -> pa.Table:
