@@ -24,9 +24,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
     Names match in any case, and the first match counts.
     """
-    names = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
-    places = F.struct(*(F.array_position(names, name).cast("int").alias(short) for name, short in SHORT_NAMES.items()))
-    layouts = _headers(lines).select("file_name", F.size("names").alias("n_fields"), places.alias("places"))
+    lowered = lines.withColumn("line_text", F.translate("line_text", ascii_uppercase, ascii_lowercase))
+    places = [F.array_position("names", name).cast("int").alias(short) for name, short in SHORT_NAMES.items()]
+    n_fields = F.size("names").alias("n_fields")
+    layouts = _headers(lowered).select("file_name", n_fields, F.struct(*places).alias("places"))
     return layouts.where(F.least(*(f"places.{SHORT_NAMES[name]}" for name in PICKUP_COLUMNS)) > 0)
 
 
