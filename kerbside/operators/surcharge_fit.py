@@ -77,12 +77,21 @@ def fit_by_lbfgs(
     class_values: Sequence[float] = CLASS_VALUES,
     max_iterations: int = 100,
     tolerance: float = 1e-6,
+    penalty: float = 0.0,
 ) -> SurchargeModel:
-    """The unpenalised model without intercept, fitted one class after another by MLlib's L-BFGS.
+    """The model without intercept, fitted one class after another by MLlib's L-BFGS.
 
-    Unlike `fit_by_newton`, MLlib gives weight 0 to a feature that is the same in every row.
+    `penalty` is as in `fit_and_test`. Unlike Newton's method, MLlib gives weight 0 to a feature
+    that is the same in every row.
     """
-    solver = LogisticRegression(family="binomial", fitIntercept=False, maxIter=max_iterations, tol=tolerance)
+    solver = LogisticRegression(
+        family="binomial",
+        fitIntercept=False,
+        standardization=False,
+        regParam=penalty,
+        maxIter=max_iterations,
+        tol=tolerance,
+    )
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     fits = [
         solver.fit(training.examples.select(one_vs_rest_label("surcharge", value).alias("label"), features))

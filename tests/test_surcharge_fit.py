@@ -6,7 +6,7 @@ import pytest
 from kerbside import InputError, SurchargeModel
 from kerbside.jobs import surcharge as jobs
 from kerbside.operators import surcharge_fit
-from kerbside.operators.surcharge_fit import descend, fit_by_newton
+from kerbside.operators.surcharge_fit import descend, fit_by_lbfgs, fit_by_newton
 from kerbside.operators.surcharge_model import CLASS_VALUES, ClassModel
 from kerbside.operators.training_set import TrainingSet, training_set
 from kerbside.plans import surcharge
@@ -53,6 +53,14 @@ def test_lbfgs_reaches_the_optimum_over_the_features_that_vary(spark, data_dir):
     assert_near_optimal(row.log_loss, features[:, varies], billed == 0.3, weights_of(row)[varies])
 
 
+def test_lbfgs_penalises_the_unscaled_weights(spark, odd_dir):
+    features, billed = labelled_rows(odd_dir, "surcharge_train")
+    with training_set(training_examples(spark, odd_dir)) as training:
+        (fitted,) = fit_by_lbfgs(training, [-0.3], penalty=50.0).classes
+    lowest = brute_force.lowest_loss(features, billed == -0.3, 50.0)
+    assert mean_loss(features, billed == -0.3, fitted.weights[:3], 50.0) <= 1.001 * lowest
+
+
 def test_fit_with_an_intercept(spark, data_dir):
     (train, billed), (test, test_billed) = (labelled_rows(data_dir, f"surcharge_{name}") for name in ("train", "test"))
     rows = sorted(surcharge.surcharge_intercept_fit(spark, data_dir).collect())
