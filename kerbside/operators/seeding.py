@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from kerbside.errors import InputError, ModelError
 from kerbside.kernels.summary import condense, condense_batches, draw_centres, settle
 from kerbside.kernels.tiles import CHUNK_POINTS
-from kerbside.operators.zone_map import MAX_ZONES, ZoneMap
+from kerbside.limits import MAX_ZONES
+from kerbside.operators.zone_map import ZoneMap
+from kerbside.session import NARROW_ARROW_ROWS, default_settings
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import local_table
 
-# Pickups are first merged within squares of this side in degrees, about 50 metres.
-_SQUARE = 2.0**-11
-_SUMMARY_POINTS_PER_ZONE = 48
-_MAX_SUMMARY_POINTS = 20_000
+SUMMARY_POINTS_PER_ZONE = 48
 _SUMMARIES_PER_TASK = 8
 
 
@@ -40,14 +39,22 @@ def random_seeds(pickups: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def spread_seeds(
-    pickups: DataFrame, k: int, attempts: int = 8, seed: int = 0, first_start: ZoneMap | None = None
+    pickups: DataFrame,
+    k: int,
+    attempts: int = 8,
+    seed: int = 0,
+    first_start: ZoneMap | None = None,
+    points_per_zone: int = SUMMARY_POINTS_PER_ZONE,
 ) -> list[ZoneMap]:
     """Maps of exactly `k` well-spread zones, the tightest first, from a summary of all pickups.
 
-    Each attempt is a task that clusters the bounded summary from its own random start, or in
-    the first attempt from `first_start` if that is given.
+    The summary has `points_per_zone` weighted points for each zone. It is condensed from the exact
+    positions, and spends its points where the squared spread is largest, at whatever scale that is.
+    Each attempt is a task that clusters the summary from its own random start, or in the first
+    attempt from `first_start` if that is given.
     """
-    size = min(k * _SUMMARY_POINTS_PER_ZONE, _MAX_SUMMARY_POINTS)
+    _check_zone_count(pickups, k)
+    size = k * points_per_zone
     given = {} if first_start is None else {0: np.resize(first_start.centres, (k, 2))}
 
     def attempt(key: tuple, summary: pa.Table) -> pa.Table:
@@ -68,29 +75,28 @@ def _summarise(pickups: DataFrame, size: int) -> DataFrame:
 
     def condensed(points: DataFrame) -> tuple[DataFrame, int]:
         task = partial(condense_batches, size=size)
-        points = checkpointed(points.mapInArrow(task, "lat double, lon double, n_trips double"))
+        with default_settings(points.sparkSession, NARROW_ARROW_ROWS):
+            points = checkpointed(points.mapInArrow(task, "lat double, lon double, n_trips double"))
         return points, points.count()
 
-    def merged_by(north: Column, east: Column) -> DataFrame:
-        squares = pickups.groupBy(north.alias("north"), east.alias("east"))
-        return squares.agg(F.avg("lat"), F.avg("lon"), F.count("*")).drop("north", "east")
-
-    summary, count = condensed(merged_by(F.rint(F.col("lat") / _SQUARE), F.rint(F.col("lon") / _SQUARE)))
+    summary, count = condensed(pickups.groupBy("lat", "lon").count())
     _require_trips(count)
-    if count < size:
-        # So few squares are in use that zones may be smaller than a square.
-        summary, count = condensed(merged_by(F.col("lat"), F.col("lon")))
     while count > _SUMMARIES_PER_TASK * size:
         summary, count = condensed(summary.repartition(math.ceil(count / CHUNK_POINTS), "lat", "lon"))
     return summary
 
 
 def _leading(pickups: DataFrame, k: int, *order: Column) -> list[Row]:
-    if not 0 < k <= MAX_ZONES:
-        raise ModelError(f"the number of zones must be between 1 and {MAX_ZONES}, not {k}")
+    _check_zone_count(pickups, k)
     return pickups.select("trip_id", "lat", "lon").orderBy(*order).take(k)
 
 
+def _check_zone_count(pickups: DataFrame, k: int) -> None:
+    if k < 1:
+        raise ModelError(f"there must be at least one zone, not {k}")
+    MAX_ZONES.check(pickups.sparkSession, k)
+
+
 def _require_trips(count: int) -> None:
     if not count:
         raise InputError("no usable trip remains: none has both a pickup time and a finite position")

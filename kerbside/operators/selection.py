@@ -1,15 +1,15 @@
 """Exact order statistics without sorting the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import constant
+from kerbside.limits import MAX_GROUPS
 from kerbside.sources.tables import collect_bounded
 
-MAX_GROUPS = 2048
 # A pass cuts each range into at most this many parts, and all ranges together into at most that many.
 PARTS_PER_RANGE = 1024
 PARTS_PER_PASS = 32_768
@@ -35,7 +35,7 @@ def nth_smallest_by(rows: DataFrame, group: str, value: str, place: Callable[[in
     extents = rows.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
     ranges = {
         key: _Range(low, high, min(place(n), n))
-        for key, low, high, n in collect_bounded(extents, MAX_GROUPS, "groups to select from")
+        for key, low, high, n in collect_bounded(extents, MAX_GROUPS)
         if place(n) >= 1
     }
     while still_open := {key: each for key, each in ranges.items() if each.low < each.high}:
@@ -53,6 +53,16 @@ def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.where(F.col(key) <= F.lit(nth_smallest(rows, key, lambda _: count)))
 
 
+def with_range_number(rows: DataFrame, value: str, bounds: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the ascending `bounds` lie below `value`, by a binary search written out in the plan."""
+    listed = constant(list(bounds), f"array<{dict(rows.dtypes)[value]}>")
+    rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**power for power in reversed(range(len(bounds).bit_length()))):
+        is_above = F.col(value) > F.get(listed, found + (step - 1))
+        rows = rows.withColumn(name, F.when(is_above, found + step).otherwise(found))
+    return rows
+
+
 def _narrow(rows: DataFrame, ranges: dict[int, _Range]) -> dict[int, _Range]:
     """One pass: the part of each range that holds its wanted value."""
     lows, highs, _ = zip(*ranges.values())
@@ -63,7 +73,7 @@ def _narrow(rows: DataFrame, ranges: dict[int, _Range]) -> dict[int, _Range]:
     high = F.get(constant(highs, kind), "index")
     # Large integers are subtracted as integers where possible, because doubles cannot tell them apart.
     offset, width = (F.coalesce(F.try_subtract(end, low), end.cast("double") - low) for end in (value, high))
-    n_parts = min(PARTS_PER_RANGE, PARTS_PER_PASS // len(ranges))
+    n_parts = min(PARTS_PER_RANGE, max(PARTS_PER_PASS // len(ranges), 2))
     part = F.when(value == high, n_parts + 1).otherwise(F.floor(offset / width * n_parts))
     parts = (
         rows.where(value.between(min(lows), max(highs)))

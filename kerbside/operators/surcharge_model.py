@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from kerbside.errors import ModelError
 from kerbside.functions.logistic import sigmoid
 from kerbside.functions.numeric import constant
+from kerbside.limits import MAX_CLASSES
+from kerbside.sources.files import Folder
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.tables import collect_bounded, local_table
 
 # The surcharges that are billed, in class order.
 CLASS_VALUES = (0.3, 0.0, -0.3)
-MAX_CLASSES = 64
 WEIGHT_COLUMNS = ("class_index", "class_value", "w_lon", "w_lat", "w_hours")
 MODEL_SCHEMA = TABLES["surcharge_weights"] + ", intercept double"
 
@@ -63,7 +64,7 @@ class SurchargeModel:
     def from_table(cls, table: DataFrame) -> "SurchargeModel":
         """Read one row per class. A table without an `intercept` column has none."""
         fields = ClassModel._fields if "intercept" in table.columns else WEIGHT_COLUMNS
-        rows = collect_bounded(table.select(*fields), MAX_CLASSES, "classes in the surcharge model")
+        rows = collect_bounded(table.select(*fields), MAX_CLASSES)
         return cls(sorted((ClassModel(*row) for row in rows), key=lambda each: each.class_index))
 
     @classmethod
@@ -74,12 +75,28 @@ class SurchargeModel:
             raise ModelError(f"the surcharge model at {path} lacks the class(es) {missing}")
         return model
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the exact weights into a new folder; an existing model is never replaced."""
-        self.to_table(spark).coalesce(1).write.parquet(path)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return local_table(spark, self.classes, MODEL_SCHEMA)
+    @classmethod
+    def from_record(cls, record: dict) -> "SurchargeModel":
+        return cls([ClassModel(*each) for each in record["classes"]])
+
+    def to_record(self) -> dict:
+        """The exact model as plain values, for a JSON record."""
+        return {"classes": [list(each) for each in self.classes]}
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a save into the folder has finished. One that was stopped leaves only drafts."""
+        return bool(Folder(spark, path).names("*.parquet"))
+
+    def save(self, spark: SparkSession, path: str, **per_class: Sequence[float]) -> None:
+        """Publish the exact weights and any further figures as one file. An existing model is never replaced."""
+        if self.is_saved(spark, path):
+            raise FileExistsError(f"a surcharge model already exists at {path}")
+        Folder(spark, path).create_parquet("weights.parquet", self.to_table(spark, **per_class))
+
+    def to_table(self, spark: SparkSession, **per_class: Sequence[float]) -> DataFrame:
+        rows = ((*each, *figures) for each, *figures in zip(self.classes, *per_class.values()))
+        return local_table(spark, rows, ", ".join([MODEL_SCHEMA, *(f"{name} double" for name in per_class)]))
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add the `predicted` surcharge, its `probability`, the `actual` one and `is_correct`.

@@ -13,12 +13,11 @@ from kerbside.errors import ModelError
 from kerbside.functions.geometry import distance_to, has_position
 from kerbside.functions.numeric import ColumnOrName, constant, evaluated_once
 from kerbside.kernels.boxes import contenders, within_reach
+from kerbside.limits import MAX_ZONES
 from kerbside.operators.zone_grid import candidate_centres
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.tables import collect_bounded
 
-# Every per-zone table that is broadcast or collected is bounded by this.
-MAX_ZONES = 2000
 _USUAL_CANDIDATES = 4
 
 
@@ -33,8 +32,8 @@ class ZoneMap:
     centres: np.ndarray
 
     def __post_init__(self):
-        if not 0 < len(self.ids) <= MAX_ZONES:
-            raise ModelError(f"a zone map needs between 1 and {MAX_ZONES} zones, not {len(self.ids)}")
+        if not len(self.ids):
+            raise ModelError("a zone map needs at least one zone")
         if not (self.ids[1:] > self.ids[:-1]).all():
             raise ModelError("zone ids must be unique and ascending")
         if not np.isfinite(self.centres).all():
@@ -55,7 +54,7 @@ class ZoneMap:
     @classmethod
     def from_table(cls, table: DataFrame) -> "ZoneMap":
         """Read rows of `zone_id`, `lat` and `lon` in any order. Raises `ModelError` beyond `MAX_ZONES`."""
-        rows = sorted(collect_bounded(table.select("zone_id", "lat", "lon"), MAX_ZONES, "zones in the map"))
+        rows = sorted(collect_bounded(table.select("zone_id", "lat", "lon"), MAX_ZONES))
         return cls(np.array([row[0] for row in rows]), np.array([row[1:] for row in rows], dtype=float))
 
     @classmethod
@@ -63,6 +62,14 @@ class ZoneMap:
         """Read a map written by `save`."""
         return cls.from_table(spark.read.schema(TABLES["zone_centroids"]).parquet(path))
 
+    @classmethod
+    def from_record(cls, record: dict) -> "ZoneMap":
+        return cls(np.array(record["ids"]), np.array(record["centres"], dtype=float))
+
+    def to_record(self) -> dict:
+        """The exact map as plain values, for a JSON record."""
+        return {"ids": self.ids.tolist(), "centres": self.centres.tolist()}
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the map into a new folder; an existing map is never replaced."""
         self.to_table(spark).coalesce(1).write.parquet(path)

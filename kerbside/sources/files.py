@@ -1,9 +1,9 @@
-"""Small JSON records on any file system that Spark can write to."""
+"""Small records on any file system that Spark can write to."""
 
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -33,13 +33,23 @@ class Folder:
 
     def create_json(self, name: str, record: dict) -> None:
         """Write a new record, which readers see whole or not at all."""
-        draft = self._locate(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = _draft_name()
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
+        self._publish(draft, name)
+
+    def create_parquet(self, name: str, rows: DataFrame) -> None:
+        """Write a few rows as one new file, which readers see whole or not at all."""
+        draft = _draft_name()
+        rows.coalesce(1).write.parquet(f"{self.path}/{draft}")
+        (written,) = self.names(f"{draft}/*.parquet")
+        self._publish(f"{draft}/{written}", name)
+
+    def _publish(self, draft: str, name: str) -> None:
+        if self.exists(name) or not self._fs.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"another run has already written {self.path}/{name}")
 
 
@@ -48,3 +58,8 @@ def require_new(spark: SparkSession, path: str) -> str:
     if Folder(spark, path).exists():
         raise FileExistsError(f"the output folder {path} already exists")
     return path
+
+
+def _draft_name() -> str:
+    """A new name that Spark's readers skip."""
+    return f"_draft-{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbside.errors import ModelError
+from kerbside.limits import Limit
 from kerbside.sources.schemas import TABLES
 
 FILES_PER_BATCH = 5000
@@ -44,9 +44,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table([pa.array(values) for values in columns], struct.names), struct)
 
 
-def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(table: DataFrame, limit: Limit) -> list[Row]:
     """All rows of a table that must be small. A larger one is refused, never cut short."""
-    rows = table.take(limit + 1)
-    if len(rows) > limit:
-        raise ModelError(f"more than {limit} {what}")
+    rows = table.take(limit.value(table.sparkSession) + 1)
+    limit.check(table.sparkSession, len(rows))
     return rows

@@ -12,15 +12,15 @@ from kerbside.sources.files import Folder
 
 @contextmanager
 def stopped(when: str) -> Iterator[None]:
-    """Fail the job in the block just 'before' or just 'after' it publishes its next version."""
-    create_json = Folder.create_json
+    """Fail the job in the block just 'before' or just 'after' it publishes its next version or model."""
+    publish = Folder._publish
 
-    def fail(folder: Folder, name: str, record: dict) -> None:
+    def fail(folder: Folder, draft: str, name: str) -> None:
         if when == "after":
-            create_json(folder, name, record)
+            publish(folder, draft, name)
         raise RuntimeError("stopped by the test")
 
-    with patch.object(Folder, "create_json", fail), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Folder, "_publish", fail), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

@@ -11,7 +11,7 @@ from kerbside.operators.selection import first_rows, nth_smallest_by
 from kerbside.operators.split import split_holdout, unseen_rows
 from kerbside.plans import trips
 from kerbside.sources.tables import local_table, read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.plans import plan_of
 
 RNG = random.Random(5)
@@ -48,6 +48,11 @@ def test_first_rows(spark, count):
     assert sorted(row.id for row in found.collect()) == list(range(-150, 150, 3))[:count]
 
 
+def test_a_training_set_of_fixed_size_is_cut_from_the_lowest_ids(spark, odd_dir):
+    first = "FROM trip_records ORDER BY trip_id LIMIT 137"
+    assert_matches_sql(trips.first_trips(spark, odd_dir, 137), first, odd_dir)
+
+
 @pytest.mark.parametrize(
     "notes, sizes, train, test",
     [

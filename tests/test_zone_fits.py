@@ -10,7 +10,7 @@ from kerbside import InputError, ModelError, ZoneMap
 from kerbside.jobs.resumable_fit import fit_resumably
 from kerbside.operators import kmeans
 from kerbside.operators.kmeans import fit_zones, point_set, refine
-from kerbside.operators.seeding import random_seeds, spread_seeds
+from kerbside.operators.seeding import first_seeds, random_seeds, spread_seeds
 from kerbside.operators.zone_search import fill_empty_zones, quick_zones
 from kerbside.plans import estimates, zones
 from kerbside.plans.inputs import recorded_pickups
@@ -132,6 +132,22 @@ def test_the_quick_fit_keeps_up_when_the_first_rows_are_an_ideal_start(spark):
     assert brute_force.cost(points, found.centres) <= 1.01 * brute_force.cost(points, brute_force.standard_fit(points))
 
 
+def test_the_quick_fit_resolves_a_crowded_square_among_thousands_of_lone_trips(spark):
+    side, origin = 2.0**-11, ("40.75d", "-73.9375d")
+    crowd = spark.range(20_000_000).selectExpr(
+        "id AS trip_id",
+        f"{origin[0]} + (id * 21 % 1600 div 40 - 19.5d) / 41 * {side}d AS lat",
+        f"{origin[1]} + (id * 21 % 40 - 19.5d) / 41 * {side}d AS lon",
+    )
+    lone = spark.range(64 * 64).selectExpr(
+        "id + 20000000", f"{origin[0]} + (id div 64 - 32) * {side}d", f"{origin[1]} + (id % 64 - 32) * {side}d"
+    )
+    pickups = crowd.union(lone)
+    with point_set(pickups) as points:
+        (quick,), (standard,) = points.assign([quick_zones(pickups)]), refine(points, [first_seeds(pickups, 80)])
+    assert quick.cost <= 1.1 * standard.cost
+
+
 def test_spread_seeds_resolve_pickups_within_a_few_metres(spark):
     points = (SCATTER - SCATTER[0]) * 1e-4 + SCATTER[0]
     found = spread_seeds(pickups_at(spark, points), k=10, attempts=2)[0]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kerbside import ModelError, ZoneMap
-from kerbside.operators.zone_map import MAX_ZONES
+from kerbside.limits import MAX_ZONES
 from kerbside.operators.zone_stats import separation
 from tests.support import brute_force
 from tests.support.made_up import pickups_at
@@ -78,8 +78,15 @@ def test_a_saved_map_comes_back_exactly_and_is_never_replaced(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "n_rows, zone_id, lat", [(0, "id", "1d"), (MAX_ZONES + 1, "id", "1d"), (2, "1L", "1d"), (1, "id", "double('nan')")]
+    "n_rows, zone_id, lat",
+    [(0, "id", "1d"), (MAX_ZONES.default + 1, "id", "1d"), (2, "1L", "1d"), (1, "id", "double('nan')")],
 )
 def test_empty_oversized_ambiguous_and_infinite_maps_are_refused(spark, n_rows, zone_id, lat):
     with pytest.raises(ModelError):
         ZoneMap.from_table(spark.range(n_rows).selectExpr(f"{zone_id} AS zone_id", f"{lat} AS lat", "1d AS lon"))
+
+
+def test_a_session_can_allow_larger_maps(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_ZONES.setting, 2500)
+    assert len(ZoneMap.from_table(session.range(2500).selectExpr("id AS zone_id", "1d AS lat", "1d AS lon"))) == 2500
