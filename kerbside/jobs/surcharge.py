@@ -1,6 +1,7 @@
 """Training the surcharge model from trip files, and scoring trip files with it."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from kerbside.operators.surcharge_fit import fit_by_lbfgs, fit_by_newton
 from kerbside.operators.surcharge_metrics import class_outcomes, class_report
 from kerbside.operators.surcharge_model import FIXED_MODEL, WEIGHT_COLUMNS, SurchargeModel
 from kerbside.operators.training_set import training_set
-from kerbside.sources.files import Folder, require_new
+from kerbside.sources.files import require_new
 from kerbside.sources.prediction_text import write_prediction_text
-from kerbside.sources.schemas import SURCHARGE_EXPORT
-from kerbside.sources.scratch import checkpointed
+from kerbside.sources.schemas import SURCHARGE_EXPORT, TABLES
+from kerbside.sources.tables import local_table
 from kerbside.sources.trip_files import read_trips
 
 log = logging.getLogger(__name__)
@@ -56,12 +57,7 @@ def score_surcharges(
 
 def train_and_save(trips: DataFrame, model_path: str, solver: str = "newton") -> DataFrame:
     """Fit one model per surcharge, save the weights, and report each one's training loss and accuracy."""
-    require_new(trips.sparkSession, model_path)
-    with training_set(labelled_examples(trips)) as training:
-        model = SOLVERS[solver](training)
-        model.save(trips.sparkSession, model_path)
-        report = class_report(model, training.examples)
-        return checkpointed(report.select(*WEIGHT_COLUMNS, "n_rows", "n_positive", "log_loss", "accuracy_pct"))
+    return _train(trips, require_new(trips.sparkSession, model_path), solver)
 
 
 def score_and_write(trips: DataFrame, model: SurchargeModel, output_folder: str) -> Scored:
@@ -73,18 +69,30 @@ def score_and_write(trips: DataFrame, model: SurchargeModel, output_folder: str)
     return Scored(predictions, accuracy_pct)
 
 
-def train_then_score(train: DataFrame, test: DataFrame, model_path: str, output_folder: str) -> DataFrame:
+def train_then_score(
+    read_train: Callable[[], DataFrame], test: DataFrame, model_path: str, output_folder: str
+) -> DataFrame:
     """Score `test` with the model saved at `model_path`, and report per class how it did.
 
-    The model is trained only if it has not been saved yet, so a restart goes straight to scoring.
+    The training trips are read only if no whole model has been saved yet. Its training loss is saved
+    with the weights, so a restart needs nothing else to give the same report.
     """
-    spark = train.sparkSession
-    with training_set(labelled_examples(train)) as training:
-        if not Folder(spark, model_path).exists():
-            fit_by_newton(training).save(spark, model_path)
-        model = SurchargeModel.load(spark, model_path)
-        report = class_report(model, training.examples)
-        trained = checkpointed(report.select(*WEIGHT_COLUMNS, F.col("log_loss").alias("train_log_loss")))
+    spark = test.sparkSession
+    if not SurchargeModel.is_saved(spark, model_path):
+        _train(read_train(), model_path, "newton")
+    model = SurchargeModel.load(spark, model_path)
+    trained = spark.read.schema(f"{TABLES['surcharge_weights']}, train_log_loss double").parquet(model_path)
     accuracy_pct = score_and_write(test, model, output_folder).accuracy_pct
     outcomes = class_outcomes(model, model.predict(labelled_examples(test)))
     return trained.join(outcomes, "class_index").withColumn("accuracy_pct", F.lit(accuracy_pct).cast("double"))
+
+
+def _train(trips: DataFrame, model_path: str, solver: str) -> DataFrame:
+    spark = trips.sparkSession
+    with training_set(labelled_examples(trips)) as training:
+        model = SOLVERS[solver](training)
+        report = class_report(model, training.examples)
+        report = report.select(*WEIGHT_COLUMNS, "n_rows", "n_positive", "log_loss", "accuracy_pct")
+        rows = sorted(report.collect())
+    model.save(spark, model_path, train_log_loss=[row.log_loss for row in rows])
+    return local_table(spark, rows, report.schema.toDDL())

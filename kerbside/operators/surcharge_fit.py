@@ -26,15 +26,20 @@ DESCENT_START = ClassModel(class_index=0, class_value=0.3, intercept=3.0, w_lon=
 DESCENT_RATE = 0.0001
 DESCENT_STEPS = 10
 
-ROWS_FOR_GUESS = 200_000
 _GUESS_TASKS = 8
 # This keeps a first guess moderate where the sample misses a rare class.
 _GUESS_PENALTY = 1e-8
 
 
-def fit_by_newton(training: TrainingSet, class_values: Sequence[float] = CLASS_VALUES) -> SurchargeModel:
-    """The model with the lowest loss in every class, without penalty."""
-    return _as_model(class_values, _solve(training, class_values, np.zeros(len(class_values))).weights)
+def fit_by_newton(
+    training: TrainingSet, class_values: Sequence[float] = CLASS_VALUES, guess_rows: int | None = None
+) -> SurchargeModel:
+    """The model with the lowest loss over all rows in every class, without penalty.
+
+    The search starts from zero, or from a fit on a sample of about `guess_rows` rows. On a large set
+    that saves most of the full passes; the optimum is the same.
+    """
+    return _as_model(class_values, _solve(training, class_values, np.zeros(len(class_values)), guess_rows).weights)
 
 
 def fit_and_test(
@@ -43,16 +48,18 @@ def fit_and_test(
     penalties: Sequence[float] = (0.0,),
     with_intercept: bool = False,
     class_values: Sequence[float] = CLASS_VALUES,
+    guess_rows: int | None = None,
 ) -> DataFrame:
     """Fit every class under every penalty, and measure all the fits in one pass over `test`.
 
     The minimised `objective` is the mean training loss plus penalty / 2 times the squared weights.
     `is_best` marks each class's lowest `test_log_loss`, and the larger penalty wins a tie.
+    `guess_rows` is as in `fit_by_newton`.
     """
     indexes, strengths = zip(*product(range(len(class_values)), penalties))
     targets = [class_values[index] for index in indexes]
     with training_set(train, with_intercept) as training:
-        best = _solve(training, targets, np.array(strengths))
+        best = _solve(training, targets, np.array(strengths), guess_rows)
     with training_set(test, with_intercept, may_be_empty=True) as held_out:
         test_loss = held_out.loss(targets, best.weights).value
 
@@ -115,16 +122,13 @@ def descend(
     return history
 
 
-def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarray) -> Minimum:
-    """The best weights over all rows, for each pair of class value and penalty.
-
-    On a large set a sample supplies the first guess, which saves most of the full passes.
-    """
+def _solve(training: TrainingSet, targets: Sequence[float], penalties: np.ndarray, guess_rows: int | None) -> Minimum:
+    """The best weights over all rows, for each pair of class value and penalty."""
     guess = None
-    if training.n_rows > 10 * ROWS_FOR_GUESS:
-        drawn = training.examples.sample(ROWS_FOR_GUESS / training.n_rows, seed=0).repartition(_GUESS_TASKS)
+    if guess_rows:
+        drawn = training.examples.sample(min(guess_rows / training.n_rows, 1.0), seed=0).repartition(_GUESS_TASKS)
         with training_set(drawn, training.with_intercept, may_be_empty=True) as sample:
-            guess = _solve(sample, targets, penalties + _GUESS_PENALTY).weights
+            guess = _solve(sample, targets, penalties + _GUESS_PENALTY, None).weights
     stiffness = training.n_rows * penalties[:, None, None] * np.eye(training.n_weights)
     return minimise(partial(training.loss, targets), np.zeros((len(targets), training.n_weights)), stiffness, guess)
 

@@ -1,5 +1,7 @@
 """Training, applying and testing surcharge models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ def surcharge_train_then_score(
     The text lines go to `output`. A model that is already at `model_path` is not trained again.
     """
     model_path = model_path or fresh_path(spark, "surcharge-model")
-    train, test = (read_table(spark, data_dir, name) for name in ("surcharge_train", "surcharge_test"))
-    return train_then_score(train, test, model_path, new_output(spark, output, "surcharge-pairs"))
+    read_train = partial(read_table, spark, data_dir, "surcharge_train")
+    test = read_table(spark, data_dir, "surcharge_test")
+    return train_then_score(read_train, test, model_path, new_output(spark, output, "surcharge-pairs"))
 
 
 def surcharge_lbfgs_fit(spark: SparkSession, data_dir: str, class_value: float = CLASS_VALUES[0]) -> DataFrame:

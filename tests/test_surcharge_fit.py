@@ -1,19 +1,22 @@
 """Fitted weights are near the optimum, and every reported figure follows from them."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from kerbside import InputError, SurchargeModel
 from kerbside.jobs import surcharge as jobs
-from kerbside.operators import surcharge_fit
 from kerbside.operators.surcharge_fit import descend, fit_by_lbfgs, fit_by_newton
 from kerbside.operators.surcharge_model import CLASS_VALUES, ClassModel
 from kerbside.operators.training_set import TrainingSet, training_set
 from kerbside.plans import surcharge
 from kerbside.plans.inputs import stored_zones, training_examples
-from kerbside.sources.tables import local_table, read_table
-from tests.support import brute_force
+from kerbside.sources.tables import local_table
+from tests.support import brute_force, made_up
 from tests.support.brute_force import assert_near_optimal, labelled_rows, mean_loss
+from tests.support.compare import assert_same_rows
+from tests.support.faults import stopped
 
 EXAMPLES = "lon double, lat double, time_in_hours double, surcharge double"
 
@@ -30,9 +33,9 @@ def held_out_loss(features, is_positive, weights):
     return pytest.approx(mean_loss(features, is_positive, weights)) if len(features) else None
 
 
-@pytest.mark.parametrize("rows_for_guess", [surcharge_fit.ROWS_FOR_GUESS, 25], ids=["from zero", "from a sample"])
-def test_training_saves_near_optimal_weights(spark, data_dir, tmp_path, monkeypatch, rows_for_guess):
-    monkeypatch.setattr(surcharge_fit, "ROWS_FOR_GUESS", rows_for_guess)
+@pytest.mark.parametrize("guess_rows", [None, 25], ids=["from zero", "from a sample"])
+def test_training_saves_near_optimal_weights(spark, data_dir, tmp_path, monkeypatch, guess_rows):
+    monkeypatch.setitem(jobs.SOLVERS, "newton", partial(fit_by_newton, guess_rows=guess_rows))
     path = str(tmp_path / "model")
     rows = sorted(jobs.train_surcharges(spark, f"{data_dir}/surcharge_train.parquet", path).collect())
     assert [row[:2] for row in rows] == list(enumerate(CLASS_VALUES))
@@ -111,12 +114,19 @@ def test_scoring_follows_from_the_saved_weights(spark, data_dir, tmp_path):
     assert sorted(lines) == sorted(str(pair) for pair in np.column_stack([actual, predicted]).tolist())
 
 
-def test_a_restart_scores_without_training_again(spark, odd_dir, tmp_path, monkeypatch):
-    train, test = (read_table(spark, odd_dir, name) for name in ("surcharge_train", "surcharge_test"))
-    first = jobs.train_then_score(train, test, str(tmp_path / "model"), str(tmp_path / "first"))
-    monkeypatch.delattr(jobs, "fit_by_newton")
-    second = jobs.train_then_score(train, test, str(tmp_path / "model"), str(tmp_path / "second"))
-    assert sorted(first.drop("train_log_loss").collect()) == sorted(second.drop("train_log_loss").collect())
+def test_a_restart_scores_from_the_saved_model_alone(spark, odd_dir, tmp_path):
+    run = partial(surcharge.surcharge_train_then_score, spark, model_path=str(tmp_path / "model"))
+    first = run(odd_dir).collect()
+    test_only = made_up.write_tables(tmp_path / "data", {"surcharge_test": made_up.odd_tables()["surcharge_test"]})
+    assert sorted(run(test_only).collect()) == sorted(first)
+
+
+def test_a_run_stopped_during_the_save_recovers(spark, odd_dir, tmp_path):
+    run = partial(surcharge.surcharge_train_then_score, spark, odd_dir, model_path=str(tmp_path / "model"))
+    (tmp_path / "model" / "_temporary").mkdir(parents=True)
+    with stopped("before"):
+        run()
+    assert_same_rows(run(), run(model_path=None).collect())
 
 
 def test_a_corrupt_position_does_not_end_the_fit_early(spark, sample_dir):
