@@ -11,10 +11,14 @@ from kerbside.functions.clock import SLOTS
 from kerbside.functions.numeric import constant, ratio
 from kerbside.operators.kmeans import distinct_points
 from kerbside.operators.zone_map import ZoneMap
+from kerbside.session import default_settings
+from kerbside.sources.scratch import checkpointed
 from kerbside.sources.tables import local_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Spark sorts a task's rows once it holds 128 sketches. This many take at most 128 MB, and serve 680 zones.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
 _BUCKETS = 4096
 _MISS_PROBABILITY = 1e-6
 
@@ -35,7 +39,8 @@ def distinct_point_counts(zoned: DataFrame) -> DataFrame:
     n_trips = F.count("*")
     n_points = F.hll_sketch_estimate(F.hll_sketch_agg("point", _SKETCH_BITS))
     groups = zoned.withColumn("point", F.xxhash64("lat", "lon")).groupBy("zone_id", "time_slot")
-    return groups.agg(n_trips.alias("n_trips"), F.least(n_points, n_trips).alias("n_points"))
+    with default_settings(zoned.sparkSession, _SKETCHES_IN_MEMORY):
+        return checkpointed(groups.agg(n_trips.alias("n_trips"), F.least(n_points, n_trips).alias("n_points")))
 
 
 def frequent_points(pickups: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Measuring surcharge models on labelled examples. Each measure reads the examples once."""
+"""Measuring surcharge models on labelled examples."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.logistic import log_loss
 from kerbside.functions.numeric import constant, percent, ratio, total
+from kerbside.operators.selection import with_range_number
 from kerbside.operators.surcharge_model import SurchargeModel
 
 THRESHOLDS_PCT = range(5, 100, 5)
@@ -147,23 +149,23 @@ def area_under_roc(model: SurchargeModel, examples: DataFrame) -> DataFrame:
     """Per class, the exact share of positive-negative pairs that the margin orders rightly; ties count half.
 
     Each positive beats the negatives below it, so a running count replaces the pairs. That count
-    runs in parallel within ranges of distinct margins, and then over the ranges' totals.
+    runs in parallel within ranges of distinct margins, and then over the ranges' totals. The margins
+    are shuffled twice: to merge equal ones, and into their ranges.
     """
-    n_ranges = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     positive, negative = F.col("n_positive"), F.col("n_negative")
     totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
     in_range = F.sum(negative).over(Window.partitionBy("class_index", "range").orderBy("margin"))
-    over_ranges = F.sum(negative).over(Window.partitionBy("class_index").orderBy("lowest"))
-    per_class = (
+    over_ranges = F.sum(negative).over(Window.partitionBy("class_index").orderBy("range"))
+    per_margin = (
         model.by_class(examples)
         .groupBy("class_index", "margin")
         .agg(F.count_if("is_actual").alias("n_positive"), F.count_if(~F.col("is_actual")).alias("n_negative"))
-        .repartitionByRange(n_ranges, "class_index", "margin")
-        .withColumn("range", F.spark_partition_id())
-        .repartitionById(n_ranges, "range")
+    )
+    per_class = (
+        with_range_number(per_margin, "margin", _margin_bounds(model, examples), "range")
         .withColumn("wins", positive * (in_range - negative / 2))
         .groupBy("class_index", "range")
-        .agg(F.min("margin").alias("lowest"), *totals)
+        .agg(*totals)
         .withColumn("wins", F.col("wins") + positive.cast("double") * (over_ranges - negative))
         .groupBy("class_index")
         .agg(*totals)
@@ -173,6 +175,14 @@ def area_under_roc(model: SurchargeModel, examples: DataFrame) -> DataFrame:
     return complete.select("class_index", "class_value", "n_positive", "n_negative", auc)
 
 
+def _margin_bounds(model: SurchargeModel, examples: DataFrame) -> list[float]:
+    """Rough quantiles that cut each class's margins into a range per shuffle partition. They only share out work."""
+    n_ranges = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = [part / n_ranges for part in range(n_ranges)]
+    quantiles = examples.agg(*(F.percentile_approx(each.margin(), levels, 4 * n_ranges) for each in model.classes))
+    return sorted({bound for bounds in quantiles.first() for bound in bounds or () if math.isfinite(bound)})
+
+
 def _for_every_class(model: SurchargeModel, figures: DataFrame, *sums: str) -> DataFrame:
     """Join a few figures per class to the model's rows; without examples the `sums` are zero."""
     joined = model.to_table(figures.sparkSession).join(F.broadcast(figures), "class_index", "left")

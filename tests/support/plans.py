@@ -12,6 +12,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_values(result: DataFrame, name: str) -> list[int]:
+    """A metric of each operator that has it, in the plan of a result that has been collected."""
+    values, pending = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        if node.metrics().contains(name):
+            values.append(node.metrics().apply(name).value())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return values
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Fill a list with the plan of everything that ran in the block, the passes of a fit included."""

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from kerbside import ZoneMap
+from kerbside.operators import estimates
 from kerbside.plans import demand, surcharge, zones
 from kerbside.plans.inputs import zoned_pickups
-from tests.support.plans import plan_of, recorded_plans
+from tests.support.plans import metric_values, plan_of, recorded_plans
 
 
 def scans_of(table, plans):
@@ -48,3 +49,19 @@ def test_iterations_folds_and_batches_do_not_read_the_trips_again(spark, odd_dir
     with recorded_plans(spark) as plans:
         query(spark, odd_dir).collect()
     assert scans_of("trip_records", plans) == scans
+
+
+def test_margins_are_shuffled_only_twice_for_the_area_under_the_curve(spark, odd_dir):
+    plan = plan_of(surcharge.surcharge_auc(spark, odd_dir))
+    below_the_running_count = plan[plan.rindex("Window ") :]
+    assert below_the_running_count.count("Exchange") == 2 and "rangepartitioning" not in plan
+
+
+def test_the_sketches_of_all_zones_and_slots_need_no_sort(spark, monkeypatch):
+    def run_and_count_fallbacks(rows):
+        rows.collect()
+        return metric_values(rows, "numTasksFallBacked")
+
+    monkeypatch.setattr(estimates, "checkpointed", run_and_count_fallbacks)
+    zoned = spark.range(50_000).selectExpr("id % 80 AS zone_id", "id % 11 AS time_slot", "id AS lat", "0 AS lon")
+    assert estimates.distinct_point_counts(zoned) == [0, 0]
