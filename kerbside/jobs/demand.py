@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.errors import InputError
@@ -13,7 +13,7 @@ from kerbside.operators.demand_model import ALPHA, ALPHAS, TOP_ZONES, DemandMode
 from kerbside.operators.features import PICKUP_COLUMNS, usable_pickups
 from kerbside.operators.kmeans import ITERATIONS, ZONES, fit_zones
 from kerbside.operators.split import split_holdout
-from kerbside.sources.row_ids import numbered_in_file_order
+from kerbside.sources.row_ids import with_ids_in_file_order
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import local_table, write_table
@@ -89,9 +89,14 @@ def load_trips(
     if only is not None:
         trips = trips.select(*(name for name in trips.columns if name in only))
     if "trip_id" not in trips.columns:
-        return numbered_in_file_order(trips, fresh_path(spark, "typed-trips"), "trip_id")
-    if not is_parquet(input_path):
-        trips = write_table(trips, fresh_path(spark, "typed-trips"))
-    if not trips.where("trip_id IS NULL AND lpep_pickup_datetime IS NOT NULL").isEmpty():
+        return with_ids_in_file_order(trips, input_path, fresh_path(spark, "typed-trips"), "trip_id")
+    lacks_id = F.col("trip_id").isNull() & F.col("lpep_pickup_datetime").isNotNull()
+    if is_parquet(input_path):
+        n_lacking = trips.where(lacks_id).count()
+    else:
+        parsed = Observation()
+        trips = write_table(trips.observe(parsed, F.count_if(lacks_id).alias("n")), fresh_path(spark, "typed-trips"))
+        n_lacking = parsed.get["n"]
+    if n_lacking:
         raise InputError(f"{input_path} has trips without a whole number as trip_id, so their order is unknown")
     return trips

@@ -1,11 +1,17 @@
 """Ids and line numbers for rows that come without a key."""
 
-from collections import Counter
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.tables import local_table, write_table
+from kerbside.errors import InputError
+from kerbside.operators.lookup_join import join_lookup
+from kerbside.sources.tables import write_table
+
+# An id in file order holds a place in a file of up to a terabyte, below the rank of that file.
+_PLACE_BITS = 40
+MAX_FILES = 1 << (63 - _PLACE_BITS)
+# The bits of a generated id that count the rows of its task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def with_row_ids(rows: DataFrame, path: str, name: str = "row_id") -> DataFrame:
@@ -17,19 +23,39 @@ def with_row_ids(rows: DataFrame, path: str, name: str = "row_id") -> DataFrame:
     return write_table(rows.select(F.monotonically_increasing_id().alias(name), "*"), path)
 
 
-def numbered_in_file_order(rows: DataFrame, path: str, name: str, per_file: bool = False) -> DataFrame:
-    """Number freshly read rows 1, 2, ... by file name and place in the file, or anew `per_file`.
+def with_ids_in_file_order(rows: DataFrame, source: str, path: str, name: str) -> DataFrame:
+    """Give rows freshly read from `source` ids that rise, with gaps, by file name and place in the file.
+
+    The ids are made in the one pass that writes the rows to `path`. Only the ranks of the files are
+    broadcast, as two numbers for each of at most `MAX_FILES`.
+    """
+    if len(rows.inputFiles()) > MAX_FILES:
+        raise InputError(f"{source} has more than {MAX_FILES} files, which is too many to number")
+    file = F.xxhash64("_metadata.file_path").alias("_file")
+    rank = F.row_number().over(Window.orderBy("path")).cast("bigint") - 1
+    listing = rows.sparkSession.read.format("binaryFile").load(source).select(file, "path")
+    ranks = listing.select("_file", rank.alias("_rank"))
+    placed = rows.select("*", file, _place_in_file(rows).alias("_place")).join(F.broadcast(ranks), "_file")
+    row_id = F.shiftleft("_rank", _PLACE_BITS) + F.col("_place")
+    return write_table(placed.select(row_id.alias(name), "*").drop("_file", "_rank", "_place"), path)
+
+
+def numbered_per_file(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Number the freshly read rows of each file 1, 2, ..., however many tasks have read it.
 
-    Spark hands file blocks to tasks by size, not by name. Row ids are consecutive within a block,
-    though, so only the blocks need ordering, and Spark keeps a list of those in any case.
+    Row ids are consecutive within a block of a file, so a running total over its blocks places them all.
     """
-    block = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
-    with_ids = with_row_ids(rows.withColumns(block), path, name)
-    shifts, rows_before = [], Counter()
-    for file, offset, first_id, size in sorted(with_ids.groupBy(*block).agg(F.min(name), F.count("*")).collect()):
-        series = file if per_file else None
-        shifts.append((file, offset, rows_before[series] + 1 - first_id))
-        rows_before[series] += size
-    per_block = local_table(rows.sparkSession, shifts, "_file string, _offset bigint, _shift bigint")
-    numbered = with_ids.join(per_block, list(block)).withColumn(name, F.col(name) + F.col("_shift"))
-    return numbered.drop(*per_block.columns)
+    block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"))
+    with_ids = with_row_ids(rows.withColumn("_block", block), path, name)
+    blocks = with_ids.groupBy("_block").agg(F.max(name).alias("last_id"), F.count("*").alias("size"))
+    last_line = F.sum("size").over(Window.partitionBy("_block.file").orderBy("_block.offset"))
+    shifts = blocks.select("_block", (last_line - F.col("last_id")).alias("_shift"))
+    numbered = join_lookup(with_ids, shifts, "_block", "inner", numbered_by=name)
+    return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop(*shifts.columns)
+
+
+def _place_in_file(rows: DataFrame) -> Column:
+    if "row_index" in rows.select("_metadata").schema[0].dataType.names:
+        return F.col("_metadata.row_index")
+    # A task reads fewer lines than a block has bytes, so its count never reaches the next block's offset.
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)

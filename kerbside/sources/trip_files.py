@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from kerbside.errors import InputError
 from kerbside.functions.clock import parse_exported_time
-from kerbside.sources.row_ids import numbered_in_file_order
+from kerbside.sources.row_ids import numbered_per_file
 from kerbside.sources.scratch import fresh_path
 
 CSV_DIALECT = {
@@ -58,9 +58,12 @@ def read_trip_csv(spark: SparkSession, path: str, schema: str | None, multi_line
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The unparsed files in a folder, as `file_name`, `line_no` and `line_text`. Large files are split."""
-    # Spark reports names with percent escapes, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """The unparsed files in a folder, as `file_name`, `line_no` and `line_text`. Large files are split.
+
+    A file is named by its full path, so files of one name in different folders stay apart.
+    """
+    # Spark reports paths with percent escapes, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(folder).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
-    numbered = numbered_in_file_order(lines, fresh_path(spark, "numbered-lines"), "line_no", per_file=True)
+    numbered = numbered_per_file(lines, fresh_path(spark, "numbered-lines"), "line_no")
     return numbered.select("file_name", "line_no", "line_text")

@@ -1,5 +1,7 @@
 """The commands, end to end, on CSV files that are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from kerbside.cli import main, named_queries
@@ -45,7 +47,17 @@ def test_loading_a_folder_twice_adds_its_files_once(tmp_path, tmp_path_factory,
     tables = str(tmp_path_factory.mktemp("tables"))
     for _ in range(2):
         main(["load", str(tmp_path), tables])
-        assert capsys.readouterr().out.replace(" ", "").count("|trips.csv|20|0|") == 1
+        assert capsys.readouterr().out.replace(" ", "").count("/trips.csv|20|0|") == 1
+
+
+def test_files_of_one_name_in_two_folders_both_load(trip_file, tmp_path_factory, capsys):
+    tables, lines = str(tmp_path_factory.mktemp("tables")), Path(trip_file).read_text().splitlines()
+    for n_trips in (3, 7):
+        folder = tmp_path_factory.mktemp("uploads")
+        (folder / "trips.csv").write_text("\n".join(lines[: n_trips + 1]))
+        main(["load", str(folder), tables])
+        ledger = capsys.readouterr().out.replace(" ", "")
+    assert "/trips.csv|3|0|" in ledger and "/trips.csv|7|0|" in ledger
 
 
 @pytest.mark.usefixtures("trip_file")

@@ -4,6 +4,8 @@ import math
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from kerbside.sources.versioned import VersionedTables
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped
+from tests.support.plans import plan_of, recorded_plans
 
 HEADER = "Pickup_latitude,LPEP_PICKUP_DATETIME,Pickup_longitude"
 PAIRS = "actual double, predicted double"
@@ -73,18 +76,30 @@ def test_files_without_ids_are_numbered_in_file_order(small_blocks, tmp_path):
     def lines(first, last):
         return [HEADER, *(f"{lat},2024-03-01 08:15:00,0" for lat in range(first, last))]
 
-    numbered = load_trips(small_blocks, write(tmp_path, a=lines(0, 5), b=lines(5, 900), c=lines(900, 950)))
+    with recorded_plans(small_blocks) as plans:
+        numbered = load_trips(small_blocks, write(tmp_path, a=lines(0, 5), b=lines(5, 900), c=lines(900, 950)))
+    assert not any("hashpartitioning" in plan for plan in plans) and "Join" not in plan_of(numbered)
     # Spark cuts files differently when executors come and go.
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 2500)
-    assert sorted(numbered.select("trip_id", "pickup_latitude").collect()) == list(enumerate(range(950), start=1))
+    by_id = dict(numbered.select("trip_id", "pickup_latitude").collect())
+    assert [by_id[trip_id] for trip_id in sorted(by_id)] == list(range(950))
     assert set(numbered.where("pickup_latitude > 400").collect()) <= set(numbered.collect())
 
 
+def test_parquet_files_without_ids_are_numbered_in_file_order(spark, tmp_path):
+    (folder := tmp_path / "trips.parquet").mkdir()
+    for name, lats in {"b 5%": range(3, 4000), "a": range(3)}.items():
+        pq.write_table(pa.table(dict.fromkeys(PICKUP_COLUMNS, lats)), folder / name, row_group_size=500)
+    by_id = dict(load_trips(spark, str(folder)).select("trip_id", "pickup_latitude").collect())
+    assert [by_id[trip_id] for trip_id in sorted(by_id)] == list(range(4000))
+
+
 def test_uploaded_lines_keep_their_file_number_and_text(small_blocks, tmp_path):
     files = {name: lines * 9 for name, lines in made_up.ODD_FILES.items() if None not in lines} | {"a+b 5%.csv": [""]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
-    assert_same_rows(read_numbered_lines(small_blocks, str(tmp_path)), made_up.csv_lines(files))
+    by_path = {f"file:{tmp_path / name}": lines for name, lines in files.items()}
+    assert_same_rows(read_numbered_lines(small_blocks, str(tmp_path)), made_up.csv_lines(by_path))
 
 
 def test_an_unreadable_id_is_refused_rather_than_lost_in_the_split(spark, tmp_path):
