@@ -1,13 +1,11 @@
 """A saved demand model that grows batch by batch."""
 
-from datetime import datetime
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.errors import ModelError
+from kerbside.errors import InputError, ModelError
 from kerbside.operators.demand_model import COUNTS_SCHEMA, DemandModel
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.schemas import TABLES
@@ -15,6 +13,12 @@ from kerbside.sources.versioned import Draft, Version, VersionedTables
 
 # Counts mean nothing without the zone map they were taken under, so the two are kept together.
 MODEL_TABLES = {"zones": TABLES["zone_centroids"], "counts": COUNTS_SCHEMA}
+# A model, or a function that makes one and is called only if none has been saved.
+ModelSource = DemandModel | Callable[[], DemandModel]
+
+
+def made_model(source: ModelSource) -> DemandModel:
+    return source() if callable(source) else source
 
 
 def read_model(version: Version, zones: ZoneMap | None = None) -> DemandModel:
@@ -32,20 +36,23 @@ def write_model(draft: Draft, model: DemandModel) -> None:
 
 
 class DemandStore:
-    """The demand model under `path`, with the spans of arrival time that it has taken in."""
+    """The demand model under `path`, with the ids of the live trips that it has taken in, by day of arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._tables = VersionedTables(spark, path, MODEL_TABLES)
+        merged = "trip_id bigint, received_date date, zone_id bigint, time_slot int, day_no int"
+        self._tables = VersionedTables(spark, path, {**MODEL_TABLES, "merged": merged})
 
     def exists(self) -> bool:
         return bool(self._tables.latest().partitions("counts"))
 
-    def create(self, model: DemandModel) -> None:
+    def create(self, model: DemandModel, may_be_empty: bool = True) -> None:
         """Save the first model. Raises `FileExistsError` if there already is one."""
         if self.exists():
             raise FileExistsError(f"{self._tables.folder.path} already holds a demand model")
         with self._tables.update() as draft:
             write_model(draft, model)
+            if not may_be_empty and draft.read("counts").where(F.col("n_trips") > 0).isEmpty():
+                raise InputError("no usable training trip remains: none has both a pickup time and a finite position")
 
     def load(self) -> DemandModel:
         """The model as it stands now; later merges do not change the returned one."""
@@ -55,33 +62,25 @@ class DemandStore:
         """The model as it was created."""
         return read_model(self._tables.version(1))
 
-    def merge(self, arrivals: DataFrame, start: datetime, end: datetime) -> bool:
-        """Add the usable pickups with `start <= received_at < end`, without reading older trips.
+    def load_or_create(self, source: ModelSource, may_be_empty: bool = True) -> DemandModel:
+        if not self.exists():
+            self.create(made_model(source), may_be_empty)
+        return self.load()
 
-        Any part of that span which is already in the model is skipped. The new counts and the
-        span are published together, so after a stop the same batches can be offered again, even
-        cut differently or in another order. Returns whether any part was new.
+    def merge(self, arrivals: DataFrame) -> bool:
+        """Add the usable pickups whose `trip_id` the model has not taken in. Returns whether there were any.
+
+        Counts and ids are published together, so batches may overlap, come again, come in any order
+        or fill gaps in earlier ones. A redelivery keeps its `received_at`, so only the ids of the days
+        in the batch are consulted.
         """
-        gaps = _uncovered(start.isoformat(), end.isoformat(), self._tables.latest().notes.get("spans", []))
-        if not gaps:
-            return False
-        in_a_gap = reduce(or_, (_received_from(first) & ~_received_from(last) for first, last in gaps))
+        arrivals = arrivals.withColumn("received_date", F.col("received_at").cast("date"))
+        days = [day for (day,) in arrivals.select("received_date").distinct().collect()]
         with self._tables.update() as draft:
             model = read_model(draft)
-            write_model(draft, model.plus(DemandModel.fit(arrivals.where(in_a_gap), model.zones)))
-            draft.notes.setdefault("spans", []).extend(gaps)
-        return True
-
-
-def _received_from(moment: str) -> Column:
-    return F.col("received_at") >= F.lit(moment).cast("timestamp_ntz")
-
-
-def _uncovered(start: str, end: str, spans: list[list[str]]) -> list[list[str]]:
-    """The parts of a span of ISO times that none of the disjoint `spans` covers."""
-    gaps = []
-    for first, last in [*sorted(spans), [end, end]]:
-        if start < min(first, end):
-            gaps.append([start, min(first, end)])
-        start = max(start, last)
-    return gaps
+            unseen = arrivals.dropDuplicates(["trip_id"]).join(draft.read("merged", days), "trip_id", "left_anti")
+            written = draft.append("merged", model.zones.label(unseen), F.col("received_date"), gather=True)
+            if is_new := bool(written.partitions("merged")):
+                added = DemandModel.from_cells(written.read("merged").withColumn("n_trips", F.lit(1)), model.zones)
+                write_model(draft, model.plus(added))
+        return is_new

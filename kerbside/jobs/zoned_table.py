@@ -1,6 +1,8 @@
 """The stored table of zoned trips, kept current as corrections move, add and withdraw trips."""
 
 import math
+from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +11,34 @@ from kerbside.errors import InputError
 from kerbside.operators.features import usable_pickups, with_short_names
 from kerbside.operators.zone_map import ZoneMap
 from kerbside.sources.schemas import TABLES
-from kerbside.sources.scratch import fresh_path
-from kerbside.sources.tables import write_table
-from kerbside.sources.versioned import VersionedTables
+from kerbside.sources.versioned import Draft, Version, VersionedTables
 
 TRIPS_PER_BLOCK = 100_000_000
+COMPACT_SHARE = 0.2
 
 _TRIP = ["trip_id", "pickup_ts", "lon", "lat", "zone_id"]
-_SCHEMAS = {
-    "zones": TABLES["zone_centroids"],
-    "trips": (
-        "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, zone_id bigint,"
-        " correction_id bigint, issued_at timestamp_ntz"
-    ),
-}
+_ROW = (
+    "trip_id bigint, pickup_ts timestamp_ntz, lon double, lat double, zone_id bigint,"
+    " correction_id bigint, issued_at timestamp_ntz"
+)
 
 
 class ZonedTripTable:
     """Zoned trips under `path`, in blocks of neighbouring ids.
 
-    A merge rewrites only the blocks that its corrections touch, and publishes them all at once.
+    A merge appends the corrections that change something to their blocks' `changes`, which reads lay
+    over the `trips`. A block is rewritten only once its changes have grown to a share of its size, so
+    over time merges write a fixed multiple of their corrections, however large the table is.
+
     Each row remembers the correction that made it, and a withdrawn trip stays as a row without a
     zone. That is why repeated and outdated corrections change nothing.
     """
 
+    SCHEMAS = {"zones": TABLES["zone_centroids"], "trips": _ROW, "changes": _ROW}
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._tables = VersionedTables(spark, path, _SCHEMAS)
+        self._tables = VersionedTables(spark, path, self.SCHEMAS)
 
     def exists(self) -> bool:
         return "blocks" in self._tables.latest().notes
@@ -45,40 +48,76 @@ class ZonedTripTable:
         if self.exists():
             raise FileExistsError(f"{self._tables.folder.path} already holds zoned trips")
         n_trips, low, high = trips.agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).first()
-        count = max(math.ceil(n_trips / trips_per_block), 1)
-        blocks = {"first_id": low or 0, "width": (high - low + 1) / count if n_trips else 1.0, "count": count}
+        ids_per_trip = (high - low + 1) / n_trips if n_trips else 1.0
         with self._tables.update() as draft:
-            draft.notes["blocks"] = blocks
+            draft.notes["blocks"] = {"first_id": low or 0, "width": ids_per_trip * trips_per_block}
             draft.replace("zones", zones.to_table(self._spark).coalesce(1))
-            draft.replace("trips", zones.label(usable_pickups(trips)).select(*_TRIP), _block(**blocks))
+            draft.replace("trips", zones.label(usable_pickups(trips)).select(*_TRIP), _block(draft), gather=True)
+            blocks = draft.partitions("trips")
+            draft.notes.update(sizes={block: math.ceil(n_trips / len(blocks)) for block in blocks}, changes={})
+            self._created(draft)
 
-    def merge(self, corrections: DataFrame) -> None:
+    def merge(self, corrections: DataFrame, compact_share: float = COMPACT_SHARE) -> None:
         """Apply each trip's latest correction, by `issued_at` and then `correction_id`."""
         if not self.exists():
             raise InputError(f"{self._tables.folder.path} holds no zoned trips to correct")
         with self._tables.update() as draft:
-            block = _block(**draft.notes["blocks"])
+            before, block = self._tables.latest(), _block(draft)
             touched = [number for (number,) in corrections.select(block).distinct().collect()]
-            stored = draft.read("trips", touched)
-            is_corrected = F.col("correction_id").isNotNull()
+            applied = _versions(before, touched).where(F.col("correction_id").isNotNull())
             offered = _as_rows(corrections, ZoneMap.from_table(draft.read("zones")))
-            # Once written, the winners have a known size, by which Spark chooses how to join them.
-            winners = write_table(
-                _latest(stored.where(is_corrected).unionByName(offered)), fresh_path(self._spark, "corrected-trips")
-            )
-            untouched = stored.where(~is_corrected).join(winners, "trip_id", "left_anti")
-            draft.replace("trips", untouched.unionByName(winners), block)
+            rivals = offered.withColumn("is_applied", F.lit(False)).union(applied.withColumn("is_applied", F.lit(True)))
+            winners = _latest(rivals, "is_applied").where(~F.col("is_applied"))
+
+            written = draft.append("changes", winners, block, gather=True)
+            if blocks := written.partitions("changes"):
+                changed = written.read("changes")
+                draft.notes["changes"] = Counter(draft.notes["changes"]) + _sizes(changed, block)
+                replaced = _latest(_versions(before, blocks).join(changed, "trip_id", "left_semi"))
+                self._merged(draft, replaced, changed)
+        self.compact(compact_share)
+
+    def compact(self, share: float = 0.0) -> None:
+        """Fold their changes into the blocks in which those are over `share` of the rows."""
+        notes = self._tables.latest().notes
+        if due := [block for block, count in notes["changes"].items() if count > share * notes["sizes"].get(block, 0)]:
+            with self._tables.update() as draft:
+                draft.replace("trips", _current(draft, due), _block(draft), gather=True)
+                draft.drop("changes", due)
+                draft.notes["sizes"] |= _sizes(draft.read("trips", due), _block(draft))
+                draft.notes["changes"] = {block: notes["changes"][block] for block in draft.partitions("changes")}
 
     def read(self) -> DataFrame:
         """The trips as they stand, with the `correction_id` applied to each, if any."""
-        trips = self._tables.latest().read("trips")
+        version = self._tables.latest()
+        changed = version.partitions("changes")
+        trips = version.read("trips", set(version.partitions("trips")) - set(changed)).union(_current(version, changed))
         return trips.where(F.col("zone_id").isNotNull()).select(*_TRIP, "correction_id")
 
+    def _created(self, draft: Draft) -> None:
+        """Lets a subclass publish more tables together with the first trips."""
+
+    def _merged(self, draft: Draft, replaced: DataFrame, changed: DataFrame) -> None:
+        """Lets a subclass keep its tables in step as the `replaced` rows give way to the `changed` ones."""
+
+
+def _block(version: Version) -> Column:
+    """The block of a trip id. Ids outside the range known at creation open new blocks of the same width."""
+    blocks = version.notes["blocks"]
+    return F.floor((F.col("trip_id") - float(blocks["first_id"])) / blocks["width"])
+
+
+def _sizes(rows: DataFrame, block: Column) -> Counter:
+    return Counter(dict(rows.groupBy(block.cast("string")).count().collect()))
+
+
+def _versions(version: Version, blocks: Collection) -> DataFrame:
+    return version.read("trips", blocks).union(version.read("changes", blocks))
+
 
-def _block(first_id: int, width: float, count: int) -> Column:
-    """The block of a trip id. Ids outside the range known at creation go to the first or the last one."""
-    number = F.floor((F.col("trip_id") - float(first_id)) / width)
-    return F.greatest(F.lit(0), F.least(number, F.lit(count - 1)))
+def _current(version: Version, blocks: Collection) -> DataFrame:
+    changes = version.read("changes", blocks)
+    return version.read("trips", blocks).join(changes, "trip_id", "left_anti").union(_latest(changes))
 
 
 def _as_rows(corrections: DataFrame, zones: ZoneMap) -> DataFrame:
@@ -88,6 +127,7 @@ def _as_rows(corrections: DataFrame, zones: ZoneMap) -> DataFrame:
     return zoned.withColumn("zone_id", F.when(remains, F.col("zone_id"))).select(*_TRIP, "correction_id", "issued_at")
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("*"), F.struct("issued_at", "correction_id"))
+def _latest(rows: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Each trip's newest row. An original has no correction, and so is the oldest."""
+    newest = F.max_by(F.struct("*"), F.struct("issued_at", "correction_id", *tie_breaks))
     return rows.groupBy("trip_id").agg(newest.alias("newest")).select("newest.*")

@@ -1,5 +1,6 @@
 """Training, asking and testing the demand model over the stored zones."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from itertools import pairwise
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import weekday_name
 from kerbside.functions.numeric import total
+from kerbside.jobs.corrected_model import CorrectedDemandModel
 from kerbside.jobs.demand_store import DemandStore
 from kerbside.operators import demand_answers, demand_metrics, demand_reports
 from kerbside.operators.demand_model import QUESTION, demand_cells
+from kerbside.operators.features import usable_pickups
 from kerbside.plans.inputs import live_pickups, logged_questions, recorded_demand, recorded_pickups, stored_zones
 from kerbside.sources.scratch import fresh_path, new_output
 from kerbside.sources.tables import read_table, write_table
@@ -34,17 +37,12 @@ def demand_model_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def demand_model_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
-    """The saved model after taking in the feed in batches. Run again on `output` to add newer arrivals."""
+    """The saved model after taking in the feed in batches. Run again on `output` to add whatever it lacks."""
     store = DemandStore(spark, output or fresh_path(spark, "demand-model"))
     if not store.exists():
         store.create(recorded_demand(spark, data_dir))
-
-    first, last = read_table(spark, data_dir, "trip_feed").agg(F.min("received_at"), F.max("received_at")).first()
-    if first is not None:
-        period = last + timedelta.resolution - first
-        arrivals = live_pickups(spark, data_dir)
-        for start, end in pairwise(first + period * cut / batches for cut in range(batches + 1)):
-            store.merge(arrivals, start, end)
+    for batch in _in_spans(read_table(spark, data_dir, "trip_feed"), "received_at", batches):
+        store.merge(usable_pickups(batch))
 
     before = store.load_first().counts().withColumnRenamed("n_trips", "n_before")
     after = store.load().counts().where(F.col("feature") != "all")
@@ -52,6 +50,18 @@ def demand_model_merge(spark: SparkSession, data_dir: str, output: str | None =
     return both.selectExpr("zone_id", "feature", "value", "n_before", "n_trips - n_before AS n_added", "n_trips")
 
 
+def demand_model_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
+) -> DataFrame:
+    """The saved model's counts before and after batches of corrections. Safe to run again on `output`."""
+    model = CorrectedDemandModel(spark, output or fresh_path(spark, "corrected-model"))
+    if not model.exists():
+        model.create(read_table(spark, data_dir, "trip_records"), stored_zones(spark, data_dir))
+    for batch in _in_spans(read_table(spark, data_dir, "trip_corrections"), "issued_at", batches):
+        model.merge(batch)
+    return model.counts()
+
+
 def demand_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's share of all trips, and its smoothed profile over slots and weekdays."""
     return recorded_demand(spark, data_dir).likelihoods()
@@ -143,3 +153,13 @@ def demand_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a model retrained every night would have done on each day."""
     return demand_metrics.rolling_backtest(recorded_pickups(spark, data_dir), stored_zones(spark, data_dir))
+
+
+def _in_spans(rows: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+    """The rows in `count` equally long spans of a time column."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is not None:
+        period = last + timedelta.resolution - first
+        cuts = (F.lit((first + period * cut // count).isoformat()).cast("timestamp_ntz") for cut in range(count + 1))
+        for start, end in pairwise(cuts):
+            yield rows.where((F.col(time) >= start) & (F.col(time) < end))

@@ -1,6 +1,7 @@
 """What the queries in `demand` return, in DuckDB SQL."""
 
 from kerbside.plans.common_sql import ALPHAS, GRID, HISTORY, LIVE, RECORDED, WEEKDAYS, distance, scores, statement
+from kerbside.plans.zones_sql import CORRECTED_TRIPS
 
 REQUESTS = """
 requests AS (SELECT DISTINCT *, cab_latitude AS lat, cab_longitude AS lon FROM demand_requests),
@@ -35,6 +36,22 @@ MERGED_COUNTS = statement(
     GROUP BY ALL""",
 )
 
+CORRECTED_COUNTS = statement(
+    HISTORY,
+    f"""final AS MATERIALIZED (
+    SELECT *, hour(pickup_ts) // 2 + 1 AS time_slot, dayname(pickup_ts) AS weekday FROM ({CORRECTED_TRIPS}))""",
+    "removed AS (FROM history SEMI JOIN trip_corrections USING (trip_id))",
+    "added AS (FROM final WHERE correction_id IS NOT NULL)",
+    f"""SELECT zone_id, feature, value, count(*) FILTER (part = 'history') AS n_before,
+       count(*) FILTER (part = 'removed') AS n_removed, count(*) FILTER (part = 'added') AS n_added,
+       count(*) FILTER (part = 'final') AS n_trips
+    FROM (SELECT *, 'history' AS part FROM {_by_feature("history")}
+          UNION ALL SELECT *, 'removed' FROM {_by_feature("removed")}
+          UNION ALL SELECT *, 'added' FROM {_by_feature("added")}
+          UNION ALL SELECT *, 'final' FROM {_by_feature("final")})
+    GROUP BY ALL""",
+)
+
 LIKELIHOODS = statement(
     HISTORY,
     f"counts AS (SELECT *, count(*) AS c FROM {_by_feature('history')} GROUP BY ALL)",

@@ -104,30 +104,37 @@ class Version:
 class Draft(Version):
     """A version being built, with at most one write per table.
 
-    A `partition` is an expression that gives a date, a number or a plain word.
+    A `partition` is an expression that gives a date, a number or a plain word. With `gather`, its rows
+    are first brought together, so that files follow the bytes written and not the tasks that held them.
     """
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Version:
+    def append(self, table: str, rows: DataFrame, partition: Column | None = None, gather: bool = False) -> Version:
         """Add rows to a table, and return a view of just those rows."""
-        written = self._write(table, rows, partition)
+        written = self._write(table, rows, partition, gather)
         stored = self._entries.setdefault(table, {})
         for part, folders in written.items():
             earlier = stored.get(part, [])
             stored[part] = (earlier if len(earlier) < MAX_LISTED_FOLDERS else [self.number - 1]) + folders
         return Version(self._tables, self.number, {"tables": {table: written}, "notes": {}})
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None, gather: bool = False) -> None:
         """Replace a whole table, or only the partitions in which `rows` has a row."""
-        self._entries.setdefault(table, {}).update(self._write(table, rows, partition))
+        self._entries.setdefault(table, {}).update(self._write(table, rows, partition, gather))
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
+    def drop(self, table: str, partitions: Iterable[str]) -> None:
+        """Leave partitions out from this version on. Their files stay."""
+        for part in partitions:
+            del self._entries[table][part]
+
+    def _write(self, table: str, rows: DataFrame, partition: Column | None, gather: bool) -> dict[str, list[str]]:
         folder = self._tables.folder
         name = f"{table}/{self._attempt}"
         rows = rows.to(StructType.fromDDL(self._tables.schemas[table]))
         if partition is None:
             rows.write.parquet(f"{folder.path}/{name}")
             return {_UNPARTITIONED: [name]}
-        rows.withColumn("part", partition).write.partitionBy("part").parquet(f"{folder.path}/{name}")
+        rows = rows.withColumn("part", partition)
+        (rows.hint("rebalance", "part") if gather else rows).write.partitionBy("part").parquet(f"{folder.path}/{name}")
         return {part.removeprefix("part="): [f"{name}/{part}"] for part in folder.names(f"{name}/part=*")}
 
     @cached_property

@@ -3,16 +3,17 @@
 import math
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from kerbside import DemandModel, ModelError, ZoneMap
-from kerbside.jobs.demand import find_hotspots, holdout_accuracy, rank_hotspots
+from kerbside.jobs.demand import evaluate_demand, find_hotspots, holdout_accuracy, rank_hotspots
 from kerbside.jobs.demand_store import DemandStore
 from kerbside.kernels import bayes
 from kerbside.operators.demand_answers import answers_as_of, as_questions, best_within_reach, with_answers
 from kerbside.operators.demand_metrics import accuracy_by_alpha
 from kerbside.plans import demand, demand_sql
-from kerbside.plans.common_sql import RECORDED, statement
+from kerbside.plans.common_sql import HOLDOUT, RECORDED, pickups, statement
 from kerbside.plans.inputs import live_pickups, logged_questions, recorded_demand, recorded_pickups, stored_zones
 from kerbside.sources.tables import local_table
 from tests.support import brute_force, made_up
@@ -97,12 +98,16 @@ def test_batches_count_once_however_they_are_cut_repeated_or_interrupted(spark,
     store, arrivals = DemandStore(spark, str(tmp_path)), live_pickups(spark, odd_dir)
     store.create(recorded_demand(spark, odd_dir))
     created = store.load().counts().collect()
+
+    def received(first, last):
+        return arrivals.where(f"received_at >= '{march(first)}' AND received_at < '{march(last)}'")
+
     with stopped("before"):
-        store.merge(arrivals, march(11), march(12))
+        store.merge(received(11, 12))
     assert_same_rows(store.load().counts(), created)
 
     spans = [(11, 12), (11, 12), (9, 10), (1, 20), (10, 13)]
-    assert [store.merge(arrivals, march(a), march(b)) for a, b in spans] == [True, False, True, True, False]
+    assert [store.merge(received(a, b)) for a, b in spans] == [True, False, True, True, False]
     everything = recorded_pickups(spark, odd_dir).unionByName(arrivals, allowMissingColumns=True)
     assert_same_rows(store.load().counts(), DemandModel.fit(everything, store.load().zones).counts().collect())
 
@@ -115,6 +120,19 @@ def test_a_later_merge_adds_only_newer_arrivals_and_reads_no_old_trip(spark, odd
     assert_matches_sql(demand.demand_model_merge(spark, feed_only, output, 3), demand_sql.MERGED_COUNTS, odd_dir)
 
 
+def test_days_that_come_late_twice_or_in_halves_are_all_merged_once(spark, odd_dir, tmp_path):
+    tables, output = made_up.odd_tables(), str(tmp_path / "model")
+    feed = tables.pop("trip_feed")
+    data = made_up.write_tables(tmp_path / "data", tables)
+    gap = [row for row in feed if row[1].day == 10]
+    # These share their arrival times, the last one included, with trips that are merged before them.
+    tied = [row for row in feed if row[1].day == 12 and row[0] % 2]
+    for rows in ([row for row in feed if row[0] not in {late[0] for late in gap + tied}], gap, gap + tied):
+        made_up.write_file(tmp_path / "data", "trip_feed", rows)
+        merged = demand.demand_model_merge(spark, data, output)
+    assert_matches_sql(merged, demand_sql.MERGED_COUNTS, odd_dir)
+
+
 def test_a_store_is_created_exactly_once(spark, model, tmp_path):
     store = DemandStore(spark, str(tmp_path))
     with pytest.raises(ModelError, match="no demand model"):
@@ -155,3 +173,24 @@ def test_hotspots_from_raw_trips_equal_brute_force(spark, data_dir):
     found = find_hotspots(spark, f"{data_dir}/trip_records.parquet", 4, "Monday")
     expected = [(rank, zone_id, score(zone_id)) for rank, zone_id in enumerate(top_three, start=1)]
     assert_same_rows(found.select("zone_rank", "zone_id", "score"), expected)
+
+
+def test_holdout_accuracy_from_raw_trips_equals_brute_force(spark, sample_dir):
+    columns = "SELECT lat, lon, time_slot, isodow(pickup_ts) FROM usable ORDER BY trip_id"
+    train, test = (
+        np.array(sql_rows(sample_dir, statement(HOLDOUT, pickups("usable", rows), columns)))
+        for rows in ("train_rows", "test_rows")
+    )
+    centres = brute_force.standard_fit(train[:, :2])
+    trained, actual = (brute_force.distances(trips[:, :2], centres).argmin(axis=1) for trips in (train, test))
+    sizes = np.bincount(trained, minlength=len(centres))
+
+    def hits(alpha):
+        scores = sizes / len(train)
+        for feature in (2, 3):
+            counts = [np.bincount(trained, train[:, feature] == value, len(centres)) for value in test[:, feature]]
+            scores = scores * ((np.array(counts) + alpha) / (sizes + alpha * len(set(train[:, feature]))))
+        return int((scores.argmax(axis=1) == actual).sum())
+
+    found = evaluate_demand(spark, f"{sample_dir}/trip_records.parquet", alphas=[0.01, 35.0]).drop("accuracy_pct")
+    assert_same_rows(found, [(alpha, len(train), len(test), hits(alpha)) for alpha in (0.01, 35.0)])
