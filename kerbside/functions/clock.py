@@ -89,3 +89,10 @@ def named_day_number(name: ColumnOrName) -> Column:
 def week_start(time: ColumnOrName) -> Column:
     """The Monday of the time's calendar week."""
     return F.date_sub(as_column(time).cast("date"), F.weekday(time))
+
+
+def next_slot_start(time: ColumnOrName, slot: ColumnOrName, day_no: ColumnOrName) -> Column:
+    """The start of the earliest occurrence of a slot and day that ends after the time."""
+    into_week = F.make_dt_interval(as_column(day_no) - 1, (as_column(slot) - 1) * SLOT_HOURS)
+    this_week = week_start(time).cast("timestamp_ntz") + into_week
+    return F.when(this_week >= slot_start(time), this_week).otherwise(this_week + F.make_dt_interval(F.lit(7)))

@@ -1,12 +1,17 @@
 """The tables that uploaded trip files are loaded into."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.lookup_join import join_lookup
 from kerbside.operators.uploads import check_lines, summarise_files
+from kerbside.sources.files import Folder
+from kerbside.sources.scratch import fresh_path
 from kerbside.sources.versioned import VersionedTables
 
+LINES_PER_BATCH = 1_000_000_000
 TRIP_COLUMNS = ("file_name", "line_no", "pickup_ts", "lon", "lat", "surcharge")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
@@ -31,16 +36,21 @@ class UploadTables:
     def __init__(self, spark: SparkSession, path: str):
         self._tables = VersionedTables(spark, path, _SCHEMAS)
 
-    def load(self, lines: DataFrame) -> None:
-        """Load whole files. A file that the ledger already lists adds nothing."""
-        with self._tables.update() as draft:
-            ledger = draft.read("ledger")
-            if draft.partitions("ledger"):
-                again = ledger.select("file_name").join(lines.select("file_name").distinct(), "file_name", "left_semi")
-                lines = join_lookup(lines, again, "file_name", "left_anti", numbered_by="line_no")
-            kept_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
-            written = draft.append("lines", check_lines(lines).withColumn("line_text", kept_text), F.col("outcome"))
-            draft.replace("ledger", ledger.unionByName(summarise_files(written.read("lines"))))
+    def load(self, lines: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> None:
+        """Load whole files. A file that the ledger already lists adds nothing.
+
+        A backlog is dealt by file into batches of about `lines_per_batch` lines. Each is published on
+        its own, so after a stop only the files of the unfinished batches are loaded.
+        """
+        if self._tables.latest().partitions("ledger"):
+            offered = lines.select("file_name").distinct()
+            again = self.ledger().select("file_name").join(offered, "file_name", "left_semi")
+            lines = join_lookup(lines, again, "file_name", "left_anti", numbered_by="line_no")
+        kept_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
+        for batch in _whole_files(lines, math.ceil(lines.count() / lines_per_batch)):
+            with self._tables.update() as draft:
+                written = draft.append("lines", check_lines(batch).withColumn("line_text", kept_text), F.col("outcome"))
+                draft.append("ledger", summarise_files(written.read("lines")))
 
     def trips(self) -> DataFrame:
         """The accepted lines as typed trips, each with the file and line it came from."""
@@ -53,3 +63,12 @@ class UploadTables:
     def ledger(self) -> DataFrame:
         """One row per loaded file, with what it yielded."""
         return self._tables.latest().read("ledger")
+
+
+def _whole_files(lines: DataFrame, n_batches: int) -> list[DataFrame]:
+    """Several batches are set apart in storage, in one pass, so that each reads only its own lines."""
+    if n_batches <= 1:
+        return [lines] * n_batches
+    spark, path = lines.sparkSession, fresh_path(lines.sparkSession, "upload-backlog")
+    lines.withColumn("batch", F.pmod(F.hash("file_name"), F.lit(n_batches))).write.partitionBy("batch").parquet(path)
+    return [spark.read.schema(lines.schema).parquet(f"{path}/{name}") for name in Folder(spark, path).names("batch=*")]

@@ -26,6 +26,16 @@ class Loss(NamedTuple):
     def curvature(self) -> np.ndarray:
         return np.linalg.diagonal(self.hessian)
 
+    def convex(self) -> "Loss":
+        """This loss without any downward curvature."""
+        values, axes = np.linalg.eigh(self.hessian)
+        return self._replace(hessian=self.hessian - (axes * np.minimum(values, 0)[:, None, :]) @ axes.mT)
+
+    def moved_by(self, step: np.ndarray) -> "Loss":
+        """The second-order estimate of this loss after the weights have moved by `step`."""
+        turn = (self.hessian @ step[..., None])[..., 0]
+        return Loss(self.value + np.vecdot(step, self.gradient + turn / 2), self.gradient + turn, self.hessian)
+
 
 class Minimum(NamedTuple):
     """The best `weights`, their `objective`, and their `loss` without the penalty."""

@@ -1,23 +1,30 @@
 """Streaming jobs, run until they have caught up with a table.
 
-Run one again with the same `output` and it takes in only the files added since.
+Run one again with the same `output` and it takes in only the files added since, under the zone map
+or model that it first started with.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.jobs.upload_tables import LINES_PER_BATCH
 from kerbside.plans.inputs import recorded_demand, stored_surcharge_model, stored_zones
 from kerbside.sources.scratch import fresh_path
 from kerbside.sources.tables import stream_table
 from kerbside.streaming.demand import HotspotRanker, RequestAnswerer
+from kerbside.streaming.outcomes import OutcomeTracker
 from kerbside.streaming.surcharge import SurchargeLearner, SurchargeScorer
 from kerbside.streaming.uploads import UploadLoader
 from kerbside.streaming.zones import ZoneDemandCounter, ZoneLabeller, ZoneTracker
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, lines_per_batch: int = LINES_PER_BATCH
+) -> DataFrame:
     """Load trip files as they are uploaded, and return the ledger of what each yielded."""
-    job = UploadLoader(spark, output or fresh_path(spark, "live-uploads"))
-    # The lines of one upload may lie in several Parquet files, and must not be parted.
+    job = UploadLoader(spark, output or fresh_path(spark, "live-uploads"), lines_per_batch)
+    # The lines of one upload may lie in several Parquet files, so the loader cuts a backlog itself, by upload.
     job.catch_up(stream_table(spark, data_dir, "trip_csv_lines", files_per_batch=None))
     return job.tables.ledger()
 
@@ -45,18 +52,28 @@ def stream_zone_tracking(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_demand_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The top three zones of every slot and weekday, as live trips add to the recorded ones."""
-    job = HotspotRanker(spark, output or fresh_path(spark, "live-hotspots"), recorded_demand(spark, data_dir))
+    train = partial(recorded_demand, spark, data_dir)
+    job = HotspotRanker(spark, output or fresh_path(spark, "live-hotspots"), train)
     job.catch_up(stream_table(spark, data_dir, "trip_feed"))
     return job.ranking()
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer each request once as it arrives, flagging slots and weekdays the model has never seen."""
-    job = RequestAnswerer(spark, output or fresh_path(spark, "live-answers"), recorded_demand(spark, data_dir))
+    train = partial(recorded_demand, spark, data_dir)
+    job = RequestAnswerer(spark, output or fresh_path(spark, "live-answers"), train)
     job.catch_up(stream_table(spark, data_dir, "demand_requests"))
     return job.answers()
 
 
+def stream_request_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each request, the live pickups in the window asked about: all, in the advised zone, and in the fullest."""
+    train = partial(recorded_demand, spark, data_dir)
+    job = OutcomeTracker(spark, output or fresh_path(spark, "live-outcomes"), train)
+    job.catch_up(job.events(*(stream_table(spark, data_dir, name) for name in ("demand_requests", "trip_feed"))))
+    return job.outcomes()
+
+
 def stream_surcharge_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the surcharge of live trips, and return the stored model's accuracy per day."""
     job = SurchargeScorer(spark, output or fresh_path(spark, "live-scores"), stored_surcharge_model(spark, data_dir))

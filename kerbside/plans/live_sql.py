@@ -39,6 +39,27 @@ ANSWERED_REQUESTS = statement(
     FROM requests LEFT JOIN (FROM scores WHERE zone_rank = 1) USING (time_slot, weekday)""",
 )
 
+REQUEST_OUTCOMES = statement(
+    HISTORY,
+    LIVE,
+    GRID,
+    scores("grid"),
+    """occurrences AS (
+    SELECT *, requested_at::DATE + to_days(ahead::INT) + to_hours(2 * (time_slot - 1)) AS start
+    FROM demand_requests JOIN (FROM scores WHERE zone_rank = 1) USING (time_slot, weekday),
+         range(-1, 9) days(ahead))""",
+    """advised AS (
+    SELECT request_id, zone_id, min(start) AS window_start FROM occurrences
+    WHERE dayname(start) = weekday AND start + INTERVAL 2 HOURS > requested_at GROUP BY ALL)""",
+    """served AS (
+    SELECT advised.*, live.zone_id AS pickup_zone, count(trip_id) AS n
+    FROM advised LEFT JOIN live ON pickup_ts >= window_start AND pickup_ts < window_start + INTERVAL 2 HOURS
+    GROUP BY ALL)""",
+    """SELECT request_id, zone_id, window_start, sum(n)::BIGINT AS n_all,
+       sum(if(pickup_zone = zone_id, n, 0))::BIGINT AS n_advised, max(n) AS n_busiest
+    FROM served GROUP BY request_id, zone_id, window_start""",
+)
+
 DAILY_ACCURACY = statement(
     FEED,
     f"""inputs AS (

@@ -1,17 +1,26 @@
 """What the streaming jobs share: starting, removing redeliveries, and applying each batch once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.operators.surcharge_model import SurchargeModel
+from kerbside.operators.zone_map import ZoneMap
 from kerbside.session import NARROW_ARROW_ROWS, default_settings
+from kerbside.sources.files import Folder
 from kerbside.sources.scratch import checkpointed
 from kerbside.sources.versioned import Draft, VersionedTables
 from kerbside.streaming.redeliveries import STATE_SETTINGS, first_deliveries
 
+log = logging.getLogger(__name__)
+
+Model = TypeVar("Model", ZoneMap, SurchargeModel)
+
 
 class StreamJob(ABC):
     """A streaming query whose progress and output live under `path`.
@@ -25,6 +34,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    def pinned(self, model: Model) -> Model:
+        """The zone map or surcharge model that the job first started with, so that all its output rests on one."""
+        folder = Folder(self.spark, self.path)
+        if not folder.exists("model.json"):
+            folder.create_json("model.json", model.to_record())
+        first = model.from_record(folder.read_json("model.json"))
+        if first.to_record() != model.to_record():
+            log.warning("%s goes on with the model it first started with; use a new folder for another", self.path)
+        return first
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep only the rows and columns that the job needs, before they are shuffled."""
         return stream
@@ -81,10 +100,10 @@ class TableKeepingJob(StreamJob):
             self.apply(batch, draft)
 
 
-def add_counts(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str]) -> None:
-    """Add to a table of counts whose first key is a time. Only the months that change are rewritten."""
-    month = F.trunc(F.col(keys[0]).cast("date"), "month")
+def add_counts(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:
+    """Add to a table of counts. Only the periods that change are rewritten, and their new rows are returned."""
     counts = checkpointed(counts)
-    stored = draft.read(table, [name for (name,) in counts.select(month.cast("string")).distinct().collect()])
+    touched = [name for (name,) in counts.select(period.cast("string")).distinct().collect()]
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-    draft.replace(table, stored.unionByName(counts).groupBy(*keys).agg(*sums), month)
+    draft.replace(table, draft.read(table, touched).unionByName(counts).groupBy(*keys).agg(*sums), period, gather=True)
+    return draft.read(table, touched)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.functions.clock import weekday_name
-from kerbside.jobs.demand_store import MODEL_TABLES, read_model, write_model
+from kerbside.jobs.demand_store import MODEL_TABLES, DemandStore, ModelSource, made_model, read_model, write_model
 from kerbside.operators.demand_answers import as_questions, with_answers
 from kerbside.operators.demand_model import QUESTION, TOP_ZONES, DemandModel
 from kerbside.operators.features import usable_pickups
@@ -22,11 +22,11 @@ class HotspotRanker(TableKeepingJob):
 
     SCHEMAS = {**MODEL_TABLES, "ranking": "time_slot int, weekday string, zone_rank int, zone_id bigint, score double"}
 
-    def __init__(self, spark: SparkSession, path: str, first_model: DemandModel):
+    def __init__(self, spark: SparkSession, path: str, first_model: ModelSource):
         super().__init__(spark, path)
         if not self.tables.latest().partitions("counts"):
             with self.tables.update() as draft:
-                _publish(draft, first_model)
+                _publish(draft, made_model(first_model))
         self.zones = read_model(self.tables.latest()).zones
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -47,20 +47,23 @@ def _publish(draft: Draft, model: DemandModel) -> None:
 
 
 class RequestAnswerer(StreamJob):
-    """Appends one answer per request, looked up among the model's answers to all possible questions."""
+    """Appends one answer per request, looked up among the model's answers to all possible questions.
+
+    The `model` is saved on the very first start; a restart answers from the saved one.
+    """
 
     KEY = "request_id"
     _SCHEMA = "request_id bigint, zone_id bigint, score double, is_known boolean"
 
-    def __init__(self, spark: SparkSession, path: str, model: DemandModel):
+    def __init__(self, spark: SparkSession, path: str, model: ModelSource):
         super().__init__(spark, path)
-        self.model = model
+        self.model = DemandStore(spark, f"{path}/model").load_or_create(model)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return as_questions(stream).select("request_id", *QUESTION)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Without the checkpoint, every batch would count the training trips again.
+        # Without the checkpoint, every batch would score all zones again.
         answered = with_answers(stream, checkpointed(self.model.answers())).select(
             "request_id",
             F.get("best_zones", 0).alias("zone_id"),

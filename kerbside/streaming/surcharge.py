@@ -1,24 +1,21 @@
 """Scoring live trips with the surcharge model, and training it further on them."""
 
-from collections.abc import Sequence
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geometry import has_position
-from kerbside.functions.logistic import log_loss
 from kerbside.functions.numeric import percent
-from kerbside.kernels.newton import minimise
 from kerbside.operators.features import labelled_examples, surcharge_inputs
+from kerbside.operators.surcharge_memory import CELLS_SCHEMA, Memory, add_to_cells
 from kerbside.operators.surcharge_model import MODEL_SCHEMA, ClassModel, SurchargeModel
-from kerbside.operators.training_set import FEATURES, TrainingSet
-from kerbside.sources.scratch import checkpointed
+from kerbside.operators.training_set import FEATURES, training_set
 from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
 from kerbside.streaming.base import TableKeepingJob, add_counts
 
+PRIOR_TRIPS = 300
+
 
 class SurchargeScorer(TableKeepingJob):
     """Appends each trip's actual and predicted surcharge, and keeps the accuracy per pickup date."""
@@ -30,7 +27,7 @@ class SurchargeScorer(TableKeepingJob):
 
     def __init__(self, spark: SparkSession, path: str, model: SurchargeModel):
         super().__init__(spark, path)
-        self.model = model
+        self.model = self.pinned(model)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = self.model.predict(surcharge_inputs(stream).where(has_position()))
@@ -44,7 +41,7 @@ class SurchargeScorer(TableKeepingJob):
             F.count("actual").alias("n_labelled"),
             F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct"),
         )
-        add_counts(draft, "daily", counts, ["pickup_date"])
+        add_counts(draft, "daily", counts, ["pickup_date"], F.trunc("pickup_date", "month"))
 
     def predictions(self) -> DataFrame:
         """Every trip scored so far; `actual` is null unless a finite surcharge was billed."""
@@ -56,50 +53,52 @@ class SurchargeScorer(TableKeepingJob):
 
 
 class SurchargeLearner(TableKeepingJob):
-    """Trains a surcharge model further on each batch of labelled trips, reading every trip just once.
+    """Trains a surcharge model further on each batch of labelled trips, never reading a batch again.
 
-    Trips are remembered only as counts and mean features per amount, hour and square of the map.
-    That table grows with the area served, not with the trips. After each batch the weights are
-    fitted to it, so there is no learning rate to tune, and the cut into batches does not matter.
-    `retention` below 1 lets the counts fade with every batch, for habits that change.
+    Each batch is fitted by Newton's method on its own rows and a `Memory` of the earlier ones, so there
+    is no learning rate to tune. Until `prior_trips` trips have been seen, `first_model` stands in for
+    those that are missing, so a few trips cannot undo it. `retention` below 1 lets the memory fade
+    with every batch, for habits that change.
     """
 
-    SQUARE_DEGREES = 1 / 16
-    # A weak pull towards the first model keeps the weights finite while trips are few or one-sided.
-    PULL = 0.01
     SCHEMAS = {
-        "cells": "surcharge double, lon double, lat double, time_in_hours double, n_trips double",
-        "updates": f"update_no int, {MODEL_SCHEMA}, n_trips bigint, batch_loss double, overall_loss double",
+        "cells": CELLS_SCHEMA,
+        "updates": f"update_no int, {MODEL_SCHEMA}, n_trips bigint, batch_loss double, fitted_loss double",
     }
 
-    def __init__(self, spark: SparkSession, path: str, first_model: SurchargeModel, retention: float = 1.0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        first_model: SurchargeModel,
+        retention: float = 1.0,
+        prior_trips: int = PRIOR_TRIPS,
+    ):
         super().__init__(spark, path)
-        self.first_model = first_model
+        self.first_model = self.pinned(first_model)
         self.retention = retention
+        self.prior_trips = prior_trips
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return labelled_examples(stream).select("trip_id", "surcharge", *FEATURES)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        classes = self._model(draft).classes
-        losses = {
-            f"loss_{place}": log_loss(each.margin(), F.col("surcharge") == each.class_value)
-            for place, each in enumerate(classes)
-        }
-        added = checkpointed(self._merge_cells(batch.withColumns({"n_trips": F.lit(1), **losses}), *losses))
-        n_trips, *batch_loss = added.groupBy().sum("n_trips", *losses).first()
-        if not n_trips:
-            return
-        faded = draft.read("cells").withColumn("n_trips", F.col("n_trips") * self.retention).where("n_trips > 0")
-        draft.replace("cells", self._merge_cells(faded.unionByName(added.drop(*losses))))
-
-        classes, overall_loss = self._refit(draft.read("cells"), classes)
-        update_no = draft.notes.get("update_no", 0) + 1
-        draft.notes.update(update_no=update_no, classes=classes)
-        rows = [
-            (update_no, *each, n_trips, before / n_trips, after)
-            for each, before, after in zip(classes, batch_loss, overall_loss)
-        ]
+        class_values, notes = self.first_model.class_values, draft.notes
+        with_intercept = any(each.intercept for each in self.first_model.classes)
+        with training_set(batch, with_intercept, may_be_empty=True) as training:
+            if not training.n_rows:
+                return
+            first = np.array([each.weights[: training.n_weights] for each in self.first_model.classes], dtype=float)
+            before = Memory.from_record(notes["memory"], self.retention) if "memory" in notes else Memory.empty(first)
+            cells = draft.read("cells").withColumn("n_trips", F.col("n_trips") * self.retention).where("n_trips > 0")
+            draft.replace("cells", add_to_cells(cells, training.examples, class_values))
+            after = before.learn(training, cells, draft.read("cells"), class_values, first, self.prior_trips)
+            both = np.vstack([before.weights, after.weights])
+            losses = training.loss(class_values * 2, both).value / training.n_rows
+
+        notes.update(update_no=notes.get("update_no", 0) + 1, memory=after.to_record())
+        figures = zip(self._model(draft).classes, losses.reshape(2, -1).T)
+        rows = [(notes["update_no"], *each, training.n_rows, *pair) for each, pair in figures]
         draft.append("updates", local_table(self.spark, rows, self.SCHEMAS["updates"]).coalesce(1))
 
     def model(self) -> SurchargeModel:
@@ -107,30 +106,14 @@ class SurchargeLearner(TableKeepingJob):
         return self._model(self.tables.latest())
 
     def updates(self) -> DataFrame:
-        """The weights after each batch, with two mean losses.
+        """The weights after each batch, with two mean losses over that batch's `n_trips`.
 
-        `batch_loss` is that of the previous weights on the batch, which they had not seen.
-        `overall_loss` is that of the new weights on all remembered trips.
+        `batch_loss` is that of the previous weights, which had not seen them, and `fitted_loss` that of the new ones.
         """
         return self.tables.latest().read("updates")
 
     def _model(self, version: Version) -> SurchargeModel:
-        return SurchargeModel([ClassModel(*each) for each in version.notes.get("classes", self.first_model.classes)])
-
-    def _refit(self, cells: DataFrame, classes: Sequence[ClassModel]) -> tuple[list[ClassModel], np.ndarray]:
-        """The class models fitted to the cells, starting from `classes`, and their mean losses."""
-        first = self.first_model.classes
-        training = TrainingSet(cells, with_intercept=any(each.intercept for each in first), copies="n_trips")
-        size = training.n_weights
-        rest, guess = (np.array([each.weights[:size] for each in models]) for models in (first, classes))
-        best = minimise(partial(training.loss, self.first_model.class_values), rest, self.PULL * np.eye(size), guess)
-        fitted = [ClassModel(old.class_index, old.class_value, *new) for old, new in zip(classes, best.weights)]
-        return fitted, best.loss.value / training.n_rows
-
-    def _merge_cells(self, rows: DataFrame, *sums: str) -> DataFrame:
-        """Merge trips or cells per amount, hour and square, into their count and mean features."""
-        north, east = (F.rint(F.col(name) / self.SQUARE_DEGREES) for name in ("lat", "lon"))
-        means = [(F.sum(F.col(name) * F.col("n_trips")) / F.sum("n_trips")).alias(name) for name in FEATURES]
-        cells = rows.groupBy("surcharge", north, east, F.floor("time_in_hours"))
-        merged = cells.agg(*means, *(F.sum(name).alias(name) for name in ("n_trips", *sums)))
-        return merged.select("surcharge", *FEATURES, "n_trips", *sums)
+        if "memory" not in version.notes:
+            return self.first_model
+        learned = zip(self.first_model.classes, version.notes["memory"]["weights"])
+        return SurchargeModel([ClassModel(each.class_index, each.class_value, *weights) for each, weights in learned])

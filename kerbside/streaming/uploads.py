@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.jobs.upload_tables import UploadTables
+from kerbside.jobs.upload_tables import LINES_PER_BATCH, UploadTables
 from kerbside.operators.uploads import HEADER_LINE
 from kerbside.streaming.base import StreamJob
 
@@ -18,12 +18,16 @@ class UploadLoader(StreamJob):
 
     KEY = None
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lines_per_batch: int = LINES_PER_BATCH):
         super().__init__(spark, path)
         self.tables = UploadTables(spark, f"{path}/tables")
+        self.lines_per_batch = lines_per_batch
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda lines, _: self.tables.load(_each_file_once(lines)))
+        return stream.writeStream.foreachBatch(self._load)
+
+    def _load(self, lines: DataFrame, batch_id: int) -> None:
+        self.tables.load(_each_file_once(lines), self.lines_per_batch)
 
 
 def _each_file_once(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class ZoneLabeller(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(spark, path)
-        self.zones = zones
+        self.zones = self.pinned(zones)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = with_calendar(self.zones.label(with_short_names(stream), keep_unplaced=True))
@@ -60,7 +60,7 @@ class ZoneDemandCounter(TableKeepingJob):
 
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(spark, path)
-        self.zones = zones
+        self.zones = self.pinned(zones)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window_start = slot_start("pickup_ts").alias("window_start")
@@ -70,7 +70,7 @@ class ZoneDemandCounter(TableKeepingJob):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         keys = ["window_start", "zone_id"]
         counts = batch.groupBy(*keys).agg(F.count("*").alias("n_trips"), F.count_if("is_late").alias("n_late"))
-        add_counts(draft, "demand", counts, keys)
+        add_counts(draft, "demand", counts, keys, F.col("window_start").cast("date"))
 
     def counts(self) -> DataFrame:
         """The counts so far. `n_late` are the trips received after their window had ended."""
@@ -92,7 +92,7 @@ class ZoneTracker(TableKeepingJob):
 
     def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
         super().__init__(spark, path)
-        self.first_zones = zones
+        self.first_zones = self.pinned(zones)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_date = F.col("received_at").cast("date").alias("received_date")

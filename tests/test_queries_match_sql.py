@@ -47,6 +47,7 @@ STATEMENTS = {
     zones.holdout_zone_labels: zones_sql.HOLDOUT_LABELS,
     demand.demand_model_counts: demand_sql.MODEL_COUNTS,
     demand.demand_model_merge: demand_sql.MERGED_COUNTS,
+    demand.demand_model_corrections: demand_sql.CORRECTED_COUNTS,
     demand.demand_likelihoods: demand_sql.LIKELIHOODS,
     demand.demand_score_grid: demand_sql.SCORE_GRID,
     demand.demand_request_answers: demand_sql.REQUEST_ANSWERS,
@@ -83,6 +84,7 @@ STATEMENTS = {
     live.stream_zone_demand: live_sql.WINDOW_COUNTS,
     live.stream_demand_hotspots: live_sql.CURRENT_TOP_ZONES,
     live.stream_request_answers: live_sql.ANSWERED_REQUESTS,
+    live.stream_request_outcomes: live_sql.REQUEST_OUTCOMES,
     live.stream_surcharge_scoring: live_sql.DAILY_ACCURACY,
 }
 

@@ -1,15 +1,19 @@
 """Tables that are loaded, corrected and queried repeatedly."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from kerbside import ZoneMap
+from kerbside import DemandModel, ZoneMap
+from kerbside.jobs.corrected_model import CorrectedDemandModel
 from kerbside.jobs.upload_tables import UploadTables
 from kerbside.jobs.zoned_table import ZonedTripTable
 from kerbside.jobs.zoned_view import count_zone_trips, zoned_view
 from kerbside.operators import lookup_join
-from kerbside.plans import live_sql, trips_sql, zones_sql
+from kerbside.operators.features import with_slot_and_day
+from kerbside.plans import demand_sql, live, live_sql, trips_sql, zones_sql
 from kerbside.plans.inputs import recorded_pickups, stored_zones
 from kerbside.sources.tables import read_table
 from tests.support import made_up
@@ -34,6 +38,16 @@ def test_files_are_loaded_once_and_whole_despite_stops_and_repeats(spark, odd_di
     assert_matches_sql(tables.ledger(), live_sql.UPLOAD_LEDGER, odd_dir)
 
 
+def test_a_backlog_is_loaded_in_batches_that_each_write_only_their_own_ledger_rows(spark, odd_dir, tmp_path):
+    with stopped("after"):
+        live.stream_csv_ingest(spark, odd_dir, str(tmp_path), lines_per_batch=30)
+    assert 0 < UploadTables(spark, str(tmp_path / "tables")).ledger().count() < len(made_up.ODD_FILES)
+    ledger = live.stream_csv_ingest(spark, odd_dir, str(tmp_path), lines_per_batch=30)
+    assert_matches_sql(ledger, live_sql.UPLOAD_LEDGER, odd_dir)
+    written = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "tables" / "ledger").glob("*/*.parquet"))
+    assert written == ledger.count()
+
+
 @pytest.fixture
 def zoned_table(spark, odd_dir, tmp_path):
     table = ZonedTripTable(spark, str(tmp_path))
@@ -57,14 +71,43 @@ def test_a_stopped_merge_leaves_a_whole_table_and_a_restart_finishes_it(spark, o
     assert_matches_sql(zoned_table.read(), zones_sql.CORRECTED_TRIPS, odd_dir)
 
 
-def test_a_merge_rewrites_only_the_blocks_it_touches(spark, tmp_path):
-    time, table = datetime(2024, 3, 1), ZonedTripTable(spark, str(tmp_path))
-    trips = [(trip_id, 1, time, 0.0, 0.0, 0.3, 1, 1.0, 5.0, None) for trip_id in range(30)]
-    table.create(made_up.frame(spark, "trip_records", trips), ZoneMap.numbered([(0, 0)]), trips_per_block=10)
-    files = set(table.read().inputFiles())
-    table.merge(made_up.frame(spark, "trip_corrections", [(1, 25, time, True, None, None, None)]))
-    assert {path.split("/")[-2] for path in files ^ set(table.read().inputFiles())} == {"part=2"}
-    assert table.read().count() == 29
+def trip_files(folder):
+    return {path for table in ("trips", "changes") for path in (folder / table).glob("*/part=*/*.parquet")}
+
+
+def test_a_merge_writes_only_its_corrections_until_a_block_is_due(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    time, table = datetime(2024, 3, 1), ZonedTripTable(session, str(tmp_path))
+    trips = [(trip_id, 1, time, 0.0, 0.0, 0.3, 1, 1.0, 5.0, None) for trip_id in range(2000)]
+    table.create(made_up.frame(session, "trip_records", trips).repartition(16), ZoneMap.numbered([(0, 0)]), 100)
+    assert len(trip_files(tmp_path)) == 20
+
+    def files_written(trip_ids):
+        corrections, known = [(n, n, time, False, time, 1.0, 1.0) for n in trip_ids], trip_files(tmp_path)
+        table.merge(made_up.frame(session, "trip_corrections", corrections).repartition(16))
+        added = trip_files(tmp_path) - known
+        return sorted((path.parts[-4], path.parts[-2], pq.read_metadata(path).num_rows) for path in added)
+
+    assert files_written(range(0, 2000, 10)) == sorted(("changes", f"part={block}", 10) for block in range(20))
+    assert files_written(range(0, 2000, 10)) == []
+    assert files_written(range(300, 320)) == [("changes", "part=3", 18), ("trips", "part=3", 100)]
+    assert {block for _, block, _ in files_written([-1, 2050, 2950])} == {"part=-1", "part=20", "part=29"}
+    assert table.read().count() == 2003 and table.read().where("lat = 1").count() == 221
+
+
+@pytest.mark.parametrize("compact_share", [0.0, 100.0], ids=["compacted", "never compacted"])
+def test_the_model_follows_corrections_in_any_order_and_across_stops(spark, odd_dir, tmp_path, compact_share):
+    model, corrections = CorrectedDemandModel(spark, str(tmp_path)), read_table(spark, odd_dir, "trip_corrections")
+    model.create(read_table(spark, odd_dir, "trip_records"), stored_zones(spark, odd_dir), trips_per_block=200)
+    for days, stop in [("2", None), ("3", "before"), ("1, 2", None), ("3", "after"), ("1, 3", None)]:
+        with stopped(stop) if stop else nullcontext():
+            model.merge(corrections.where(f"day(issued_at) IN ({days})"), compact_share)
+    assert_matches_sql(model.counts(), demand_sql.CORRECTED_COUNTS, odd_dir)
+    assert_matches_sql(model.read(), zones_sql.CORRECTED_TRIPS, odd_dir)
+    recounted = DemandModel.fit(with_slot_and_day(model.read()), stored_zones(spark, odd_dir))
+    assert_same_rows(model.model().counts(), recounted.counts().collect())
 
 
 def test_the_named_table_is_cached_safe_from_injection_and_released(spark, odd_dir):

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside import InputError
 from kerbside.operators.surcharge_model import constant_model
 from kerbside.plans import live, live_sql
 from kerbside.plans.inputs import stored_surcharge_model, stored_zones
@@ -51,8 +52,10 @@ def run_with_stops(spark, query, table, parts, tmp_path):
         (live.stream_csv_ingest, "trip_csv_lines", live_sql.UPLOAD_LEDGER),
         (live.stream_zone_demand, "trip_feed", live_sql.WINDOW_COUNTS),
         (live.stream_demand_hotspots, "trip_feed", live_sql.CURRENT_TOP_ZONES),
+        (live.stream_request_outcomes, "trip_feed", live_sql.REQUEST_OUTCOMES),
+        (live.stream_request_outcomes, "demand_requests", live_sql.REQUEST_OUTCOMES),
     ],
-    ids=["uploads", "zone demand", "hotspots"],
+    ids=["uploads", "zone demand", "hotspots", "outcomes, requests first", "outcomes, trips first"],
 )
 def test_stops_neither_lose_nor_double_a_batch(spark, odd_dir, tmp_path, query, table, statement):
     assert_matches_sql(run_with_stops(spark, query, table, deliveries(table), tmp_path), statement, odd_dir)
@@ -86,6 +89,36 @@ def test_a_batch_that_is_replayed_is_appended_once(spark, odd_dir, tmp_path, que
     assert_matches_sql(result, statement, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "query, table, statement",
+    [
+        (live.stream_zone_demand, "trip_feed", live_sql.WINDOW_COUNTS),
+        (live.stream_zone_labels, "trip_feed", live_sql.LABELLED_FEED),
+        (live.stream_surcharge_scoring, "trip_feed", live_sql.DAILY_ACCURACY),
+        (live.stream_request_answers, "demand_requests", live_sql.ANSWERED_REQUESTS),
+        (live.stream_request_outcomes, "demand_requests", live_sql.REQUEST_OUTCOMES),
+    ],
+    ids=["zone demand", "labels", "scoring", "answers", "outcomes"],
+)
+def test_a_restart_keeps_the_first_model_and_does_not_train_again(
+    spark, odd_dir, tmp_path, monkeypatch, query, table, statement
+):
+    data, output = folder_without(tmp_path, table), str(tmp_path / "output")
+    made_up.write_file(data, table, ODD[table][::2])
+    query(spark, str(data), output)
+    made_up.write_file(data, table, ODD[table][1::2])
+    made_up.write_file(data, "zone_centroids", [(-9, *made_up.RANK[::-1])])
+    made_up.write_file(data, "surcharge_weights", [(9, -1.0, 0.0, 50.0, 0.0)])
+    monkeypatch.setattr(live, "recorded_demand", lambda *_: pytest.fail("the recorded trips were read again"))
+    assert_matches_sql(query(spark, str(data), output), statement, odd_dir)
+
+
+def test_following_up_requests_needs_a_training_trip(spark, tmp_path):
+    data = made_up.write_tables(tmp_path, ODD | {"trip_records": []})
+    with pytest.raises(InputError, match="no usable training trip"):
+        live.stream_request_outcomes(spark, data)
+
+
 def test_every_trip_is_either_labelled_or_quarantined(spark, odd_dir, tmp_path):
     job = ZoneLabeller(spark, str(tmp_path), stored_zones(spark, odd_dir))
     job.catch_up(stream_table(spark, odd_dir, "trip_feed", files_per_batch=1))
@@ -172,20 +205,50 @@ def test_learning_batch_by_batch_comes_close_to_one_fit_on_all_trips(spark, samp
 def test_learning_survives_stops_and_sees_each_trip_once(spark, odd_dir, tmp_path):
     updates = run_with_stops(spark, live.stream_surcharge_learning, "trip_feed", deliveries("trip_feed"), tmp_path)
     assert sum(row.n_trips for row in updates.collect()) == 3 * len(labelled_feed(odd_dir)[0])
-    in_one_batch = sorted(live.stream_surcharge_learning(spark, odd_dir).collect())
-    assert [row.overall_loss for row in sorted(updates.collect())[-3:]] == [
-        pytest.approx(row.overall_loss, rel=1e-5) for row in in_one_batch
-    ]
+    # The second stop came while a batch was being replayed, so the last two deliveries formed one batch.
+    first, second, third, fourth = deliveries("trip_feed")
+    unbroken = SurchargeLearner(spark, str(tmp_path / "unbroken"), stored_surcharge_model(spark, odd_dir))
+    for rows in (first, second, third + fourth):
+        made_up.write_file(tmp_path / "again", "trip_feed", rows)
+        unbroken.catch_up(stream_table(spark, str(tmp_path / "again"), "trip_feed"))
+    np.testing.assert_allclose(sorted(updates.collect()), sorted(unbroken.updates().collect()), rtol=1e-5)
     restarted = SurchargeLearner(spark, str(tmp_path / "output"), stored_surcharge_model(spark, odd_dir))
     assert restarted.model().classes == [row[1:7] for row in sorted(updates.collect())[-3:]]
 
 
-def test_each_batch_is_measured_before_it_is_learned(spark, odd_dir):
+def test_each_batch_is_measured_before_and_after_it_is_learned(spark, odd_dir):
     features, billed = labelled_feed(odd_dir)
-    assert [row.batch_loss for row in sorted(live.stream_surcharge_learning(spark, odd_dir).collect())] == [
-        pytest.approx(brute_force.mean_loss(features, billed[:, 0] == each.class_value, each.weights[:3]))
-        for each in stored_surcharge_model(spark, odd_dir).classes
-    ]
+    updates = sorted(live.stream_surcharge_learning(spark, odd_dir).collect())
+    for row, stored in zip(updates, stored_surcharge_model(spark, odd_dir).classes, strict=True):
+        assert (row.batch_loss, row.fitted_loss) == tuple(
+            pytest.approx(brute_force.mean_loss(features, billed[:, 0] == row.class_value, weights))
+            for weights in (stored.weights[:3], (row.w_lon, row.w_lat, row.w_hours))
+        )
+
+
+def test_learning_finds_a_boundary_that_runs_through_one_district(spark, sample_dir, tmp_path):
+    rng, noon = np.random.default_rng(3), datetime(2024, 4, 1, 12)
+    points = rng.normal((-73.99, 40.75), 0.015, (20_000, 2))
+    is_billed = rng.random(20_000) < 1 / (1 + np.exp(-points @ (100, 100 * 73.99 / 40.75)))
+    feed = [(n, noon, noon.replace(hour=n % 23), *points[n], 0.3 * is_billed[n]) for n in range(20_000)]
+    data = made_up.write_tables(tmp_path / "data", {"trip_feed": feed}, files=4)
+    job = SurchargeLearner(spark, str(tmp_path / "output"), stored_surcharge_model(spark, sample_dir))
+    job.catch_up(stream_table(spark, data, "trip_feed", files_per_batch=1))
+    features, billed = labelled_feed(data)
+    reached = brute_force.mean_loss(features, billed[:, 0] == 0.3, job.model().classes[0].weights[:3])
+    assert reached <= 1.01 * brute_force.lowest_loss(features, billed[:, 0] == 0.3)
+
+
+def test_a_few_trips_do_not_undo_the_stored_model(spark, sample_dir, tmp_path):
+    feed = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/trip_feed.parquet").to_pylist()]
+    made_up.write_file(tmp_path, "trip_feed", feed[:20])
+    job = SurchargeLearner(spark, str(tmp_path / "output"), stored_surcharge_model(spark, sample_dir))
+    job.catch_up(stream_table(spark, str(tmp_path), "trip_feed"))
+    features, billed = labelled_feed(sample_dir)
+    for models in zip(job.first_model.classes, job.model().classes, strict=True):
+        is_positive = billed[:, 0] == models[0].class_value
+        before, after = (brute_force.mean_loss(features, is_positive, each.weights[:3]) for each in models)
+        assert after <= 1.05 * before
 
 
 @pytest.mark.parametrize("retention, is_billed", [(1.0, True), (0.1, False)])
