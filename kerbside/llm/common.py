@@ -24,6 +24,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, fresh_path(rows.sparkSession, purpose))
 
 
+def drawn(rows: DataFrame, n_rows: int, size: int, *by: str) -> DataFrame:
+    """At most `size` of the `n_rows` rows, chosen by a hash of the columns `by` and so the same in any layout."""
+    draw = F.shiftrightunsigned(F.xxhash64(*by), 11) / 2.0**53
+    # Thinning first keeps the tasks together from sending far more rows than are wanted.
+    return rows.where(draw * n_rows < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

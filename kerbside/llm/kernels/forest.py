@@ -1,121 +1,149 @@
-"""A forest of random-projection trees over the vectors of one shard."""
+"""A forest of random-projection trees that routes vectors and queries to leaves, and the exact reranking there."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import islice
-from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 
-from kerbside.llm.kernels.arrays import ranges, runs
+from kerbside.llm.kernels.arrays import columns_of, ranges, runs, whole_groups
+
+_PRODUCTS_AT_ONCE = 1 << 22
+_ROWS_AT_ONCE = 4096
 
 
 class Forest:
-    """Every level of a tree has one random direction, along which its nodes are split at their median.
+    """Every level of a tree has one random direction, along which its nodes are split at the median of a sample.
 
     Vectors get one more coordinate that puts them all on a sphere. The largest inner product is
-    then the smallest distance, which is what the trees preserve.
+    then the smallest distance, which is what the trees preserve. Leaves are numbered through all trees.
     """
 
-    def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, seed: int):
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.einsum("ij,ij->i", scaled, scaled)
-        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        self._depth = max(0, ceil(log2(len(points) / leaf_size)))
-        self._directions = np.random.default_rng(seed).standard_normal((trees, self._depth, points.shape[1]))
+    def __init__(self, sample: np.ndarray, trees: int, depth: int, seed: int):
+        self.trees, self.depth, self.width = trees, depth, sample.shape[1]
+        self._radius = _norms(sample).max()
+        self._directions = np.random.default_rng(seed).standard_normal((trees, depth, self.width + 1))
         self._directions /= np.linalg.norm(self._directions, axis=2, keepdims=True)
-        self._edges = (np.arange(2**self._depth + 1) * len(points) >> self._depth).tolist()
-        self._orders, self._medians = zip(*(_grow(directions @ points.T) for directions in self._directions))
-        self.n_leaves = trees << self._depth
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        points = self._on_sphere(sample).T
+        self._medians = np.array([_medians(directions @ points) for directions in self._directions])
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that holds each vector, with a column per tree."""
+        points, trees = self._on_sphere(vectors), np.arange(self.trees)
+        nodes = np.ones((len(vectors), self.trees), np.int64)
+        for level in range(self.depth):
+            nodes = 2 * nodes + (points @ self._directions[:, level].T > self._medians[trees, nodes])
+        return nodes + ((trees - 1) << self.depth)
+
+    def search(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees from one priority queue, by the squared margins that the query must cross."""
-        query = query / np.abs(query).max()
-        projections = (self._directions[:, :, :-1] @ (query / np.linalg.norm(query))).tolist()
-        first_leaf = 1 << self._depth
-        queue = [(0.0, tree, 1) for tree in range(len(projections))]
+        projections = (self._directions[:, :, :-1] @ (query / _norms(query))).tolist()
+        queue = [(0.0, tree, 1) for tree in range(self.trees)]
         while queue:
             cost, tree, node = heappop(queue)
             for projection in projections[tree][node.bit_length() - 1 :]:
-                margin = projection - self._medians[tree][node]
+                margin = projection - self._medians.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self._orders[tree][self._edges[node - first_leaf] : self._edges[node - first_leaf + 1]]
-
-    def candidates(self, query: np.ndarray, n_leaves: int) -> np.ndarray:
-        seen = np.zeros(self._edges[-1], bool)
-        seen[np.concatenate(list(islice(self.leaves(query), n_leaves)))] = True
-        return np.flatnonzero(seen)
-
-
-class Shard:
-    """The forest holds each distinct vector once, so copies cannot fill its leaves."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, trees: int, leaf_size: int, seed: int):
-        rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-        _, firsts, copy_of = np.unique(rows, return_index=True, return_inverse=True)
-        members = np.unique(np.column_stack([copy_of, ids]), axis=0)
-        self._vectors, self._ids, self._k = vectors[firsts], members[:, 1], k
-        self._starts, self._copies = runs(members[:, 0])
-        self.forest = Forest(self._vectors, trees, max(leaf_size, 2 * k + 2), seed)
-
-    def nearest(self, own_id: int, query: np.ndarray, n_leaves: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best candidates in `n_leaves` leaves, or among all vectors."""
-        found = np.arange(len(self._vectors)) if n_leaves is None else self.forest.candidates(query, n_leaves)
-        scores = np.einsum("ij,j->i", self._vectors.take(found, axis=0), query)
-        last = min(self._k, len(found) - 1)
-        best = ~(scores < -np.partition(-scores, last)[last])
-        copies = np.minimum(self._copies[found[best]], self._k + 1)
-        ids, scores = self._ids[ranges(self._starts[found[best]], copies)], np.repeat(scores[best], copies)
-        order = np.lexsort((ids, -scores))
-        order = order[ids[order] != own_id][: self._k]
-        return ids[order], scores[order]
-
-    def calibrate(self, queries: list[tuple[int, np.ndarray]], n_leaves: int, target: float) -> tuple[int, float]:
-        """Raise the number of leaves until recall against brute force reaches `target`. Returns both."""
-        exact = [self.nearest(*query, None)[0] for query in queries]
-        while True:
-            found = [np.isin(ids, self.nearest(*query, n_leaves)[0]) for query, ids in zip(queries, exact)]
-            recall = float(np.concatenate(found).mean()) if any(map(len, found)) else 1.0
-            if recall >= target or n_leaves >= self.forest.n_leaves:
-                return n_leaves, recall
-            n_leaves = ceil(n_leaves * 1.3)
-
-
-def search_shard(
-    vectors: pa.Table, queries: pa.Table, k: int, trees: int, leaf_size: int, recall: float, trials: int, seed: int
-) -> pa.Table:
-    """The best `k` of a shard's vectors for each query of a block."""
-    query_ids, answers, measured = [], [], 1.0
-    if len(vectors) and len(queries):
-        shard = Shard(*_unpack(vectors), k, trees, leaf_size, seed)
-        query_ids, points = _unpack(queries.sort_by("id"))
-        asked = list(zip(query_ids, points))
-        n_leaves, measured = shard.calibrate(asked[:: ceil(len(asked) / trials)], trees, recall)
-        answers = [shard.nearest(*query, n_leaves) for query in asked]
-    return pa.table(
-        {
-            "query_id": pa.array(query_ids, pa.int64()),
-            "vec_id": pa.array([ids for ids, _ in answers], pa.list_(pa.int64())),
-            "score": pa.array([scores for _, scores in answers], pa.list_(pa.float64())),
-            "trial_recall": np.full(len(answers), measured),
-        }
-    )
-
-
-def _grow(projections: np.ndarray) -> tuple[np.ndarray, list[float]]:
-    """The points in leaf order, and the median of each node. The root is node 1, with children 2 and 3."""
+            yield node + ((tree - 1) << self.depth)
+
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        norms = _norms(vectors)[:, None]
+        radii = np.maximum(norms, self._radius)
+        return np.hstack([vectors / radii, np.sqrt(1 - (norms / radii) ** 2)])
+
+
+def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors in double precision, the shorter ones filled up with zeros."""
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def route(
+    batches: Iterable[pa.RecordBatch], forest: Forest, cells_per_leaf: np.ndarray, n_leaves: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Copy a vector to one cell of its leaf in each tree, or a query to all cells of its first `n_leaves`."""
+    first_cell = np.cumsum(cells_per_leaf) - cells_per_leaf
+    step = max(int(_ROWS_AT_ONCE / (n_leaves * cells_per_leaf.mean() if n_leaves else forest.trees)), 1)
+    for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+        vectors = as_matrix(rows["vector"], forest.width)
+        if n_leaves:
+            leaves = np.array([list(islice(forest.search(query), n_leaves)) for query in vectors])
+            copies = cells_per_leaf[leaves].sum(axis=1)
+            cells = ranges(first_cell[leaves].ravel(), cells_per_leaf[leaves].ravel())
+        else:
+            leaves, copies = forest.leaves_of(vectors), forest.trees
+            cells = (first_cell[leaves] + rows["digest"].to_numpy()[:, None] % cells_per_leaf[leaves]).ravel()
+        yield rows.take(np.repeat(np.arange(len(rows)), copies)).append_column("cell", pa.array(cells))
+
+
+def rerank_cells(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Take rows sorted by cell, vectors before queries. A cell's vectors are held while its queries stream by."""
+    current, held = None, []
+    for batch in batches:
+        cells, is_query = columns_of(batch, "cell", "is_query")
+        for start, length in zip(*runs(cells, is_query)):
+            rows = batch.slice(start, length)
+            if cells[start] != current:
+                current, held = cells[start], []
+            if not is_query[start]:
+                held.append(rows)
+            elif held:
+                yield from rerank([pa.concat_batches(held)], rows, width, k)
+
+
+def rerank(batches: Iterable[pa.RecordBatch], queries: pa.RecordBatch, width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The exact best `k` of each batch of vectors for each query.
+
+    A matrix product shortlists them. Its rounding depends on a vector's place in the matrix, so the
+    shortlist is scored again pair by pair, and a pair has the same score in every cell.
+    """
+    digests, asked = queries["digest"].to_numpy(), as_matrix(queries["vector"], width)
+    for batch in filter(len, batches):
+        ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
+        rounding = 1e-12 * np.abs(vectors).max() * np.abs(asked).sum(axis=1)
+        step, last = max(_PRODUCTS_AT_ONCE // vectors.size, 1), max(len(ids) - k, 0)
+        for start in range(0, len(asked), step):
+            products = asked[start : start + step] @ vectors.T
+            floors = np.partition(products, last, axis=1)[:, last] - rounding[start : start + step]
+            query, vector = np.nonzero(~(products < floors[:, None]))
+            scores = np.einsum("ij,ij->i", asked[start + query], vectors[vector])
+            yield _best(digests[start + query], ids[vector], scores, k)
+
+
+def merge_best(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Merge the lists of each query, which come sorted by its digest."""
+    for lists in whole_groups(batches, ["digest"], _ROWS_AT_ONCE):
+        digests = np.repeat(lists["digest"].to_numpy(), lists["vec_id"].value_lengths().to_numpy())
+        yield _best(digests, lists["vec_id"].flatten().to_numpy(), lists["score"].flatten().to_numpy(), k)
+
+
+def _best(digests: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """For each query, lists of its best `k` distinct candidates."""
+    order = np.lexsort((ids, -scores, digests))
+    order = order[runs(digests[order], ids[order], scores[order])[0]]
+    starts, lengths = runs(digests[order])
+    kept = order[ranges(starts, np.minimum(lengths, k))]
+    offsets = np.append(0, np.cumsum(np.minimum(lengths, k))).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values[kept]) for values in (ids, scores)]
+    return pa.record_batch([pa.array(digests[order[starts]]), *lists], ["digest", "vec_id", "score"])
+
+
+def _medians(projections: np.ndarray) -> np.ndarray:
+    """The median of each inner node of a tree. The root is node 1, and node n has the children 2n and 2n + 1."""
     size = projections.shape[1]
-    order, medians = np.arange(size), [0.0]
+    order, medians = np.arange(size), [np.zeros(1)]
     for level, values in enumerate(projections):
         edges = np.arange(2 ** (level + 1) + 1) * size >> (level + 1)
         # Projections lie between -1 and 1, so one sort orders every node on its own.
         order = order[np.argsort(4 * np.repeat(np.arange(2**level), np.diff(edges[::2])) + values[order])]
-        medians += ((values[order[edges[1::2] - 1]] + values[order[edges[1::2]]]) / 2).tolist()
-    return order, medians
+        medians.append((values[order[edges[1::2] - 1]] + values[order[edges[1::2]]]) / 2)
+    return np.concatenate(medians)
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean norms that neither overflow nor vanish."""
+    largest = np.abs(vectors).max(axis=-1)
+    return largest * np.linalg.norm(vectors / largest[..., None], axis=-1)

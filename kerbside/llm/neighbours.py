@@ -1,20 +1,32 @@
-"""Approximate nearest neighbours by inner product, with forests of random-projection trees."""
+"""Approximate nearest neighbours by inner product, with a forest of random-projection trees.
 
-from math import ceil
+The trees are small and travel with the tasks; their leaves are spread over the cluster. Vectors and
+queries meet in one shuffle by leaf, so a query costs what its own leaves hold and not the whole table.
+"""
 
+import math
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.kernels.forest import search_shard
+from kerbside.llm.common import drawn, stored
+from kerbside.llm.kernels import forest as kernel
+from kerbside.llm.kernels.forest import Forest, as_matrix
+from kerbside.sources.tables import local_table
 
 NEIGHBOURS = 20
-TREES = 32
-LEAF_SIZE = 64
+TREES = 8
 RECALL = 0.96
-TRIAL_QUERIES = 64
-SHARD_VALUES = 1 << 21
-BLOCK_VALUES = 1 << 19
+TRIAL_QUERIES = 128
+SAMPLE_VALUES = 1 << 23
+CELL_VALUES = 1 << 18
+
+_LISTS = "digest long, vec_id array<long>, score array<double>"
+_RESULT = "query_id long, rank int, vec_id long, score double, trial_recall double"
+_SAMPLE_PER_LEAF = 32
 
 
 def nearest_neighbours(
@@ -22,63 +34,115 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = NEIGHBOURS,
     trees: int = TREES,
-    leaf_size: int = LEAF_SIZE,
     recall: float = RECALL,
     trial_queries: int = TRIAL_QUERIES,
-    shard_values: int = SHARD_VALUES,
-    block_values: int = BLOCK_VALUES,
+    sample_values: int = SAMPLE_VALUES,
+    cell_values: int = CELL_VALUES,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the `k` rows found to have the largest inner product with it, its own id left out.
 
-    Both tables have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed, in
-    shards of about `shard_values` numbers, and the queries visit the shards in blocks of about
-    `block_values`. Both are dealt by id, so a frequent vector overloads no task. All trees of a shard
-    are searched through one priority queue, and the rows of the leaves reached are reranked exactly.
-    A task opens as many leaves as give `recall` against brute force on `trial_queries` of its queries.
+    Both tables have `vec_id` and `embedding`; other columns are ignored. The splits are fitted on a
+    sample of at most `sample_values` numbers, and then every vector is indexed in every tree. A query
+    walks all trees through one priority queue, and the rows of the leaves it reaches are reranked
+    exactly. A leaf is cut into cells of about `cell_values` numbers, all of which are searched.
+    Queries open as many leaves as give `recall` against brute force over all rows for `trial_queries`.
 
     Returns `query_id`, `rank` from 1, `vec_id`, `score` in double precision, and that measured
     `trial_recall`. Ties go to the smaller `vec_id`. Rows with a null id, and vectors that are null,
-    zero, or hold a null or non-finite number, take no part. Only vectors of equal length are compared.
+    zero, or hold a null or non-finite number, take no part. A short vector counts as ending in zeros.
     Repeated rows count once. With fewer than `k` candidates all are returned, and none if there are none.
     """
-    if min(k, trees, leaf_size, trial_queries) < 1:
-        raise ValueError("the numbers of neighbours, trees, leaf rows and trial queries must be positive")
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = _parts(vectors, shard_values), _parts(queries, block_values)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search_shard(shard, block, k, trees, leaf_size, recall, trial_queries, seed)
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        return rows.select(
-            F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-            F.size("vector").alias("length"),
-            F.col("id").alias("id"),
-            F.col("vector").alias("vector"),
-        ).groupBy("shard", "block", "length")
-
-    answers = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, "query_id long, vec_id array<long>, score array<double>, trial_recall double")
+    if min(k, trees, trial_queries) < 1 or not 0 < recall <= 1:
+        raise ValueError("neighbours, trees and trial queries must be positive, and recall above 0 and at most 1")
+    # One more than `k` is searched for, since the query may find itself.
+    wanted = k + 1
+    vectors, queries = stored(_first_copies(_usable(vectors), wanted), "vectors"), _usable(queries)
+    asked = stored(queries.select("digest", "vector").distinct(), "queries")
+    (n_vectors, longest), (n_asked, longest_asked) = (
+        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (vectors, asked)
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    if not n_vectors or not n_asked:
+        return local_table(vectors.sparkSession, [], _RESULT)
+
+    width = max(longest, longest_asked)
+    forest, shares = _grow_forest(vectors, n_vectors, width, wanted, trees, sample_values, seed)
+    n_leaves, measured = _calibrate(forest, vectors, _sample(asked, n_asked, trial_queries), wanted, recall)
+    cells_per_leaf = np.maximum(np.ceil(shares * n_vectors * width / cell_values), 1).astype(np.int64)
+    found = stored(_search(forest, cells_per_leaf, n_leaves, vectors, asked, wanted), "neighbours")
+
+    others = F.filter(F.arrays_zip("vec_id", "score"), lambda hit: hit["vec_id"] != F.col("query_id"))
     return (
-        answers.select("query_id", F.inline(F.arrays_zip("vec_id", "score")), "trial_recall")
-        .select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score", "trial_recall")
-        .where(F.col("rank") <= k)
+        queries.select(F.col("id").alias("query_id"), "digest")
         .distinct()
+        .join(found, "digest")
+        .select("query_id", F.posexplode(F.slice(others, 1, k)).alias("place", "hit"))
+        .select("query_id", (F.col("place") + 1).alias("rank"), "hit.*", F.lit(measured).alias("trial_recall"))
     )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+    return usable.withColumn("digest", F.xxhash64("vector"))
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Equal vectors tie, so only their `count` smallest ids can ever be returned. Spark thins the rest map-side."""
+    place = F.dense_rank().over(Window.partitionBy("digest", "vector").orderBy("id"))
+    return rows.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.RecordBatch:
+    return pa.concat_batches(drawn(rows, n_rows, size, *rows.columns).toArrow().to_batches())
+
+
+def _grow_forest(
+    vectors: DataFrame, n_vectors: int, width: int, wanted: int, trees: int, sample_values: int, seed: int
+) -> tuple[Forest, np.ndarray]:
+    """A forest and the share of the vectors in each leaf. Every leaf holds at least `wanted` of them.
+
+    The leaves of a tree grow with the root of the rows, which balances copying queries against reranking.
+    """
+    per_leaf = max(_SAMPLE_PER_LEAF, wanted)
+    leaves = 2 ** max(round(math.log2(n_vectors) / 2) - 1, 0)
+    rows = _sample(vectors, n_vectors, min(2 * per_leaf * leaves, max(sample_values // width, 1)))
+    sample = as_matrix(rows["vector"], width)
+    distinct = np.unique(sample, axis=0)
+    forest = Forest(distinct, trees, max(min(leaves, len(distinct) // per_leaf).bit_length() - 1, 0), seed)
+    return forest, np.bincount(forest.leaves_of(sample).ravel(), minlength=trees << forest.depth) / len(sample)
+
+
+def _calibrate(forest: Forest, vectors: DataFrame, trials: pa.RecordBatch, k: int, recall: float) -> tuple[int, float]:
+    """How many leaves the trial queries must open to find `recall` of their true neighbours, and the share found."""
+    truth = _merged(vectors.mapInArrow(partial(kernel.rerank, queries=trials, width=forest.width, k=k), _LISTS), k)
+    neighbours = {row.digest: row.vec_id for row in truth.collect()}
+    ids = local_table(vectors.sparkSession, zip(set().union(*neighbours.values())), "id long")
+    rows = vectors.join(F.broadcast(ids), "id").dropDuplicates(["id"]).toArrow()
+    leaves = forest.leaves_of(as_matrix(rows["vector"].combine_chunks(), forest.width))
+    leaves_of = dict(zip(rows["id"].to_pylist(), leaves))
+
+    needed = []
+    for digest, query in zip(trials["digest"].to_pylist(), as_matrix(trials["vector"], forest.width)):
+        turn_of_leaf = np.argsort(list(forest.search(query))) + 1
+        needed += [turn_of_leaf[leaves_of[each]].min() for each in neighbours[digest]]
+    n_leaves = max(int(np.quantile(needed, recall, method="higher")), forest.trees)
+    return n_leaves, float(np.mean(np.array(needed) <= n_leaves))
+
+
+def _search(
+    forest: Forest, cells_per_leaf: np.ndarray, n_leaves: int, vectors: DataFrame, asked: DataFrame, k: int
+) -> DataFrame:
+    def routed(rows: DataFrame, leaves: int | None) -> DataFrame:
+        route = partial(kernel.route, forest=forest, cells_per_leaf=cells_per_leaf, n_leaves=leaves)
+        return rows.mapInArrow(route, f"{rows.schema.toDDL()}, cell long").withColumn("is_query", F.lit(bool(leaves)))
+
+    cells = routed(vectors, None).unionByName(routed(asked, n_leaves), allowMissingColumns=True)
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", "is_query")
+    return _merged(in_order.mapInArrow(partial(kernel.rerank_cells, width=forest.width, k=k), _LISTS), k)
 
 
-def _parts(rows: DataFrame, values_per_part: int) -> int:
-    (values,) = rows.agg(F.sum(F.size("vector"))).first()
-    return ceil((values or 1) / values_per_part)
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    by_query = lists.repartition("digest").sortWithinPartitions("digest")
+    return by_query.mapInArrow(partial(kernel.merge_best, k=k), _LISTS)

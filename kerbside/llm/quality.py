@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.logistic import sigmoid
-from kerbside.llm.common import stored, text_bytes, text_function
+from kerbside.llm.common import drawn, stored, text_bytes, text_function
 from kerbside.llm.kernels.signals import N_FEATURES, features, fit_bradley_terry, measure
 from kerbside.operators.selection import nth_smallest
 
@@ -60,7 +60,7 @@ def fit_quality_ranker(
 ) -> QualityRanker:
     """Learn strengths from `labels` (`doc_id`, `quality` 0 or 1), and set the cut from all of `docs`.
 
-    At most `max_examples` documents of each label, chosen by a hash of their id, are matched in
+    At most `max_examples` documents of each label, chosen by a hash, are matched in
     `pairs` preferences of a good over a bad one. The weights minimise the logistic loss on the pairs'
     feature differences, with a ridge `penalty` per example of the rarer label.
 
@@ -101,9 +101,7 @@ def _strength(signals: Column, weights: tuple[float, ...]) -> Column:
 
 def _examples(measured: DataFrame, label: int, limit: int) -> np.ndarray:
     rows = measured.where(F.col("good") == label)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    # Thinning first keeps the tasks together from sending far more rows than are wanted.
-    rows = rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw, "signals").limit(limit)
+    rows = drawn(rows, rows.count(), limit, "doc_id", "signals")
     return features(rows.select("signals").toArrow()["signals"].combine_chunks())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import constant
 from kerbside.llm.common import shuffle_width, spare_name, stored
+from kerbside.operators.selection import with_range_number
 
 SHARDS = 8
 TOLERANCE = 0.005
@@ -56,11 +57,8 @@ def assign_shards(
     splitters = find_splitters(sizes, shards, per_shard, tolerance)
 
     key, part = spare_name(docs, "key"), spare_name(docs, "part")
-    bounds = constant([splitter.key for splitter in splitters], "array<bigint>")
-    rows = docs.withColumns({key: _sort_key(), part: F.lit(0)})
-    for power in reversed(range((len(splitters) - 1).bit_length())):
-        further = F.col(part) + 2**power
-        rows = rows.withColumn(part, F.when(F.col(key) > F.get(bounds, further), further).otherwise(F.col(part)))
+    bounds = [splitter.key for splitter in splitters[1:]]
+    rows = with_range_number(docs.withColumn(key, _sort_key()), key, bounds, part)
 
     earlier = [splitter.rows - splitters[number - number % per_shard].rows for number, splitter in enumerate(splitters)]
     position = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id")) - 1

@@ -1,6 +1,7 @@
 """The random-projection forest, against brute force."""
 
 import math
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -35,30 +36,34 @@ def test_the_query_on_the_sample_embeddings(spark, sample_dir):
     assert_good_neighbours(result, list(ids), np.array(vectors), [each for each in ids if each % 20 == 0], 20)
 
 
-def test_recall_over_several_shards_with_uneven_norms_and_a_hot_vector(spark):
+def test_recall_over_split_leaves_with_uneven_norms_and_a_hot_vector(spark):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((9000, 16)) * random.lognormal(sigma=0.5, size=(9000, 1))
     vectors[::3] = 4 * vectors[1]
     rows = local_table(spark, enumerate(vectors.tolist()), SCHEMA)
-    result = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), 10, 8, shard_values=50_000, block_values=800)
+    result = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), 10, cell_values=1000)
     assert_good_neighbours(result, list(range(9000)), vectors, range(0, 9000, 100), 10)
 
 
 def test_unusable_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
-    others = [(None, [9.0, 9.0]), (5, [1.0, 1.0, 1.0])]
+    others = [(None, [9.0, 9.0]), (5, [0.5, 1.0, 1.0])]
     rows = local_table(spark, [*enumerate(unusable, 10), *usable, *others], SCHEMA)
     rows = corpus.with_clashing_columns(rows, "id", "vector", "shard", "score")
-    result = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id >= 5")).drop("trial_recall")
-    assert_same_rows(result, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
+    result = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id >= 10")).drop("trial_recall")
+    assert_same_rows(result, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 5, 0.5), (1, 4, 4, -1.0)])
     assert nearest_neighbours(rows.limit(0), rows).isEmpty() and nearest_neighbours(rows, rows.limit(0)).isEmpty()
 
 
 def test_the_forest_finds_close_vectors_in_few_leaves_and_all_in_the_end():
     vectors = np.random.default_rng(2).standard_normal((5000, 8))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = Forest(vectors, trees=8, leaf_size=20, seed=0)
-    found = [np.isin(np.argsort(-vectors @ query)[:5], forest.candidates(query, 30)) for query in vectors[:50]]
-    assert np.mean(found) > 0.95
-    assert np.bincount(np.concatenate(list(forest.leaves(vectors[0])))).tolist() == [8] * 5000
+    forest = Forest(vectors[:2000], trees=8, depth=7, seed=0)
+    leaves = forest.leaves_of(vectors)
+    found = [
+        np.isin(leaves[np.argsort(-vectors @ query)[:5]], list(islice(forest.search(query), 20))).any(axis=1)
+        for query in vectors[-50:]
+    ]
+    assert np.mean(found) > 0.95 and np.bincount(leaves.ravel()).max() < 100
+    assert sorted(forest.search(vectors[0])) == list(range(8 * 128))
