@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.errors import InputError
 from kerbside.functions.clock import slot_end, slot_start
 from kerbside.functions.geometry import has_position
 from kerbside.operators.features import usable_pickups, with_calendar, with_short_names
@@ -16,6 +17,8 @@ from kerbside.sources.tables import local_table
 from kerbside.sources.versioned import Draft, Version
 from kerbside.streaming.base import StreamJob, TableKeepingJob, add_counts
 
+REDO_DAYS = 31
+
 
 class ZoneLabeller(StreamJob):
     """Appends each trip once: labelled, or quarantined for lack of a time or a position.
@@ -81,8 +84,9 @@ class ZoneTracker(TableKeepingJob):
     """Moves the zone centres once per day of arrivals, to the mean of that day's trips.
 
     A day's starting centres are fixed, so its per-zone sums simply grow with each batch and its
-    earlier batches are not read again. The points are kept nonetheless: should a trip of a past
-    day turn up out of order, that day's map changes and the days after it are redone from them.
+    earlier batches are not read again. The points of the last `redo_days` days with arrivals are kept
+    nonetheless: should a trip of such a day turn up out of order, that day's map changes and the days
+    after it are redone. A trip that is older still stops the job, since the maps could not be put right.
     """
 
     SCHEMAS = {
@@ -90,9 +94,10 @@ class ZoneTracker(TableKeepingJob):
         "maps": "received_date date, zone_id bigint, n_trips bigint, lat double, lon double, sums array<double>",
     }
 
-    def __init__(self, spark: SparkSession, path: str, zones: ZoneMap):
+    def __init__(self, spark: SparkSession, path: str, zones: ZoneMap, redo_days: int = REDO_DAYS):
         super().__init__(spark, path)
         self.first_zones = self.pinned(zones)
+        self.redo_days = redo_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received_date = F.col("received_at").cast("date").alias("received_date")
@@ -103,6 +108,9 @@ class ZoneTracker(TableKeepingJob):
         if not arrived.partitions("points"):
             return
         first_day = arrived.partitions("points")[0]
+        later_days = {day for day in draft.partitions("maps") if day > first_day}
+        if not later_days <= set(draft.partitions("points")):
+            raise InputError(f"trips received on {first_day} come over {self.redo_days} days out of order")
         found = _assign(arrived, first_day, self._zones_before(draft, first_day))
         if first_day in draft.partitions("maps"):
             so_far = [row.sums for row in sorted(draft.read("maps", [first_day]).collect())]
@@ -114,6 +122,7 @@ class ZoneTracker(TableKeepingJob):
                 found = _assign(draft, day, found.moved())
                 rows += _map_rows(day, found)
         draft.replace("maps", local_table(self.spark, rows, self.SCHEMAS["maps"]), F.col("received_date"))
+        draft.drop("points", draft.partitions("points")[::-1][self.redo_days :])
 
     def daily_maps(self) -> DataFrame:
         """Every day's zone map after its move. The last day's is provisional until a later day begins."""

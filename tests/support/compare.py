@@ -7,18 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from kerbside.sources.schemas import TABLES
-
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BIGINT[]": "array<bigint>"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -178,6 +178,17 @@ def test_zone_tracking_does_not_depend_on_how_days_are_cut(spark, odd_dir, tmp_p
     assert saved.centres.tolist() == [list(row[3:]) for row in expected if row[0] == date(2024, 3, 10)]
 
 
+def test_zone_tracking_keeps_the_points_of_recent_days_only(spark, odd_dir, tmp_path):
+    job = ZoneTracker(spark, str(tmp_path / "output"), stored_zones(spark, odd_dir), redo_days=2)
+    made_up.write_file(tmp_path, "trip_feed", ODD["trip_feed"])
+    job.catch_up(stream_table(spark, str(tmp_path), "trip_feed"))
+    assert job.tables.latest().partitions("points") == ["2024-03-11", "2024-03-12"]
+    made_up.write_file(tmp_path, "trip_feed", [(1, datetime(2024, 3, 9), datetime(2024, 3, 9), 0.0, 0.0, 0.3)])
+    with pytest.raises(Exception, match="out of order"):
+        job.catch_up(stream_table(spark, str(tmp_path), "trip_feed"))
+    assert_same_rows(job.daily_maps(), brute_force.tracked_zones(odd_dir))
+
+
 def labelled_feed(data_dir):
     rows = sql_rows(
         data_dir,
