@@ -14,6 +14,7 @@ from kerbside.operators.selection import with_range_number
 
 SHARDS = 8
 TOLERANCE = 0.005
+GROUP_SHARE = 0.1
 MAX_PARTS = 16_384
 
 # A sort key is 40 bits of the text's hash, then 23 of the id's. Each pass uncovers one more byte of it.
@@ -35,13 +36,17 @@ def document_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE, max_parts: int = MAX_PARTS
+    docs: DataFrame,
+    shards: int = SHARDS,
+    tolerance: float = TOLERANCE,
+    group_share: float = GROUP_SHARE,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Add `shard` and `slot`, the row's gapless position in it from 0, so that shards hold nearly equal bytes.
 
-    Rows are ordered by a hash of the text and then of the id. Equal texts thus stay in one shard,
-    unless balance demands a cut through them. Each boundary lies within `tolerance` times a shard's
-    bytes of its ideal place, or at the nearest gap between two rows if that is farther.
+    Rows are ordered by a hash of the text and then of the id. Equal texts stay in one shard unless
+    together they exceed `group_share` of a shard's bytes. Each boundary lies within `tolerance` of a
+    shard's bytes from its ideal place, or at the nearest end of the row or group that is in its way.
 
     Splitters are found on a table of keys and sizes, and the documents are then exchanged once. A
     shard is cut into as many parts as fill the session's shuffle partitions, up to `max_parts` in all.
@@ -54,7 +59,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard, and the tolerance cannot be negative")
     per_shard = ceil(min(shuffle_width(docs), max_parts) / shards)
     sizes = stored(docs.select(_sort_key().alias("key"), document_size().alias("size")), "sizes")
-    splitters = find_splitters(sizes, shards, per_shard, tolerance)
+    splitters = find_splitters(sizes, shards, per_shard, tolerance, group_share)
 
     key, part = spare_name(docs, "key"), spare_name(docs, "part")
     bounds = [splitter.key for splitter in splitters[1:]]
@@ -72,7 +77,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, mode="errorifexists")
 
 
-def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float) -> list[Probe]:
+def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float, group_share: float) -> list[Probe]:
     """The probe at which each part begins: the part holds the keys above it, up to the next one's.
 
     A pass lays 256 probes into every bracket that is still too wide, and counts the bytes between
@@ -90,7 +95,11 @@ def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: flo
             target = total * number / parts
             low, high, divisible = cells[bisect_right(cells, target, key=lambda cell: cell[0].bytes) - 1]
             splitters[number] = min(low, high, key=lambda probe: abs(probe.bytes - target))
-            allowed = total / parts / 4 if number % per_shard else tolerance * total / shards
+            if number % per_shard:
+                allowed = total / parts / 4
+            else:
+                allowed = tolerance * total / shards
+                divisible &= inner != _ID_BITS or high.bytes - low.bytes > group_share * total / shards
             if divisible and abs(splitters[number].bytes - target) > allowed:
                 brackets[number] = low
             else:

@@ -1,6 +1,5 @@
 """The suffix-array and FM-index deduplications, against a dictionary of all windows."""
 
-import hashlib
 import random
 from collections import defaultdict
 
@@ -15,11 +14,12 @@ from kerbside.llm import queries
 from kerbside.llm.kernels.fm_index import FMIndex, repeats_by_backward_search
 from kerbside.llm.kernels.pieces import list_pieces
 from kerbside.llm.kernels.suffixes import repeats_by_suffixes
+from kerbside.llm.queries_sql import WORDS_OUTSIDE_REPEATED_WINDOWS
 from kerbside.llm.substring_dedup import remove_repeated_substrings
 from kerbside.llm.suffix_dedup import remove_later_repeats
 from tests.llm import corpus
 from tests.llm.corpus import words_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def covered_words(rows, window):
@@ -112,11 +112,7 @@ def test_an_empty_table_and_bytes_that_are_no_utf8(spark, operator):
 
 def test_the_queries_on_the_sample_corpus(spark, sample_dir):
     rows = corpus.read_rows(sample_dir, "documents", "doc_id", "text")
-    expected = [
-        (doc_id, len(words_of(text)), len(gone), hashlib.sha256(kept_words(text, gone).encode()).hexdigest())
-        for (doc_id, text), gone in zip(rows, covered_words(rows, 35)[0])
-    ]
-    assert_same_rows(queries.substring_dedup(spark, sample_dir), expected)
+    assert_matches_sql(queries.substring_dedup(spark, sample_dir), WORDS_OUTSIDE_REPEATED_WINDOWS, sample_dir)
     expected = [(row[0], len(repeated), len(later)) for row, repeated, later in zip(rows, *covered_words(rows, 50))]
     result = queries.suffix_array_dedup(spark, sample_dir)
     assert_same_rows(result.select("doc_id", "n_repeated", "n_removed"), expected)

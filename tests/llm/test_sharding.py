@@ -37,6 +37,13 @@ def test_shards_are_balanced_when_one_text_is_a_third_of_all(spark, shards):
     assert sizes == pytest.approx([sum(sizes) / shards] * shards, rel=0.01)
 
 
+def test_modest_groups_of_copies_stay_in_one_shard(spark):
+    docs = corpus.table(spark, [(number, f"text {number % 47:02d}") for number in range(2000)])
+    result = assign_shards(docs, 4).collect()
+    assert len({(row.text, row.shard) for row in result}) == 47
+    assert shard_sizes([(row.shard, row.slot, 1) for row in result], 4) == pytest.approx([500] * 4, abs=43)
+
+
 @pytest.mark.parametrize("shards", [2, 30])
 def test_odd_rows_each_get_one_slot(spark, shards):
     rows = corpus.odd_documents()
