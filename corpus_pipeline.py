@@ -5,14 +5,18 @@ that its predecessor kept. All but the last return the columns they were given,
 called. An empty table stays empty, and null ids, null texts and repeated rows are allowed throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm.common import stored
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.mixing import mix
 from kerbside.llm.queries import LANGUAGE_WEIGHTS, language_classifier, quality_ranker, read_corpus_table
-from kerbside.llm.sharding import assign_shards
+from kerbside.llm.sharding import assign_shards, write_shards
 from kerbside.llm.simhash import drop_near_duplicates
+from kerbside.session import build_session
+from kerbside.sources.files import require_new
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into balanced training shards.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options, spark = parser.parse_args(), build_session()
+    output = require_new(spark, options.output)
+    write_shards(run(spark, options.tables), output)
+
+
+if __name__ == "__main__":
+    main()
