@@ -12,8 +12,7 @@ from kerbside.llm.kernels.words import NO_PUNCTUATION, Words
 
 # A Bloom filter takes its bit numbers from a seed's hash at these offsets.
 FILTER_SHIFTS = (0, 12, 24, 36)
-_SLICE_BYTES = 1 << 17
-_ROWS_PER_BATCH = 65_536
+_WINDOWS_AT_ONCE = 16_384
 
 
 def list_seeds(
@@ -23,29 +22,34 @@ def list_seeds(
 
     `seed` hashes the words under a mask's `#` marks. `words` holds all words of the window, for verification.
     """
-    reach = max(map(len, masks))
-    factors = mix(np.arange(1, reach + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in small_batches(batches, budget=_SLICE_BYTES):
+    by_span = [(span, list(alike)) for span, alike in groupby(masks, len)]
+    for batch in small_batches(batches):
         words = Words(pc.utf8_lower(batch["text"]), NO_PUNCTUATION)
-        hashes = np.pad(words.hashes(), (0, reach))
-        terms = [hashes[offset : offset + len(words)] * factor for offset, factor in enumerate(factors)]
-        for span, alike in groupby(masks, len):
-            starts, seeds = [], []
-            for mask in alike:
-                total = np.zeros(len(words), np.int64)
-                for term in (term for term, mark in zip(terms, mask) if mark == "#"):
-                    total += term.view(np.int64)
-                starts.append(np.arange(len(words)) if bloom is None else _maybe_present(total, bloom))
-                seeds.append(total[starts[-1]])
-            starts, seeds = np.concatenate(starts), np.concatenate(seeds)
-            for first in range(0, len(starts), _ROWS_PER_BATCH):
-                part = slice(first, first + _ROWS_PER_BATCH)
-                yield _seed_rows(batch, words, hashes.view(np.int64), seeds[part], starts[part], span)
+        hashes = words.hashes().view(np.int64)
+        for span, alike in by_span:
+            for first in range(0, len(words) - span + 1, _WINDOWS_AT_ONCE):
+                starts, seeds = _masked_hashes(hashes[first : first + _WINDOWS_AT_ONCE + span - 1], alike, bloom)
+                if len(starts):
+                    yield _seed_rows(batch, words, hashes, seeds, first + starts, span)
+
+
+def _masked_hashes(hashes: np.ndarray, masks: Sequence[str], bloom: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and seeds of the windows that pass the filter, under masks of one length."""
+    span = len(masks[0])
+    factors = mix(np.arange(1, span + 1, dtype=np.uint64)).view(np.int64) | 1
+    terms = [hashes[offset : len(hashes) - span + 1 + offset] * factor for offset, factor in enumerate(factors)]
+    starts, seeds = [], []
+    for mask in masks:
+        total = sum(term for term, mark in zip(terms, mask) if mark == "#")
+        starts.append(np.arange(len(total)) if bloom is None else _maybe_present(total, bloom))
+        seeds.append(total[starts[-1]])
+    return np.concatenate(starts), np.concatenate(seeds)
 
 
 def _seed_rows(
     texts: pa.RecordBatch, words: Words, hashes: np.ndarray, seeds: np.ndarray, starts: np.ndarray, span: int
 ) -> pa.RecordBatch:
+    """The rows of those windows that lie within one text."""
     owners = np.searchsorted(words.bounds, starts, "right") - 1
     fits = starts + span <= words.bounds[owners + 1]
     starts, owners = starts[fits], owners[fits]

@@ -59,7 +59,7 @@ class Words:
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         """The words of each range, joined by one space."""
-        return map(self.spaced.__getitem__, map(slice, (self.edges[starts] + 1).tolist(), self.edges[stops].tolist()))
+        return map(self.spaced.__getitem__, map(slice, (self.edges[starts] + 1).data, self.edges[stops].data))
 
     def digests(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The XXH64 of each phrase."""
