@@ -65,7 +65,7 @@ def _score(spark: SparkSession, **options) -> None:
 def _load(spark: SparkSession, upload_folder: str, tables_folder: str) -> None:
     tables = UploadTables(spark, tables_folder)
     tables.load(read_numbered_lines(spark, upload_folder))
-    _show(tables.ledger().orderBy("file_name"))
+    tables.ledger().orderBy("file_name").show(_ROWS_SHOWN, truncate=False)
 
 
 def _query(spark: SparkSession, query: Callable[..., DataFrame], save_as: str | None, **options) -> None:

@@ -64,12 +64,8 @@ class ZonedTripTable:
         with self._tables.update() as draft:
             before, block = self._tables.latest(), _block(draft)
             touched = [number for (number,) in corrections.select(block).distinct().collect()]
-            applied = _versions(before, touched).where(F.col("correction_id").isNotNull())
             offered = _as_rows(corrections, ZoneMap.from_table(draft.read("zones")))
-            rivals = offered.withColumn("is_applied", F.lit(False)).union(applied.withColumn("is_applied", F.lit(True)))
-            winners = _latest(rivals, "is_applied").where(~F.col("is_applied"))
-
-            written = draft.append("changes", winners, block, gather=True)
+            written = draft.append("changes", _newer(offered, _versions(before, touched)), block, gather=True)
             if blocks := written.partitions("changes"):
                 changed = written.read("changes")
                 draft.notes["changes"] = Counter(draft.notes["changes"]) + _sizes(changed, block)
@@ -127,6 +123,16 @@ def _as_rows(corrections: DataFrame, zones: ZoneMap) -> DataFrame:
     return zoned.withColumn("zone_id", F.when(remains, F.col("zone_id"))).select(*_TRIP, "correction_id", "issued_at")
 
 
+def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each trip's latest offered row, if it is later than every correction stored for that trip."""
+    applied = stored.select("trip_id", "correction_id", "issued_at").where(F.col("correction_id").isNotNull())
+    applied = applied.join(offered.select("trip_id").distinct(), "trip_id", "left_semi")
+    rivals = offered.withColumn("is_applied", F.lit(False)).unionByName(
+        applied.withColumn("is_applied", F.lit(True)), allowMissingColumns=True
+    )
+    return _latest(rivals, "is_applied").where(~F.col("is_applied"))
+
+
 def _latest(rows: DataFrame, *tie_breaks: str) -> DataFrame:
     """Each trip's newest row. An original has no correction, and so is the oldest."""
     newest = F.max_by(F.struct("*"), F.struct("issued_at", "correction_id", *tie_breaks))
