@@ -16,7 +16,7 @@ from kerbside.operators.selection import nth_smallest
 PASS_SCORE = 0.3
 MAX_EXAMPLES = 20_000
 PAIRS = 60_000
-PENALTY = 0.1
+PENALTY = 0.003
 QUANTILE_BINS = 20_000
 
 _PASS_MARGIN = math.log(PASS_SCORE / (1 - PASS_SCORE))
@@ -73,9 +73,9 @@ def fit_quality_ranker(
     """
     if not 0 <= (reject_share or 0) < 1:
         raise ValueError("the share to reject must be at least 0 and below 1")
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    by_id = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
     measured = docs.select("doc_id", _signals().alias("signals"))
-    measured = stored(measured.join(stored(verdicts, "verdicts"), "doc_id", "left"), "signals")
+    measured = stored(measured.join(stored(by_id, "labels"), "doc_id", "left"), "signals")
     winners, losers = (_examples(measured, label, max_examples) for label in (1, 0))
     if not len(winners) or not len(losers):
         return QualityRanker((0.0,) * N_FEATURES, _PASS_MARGIN, 0.0)

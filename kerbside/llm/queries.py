@@ -70,7 +70,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out of training."""
+    """Every document's quality score and prediction, and whether its label was held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = quality_ranker(spark, docs, data_dir).score(docs)
     return scored.select("doc_id", in_first_fold(QUALITY_FOLDS).alias("held_out"), "score", "predicted")

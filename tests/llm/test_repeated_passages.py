@@ -20,6 +20,7 @@ from kerbside.llm.suffix_dedup import remove_later_repeats
 from tests.llm import corpus
 from tests.llm.corpus import words_of
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.faults import lose_executors
 
 
 def covered_words(rows, window):
@@ -96,6 +97,13 @@ def test_every_occurrence_of_a_repeated_window_is_removed(spark, limits):
     corpus.assert_clashing_columns_kept(result)
 
 
+def test_the_result_survives_the_loss_of_all_executors(spark):
+    cleaned = remove_repeated_substrings(corpus.table(spark, tangled_corpus(35)), max_group=3)
+    before = cleaned.collect()
+    lose_executors(spark)
+    assert_same_rows(cleaned, before)
+
+
 def test_the_layout_of_kept_text_survives(spark):
     docs = corpus.table(spark, [(1, " a b c "), (2, "x\n\ny a\tb c\nz  w"), (3, "a b c")])
     cleaned = remove_later_repeats(docs, 3).orderBy("doc_id").collect()
