@@ -1,19 +1,22 @@
 """Unigram tokenisation by dynamic programming over a trie of the distinct pre-tokens of a batch."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from kerbside.llm.kernels.arrays import flat_bytes, ranges, record_array
+from kerbside.llm.kernels.arrays import flat_bytes, record_array
 from kerbside.llm.kernels.words import Words
 
-MAX_PRE_TOKEN_BYTES = 1000
-# A path's value is one integer: its cost in millionths of a nat, above ten bits that count its tokens.
+# A path's value is one integer: its cost in millionths of a nat, above twelve bits that count its tokens.
 # The least value is thus the likeliest path, and among equally likely ones the shortest.
 COST_UNITS = 1_000_000
-_COUNT_BITS = 10
+_COUNT_BITS = 12
+# Beyond this depth pre-tokens share nothing, and a level of the trie would cost more than its few bytes.
+TRIE_DEPTH = 2**_COUNT_BITS - 1
 
 
 class PieceTable:
@@ -31,6 +34,19 @@ class PieceTable:
         """The next states, or -1 where no piece goes on with that byte."""
         return self._moves.get_indexer(states * 256 + letters)
 
+    def best_path(self, pre_token: bytes) -> tuple[int, int]:
+        """The cost and tokens of one pre-token, by the trie's recursion along a single branch."""
+        best, begun = (0, 0), []
+        for byte in pre_token:
+            moves = ((self._move_table.get(state * 256 + byte), before) for state, _, before in [(0, 0, best), *begun])
+            begun = [(*move, before) for move, before in moves if move]
+            best = min((cost + piece_cost, tokens + 1) for _, piece_cost, (cost, tokens) in begun)
+        return best
+
+    @cached_property
+    def _move_table(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._moves, enumerate((self.values >> _COUNT_BITS).tolist())))
+
 
 def terminal_values(pre_tokens: pa.Array, pieces: PieceTable) -> np.ndarray:
     """Insert the pre-tokens into a trie level by level, and return the best path's value at each one's node.
@@ -63,13 +79,11 @@ def terminal_values(pre_tokens: pa.Array, pieces: PieceTable) -> np.ndarray:
 
 def count_tokens(texts: pa.Array, pieces: PieceTable) -> pa.StructArray:
     words = Words(texts)
-    long = np.flatnonzero(words.sizes() >= MAX_PRE_TOKEN_BYTES)
-    n_cuts = words.sizes()[long] // MAX_PRE_TOKEN_BYTES
-    cuts = np.repeat(words.edges[long], n_cuts) + ranges(np.ones_like(long), n_cuts) * MAX_PRE_TOKEN_BYTES
-    edges = np.insert(words.edges, np.repeat(long + 1, n_cuts), cuts)
-    bounds = np.searchsorted(edges, words.edges[words.bounds])
-
-    numbers, distinct = words.dictionary(edges)
-    costs, tokens = np.divmod(terminal_values(distinct, pieces), 1 << _COUNT_BITS)
-    costs, tokens = (np.diff(np.append(0, np.cumsum(each[numbers]))[bounds]) for each in (costs, tokens))
+    numbers, distinct = words.dictionary()
+    fits = pc.binary_length(distinct).to_numpy() <= TRIE_DEPTH
+    paths = np.empty((2, len(distinct)), np.int64)
+    paths[:, fits] = np.divmod(terminal_values(distinct.filter(fits), pieces), 1 << _COUNT_BITS)
+    for number in np.flatnonzero(~fits):
+        paths[:, number] = pieces.best_path(distinct[number].as_py())
+    costs, tokens = (np.diff(np.append(0, np.cumsum(each[numbers]))[words.bounds]) for each in paths)
     return record_array(n_words=words.counts, n_tokens=tokens, log_probability=-costs / COST_UNITS)

@@ -38,15 +38,16 @@ def read_vocabulary(model_path: str) -> dict[bytes, float]:
 def count_tokens(docs: DataFrame, vocabulary: Mapping[bytes, float], trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Add `n_words`, and the `n_tokens` and natural `log_probability` of each text's likeliest segmentation.
 
-    A pre-token is a word with one space before it; other white space costs nothing. One of over 1,000
-    bytes is taken in parts of that size. A byte that is no piece of `vocabulary` is a token of its own.
-    Among equally likely segmentations the one with fewer tokens counts.
+    A pre-token is a word with one space before it; other white space costs nothing. A byte that is no
+    piece of `vocabulary` is a token of its own. Among equally likely segmentations the one with fewer
+    tokens counts.
 
     The distinct pre-tokens of every `trie_bytes` of text are inserted into a trie. Forward scores are
     computed once per node, and each word looks up the count stored at its terminal. Nothing is
     shuffled, and the result does not depend on how the rows are divided.
 
-    Null and empty texts have no tokens, long ones are counted whole, and repeated rows each get a result.
+    Null and empty texts have no tokens, long texts and words are counted whole, and repeated rows each
+    get a result.
     """
     fallback = min(vocabulary.values(), default=0.0) - FALLBACK_PENALTY
     pieces = trie.PieceTable({bytes([byte]): fallback for byte in range(256)} | dict(vocabulary))

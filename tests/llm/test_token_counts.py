@@ -3,6 +3,7 @@
 import math
 import os
 from functools import cache
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -35,7 +36,7 @@ def plain_counts(texts, vocabulary):
 
     for text in texts:
         words = [b" " + word.encode() for word in corpus.words_of(text)]
-        paths = [best_path(word[start : start + 1000]) for word in words for start in range(0, len(word), 1000)]
+        paths = list(map(best_path, words))
         yield len(words), sum(count for _, count in paths), -sum(cost for cost, _ in paths) / 1e6
 
 
@@ -47,10 +48,12 @@ def plain_counts(texts, vocabulary):
 def test_the_trie_finds_each_words_best_segmentation(texts, vocabulary):
     found = trie.count_tokens(pa.array(texts), trie.PieceTable(with_fallback(vocabulary)))
     assert [tuple(row.values()) for row in found.to_pylist()] == list(plain_counts(texts, vocabulary))
+    with patch.object(trie, "TRIE_DEPTH", 3):
+        assert trie.count_tokens(pa.array(texts), trie.PieceTable(with_fallback(vocabulary))) == found
 
 
 def test_odd_rows_are_counted_without_a_shuffle(spark):
-    rows = corpus.odd_documents() + [(1, "x" * 999), (2, "x" * 1000), (3, "a " + "x" * 1999 + " b")]
+    rows = corpus.odd_documents() + [(1, "?" * 4094), (2, "?" * 4095), (3, "a " + "x12" * 9000 + " b")]
     vocabulary = {b" w": -1.0, b"xxx": -2.0, b"xx": -1.5, b"1": -3.0, b"12": -6.0, b"2": -3.0, "é".encode(): -2.0}
     docs = corpus.with_clashing_columns(corpus.table(spark, rows), "n_tokens")
     counted = count_tokens(docs, vocabulary, trie_bytes=500)
