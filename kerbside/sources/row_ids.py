@@ -33,8 +33,9 @@ def with_ids_in_file_order(rows: DataFrame, source: str, path: str, name: str) -
         raise InputError(f"{source} has more than {MAX_FILES} files, which is too many to number")
     file = F.xxhash64("_metadata.file_path").alias("_file")
     rank = F.row_number().over(Window.orderBy("path")).cast("bigint") - 1
-    listing = rows.sparkSession.read.format("binaryFile").load(source).select(file, "path")
-    ranks = listing.select("_file", rank.alias("_rank"))
+    listing = rows.sparkSession.read.format("binaryFile").load(source).select(file, "path", "length")
+    too_long = F.raise_error(F.concat("path", F.lit(" is too large to number; split it into files under a terabyte")))
+    ranks = listing.select("_file", F.when(F.col("length") < 2**_PLACE_BITS, rank).otherwise(too_long).alias("_rank"))
     placed = rows.select("*", file, _place_in_file(rows).alias("_place")).join(F.broadcast(ranks), "_file")
     row_id = F.shiftleft("_rank", _PLACE_BITS) + F.col("_place")
     return write_table(placed.select(row_id.alias(name), "*").drop("_file", "_rank", "_place"), path)
