@@ -47,7 +47,7 @@ def text_bytes() -> Column:
 
 def document_key() -> list[Column]:
     """The columns of `KEY`: the id, with nulls last, and a hash that tells different texts under one id apart."""
-    return [_id_or_last().alias("doc"), F.hash("text").alias("variant")]
+    return [_id_or_last().alias("doc"), F.xxhash64("text").alias("variant")]
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -55,7 +55,7 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     name, variant = spare_name(docs, "facts"), spare_name(docs, "variant")
     found = F.col(name)
     # The text is hashed ahead of the join, so that it is not shuffled for a caller who drops it.
-    keyed = docs.withColumn(variant, F.hash("text"))
+    keyed = docs.withColumn(variant, F.xxhash64("text"))
     same_key = (_id_or_last() == found["doc"]) & (F.col(variant) == found["variant"])
     joined = keyed.join(facts.select(F.struct("*").alias(name)), same_key, how)
     added = {field: found[field] for field in facts.columns if field not in KEY}

@@ -21,7 +21,7 @@ HEAD_WORDS = 8
 MAX_GROUP = 256
 BLOCK_PIECES = 8192
 
-_PLACE = "doc long, variant int, start int"
+_PLACE = "doc long, variant long, start int"
 _PIECE = f"{_PLACE}, length int, anchor int, head long"
 _PASSAGE = f"{_PLACE}, stop int, removed boolean"
 _CUT = "text binary, n_words long, n_repeated long, n_removed long, removed_spans array<struct<start: int, stop: int>>"
