@@ -22,11 +22,13 @@ class Forest:
 
     def __init__(self, sample: np.ndarray, trees: int, depth: int, seed: int):
         self.trees, self.depth, self.width = trees, depth, sample.shape[1]
-        self._radius = _norms(sample).max()
+        # A few huge vectors must not squeeze all others into one spot, so they are shortened instead.
+        self._radius = np.quantile(_norms(sample), 0.99, method="lower")
         self._directions = np.random.default_rng(seed).standard_normal((trees, depth, self.width + 1))
         self._directions /= np.linalg.norm(self._directions, axis=2, keepdims=True)
         points = self._on_sphere(sample).T
         self._medians = np.array([_medians(directions @ points) for directions in self._directions])
+        self._is_full = np.bincount(self.leaves_of(sample).ravel(), minlength=trees << depth) >= len(sample) >> depth
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that holds each vector, with a column per tree."""
@@ -48,6 +50,14 @@ class Forest:
                 heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + ((tree - 1) << self.depth)
 
+    def first_leaves(self, query: np.ndarray, count: int) -> list[int]:
+        """The first leaves of the search. One of them always holds its full share of the sample."""
+        order = self.search(query)
+        leaves = list(islice(order, count))
+        if not self._is_full[leaves].any():
+            leaves[-1] = next(leaf for leaf in order if self._is_full[leaf])
+        return leaves
+
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
         norms = _norms(vectors)[:, None]
         radii = np.maximum(norms, self._radius)
@@ -70,7 +80,7 @@ def route(
     for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
         vectors = as_matrix(rows["vector"], forest.width)
         if n_leaves:
-            leaves = np.array([list(islice(forest.search(query), n_leaves)) for query in vectors])
+            leaves = np.array([forest.first_leaves(query, n_leaves) for query in vectors])
             copies = cells_per_leaf[leaves].sum(axis=1)
             cells = ranges(first_cell[leaves].ravel(), cells_per_leaf[leaves].ravel())
         else:

@@ -101,7 +101,7 @@ def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.RecordBatch:
 def _grow_forest(
     vectors: DataFrame, n_vectors: int, width: int, wanted: int, trees: int, sample_values: int, seed: int
 ) -> tuple[Forest, np.ndarray]:
-    """A forest and the share of the vectors in each leaf. Every leaf holds at least `wanted` of them.
+    """A forest and the share of the vectors in each leaf. A full leaf holds at least `wanted` of them.
 
     The leaves of a tree grow with the root of the rows, which balances copying queries against reranking.
     """

@@ -45,6 +45,15 @@ def test_recall_over_split_leaves_with_uneven_norms_and_a_hot_vector(spark):
     assert_good_neighbours(result, list(range(9000)), vectors, range(0, 9000, 100), 10)
 
 
+@pytest.mark.parametrize("n_huge", [1, 60])
+def test_every_query_is_answered_when_some_vectors_dwarf_the_rest(spark, n_huge):
+    vectors = np.random.default_rng(3).standard_normal((2000, 24))
+    vectors[:n_huge] *= 1e30
+    rows = local_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    result = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 40)
+    assert_good_neighbours(result, list(range(2000)), vectors, range(0, 2000, 10), 40)
+
+
 def test_unusable_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
