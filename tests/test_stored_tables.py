@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside import DemandModel, ZoneMap
+from kerbside.jobs import upload_tables
 from kerbside.jobs.corrected_model import CorrectedDemandModel
 from kerbside.jobs.upload_tables import UploadTables
 from kerbside.jobs.zoned_table import ZonedTripTable
@@ -48,6 +49,15 @@ def test_a_backlog_is_loaded_in_batches_that_each_write_only_their_own_ledger_ro
     assert written == ledger.count()
 
 
+def test_the_ledger_stays_in_few_files_however_many_loads_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upload_tables, "FOLDERS_PER_TIER", 2)
+    tables = UploadTables(spark, str(tmp_path))
+    for name in "abcde":
+        tables.load(made_up.frame(spark, "trip_csv_lines", [(name, 1, "header")]))
+    assert_same_rows(tables.ledger().select("file_name"), "abcde")
+    assert len(tables.ledger().inputFiles()) == 2
+
+
 @pytest.fixture
 def zoned_table(spark, odd_dir, tmp_path):
     table = ZonedTripTable(spark, str(tmp_path))
