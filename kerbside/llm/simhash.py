@@ -60,7 +60,8 @@ def drop_near_duplicates(
     members = _grouped(docs, shingle_words, max_distance)
     leaders = members.where(F.struct(*KEY) == F.col("leader")).groupBy(*KEY).agg(F.count("*").alias(name))
     leaders = stored(leaders, "leaders")
-    kept = attach(docs, leaders, "inner")
+    # Most documents lead a group, so this table grows with the corpus and is never broadcast.
+    kept = attach(docs, leaders.hint("merge"), "inner")
     if not leaders.where(F.col(name) > 1).isEmpty():
         kept = kept.where(F.col(name) == 1).union(kept.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"]))
     return kept.drop(name)
