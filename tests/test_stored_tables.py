@@ -45,7 +45,7 @@ def test_a_backlog_is_loaded_in_batches_that_each_write_only_their_own_ledger_ro
     assert 0 < UploadTables(spark, str(tmp_path / "tables")).ledger().count() < len(made_up.ODD_FILES)
     ledger = live.stream_csv_ingest(spark, odd_dir, str(tmp_path), lines_per_batch=30)
     assert_matches_sql(ledger, live_sql.UPLOAD_LEDGER, odd_dir)
-    written = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "tables" / "ledger").glob("*/*.parquet"))
+    written = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "tables" / "ledger").rglob("*.parquet"))
     assert written == ledger.count()
 
 
