@@ -1,6 +1,7 @@
 """Sharding by histogram sort, in DataFrame operations only."""
 
 from bisect import bisect_right
+from functools import partial
 from itertools import groupby
 from math import ceil
 from typing import NamedTuple
@@ -30,6 +31,21 @@ class Probe(NamedTuple):
     rows: int
 
 
+class Splitters(NamedTuple):
+    """The probe at which each part begins, and the keys that too many rows share for a boundary to pass them."""
+
+    probes: list[Probe]
+    blocking_keys: set[int]
+
+
+class _Cell(NamedTuple):
+    """The keys between two probes. `only_key` is None if there are several."""
+
+    low: Probe
+    high: Probe
+    only_key: int | None
+
+
 def document_size() -> Column:
     """The UTF-8 bytes of `text`, and one for the separator that follows it in a shard."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
@@ -53,17 +69,20 @@ def assign_shards(
     The rows below each splitter are known, so every part is numbered by a task of its own.
 
     Null and empty texts weigh one byte, and a text larger than a shard leaves others empty. Ids may
-    be null. Rows equal in `doc_id` and `text` stay together and take successive slots.
+    be null. Rows equal in `doc_id` and `text` each take a slot. If they are in a boundary's way, the
+    copies of that text are ordered by a hash of their place in the input instead, which parts them.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("there must be at least one shard, and the tolerance cannot be negative")
     per_shard = ceil(min(shuffle_width(docs), max_parts) / shards)
-    sizes = stored(docs.select(_sort_key().alias("key"), document_size().alias("size")), "sizes")
-    splitters = find_splitters(sizes, shards, per_shard, tolerance, group_share)
-
+    search = partial(find_splitters, shards=shards, per_shard=per_shard, tolerance=tolerance, group_share=group_share)
     key, part = spare_name(docs, "key"), spare_name(docs, "part")
-    bounds = [splitter.key for splitter in splitters[1:]]
-    rows = with_range_number(docs.withColumn(key, _sort_key()), key, bounds, part)
+    rows = docs.withColumn(key, _sort_key(F.col("doc_id")))
+    splitters, blocking_keys = search(_sizes(rows, key))
+    if blocking_keys:
+        rows = _with_copies_parted(rows, key, blocking_keys)
+        splitters = search(_sizes(rows, key)).probes
+    rows = with_range_number(rows, key, [splitter.key for splitter in splitters[1:]], part)
 
     earlier = [splitter.rows - splitters[number - number % per_shard].rows for number, splitter in enumerate(splitters)]
     position = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id")) - 1
@@ -77,8 +96,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, mode="errorifexists")
 
 
-def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float, group_share: float) -> list[Probe]:
-    """The probe at which each part begins: the part holds the keys above it, up to the next one's.
+def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float, group_share: float) -> Splitters:
+    """Cut the rows (`key`, `size`) into parts. A part holds the keys above its probe, up to the next one's.
 
     A pass lays 256 probes into every bracket that is still too wide, and counts the bytes between
     them map-side. Only those counts are collected. Boundaries inside a shard merely share out
@@ -87,41 +106,55 @@ def find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: flo
     parts = shards * per_shard
     start = Probe(-1, 0, 0)
     splitters, brackets, total = [start] * parts, dict.fromkeys(range(1, parts), start), None
+    blocking_keys = set()
     for outer, inner in zip(_HIDDEN_BITS, _HIDDEN_BITS[1:]):
         if not brackets or not (cells := _count_cells(sizes, set(brackets.values()), outer, inner)):
             break
-        total = total or cells[-1][1].bytes
+        total = total or cells[-1].high.bytes
         for number in list(brackets):
+            del brackets[number]
             target = total * number / parts
-            low, high, divisible = cells[bisect_right(cells, target, key=lambda cell: cell[0].bytes) - 1]
+            low, high, only_key = cells[bisect_right(cells, target, key=lambda cell: cell.low.bytes) - 1]
             splitters[number] = min(low, high, key=lambda probe: abs(probe.bytes - target))
-            if number % per_shard:
-                allowed = total / parts / 4
-            else:
-                allowed = tolerance * total / shards
-                divisible &= inner != _ID_BITS or high.bytes - low.bytes > group_share * total / shards
-            if divisible and abs(splitters[number].bytes - target) > allowed:
+            between_shards = number % per_shard == 0
+            allowed = tolerance * total / shards if between_shards else total / parts / 4
+            is_one_text = inner == _ID_BITS or (inner > _ID_BITS and only_key is not None)
+            stays_whole = between_shards and is_one_text and high.bytes - low.bytes <= group_share * total / shards
+            if stays_whole or abs(splitters[number].bytes - target) <= allowed:
+                continue
+            if only_key is None:
                 brackets[number] = low
-            else:
-                del brackets[number]
-    return _in_order(splitters, per_shard)
+            elif high.rows - low.rows > 1:
+                blocking_keys.add(only_key)
+    return Splitters(_in_order(splitters, per_shard), blocking_keys)
+
+
+def _sizes(rows: DataFrame, key: str) -> DataFrame:
+    return stored(rows.select(F.col(key).alias("key"), document_size().alias("size")), "sizes")
+
+
+def _with_copies_parted(rows: DataFrame, key: str, blocking_keys: set[int]) -> DataFrame:
+    """Give new keys to all copies of the blocking texts. They are stored, so that every later pass sees the same."""
+    is_copy = F.shiftright(key, _ID_BITS).isin([each >> _ID_BITS for each in blocking_keys])
+    copies = rows.where(is_copy).withColumn(key, _sort_key(F.monotonically_increasing_id()))
+    return rows.where(~is_copy).union(stored(copies, "copies"))
 
 
-def _count_cells(sizes: DataFrame, brackets: set[Probe], outer: int, inner: int) -> list[tuple[Probe, Probe, bool]]:
-    """The occupied cells of the brackets in key order: the probes around each, and whether it has several keys."""
+def _count_cells(sizes: DataFrame, brackets: set[Probe], outer: int, inner: int) -> list[_Cell]:
+    """The occupied cells of the brackets, in key order."""
     starts = {(probe.key + 1) >> outer: probe for probe in brackets}
     counts = (
         sizes.where(F.shiftright("key", outer).isin(list(starts)))
         .groupBy(F.shiftright("key", inner))
-        .agg(F.sum("size"), F.count("*"), F.min("key") < F.max("key"))
+        .agg(F.sum("size"), F.count("*"), F.when(F.min("key") == F.max("key"), F.min("key")))
     )
     cells = []
     for bracket, found in groupby(sorted(counts.collect()), lambda row: row[0] >> (outer - inner)):
         high = starts[bracket]
-        for prefix, n_bytes, n_rows, divisible in found:
+        for prefix, n_bytes, n_rows, only_key in found:
             low = high._replace(key=(prefix << inner) - 1)
             high = Probe(low.key + 2**inner, low.bytes + n_bytes, low.rows + n_rows)
-            cells.append((low, high, divisible))
+            cells.append(_Cell(low, high, only_key))
     return cells
 
 
@@ -136,6 +169,6 @@ def _in_order(splitters: list[Probe], per_shard: int) -> list[Probe]:
     return sorted(borders[:-1] + inner)
 
 
-def _sort_key() -> Column:
+def _sort_key(tie_breaker: Column) -> Column:
     text = F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS)
-    return F.shiftleft(text, _ID_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS))
+    return F.shiftleft(text, _ID_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(tie_breaker), 64 - _ID_BITS))

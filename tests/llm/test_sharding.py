@@ -2,9 +2,10 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.llm import queries
 from kerbside.llm.sharding import assign_shards, write_shards
@@ -37,6 +38,19 @@ def test_shards_are_balanced_when_one_text_is_a_third_of_all(spark, shards):
     assert sizes == pytest.approx([sum(sizes) / shards] * shards, rel=0.01)
 
 
+@pytest.mark.parametrize(("shards", "hot_ids"), [(1, [7]), (8, [None]), (20, [1, 2, 4, 5])])
+def test_a_row_that_is_repeated_in_a_third_of_all_is_spread_over_shards_and_tasks(spark, shards, hot_ids):
+    rng = random.Random(shards)
+    rows = [(each, corpus.prose(rng, 5)) if each % 3 else (rng.choice(hot_ids), "hot " * 8) for each in range(9000)]
+    docs = corpus.with_clashing_columns(corpus.table(spark, rows))
+    result = assign_shards(docs, shards).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in result], rows)
+    corpus.assert_clashing_columns_kept(result)
+    sizes = shard_sizes([(row.shard, row.slot, size_of(row.text)) for row in result], shards)
+    assert sizes == pytest.approx([sum(sizes) / shards] * shards, rel=0.01)
+    assert max(Counter(row.task for row in result).values()) < len(rows) / 5
+
+
 def test_modest_groups_of_copies_stay_in_one_shard(spark):
     docs = corpus.table(spark, [(number, f"text {number % 47:02d}") for number in range(2000)])
     result = assign_shards(docs, 4).collect()
