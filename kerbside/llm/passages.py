@@ -38,7 +38,7 @@ def find_passages(docs: DataFrame, window: int, search: BlockSearch, max_group:
     """
     if window < 1:
         raise ValueError("a passage has at least one word")
-    docs = docs.select("doc_id", "text")
+    docs = _at_most_twice(docs.select("doc_id", "text"))
     shared = _shared_pieces(docs, window, max_group)
 
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +77,22 @@ def cut_out(docs: DataFrame, passages: DataFrame, keep_layout: bool) -> DataFram
     return rows.withColumns(results).drop(name)
 
 
+def _at_most_twice(docs: DataFrame) -> DataFrame:
+    """Keep two of the rows that are equal in id and text. They stand at one place, so no salt could part them.
+
+    Two prove the repeat as well as any number. Where no id has more rows, only the ids are read for this.
+    """
+    counts = docs.groupBy(F.col("doc_id").alias("shared_id")).count()
+    ids = stored(counts.where(F.col("count") > 2).select("shared_id"), "shared-ids")
+    if ids.isEmpty():
+        return docs
+    has_id = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    texts = F.array_repeat("text", F.least("count", F.lit(2)).cast("int"))
+    merged = docs.join(ids, has_id, "semi").groupBy("doc_id", "text").count()
+    thinned = stored(merged.select("doc_id", F.explode(texts).alias("text")), "repeated-rows")
+    return docs.join(ids, has_id, "anti").union(thinned)
+
+
 def _shared_pieces(docs: DataFrame, window: int, max_group: int) -> DataFrame:
     """Sort all pieces by head and keep those with an equal neighbour. Ranges of the whole order split any hot head."""
     order = ["head", "digest", *KEY, "start"]

@@ -14,6 +14,7 @@ from kerbside.llm import queries
 from kerbside.llm.kernels.fm_index import FMIndex, repeats_by_backward_search
 from kerbside.llm.kernels.pieces import list_pieces
 from kerbside.llm.kernels.suffixes import repeats_by_suffixes
+from kerbside.llm.passages import BLOCK_PIECES, MAX_GROUP, find_passages
 from kerbside.llm.queries_sql import WORDS_OUTSIDE_REPEATED_WINDOWS
 from kerbside.llm.substring_dedup import remove_repeated_substrings
 from kerbside.llm.suffix_dedup import remove_later_repeats
@@ -159,3 +160,21 @@ def test_matching_statistics_of_a_text_that_is_not_indexed(texts, streamed):
     stops = np.arange(len(streamed) + 1)
     expected = [max(n for n in range(stop + 1) if streamed[stop - n : stop] in "$".join(texts)) for stop in stops]
     assert index.matching_statistics(symbols(streamed), np.zeros_like(stops), stops, times=1).tolist() == expected
+
+
+@pytest.mark.parametrize(("search", "hot_id"), [(repeats_by_suffixes, 5), (repeats_by_backward_search, None)])
+def test_the_passages_of_a_row_do_not_multiply_with_its_repeats(spark, search, hot_id):
+    text = corpus.prose(random.Random(8), 80)
+    docs = corpus.table(spark, [(1, text), *[(hot_id, text)] * 3000])
+    assert find_passages(docs, 35, search, MAX_GROUP, BLOCK_PIECES).count() < 500
+
+
+def test_every_copy_of_a_much_repeated_row_gets_its_result(spark):
+    rng = random.Random(9)
+    alone, shared, other = (corpus.prose(rng, 60) for _ in range(3))
+    rows = [(1, shared), (3, other), *[(3, alone), (None, shared), (None, None)] * 500]
+    docs = corpus.table(spark, rows)
+    later = remove_later_repeats(docs).select("doc_id", "n_repeated", "n_removed")
+    assert_same_rows(later, [(1, 60, 0), (3, 0, 0), *[(3, 60, 0), (None, 60, 60), (None, 0, 0)] * 500])
+    everywhere = remove_repeated_substrings(docs).select("doc_id", "n_removed")
+    assert_same_rows(everywhere, [(1, 60), (3, 0), *[(3, 60), (None, 60), (None, 0)] * 500])
