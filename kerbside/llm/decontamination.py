@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numeric import constant
 from kerbside.llm.common import KEY, attach, document_key, stored
 from kerbside.llm.kernels.seeds import FILTER_SHIFTS, list_seeds
 
@@ -46,7 +48,8 @@ def find_overlaps(
 
     Both sides are hashed under the masks and joined on the hash, and the words around each hit are
     compared. A Bloom filter of at most 32 MB keeps hashes that no item has out of the join. It never
-    loses a hit, so a benchmark of any size gives whole results.
+    loses a hit, so a benchmark of any size gives whole results. However many items share a template,
+    a window of a document is compared with a bounded number of them.
     """
     if not 0 <= 2 * substitutions < window or min_words < 1:
         raise ValueError("most words of a window must match, and an item needs at least one word")
@@ -63,7 +66,8 @@ def find_overlaps(
     n_seeds, spans = items.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
     masks += [mask for mask in solid if len(mask) in spans]
 
-    hits = _seeds(docs.select(*document_key(), "text"), masks, _bloom_filter(items, n_seeds)).join(items, "seed")
+    probes = _seeds(docs.select(*document_key(), "text"), masks, _bloom_filter(items, n_seeds))
+    hits = _join_on_seeds(probes, items, window, substitutions)
     differs = F.zip_with("words", "item_words", lambda word, other: ~word.eqNullSafe(other))
     verified = hits.where(F.size(F.array_remove(differs, False)) <= F.when(span == window, substitutions).otherwise(0))
     windows = verified.groupBy(*KEY, "start").agg(
@@ -107,6 +111,30 @@ def _seeds(texts: DataFrame, masks: Sequence[str], bloom: np.ndarray | None) ->
     return texts.mapInArrow(partial(list_seeds, masks=masks, bloom=bloom), schema)
 
 
+def _join_on_seeds(probes: DataFrame, items: DataFrame, window: int, substitutions: int) -> DataFrame:
+    """Pair the windows of documents with those of items, but not with every variant of a template.
+
+    A seed that more item windows share than there are ways to choose the changed words is replaced, on
+    both sides, by a finer seed for each way. Windows with the same finer seed all match one another, so
+    one window and the least item stand for them all.
+    """
+    sizes = items.groupBy("seed").agg(F.count("*").alias("crowd"))
+    crowded = stored(sizes.where(F.col("crowd") > comb(window, substitutions)), "crowded-seeds")
+    if crowded.isEmpty():
+        return probes.join(items, "seed")
+    ways = constant(list(combinations(range(window), window - substitutions)), "array<array<int>>")
+    is_sparse = F.col("crowd").isNull()
+
+    def refined(rows: DataFrame, words: str) -> DataFrame:
+        finer = F.transform(ways, lambda kept: F.xxhash64(kept, F.transform(kept, lambda at: F.get(words, at))))
+        seeds = F.when(is_sparse, F.array("seed")).otherwise(finer)
+        return rows.join(crowded, "seed", "left").withColumn("seed", F.explode(seeds))
+
+    alike = refined(items, "item_words").groupBy("seed", F.when(is_sparse, F.col("item_words")).alias("apart"))
+    merged = alike.agg(F.min("item_words").alias("item_words"), F.min("item").alias("item")).drop("apart")
+    return refined(probes, "words").drop("crowd").join(stored(merged, "finer-seeds"), "seed")
+
+
 def _bloom_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
     """The filter's bytes. Spark merges the bits, so at most the filter itself is collected."""
     n_bits = min(1 << max(n_seeds * FILTER_BITS_PER_SEED, 64).bit_length(), MAX_FILTER_BITS)
