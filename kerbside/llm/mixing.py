@@ -37,7 +37,8 @@ class DomainClassifier:
         cls, labelled: DataFrame, label: str, domains: Sequence[str], examples: int = EXAMPLES_PER_DOMAIN
     ) -> "DomainClassifier":
         """Learn from about `examples` texts per domain, drawn by a hash. Domains without any row are left out."""
-        labelled = labelled.select(F.col(label).alias("domain"), "text", _draw("example").alias("draw"))
+        draw = _draw(F.xxhash64(F.lit("example"), "doc_id", "text"))
+        labelled = labelled.select(F.col(label).alias("domain"), "text", draw.alias("draw"))
         sizes = dict(labelled.where(F.col("domain").isin(list(domains))).groupBy("domain").count().collect())
         known = tuple(domain for domain in domains if domain in sizes)
         belongs = [F.col("domain") == domain for domain in known]
@@ -158,10 +159,11 @@ def plan_mixture(
     that `max_rate` puts out of reach are approached in the least-squares sense.
 
     A null or empty text belongs to all domains equally and adds no tokens. Long texts count whole.
-    Rows equal in `doc_id` and `text` each count and get the same result; ids may be null. If no domain
-    is known or no text has a word, every row keeps the rate 1.
+    Rows equal in `doc_id` and `text` each count and get the same rate, but are rounded one by one; ids
+    may be null. If no domain is known or no text has a word, every row keeps the rate 1.
     """
-    return attach(docs, _plan(docs, classifier, targets, tokens, max_rate))
+    plan = _plan(docs, classifier, targets, tokens, max_rate)
+    return _with_copies(docs, plan, "copies", "n_tokens", "posteriors", "rate")
 
 
 def mix(
@@ -173,8 +175,8 @@ def mix(
 ) -> DataFrame:
     """Each row, unchanged, as many times as `plan_mixture` gives it `copies`."""
     name = spare_name(docs, "copies")
-    plan = _plan(docs, classifier, targets, tokens, max_rate).select(*KEY, F.col("copies").alias(name))
-    return attach(docs, plan, "inner").withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
+    rows = _with_copies(docs, _plan(docs, classifier, targets, tokens, max_rate), name)
+    return rows.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
 
 
 def _plan(
@@ -185,8 +187,20 @@ def _plan(
     weights = [targets.get(domain, 0.0) for domain in classifier.domains]
     rates = fit_rates(classifier.posteriors(docs), weights, tokens, max_rate).rates
     named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "posteriors")
-    copies = F.floor(F.col("rate") + _draw("copies", KEY)).cast("int")
-    return rates.select(*KEY, "n_tokens", named.alias("posteriors"), "rate", copies.alias("copies"))
+    return rates.withColumn("posteriors", named)
+
+
+def _with_copies(docs: DataFrame, plan: DataFrame, name: str, *shown: str) -> DataFrame:
+    """Add the plan's `shown` columns, and as `name` each row's rate, rounded by a hash of its key.
+
+    A repeated row's hash also takes in its place. One draw for all its repeats could upset the whole mixture.
+    """
+    terms, place = spare_name(docs, "terms"), spare_name(docs, "place")
+    rounding = F.struct("rate", "n_rows", F.xxhash64(F.lit("copies"), *KEY).alias("lot")).alias(terms)
+    rows = attach(docs.withColumn(place, F.monotonically_increasing_id()), plan.select(*KEY, *shown, rounding))
+    rate, n_rows, lot = (F.col(terms)[field] for field in ("rate", "n_rows", "lot"))
+    draw = _draw(F.when(n_rows > 1, F.xxhash64(lot, place)).otherwise(lot))
+    return rows.withColumn(name, F.floor(rate + draw).cast("int")).drop(terms, place)
 
 
 def _descend(rows: DataFrame, slopes: Sequence[float], momentum: float, max_rate: float) -> DataFrame:
@@ -214,9 +228,9 @@ def _bucket() -> Column:
     return F.hash("word").bitwiseAND(BUCKETS - 1).alias("bucket")
 
 
-def _draw(purpose: str, columns: Sequence[str] = ("doc_id", "text")) -> Column:
-    """A number from 0 up to 1 that is the same whenever a task is run again."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / 2.0**53
+def _draw(digest: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to 1."""
+    return F.shiftrightunsigned(digest, 11) / 2.0**53
 
 
 def _array_sum(values: Column) -> Column:

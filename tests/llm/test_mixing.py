@@ -71,6 +71,16 @@ def test_odd_rows_a_hot_source_and_an_unknown_one(spark):
     assert Counter((row.doc_id, row.text, row.copies) for row in mixed.collect()) == wanted
 
 
+def test_the_weights_are_met_when_one_repeated_row_is_a_third_of_all(spark):
+    rng = random.Random(10)
+    rows = [(number, corpus.prose(rng, 20, 200, "w" if number % 4 else "b")) for number in range(4000)]
+    rows += [rows[1]] * 2000
+    source = F.when(F.col("doc_id") % 4 > 0, "web").otherwise("books")
+    docs, targets = corpus.table(spark, rows).withColumn("source", source), {"web": 1, "books": 1}
+    mixed = mix(docs, DomainClassifier.fit(docs, "source", list(targets)), targets)
+    assert dict(mixed.groupBy("source").count().collect()) == pytest.approx({"web": 3000, "books": 3000}, rel=0.03)
+
+
 @pytest.mark.parametrize(("rows", "source"), [([], "web"), ([(1, "a b")], None), ([(1, None), (2, " ")], "web")])
 def test_with_nothing_to_go_by_every_row_stays_once(spark, rows, source):
     docs = corpus.table(spark, rows).withColumn("source", F.lit(source).cast("string"))
