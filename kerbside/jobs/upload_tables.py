@@ -12,7 +12,6 @@ from kerbside.sources.scratch import fresh_path
 from kerbside.sources.versioned import VersionedTables
 
 LINES_PER_BATCH = 1_000_000_000
-FOLDERS_PER_TIER = 32
 TRIP_COLUMNS = ("file_name", "line_no", "pickup_ts", "lon", "lat", "surcharge")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
@@ -51,8 +50,8 @@ class UploadTables:
         for batch in _whole_files(lines, math.ceil(lines.count() / lines_per_batch)):
             with self._tables.update() as draft:
                 written = draft.append("lines", check_lines(batch).withColumn("line_text", kept_text), F.col("outcome"))
-                draft.append("ledger", summarise_files(written.read("lines")), F.lit(0))
-            self._merge_ledger_folders()
+                draft.extend("ledger", summarise_files(written.read("lines")))
+            self._tables.merge_folders("ledger")
 
     def trips(self) -> DataFrame:
         """The accepted lines as typed trips, each with the file and line it came from."""
@@ -66,14 +65,6 @@ class UploadTables:
         """One row per loaded file, with what it yielded."""
         return self._tables.latest().read("ledger")
 
-    def _merge_ledger_folders(self, tier: int = 0) -> None:
-        """Every load reads the ledger, so a full tier of its folders becomes one folder of the next tier."""
-        if len(self._tables.latest().folders("ledger", [tier])) >= FOLDERS_PER_TIER:
-            with self._tables.update() as draft:
-                draft.append("ledger", draft.read("ledger", [tier]), F.lit(tier + 1), gather=True)
-                draft.drop("ledger", [str(tier)])
-            self._merge_ledger_folders(tier + 1)
-
 
 def _whole_files(lines: DataFrame, n_batches: int) -> list[DataFrame]:
     """Several batches are set apart in storage, in one pass, so that each reads only its own lines."""

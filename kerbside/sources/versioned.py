@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.sources.files import Folder
@@ -21,6 +22,7 @@ from kerbside.sources.tables import local_table
 # A longer list of folders is replaced by the number of the last version that spells it out,
 # so records stay small however long a stream keeps appending.
 MAX_LISTED_FOLDERS = 64
+FOLDERS_PER_TIER = 32
 _UNPARTITIONED = ""
 
 
@@ -48,6 +50,14 @@ class VersionedTables:
         yield Draft(self, number + 1, record)
         self.folder.create_json(_record_name(number + 1), record)
 
+    def merge_folders(self, table: str, tier: int = 0) -> None:
+        """Keep a table that grows by `Draft.extend` in few folders: a full tier becomes one folder of the next."""
+        if len(self.latest().folders(table, [tier])) >= FOLDERS_PER_TIER:
+            with self.update() as draft:
+                draft.extend(table, draft.read(table, [tier]).hint("rebalance"), tier + 1)
+                draft.drop(table, [str(tier)])
+            self.merge_folders(table, tier + 1)
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so the last is found without listing them all."""
 
@@ -117,6 +127,10 @@ class Draft(Version):
             stored[part] = (earlier if len(earlier) < MAX_LISTED_FOLDERS else [self.number - 1]) + folders
         return Version(self._tables, self.number, {"tables": {table: written}, "notes": {}})
 
+    def extend(self, table: str, rows: DataFrame, tier: int = 0) -> Version:
+        """Append to a table that is always read whole. Its partitions are the tiers of `merge_folders`."""
+        return self.append(table, rows, F.lit(tier))
+
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None, gather: bool = False) -> None:
         """Replace a whole table, or only the partitions in which `rows` has a row."""
         self._entries.setdefault(table, {}).update(self._write(table, rows, partition, gather))

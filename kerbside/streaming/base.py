@@ -74,10 +74,12 @@ class TableKeepingJob(StreamJob):
     """A job that updates versioned tables.
 
     A batch's changes are published together with its number. If Spark offers the batch again
-    after a stop, that number tells whether it has been applied.
+    after a stop, that number tells whether it has been applied. The folders of the `GROWING` tables,
+    which every batch extends, are merged as they pile up, so readers do not list one per batch.
     """
 
     SCHEMAS: Mapping[str, str]
+    GROWING: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -98,6 +100,8 @@ class TableKeepingJob(StreamJob):
         with self.tables.update() as draft:
             draft.notes["batch_id"] = batch_id
             self.apply(batch, draft)
+        for table in self.GROWING:
+            self.tables.merge_folders(table)
 
 
 def add_counts(draft: Draft, table: str, counts: DataFrame, keys: Sequence[str], period: Column) -> DataFrame:

@@ -32,6 +32,7 @@ class OutcomeTracker(TableKeepingJob):
         "pickups": "window_start timestamp_ntz, zone_id bigint, n_trips bigint",
         "windows": "window_start timestamp_ntz, n_all bigint, n_advised bigint, n_busiest bigint",
     }
+    GROWING = ("requests",)
 
     def __init__(self, spark: SparkSession, path: str, model: ModelSource):
         super().__init__(spark, path)
@@ -58,7 +59,7 @@ class OutcomeTracker(TableKeepingJob):
         keys, day = ["window_start", "zone_id"], F.col("window_start").cast("date")
         is_trip = F.col("request_id").isNull()
         with cached(batch.drop(self.KEY)) as events:
-            draft.append("requests", events.where(~is_trip))
+            draft.extend("requests", events.where(~is_trip))
             counts = events.where(is_trip).groupBy(*keys).agg(F.count("*").alias("n_trips"))
             changed = add_counts(draft, "pickups", counts, keys, day)
         windows = changed.groupBy("window_start").agg(

@@ -24,6 +24,7 @@ class SurchargeScorer(TableKeepingJob):
         "predictions": "trip_id bigint, pickup_date date, actual double, predicted double",
         "daily": "pickup_date date, n_scored bigint, n_labelled bigint, n_correct bigint",
     }
+    GROWING = ("predictions",)
 
     def __init__(self, spark: SparkSession, path: str, model: SurchargeModel):
         super().__init__(spark, path)
@@ -35,7 +36,7 @@ class SurchargeScorer(TableKeepingJob):
         return scored.select("trip_id", pickup_date, "actual", "predicted")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        written = draft.append("predictions", batch).read("predictions")
+        written = draft.extend("predictions", batch).read("predictions")
         counts = written.groupBy("pickup_date").agg(
             F.count("*").alias("n_scored"),
             F.count("actual").alias("n_labelled"),
@@ -65,6 +66,7 @@ class SurchargeLearner(TableKeepingJob):
         "cells": CELLS_SCHEMA,
         "updates": f"update_no int, {MODEL_SCHEMA}, n_trips bigint, batch_loss double, fitted_loss double",
     }
+    GROWING = ("updates",)
 
     def __init__(
         self,
@@ -99,7 +101,7 @@ class SurchargeLearner(TableKeepingJob):
         notes.update(update_no=notes.get("update_no", 0) + 1, memory=after.to_record())
         figures = zip(self._model(draft).classes, losses.reshape(2, -1).T)
         rows = [(notes["update_no"], *each, training.n_rows, *pair) for each, pair in figures]
-        draft.append("updates", local_table(self.spark, rows, self.SCHEMAS["updates"]).coalesce(1))
+        draft.extend("updates", local_table(self.spark, rows, self.SCHEMAS["updates"]).coalesce(1))
 
     def model(self) -> SurchargeModel:
         """The model after the last batch."""

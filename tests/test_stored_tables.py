@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside import DemandModel, ZoneMap
-from kerbside.jobs import upload_tables
 from kerbside.jobs.corrected_model import CorrectedDemandModel
 from kerbside.jobs.upload_tables import UploadTables
 from kerbside.jobs.zoned_table import ZonedTripTable
@@ -16,6 +15,7 @@ from kerbside.operators import lookup_join
 from kerbside.operators.features import with_slot_and_day
 from kerbside.plans import demand_sql, live, live_sql, trips_sql, zones_sql
 from kerbside.plans.inputs import recorded_pickups, stored_zones
+from kerbside.sources import versioned
 from kerbside.sources.tables import read_table
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -50,7 +50,7 @@ def test_a_backlog_is_loaded_in_batches_that_each_write_only_their_own_ledger_ro
 
 
 def test_the_ledger_stays_in_few_files_however_many_loads_there_were(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upload_tables, "FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
     tables = UploadTables(spark, str(tmp_path))
     for name in "abcde":
         tables.load(made_up.frame(spark, "trip_csv_lines", [(name, 1, "header")]))

@@ -11,6 +11,7 @@ from kerbside import InputError
 from kerbside.operators.surcharge_model import constant_model
 from kerbside.plans import live, live_sql
 from kerbside.plans.inputs import stored_surcharge_model, stored_zones
+from kerbside.sources import versioned
 from kerbside.sources.tables import stream_table
 from kerbside.streaming.surcharge import SurchargeLearner, SurchargeScorer
 from kerbside.streaming.zones import ZoneDemandCounter, ZoneLabeller, ZoneTracker
@@ -61,12 +62,14 @@ def test_stops_neither_lose_nor_double_a_batch(spark, odd_dir, tmp_path, query,
     assert_matches_sql(run_with_stops(spark, query, table, deliveries(table), tmp_path), statement, odd_dir)
 
 
-def test_predictions_and_daily_figures_stay_in_step(spark, odd_dir, tmp_path):
+def test_predictions_stay_in_step_with_daily_figures_and_in_few_files(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
     daily = run_with_stops(spark, live.stream_surcharge_scoring, "trip_feed", deliveries("trip_feed"), tmp_path)
     assert_matches_sql(daily, live_sql.DAILY_ACCURACY, odd_dir)
     predictions = SurchargeScorer(spark, str(tmp_path / "output"), stored_surcharge_model(spark, odd_dir)).predictions()
     scored = sql_rows(odd_dir, f"SELECT trip_id FROM ({live_sql.LABELLED_FEED})")
     assert_same_rows(predictions.select("trip_id"), scored)
+    assert len(predictions.inputFiles()) == 1
 
 
 @pytest.mark.parametrize(
