@@ -12,6 +12,7 @@ from kerbside.sources.scratch import fresh_path
 from kerbside.sources.versioned import VersionedTables
 
 LINES_PER_BATCH = 1_000_000_000
+MERGE_BELOW_LINES = 10_000_000
 TRIP_COLUMNS = ("file_name", "line_no", "pickup_ts", "lon", "lat", "surcharge")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
@@ -36,35 +37,49 @@ class UploadTables:
     def __init__(self, spark: SparkSession, path: str):
         self._tables = VersionedTables(spark, path, _SCHEMAS)
 
-    def load(self, lines: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> None:
+    def load(
+        self, lines: DataFrame, lines_per_batch: int = LINES_PER_BATCH, merge_below: int = MERGE_BELOW_LINES
+    ) -> None:
         """Load whole files. A file that the ledger already lists adds nothing.
 
         A backlog is dealt by file into batches of about `lines_per_batch` lines. Each is published on
         its own, so after a stop only the files of the unfinished batches are loaded.
+
+        The folders of batches with under `merge_below` lines are merged as they pile up, so readers
+        do not list one per load. Larger batches are written once and never again.
         """
         if self._tables.latest().partitions("ledger"):
             offered = lines.select("file_name").distinct()
             again = self.ledger().select("file_name").join(offered, "file_name", "left_semi")
             lines = join_lookup(lines, again, "file_name", "left_anti", numbered_by="line_no")
         kept_text = F.when(F.col("outcome") != "accepted", F.col("line_text"))
-        for batch in _whole_files(lines, math.ceil(lines.count() / lines_per_batch)):
+        n_lines = lines.count()
+        tier = "0" if min(n_lines, lines_per_batch) < merge_below else ""
+        partition = F.concat("outcome", F.lit(tier))
+        for batch in _whole_files(lines, math.ceil(n_lines / lines_per_batch)):
             with self._tables.update() as draft:
-                written = draft.append("lines", check_lines(batch).withColumn("line_text", kept_text), F.col("outcome"))
+                written = draft.append("lines", check_lines(batch).withColumn("line_text", kept_text), partition)
                 draft.extend("ledger", summarise_files(written.read("lines")))
             self._tables.merge_folders("ledger")
+            for name in written.partitions("lines"):
+                self._tables.merge_folders("lines", name.removesuffix(tier))
 
     def trips(self) -> DataFrame:
         """The accepted lines as typed trips, each with the file and line it came from."""
-        return self._tables.latest().read("lines", ["accepted"]).select(*TRIP_COLUMNS)
+        return self._lines("accepted").select(*TRIP_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their text and the reason."""
-        return self._tables.latest().read("lines", ["rejected"]).select(*QUARANTINE_COLUMNS)
+        return self._lines("rejected").select(*QUARANTINE_COLUMNS)
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with what it yielded."""
         return self._tables.latest().read("ledger")
 
+    def _lines(self, outcome: str) -> DataFrame:
+        version = self._tables.latest()
+        return version.read("lines", [name for name in version.partitions("lines") if name.startswith(outcome)])
+
 
 def _whole_files(lines: DataFrame, n_batches: int) -> list[DataFrame]:
     """Several batches are set apart in storage, in one pass, so that each reads only its own lines."""

@@ -50,13 +50,17 @@ class VersionedTables:
         yield Draft(self, number + 1, record)
         self.folder.create_json(_record_name(number + 1), record)
 
-    def merge_folders(self, table: str, tier: int = 0) -> None:
-        """Keep a table that grows by `Draft.extend` in few folders: a full tier becomes one folder of the next."""
-        if len(self.latest().folders(table, [tier])) >= FOLDERS_PER_TIER:
+    def merge_folders(self, table: str, prefix: str = "", tier: int = 0) -> None:
+        """Keep a growing table in few folders: a full tier becomes one folder of the next.
+
+        A tier is the partition named by `prefix` and its number, counting from 0.
+        """
+        this, above = f"{prefix}{tier}", f"{prefix}{tier + 1}"
+        if len(self.latest().folders(table, [this])) >= FOLDERS_PER_TIER:
             with self.update() as draft:
-                draft.extend(table, draft.read(table, [tier]).hint("rebalance"), tier + 1)
-                draft.drop(table, [str(tier)])
-            self.merge_folders(table, tier + 1)
+                draft.append(table, draft.read(table, [this]).hint("rebalance"), F.lit(above))
+                draft.drop(table, [this])
+            self.merge_folders(table, prefix, tier + 1)
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so the last is found without listing them all."""
@@ -127,9 +131,9 @@ class Draft(Version):
             stored[part] = (earlier if len(earlier) < MAX_LISTED_FOLDERS else [self.number - 1]) + folders
         return Version(self._tables, self.number, {"tables": {table: written}, "notes": {}})
 
-    def extend(self, table: str, rows: DataFrame, tier: int = 0) -> Version:
+    def extend(self, table: str, rows: DataFrame) -> Version:
         """Append to a table that is always read whole. Its partitions are the tiers of `merge_folders`."""
-        return self.append(table, rows, F.lit(tier))
+        return self.append(table, rows, F.lit(0))
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None, gather: bool = False) -> None:
         """Replace a whole table, or only the partitions in which `rows` has a row."""

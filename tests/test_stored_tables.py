@@ -58,6 +58,19 @@ def test_the_ledger_stays_in_few_files_however_many_loads_there_were(spark, tmp_
     assert len(tables.ledger().inputFiles()) == 2
 
 
+@pytest.mark.parametrize("merge_below, n_folders", [(4, 1), (3, 4)], ids=["small loads", "large loads"])
+def test_only_the_lines_of_small_loads_are_merged(spark, tmp_path, monkeypatch, merge_below, n_folders):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+    texts = ["lpep_pickup_datetime,pickup_longitude,pickup_latitude", "2024-03-01 10:00:00,-73.9,40.7", "cut off"]
+    tables = UploadTables(spark, str(tmp_path))
+    for name in "abcd":
+        lines = [(name, line_no, text) for line_no, text in enumerate(texts, 1)]
+        tables.load(made_up.frame(spark, "trip_csv_lines", lines), merge_below=merge_below)
+    for rows, line_no in [(tables.trips(), 2), (tables.quarantine(), 3)]:
+        assert_same_rows(rows.select("file_name", "line_no"), [(name, line_no) for name in "abcd"])
+        assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == n_folders
+
+
 @pytest.fixture
 def zoned_table(spark, odd_dir, tmp_path):
     table = ZonedTripTable(spark, str(tmp_path))
